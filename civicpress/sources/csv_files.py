@@ -162,7 +162,7 @@ def _profile_columns(headed: DataFrame) -> DataFrame:
         F.when(F.count(read(F.col("cell"))) == filled, kind) for kind, read in _CELL_READERS.items()
     ]
     return cells.groupBy("column_name").agg(
-        F.coalesce(*fitting).alias("inferred_type"),
+        F.when(filled > 0, F.coalesce(*fitting)).otherwise("string").alias("inferred_type"),
         filled.alias("filled_cells"),
         (F.count("cells") - filled).alias("null_cells"),
         F.min("place").alias("place"),
