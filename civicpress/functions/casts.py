@@ -11,20 +11,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from civicpress.functions import ColumnOrName
-from civicpress.functions.text import PADDING, first_match
+from civicpress.functions.text import NO_BREAK_SPACE, PADDING
 
-_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+_NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 _DAY = r"(?!0000)\d{4}(?:-\d\d-|/\d\d/)\d\d"
-_CLOCK = r"[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d++)?"
-_OFFSET = r"[+-](?:(?:0\d|1[0-7])(?::[0-5]\d)?|18(?::00)?)"
-_START = rf"\A[{PADDING}]*+"
-_END = rf"[{PADDING}]*+\z"
+_CLOCK = r"[T ]\d\d:\d\d:\d\d(?:\.\d++)?+"
+_OFFSET = r"(?:[+-]\d\d(?::\d\d)?+|Z)"
+
+
+def _cast_if_shaped(text: ColumnOrName, shape: str, data_type: str) -> Column:
+    """The text as ``data_type`` if, apart from its padding, it matches ``shape``; else null."""
+    # Casts skip plain spaces but not no-break ones, and know only hyphens in dates.
+    plain = F.replace(F.replace(text, F.lit(NO_BREAK_SPACE)), F.lit("/"), F.lit("-"))
+    is_shaped = F.rlike(text, F.lit(rf"\A[{PADDING}]*+{shape}[{PADDING}]*+\z"))
+    return F.when(is_shaped, plain.try_cast(data_type))
 
 
 def number(text: ColumnOrName) -> Column:
     """Decimal text with optional sign, fraction and exponent, as a finite double."""
-    found = F.regexp_extract_all(text, F.lit(f"{_START}({_NUMBER}){_END}")).cast("array<double>")
-    return F.get(F.array_remove(F.array_remove(found, inf), -inf), 0)
+    # Inside an array the value can be tested without being computed a second time.
+    value = F.array(_cast_if_shaped(text, _NUMBER, "double"))
+    return F.get(F.array_remove(F.array_remove(value, inf), -inf), 0)
 
 
 def whole_number(text: ColumnOrName) -> Column:
@@ -34,8 +41,7 @@ def whole_number(text: ColumnOrName) -> Column:
 
 def wall_time(text: ColumnOrName) -> Column:
     """A day, with or without a time of day, as it is written. Any offset is ignored."""
-    written = first_match(text, f"{_START}({_DAY}(?:{_CLOCK}|(?={_END})))(?:Z|{_OFFSET})?{_END}")
-    return F.replace(written, F.lit("/"), F.lit("-")).try_cast("timestamp_ntz")
+    return _cast_if_shaped(text, f"{_DAY}(?:{_CLOCK}{_OFFSET}?+)?+", "timestamp_ntz")
 
 
 def day(text: ColumnOrName) -> Column:
@@ -45,8 +51,9 @@ def day(text: ColumnOrName) -> Column:
 
 def utc_time(text: ColumnOrName) -> Column:
     """A time with its offset applied, as zone-less UTC. No offset means UTC."""
-    offset = F.regexp_extract(text, rf":[\d.]++({_OFFSET})", 1)
-    return F.convert_timezone(F.concat(F.lit("UTC"), offset), F.lit("Z"), wall_time(text))
+    instant = _cast_if_shaped(text, _DAY + _CLOCK + _OFFSET, "timestamp")
+    since_epoch = F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
+    return F.coalesce(F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch, wall_time(text))
 
 
 def time_literal(moment: date | datetime) -> Column:

@@ -3,6 +3,8 @@
 The address and school keys strip one ending each time they run, so apply them once per side.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ SCHOOL_TYPES = (
 SCHOOL_MODIFIERS = ("Alternative", "Academic", "Traditional", "FEC", "SOTA")
 
 
-def _any_of(choices: tuple[str, ...]) -> str:
+def _any_of(choices: Iterable[str]) -> str:
     return "(?:" + "|".join(rf"\Q{choice}\E" for choice in choices) + ")"
 
 
@@ -64,10 +66,15 @@ def school_key(name: ColumnOrName) -> Column:
 
     ``'Alder ES'`` and ``'Alder Alternative Elementary'`` both give ``'alder'``.
     """
-    key = F.regexp_replace(name, "[./,]", " ")
-    for endings in (SCHOOL_TYPES, SCHOOL_MODIFIERS):
-        key = F.regexp_replace(key, rf"(?i){_any_of(endings)}{SPACE}*+\z", "")
-    return name_key(F.regexp_replace(key, f"{SPACE}+", " "))
+    for mark in "./,":
+        name = F.replace(name, F.lit(mark), F.lit(" "))
+    # Read backwards, the endings are tried at one place instead of at every letter.
+    endings = r"(?i)\A"
+    for choices in (SCHOOL_TYPES, SCHOOL_MODIFIERS):
+        longest_first = sorted(choices, key=len, reverse=True)
+        endings += f"(?:{SPACE}*+{_any_of(choice[::-1] for choice in longest_first)})?+"
+    bare = F.reverse(F.regexp_replace(F.reverse(name), endings, ""))
+    return name_key(F.regexp_replace(bare, f"{SPACE}++", " "))
 
 
 def fingerprint(*columns: str) -> Column:

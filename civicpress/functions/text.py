@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from civicpress.functions import ColumnOrName
 
 # Sources pad values with spaces and no-break spaces.
-PADDING = " \N{NO-BREAK SPACE}"
+NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
+PADDING = " " + NO_BREAK_SPACE
 # One white-space character, as a pattern. Java's \s would also take the vertical tab.
 SPACE = r"[ \t\n\f\r]"
 

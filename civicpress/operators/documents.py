@@ -26,13 +26,12 @@ def parse_json(df: DataFrame, column: str, shape: str, output: str) -> DataFrame
     """
     framed = F.concat(F.lit('{"values":['), column, F.lit('],"closed":true}'))
     frame = f"struct<values: array<{shape}>, closed: boolean, refused: string>"
-    first_try = evaluate_once(df, _frame=F.from_json(framed, frame, _STRICT_JSON))
     second_try = F.try_variant_get(F.try_parse_json(framed), "$", frame)
-    settled = evaluate_once(
-        first_try, _frame=F.when(F.isnull("_frame.refused"), F.col("_frame")).otherwise(second_try)
+    settled = df.withColumn("_frame", F.from_json(framed, frame, _STRICT_JSON)).withColumn(
+        "_frame", F.when(F.isnull("_frame.refused"), F.col("_frame")).otherwise(second_try)
     )
     value = F.expr("if(_frame.closed AND size(_frame.values) = 1, get(_frame.values, 0), NULL)")
-    return settled.withColumn(output, value).drop("_frame")
+    return evaluate_once(settled, **{output: value}).drop("_frame")
 
 
 def extract_json_fields(df: DataFrame, column: str, paths: Iterable[str], output: str) -> DataFrame:
