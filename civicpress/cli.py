@@ -19,13 +19,17 @@ from civicpress.plans.postings import queries as postings
 from civicpress.plans.refresh import queries as refresh
 from civicpress.plans.refresh.weekly import STAGES, refresh_all
 from civicpress.plans.restaurants import queries as restaurants
+from civicpress.plans.steps import queries as steps
 from civicpress.plans.waitlists import queries as waitlists
 from civicpress.session import build_session
 from civicpress.settings import Settings
 from civicpress.sinks.snapshots import RefusedPublication
 from civicpress.sinks.versions import NeverWritten
 from civicpress.sources.tables import RawTables
+from civicpress.storage import Location
 from civicpress.streaming import queries as streaming
+from civicpress.streaming.jobs import FOLLOWED_TABLES, follow_inbox
+from civicpress.streaming.runner import Streams
 from civicpress.workspace import Workspace
 
 _QUERY_MODULES = (
@@ -37,6 +41,7 @@ _QUERY_MODULES = (
     refresh,
     streaming,
     learning,
+    steps,
 )
 
 
@@ -101,6 +106,15 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Bring a table up to date with the Parquet files that are new in an inbox folder."""
+    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+    streams = Streams(Workspace.at(spark, args.output), trigger)
+    inbox, tables = Location(spark, args.inbox), RawTables(spark, args.data)
+    follow_inbox(args.job, inbox, tables, streams, _settings(args))
+    return 0
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a named query, and show its first rows or save them all."""
     query = named_queries()[args.name]
@@ -142,12 +156,13 @@ def _parser() -> argparse.ArgumentParser:
     test = add("test", _test)
     feeds = add("export-feeds", _export_feeds)
     publish = add("publish", _publish)
+    stream = add("stream", _stream)
     query = add("query", _query)
     commands.add_parser("list", help="List the named queries.")
 
-    for command in (weekly, jobs, test, query):
+    for command in (weekly, jobs, test, stream, query):
         _add_run_options(command)
-    for command in (weekly, jobs, feeds, publish, query):
+    for command in (weekly, jobs, feeds, publish, stream, query):
         command.add_argument("--output", required=command is not query, help="the workspace folder")
     for command in (weekly, feeds):
         command.add_argument("--public", help="a second folder that gets a copy of the feeds")
@@ -155,6 +170,9 @@ def _parser() -> argparse.ArgumentParser:
     feeds.add_argument("--single-file", action="store_true", help="one file per feed")
     publish.add_argument("names", nargs="*")
     publish.add_argument("--enforce-keys", action="store_true", help="refuse null or repeated keys")
+    stream.add_argument("job", choices=FOLLOWED_TABLES)
+    stream.add_argument("--inbox", required=True, help="the folder that new raw rows arrive in")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '5 minutes'")
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--save", help="a new folder for the result, as Parquet")
     return parser

@@ -19,29 +19,32 @@ _CLOCK = r"[T ]\d\d:\d\d:\d\d(?:\.\d++)?+"
 _OFFSET = r"(?:[+-]\d\d(?::\d\d)?+|Z)"
 
 
-def _cast_if_shaped(text: ColumnOrName, shape: str, data_type: str) -> Column:
-    """The text as ``data_type`` if, apart from its padding, it matches ``shape``; else null."""
-    # Casts skip plain spaces but not no-break ones, and know only hyphens in dates.
-    plain = F.replace(F.replace(text, F.lit(NO_BREAK_SPACE)), F.lit("/"), F.lit("-"))
+def _if_shaped(text: ColumnOrName, shape: str) -> Column:
+    """The text if, apart from its padding, it matches ``shape``; else null."""
     is_shaped = F.rlike(text, F.lit(rf"\A[{PADDING}]*+{shape}[{PADDING}]*+\z"))
-    return F.when(is_shaped, plain.try_cast(data_type))
+    # Casts skip plain spaces but not no-break ones.
+    return F.when(is_shaped, F.replace(text, F.lit(NO_BREAK_SPACE)))
+
+
+def _time_if_shaped(text: ColumnOrName, shape: str, data_type: str) -> Column:
+    return F.replace(_if_shaped(text, shape), F.lit("/"), F.lit("-")).try_cast(data_type)
 
 
 def number(text: ColumnOrName) -> Column:
     """Decimal text with optional sign, fraction and exponent, as a finite double."""
     # Inside an array the value can be tested without being computed a second time.
-    value = F.array(_cast_if_shaped(text, _NUMBER, "double"))
+    value = F.array(_if_shaped(text, _NUMBER).try_cast("double"))
     return F.get(F.array_remove(F.array_remove(value, inf), -inf), 0)
 
 
 def whole_number(text: ColumnOrName) -> Column:
     """A number rounded half away from zero, if it fits 32 bits: ``'2.5'`` gives 3."""
-    return F.round(number(text)).try_cast("int")
+    return F.round(_if_shaped(text, _NUMBER).try_cast("double")).try_cast("int")
 
 
 def wall_time(text: ColumnOrName) -> Column:
     """A day, with or without a time of day, as it is written. Any offset is ignored."""
-    return _cast_if_shaped(text, f"{_DAY}(?:{_CLOCK}{_OFFSET}?+)?+", "timestamp_ntz")
+    return _time_if_shaped(text, f"{_DAY}(?:{_CLOCK}{_OFFSET}?+)?+", "timestamp_ntz")
 
 
 def day(text: ColumnOrName) -> Column:
@@ -51,7 +54,7 @@ def day(text: ColumnOrName) -> Column:
 
 def utc_time(text: ColumnOrName) -> Column:
     """A time with its offset applied, as zone-less UTC. No offset means UTC."""
-    instant = _cast_if_shaped(text, _DAY + _CLOCK + _OFFSET, "timestamp")
+    instant = _time_if_shaped(text, _DAY + _CLOCK + _OFFSET, "timestamp")
     since_epoch = F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
     return F.coalesce(F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch, wall_time(text))
 

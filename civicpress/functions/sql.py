@@ -28,7 +28,8 @@ def name_key(text: str) -> str:
 def number(text: str) -> str:
     value = f"try_cast({trimmed(text)} AS DOUBLE)"
     pattern = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
-    return f"if(regexp_full_match({trimmed(text)}, '{pattern}') AND isfinite({value}), {value}, NULL)"
+    is_shaped = f"regexp_full_match({trimmed(text)}, '{pattern}')"
+    return f"if({is_shaped} AND isfinite({value}), {value}, NULL)"
 
 
 def whole_number(text: str) -> str:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +12,18 @@ from civicpress.functions.keys import address_key, name_key, school_key
 from civicpress.functions.nested import custom_field
 from civicpress.functions.text import is_blank
 
+REJECTION_MARKS = ("is_rejected", "raw")
 _NUMBER_READERS = {"double": number, "int": whole_number}
 _DATE_READERS = {"date": day, "timestamp_ntz": wall_time}
 
 
+class Parsed(NamedTuple):
+    """The rows that could be read, and the input that was set aside."""
+
+    rows: DataFrame
+    rejected: DataFrame
+
+
 def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
     """Like ``withColumns``, for costly expressions that are filtered or joined on later.
 
@@ -78,7 +87,7 @@ def to_utc_naive(df: DataFrame, columns: Sequence[str], strict: bool = True) ->
     """Retype text columns to zone-less UTC times.
 
     Blank text gives null. Other unreadable text fails the job if ``strict`` and gives null if
-    not; ``split_bad_times`` sets such rows aside instead.
+    not; ``mark_bad_times`` lets a job set such rows aside instead.
     """
 
     def converted(name: str) -> Column:
@@ -90,22 +99,29 @@ def to_utc_naive(df: DataFrame, columns: Sequence[str], strict: bool = True) ->
     return df.withColumns({name: converted(name) for name in columns})
 
 
-def with_utc_times(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``<column>_utc`` for each text column, and ``has_bad_time`` if any is unreadable."""
-    parsed = evaluate_once(df, **{f"{name}_utc": utc_time(name) for name in columns})
-    has_bad_time = F.lit(False)
+def mark_bad_times(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Retype text columns to zone-less UTC times, and mark the rows where one is unreadable.
+
+    Adds ``is_rejected`` and, filled only for such a row, ``raw``: the row as it came. A job can
+    thus carry good and bad rows through one pass, and part them with ``split_rejected`` at its end.
+    """
+    parsed = evaluate_once(df, **{f"_utc_{name}": utc_time(name) for name in columns})
+    is_rejected = F.lit(False)
     for name in columns:
-        has_bad_time |= F.isnull(f"{name}_utc") & ~is_blank(name)
-    return parsed.withColumn("has_bad_time", has_bad_time)
+        is_rejected |= F.isnull(f"_utc_{name}") & ~is_blank(name)
+    quoted = {name: f"`{name}`" for name in df.columns}
+    retyped = {name: f"`_utc_{name}` AS `{name}`" for name in columns}
+    return parsed.withColumn("is_rejected", is_rejected).selectExpr(
+        *{**quoted, **retyped}.values(),
+        "is_rejected",
+        f"if(is_rejected, struct({', '.join(quoted.values())}), NULL) AS raw",
+    )
 
 
-def split_bad_times(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows whose times are blank or readable, retyped to UTC, and the others unchanged."""
-    checked = with_utc_times(df, columns)
-    typed = {f"{name}_utc" if name in columns else name: name for name in df.columns}
-    good = project_rename(checked.where("NOT has_bad_time"), typed)
-    bad = checked.where("has_bad_time").drop("has_bad_time", *[f"{name}_utc" for name in columns])
-    return good, bad
+def split_rejected(marked: DataFrame) -> Parsed:
+    """The good rows without their ``REJECTION_MARKS``, and the raw values of the others."""
+    good = marked.where("NOT is_rejected").drop(*REJECTION_MARKS)
+    return Parsed(good, marked.where("is_rejected").select("raw.*"))
 
 
 def stamp_as_of(df: DataFrame, now: datetime | None = None) -> DataFrame:

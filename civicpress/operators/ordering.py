@@ -1,5 +1,6 @@
 """Sorting, numbering and as-of lookups that never put a whole group into one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -11,13 +12,35 @@ from civicpress.storage import checkpointed
 
 # Positions per band in ``with_nearest_known``. Nine-digit positions make at most 30,518 bands.
 BAND_WIDTH = 2**15
+# The most rows that one task merges on the way to the first rows of a table.
+ROWS_PER_MERGE = 10_000_000
 
 
-def cap_rows(df: DataFrame, limit: int | None, order_by: Sequence[ColumnOrName] = ()) -> DataFrame:
-    """The first ``limit`` rows in the given order, any such number without one; None keeps all."""
+def cap_rows(
+    df: DataFrame,
+    limit: int | None,
+    order_by: Sequence[ColumnOrName] = (),
+    rows_per_merge: int = ROWS_PER_MERGE,
+) -> DataFrame:
+    """The first ``limit`` rows in the given order, any such number without one; None keeps all.
+
+    Spark sends the first rows of every partition to a single task. Where those would be too many,
+    groups of partitions are merged and cut down first.
+    """
     if limit is None:
         return df
-    return (df.orderBy(*order_by) if order_by else df).limit(limit)
+    if not order_by:
+        return df.limit(limit)
+    partitions, per_merge = df.rdd.getNumPartitions(), max(rows_per_merge // max(limit, 1), 2)
+    while partitions > per_merge:
+        partitions = math.ceil(partitions / per_merge)
+        leading = df.sortWithinPartitions(*order_by).where(_place_in_partition() < limit)
+        df = leading.repartition(partitions)
+    return df.orderBy(*order_by).limit(limit)
+
+
+def _place_in_partition() -> Column:
+    return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
 
 
 def top_per_group(

@@ -1,30 +1,45 @@
 """Exact joins on nearly equal text, without comparing everything with everything.
 
 Both joins put texts into buckets so that any two that match share one. A bucket that is still
-crowded, such as all names ending in "coffee", is split again on the rest of its texts. No
-candidate is ever dropped, and a text is compared with only a few others per bucket.
+crowded, such as all names ending in "coffee", is split again on the rest of its texts, so no
+candidate is ever dropped. Each text also carries a 64-bit signature of its letters or trigrams
+(Sandes et al., "Bitmap filter", 2020). Close texts have close signatures, which lets the join
+itself turn away most bucket mates that do not match.
 """
 
 from collections.abc import Callable, Sequence
 from fractions import Fraction
 from functools import partial
+from string import ascii_lowercase, digits
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicpress.operators.aggregates import append_batches
 from civicpress.operators.columns import evaluate_once
 from civicpress.operators.filters import require_present
-from civicpress.operators.joins import lookup
 from civicpress.session import concurrently
 from civicpress.storage import checkpointed, checkpointed_with_count
 
-# Up to this many entries, comparing within a bucket is cheaper than splitting it once more.
-BUCKET_SIZE = 64
+# Up to this many entries, testing signatures is cheaper than splitting a bucket once more.
+BUCKET_SIZE = 256
 # Sets that share their four rarest members are mostly true matches, so splitting stops there.
 MAX_SHARED_TRIGRAMS = 4
+# Trigrams are counted in this many hash slots, which bounds the table of counts.
+TRIGRAM_SLOTS = 2**16
 
-Split = Callable[[DataFrame], DataFrame]
+_DIFFERING_BITS = "bit_count(_probe_bits ^ _entry_bits)"
+
+
+class _Side(NamedTuple):
+    """One side of a join: rows with a ``_bucket``, and how to put them into finer buckets."""
+
+    rows: DataFrame
+    split: Callable[[DataFrame], DataFrame]
+
+    def finer(self, rows: DataFrame) -> "_Side":
+        return _Side(self.split(rows), self.split)
 
 
 def within_edit_distance(
@@ -44,14 +59,6 @@ def within_edit_distance(
     to its old place (Li et al., "Pass-Join", 2011). Without that piece the two texts are still as
     close, so a crowded bucket can be split by the same argument.
     """
-
-    def start(texts: DataFrame, text: str, side: str) -> DataFrame:
-        return require_present(texts, [*on, text]).select(
-            F.struct(*on, text).alias(side),
-            F.xxhash64(F.lit(0), *on).alias("_bucket"),
-            F.col(text).alias("_rest"),
-        )
-
     pieces = range(max_edits + 1)
     own_pieces = [(piece, 0, 0) for piece in pieces]
     others_pieces = [
@@ -60,20 +67,44 @@ def within_edit_distance(
         for gained_before in range(-piece, piece + 1)
         for gained_after in range(piece - max_edits, max_edits - piece + 1)
     ]
-    split_probes = partial(_cut_out_pieces, cuts=others_pieces, pieces=len(pieces))
-    split_entries = partial(_cut_out_pieces, cuts=own_pieces, pieces=len(pieces))
-    probes, entries = start(left, left_text, "probe"), start(right, right_text, "entry")
-    if not on:
-        probes, entries = split_probes(probes), split_entries(entries)
 
+    def side(texts: DataFrame, text: str, name: str, cuts: list[tuple[int, int, int]]) -> _Side:
+        rows = require_present(texts, [*on, text]).select(
+            F.struct(*on, text).alias(name),
+            _letter_signature(text).alias(f"_{name}_bits"),
+            F.xxhash64(F.lit(0), *on).alias("_bucket"),
+            F.col(text).alias("_rest"),
+        )
+        whole = _Side(rows, partial(_cut_out_pieces, cuts=cuts, pieces=len(pieces)))
+        return whole if on else whole.finer(rows)
+
+    same_group = [f"probe.`{key}` = entry.`{key}`" for key in on]
     pairs = _bucket_mates(
-        probes, entries, split_probes, split_entries, f"length(_rest) > {max_edits}", bucket_size
+        side(left, left_text, "probe", others_pieces),
+        side(right, right_text, "entry", own_pieces),
+        may_match=f"{_DIFFERING_BITS} <= {2 * max_edits}",
+        can_split=f"length(_rest) > {max_edits}",
+        bucket_size=bucket_size,
+    )
+    measured = evaluate_once(
+        pairs,
+        same_group=F.expr(" AND ".join(same_group) or "true"),
+        edit_distance=F.levenshtein(f"probe.{left_text}", f"entry.{right_text}", max_edits),
+    )
+    return (
+        measured.where("same_group AND edit_distance >= 0")
+        .select("probe.*", f"entry.{right_text}", "edit_distance")
+        .distinct()
     )
-    for key in on:
-        pairs = pairs.where(f"probe.`{key}` = entry.`{key}`")
-    pairs = pairs.select("probe.*", f"entry.{right_text}")
-    measured = evaluate_once(pairs, edit_distance=F.levenshtein(left_text, right_text, max_edits))
-    return measured.where("edit_distance >= 0").distinct()
+
+
+def _letter_signature(text: str) -> Column:
+    """One bit for each common character that the text holds. An edit changes at most two."""
+    bits = [
+        f"if(contains(`{text}`, '{character}'), {1 << place}L, 0L)"
+        for place, character in enumerate(ascii_lowercase + digits)
+    ]
+    return F.expr(" | ".join(bits))
 
 
 def _cut_out_pieces(texts: DataFrame, cuts: list[tuple[int, int, int]], pieces: int) -> DataFrame:
@@ -96,7 +127,7 @@ def _cut_out_pieces(texts: DataFrame, cuts: list[tuple[int, int, int]], pieces:
         )
         .where("_length >= 0 AND _start >= 0 AND _end <= length(_rest)")
         .selectExpr(
-            texts.columns[0],
+            *texts.drop("_bucket", "_rest").columns,
             "xxhash64(_bucket, _length, _piece, substr(_rest, _start + 1, _end - _start)) _bucket",
             "left(_rest, _start) || substr(_rest, _end + 1) AS _rest",
         )
@@ -117,105 +148,116 @@ def similar_by_trigrams(
     share = Fraction(str(threshold))
     if not 0 < share <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    sets = checkpointed(_trigrams_rarest_first(texts, column))
-
-    def start(side: str) -> DataFrame:
-        return sets.selectExpr(
-            f"struct(text, trigrams) AS {side}", "0L AS _bucket", "0 AS _passed", "0 AS _shared"
+    sets = checkpointed(_trigrams_rarest_first(texts, column, share))
+
+    def side(name: str, overlap: Fraction) -> _Side:
+        rows = sets.selectExpr(
+            f"text AS {name}",
+            f"bits AS _{name}_bits",
+            f"size AS _{name}_size",
+            "0L AS _bucket",
+            "rarest AS _rest",
+            f"{_least_overlap(overlap)} AS _needed",
+            "size - _needed AS _spare",
+            "0 AS _shared",
         )
+        return _Side(_take_next_trigram(rows), _take_next_trigram)
 
     # The smaller set of a pair is the entry, and must have the larger part of itself in common.
-    split_probes = partial(_take_next_trigram, side="probe", overlap=share)
-    split_entries = partial(_take_next_trigram, side="entry", overlap=2 * share / (1 + share))
-    can_split = (
-        f"_shared < {MAX_SHARED_TRIGRAMS} "
-        f"AND _shared < {_least_overlap('entry', 2 * share / (1 + share))}"
-    )
+    differing = (1 - share) / (1 + share)
     pairs = _bucket_mates(
-        split_probes(start("probe")),
-        split_entries(start("entry")),
-        split_probes,
-        split_entries,
-        can_split,
-        bucket_size,
+        side("probe", share),
+        side("entry", 2 * share / (1 + share)),
+        may_match=f"""
+            {_DIFFERING_BITS} * {differing.denominator}L
+                <= (_probe_size + _entry_size) * {differing.numerator}L
+            AND (_entry_size < _probe_size OR _entry_size = _probe_size AND entry < probe)""",
+        can_split=f"_shared < least(_needed, {MAX_SHARED_TRIGRAMS})",
+        bucket_size=bucket_size,
     )
-    larger, smaller = F.size("probe.trigrams"), F.size("entry.trigrams")
-    in_order = (smaller < larger) | ((smaller == larger) & F.expr("entry.text < probe.text"))
-    pairs = pairs.where(in_order & (smaller * share.denominator >= larger * share.numerator))
-    shared = F.size(F.array_intersect("probe.trigrams", "entry.trigrams"))
-    either = larger + smaller - F.col("shared")
+    both = evaluate_once(pairs.distinct(), a=_trigrams("probe"), b=_trigrams("entry"))
+    shared = F.col("shared").cast("bigint")
+    either = F.size("a") + F.size("b") - shared
     return (
-        evaluate_once(pairs, shared=shared)
-        .where(F.col("shared") * share.denominator >= either * share.numerator)
+        evaluate_once(both, shared=F.size(F.array_intersect("a", "b")))
+        .where(shared * share.denominator >= either * share.numerator)
         .select(
-            F.least("probe.text", "entry.text").alias("key_a"),
-            F.greatest("probe.text", "entry.text").alias("key_b"),
-            (F.col("shared") / either).alias("similarity"),
+            F.least("probe", "entry").alias("key_a"),
+            F.greatest("probe", "entry").alias("key_b"),
+            (shared / either).alias("similarity"),
         )
-        .distinct()
     )
 
 
-def _trigrams_rarest_first(texts: DataFrame, column: str) -> DataFrame:
+def _trigrams(text: str) -> Column:
+    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...)).")))
+
+
+def _trigrams_rarest_first(texts: DataFrame, column: str, share: Fraction) -> DataFrame:
+    """Per distinct text: its number of trigrams, their signature, and the ``rarest`` of them."""
     distinct = checkpointed(
-        texts.select(F.col(column).alias("text")).distinct().where("length(text) >= 3")
+        texts.select(F.col(column).alias("text")).where("length(text) >= 3").distinct()
+    )
+    members = distinct.select("text", F.explode(_trigrams("text")).alias("letters")).selectExpr(
+        "text", "xxhash64(letters) AS trigram", f"pmod(trigram, {TRIGRAM_SLOTS}) AS slot"
     )
-    members = distinct.select(
-        "text",
-        F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit("(?s)(?=(...)).")))),
-    ).select("text", F.xxhash64("col").alias("trigram"))
-    ranked = lookup(members, members.groupBy("trigram").count(), ["trigram"])
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "trigram")))["trigram"]
-    return ranked.groupBy("text").agg(rarest_first.alias("trigrams"))
-
-
-def _least_overlap(side: str, overlap: Fraction) -> str:
-    scaled = f"size({side}.trigrams) * {overlap.numerator}L"
-    return f"int(({scaled} + {overlap.denominator - 1}) div {overlap.denominator})"
-
-
-def _take_next_trigram(sets: DataFrame, side: str, overlap: Fraction) -> DataFrame:
-    """One row for each trigram that could be the next one shared with a similar set."""
-    reach = f"size({side}.trigrams) - {_least_overlap(side, overlap)} + _shared + 1"
-    return sets.selectExpr(
-        "*", f"posexplode(slice({side}.trigrams, _passed + 1, {reach} - _passed))"
-    ).selectExpr(
-        side,
+    sets = (
+        members.join(F.broadcast(members.groupBy("slot").count()), "slot")
+        .groupBy("text")
+        .agg(
+            F.expr("int(count(*)) AS size"),
+            F.expr("bit_xor(shiftleft(1L, int(slot % 64))) AS bits"),
+            F.expr("sort_array(collect_list((count, trigram))).trigram AS ranked"),
+        )
+    )
+    reach = f"size - {_least_overlap(share)} + {MAX_SHARED_TRIGRAMS}"
+    return sets.selectExpr("text", "size", "bits", f"slice(ranked, 1, {reach}) AS rarest")
+
+
+def _least_overlap(share: Fraction) -> str:
+    """SQL for this share of ``size``, rounded up."""
+    return f"int((size * {share.numerator}L + {share.denominator - 1}) div {share.denominator})"
+
+
+def _take_next_trigram(sets: DataFrame) -> DataFrame:
+    """One row for each trigram of ``_rest`` that could be the next one shared with a similar set.
+
+    Those passed over are not shared, and a set has only ``_spare`` many of them to give.
+    """
+    return sets.selectExpr("*", "posexplode(slice(_rest, 1, _spare + 1))").selectExpr(
+        *sets.drop("_bucket", "_rest", "_spare", "_shared").columns,
         "xxhash64(_bucket, col) AS _bucket",
-        "_passed + pos + 1 AS _passed",
+        "slice(_rest, pos + 2, size(_rest)) AS _rest",
+        "_spare - pos AS _spare",
         "_shared + 1 AS _shared",
     )
 
 
 def _bucket_mates(
-    probes: DataFrame,
-    entries: DataFrame,
-    split_probes: Split,
-    split_entries: Split,
-    can_split: str,
-    bucket_size: int,
+    probes: _Side, entries: _Side, may_match: str, can_split: str, bucket_size: int
 ) -> DataFrame:
-    """Each ``probe`` with each ``entry`` of its ``_bucket``, once crowded buckets are split.
+    """The ``probe`` and ``entry`` values that share a bucket and ``may_match``.
 
-    The joins are told to shuffle, because Spark's size estimates do not count exploded rows.
+    Crowded buckets are split first. The joins are told to shuffle, because Spark's size estimates
+    do not count exploded rows.
     """
 
     def mates(some_probes: DataFrame, some_entries: DataFrame) -> DataFrame:
-        return some_probes.join(some_entries.hint("merge"), "_bucket").select("probe", "entry")
+        joined = some_probes.join(some_entries.hint("merge"), "_bucket")
+        return joined.where(may_match).select("probe", "entry")
 
     found = []
     while True:
-        sizes = entries.where(can_split).groupBy("_bucket").count()
+        sizes = entries.rows.where(can_split).groupBy("_bucket").count()
         crowded, any_crowded = checkpointed_with_count(sizes.where(F.col("count") > bucket_size))
         if not any_crowded:
-            return append_batches(*found, mates(probes, entries))
-        marked = entries.join(crowded, "_bucket", "left").select(*entries.columns, "count")
+            return append_batches(*found, mates(probes.rows, entries.rows))
+        marked = entries.rows.join(crowded, "_bucket", "left")
         moves_on = f"count IS NOT NULL AND {can_split}"
-        found.append(mates(probes, marked.where(f"NOT ({moves_on})")))
-        in_crowds = probes.join(crowded, "_bucket", "left_semi").select(*probes.columns)
-        probes, entries = concurrently(
-            probes.sparkSession,
-            partial(checkpointed, in_crowds.distinct()),
+        found.append(mates(probes.rows, marked.where(f"NOT ({moves_on})")))
+        crowded_probes, crowded_entries = concurrently(
+            crowded.sparkSession,
+            partial(checkpointed, probes.rows.join(crowded, "_bucket", "left_semi").distinct()),
             partial(checkpointed, marked.where(moves_on).drop("count")),
         )
-        probes, entries = split_probes(probes), split_entries(entries)
+        probes, entries = probes.finer(crowded_probes), entries.finer(crowded_entries)

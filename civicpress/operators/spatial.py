@@ -1,4 +1,8 @@
-"""Joins and clusters by distance, as equi-joins on grid cells."""
+"""Joins, counts and clusters by distance, as equi-joins on grid cells.
+
+Points are paired directly only where they are sparse. The points of a crowded cell are handled as
+one box, which is cut into smaller ones just where its bounds leave the answer open.
+"""
 
 from itertools import count
 
@@ -9,6 +13,7 @@ from civicpress.functions.geo import (
     AXES,
     distance_metres,
     grid_cell,
+    haversine_metres,
     point_in_space,
     surface_metres,
     surrounding_cells,
@@ -18,21 +23,25 @@ from civicpress.operators.aggregates import append_batches
 from civicpress.operators.columns import evaluate_once
 from civicpress.operators.graphs import with_component
 from civicpress.operators.joins import lookup
+from civicpress.operators.quality import check_unique
 from civicpress.session import concurrently
 from civicpress.storage import checkpointed, checkpointed_with_count
 
-# The points of a cell that holds more than this many are not paired with each other.
-CROWD_SIZE = 32
+# How many points make a crowd in a cell of a clustering, and in one of a count around centres.
+CLUSTER_CROWD_SIZE = 32
+NEARBY_CROWD_SIZE = 256
 # A cube whose side is this share of a distance has a diagonal just short of that distance.
 _SIDE_PER_DIAGONAL = 0.577
 # A box that leaves a question open is cut into this many slices along each axis.
 _BOX_CUTS = 4
+# Distances that differ by less than this are beyond the precision of coordinates.
+_PRECISION_METRES = 1e-7
 
 
 def within_distance(
     left: DataFrame, right: DataFrame, left_point: str, right_point: str, metres: float
 ) -> DataFrame:
-    """Every pair of rows whose points in space are at most ``metres`` apart, with their ``metres``.
+    """Every pair of rows whose points in space are at most ``metres`` apart, with its ``metres``.
 
     With cubes twice that wide, all partners of a left row lie in eight of them, so pass the
     smaller table as ``left``. The two tables must not share a column name.
@@ -51,8 +60,146 @@ def within_distance(
     )
 
 
+def _split_crowds(
+    places: DataFrame, metres: float, crowd_size: int
+) -> tuple[DataFrame, DataFrame, int]:
+    """The places in sparse and in crowded cells, with ``point`` and ``cell``; and the crowds."""
+    placed = evaluate_once(places, point=point_in_space())
+    cell = grid_cell("point", metres * _SIDE_PER_DIAGONAL).cast("string")
+    placed = checkpointed(placed.withColumn("cell", cell))
+    crowds, crowd_count = checkpointed_with_count(
+        placed.groupBy("cell").count().where(F.col("count") > crowd_size)
+    )
+    if not crowd_count:
+        return placed, placed.where("false"), 0
+    sparse, crowded = (
+        placed.join(crowds, "cell", how).select(*placed.columns) for how in ("anti", "semi")
+    )
+    return sparse, crowded, crowd_count
+
+
+def _box_keys(metres: float, level: int) -> list[Column]:
+    """A point's ``box`` at this level of cutting, and the ``parent`` that it was cut from."""
+    side = metres * _SIDE_PER_DIAGONAL / _BOX_CUTS**level
+    return [
+        grid_cell("point", side * _BOX_CUTS).alias("parent"),
+        grid_cell("point", side).alias("box"),
+    ]
+
+
+def _corners() -> list[Column]:
+    """The ``low`` and ``high`` corner of the smallest box around a group's points."""
+    return [
+        F.struct(*[extreme(f"point.{axis}").alias(axis) for axis in AXES]).alias(name)
+        for name, extreme in (("low", F.min), ("high", F.max))
+    ]
+
+
+def _gap_metres(low: str, high: str, other_low: str, other_high: str) -> Column:
+    """The least distance between two boxes."""
+    gaps = [
+        F.expr(f"greatest(0d, {low}.{at} - {other_high}.{at}, {other_low}.{at} - {high}.{at})")
+        for at in AXES
+    ]
+    return surface_metres(vector_length(*gaps))
+
+
+def _reach_metres(point: str, low: str, high: str) -> Column:
+    """The distance from a point to the farthest corner of a box."""
+    spans = [
+        F.expr(f"greatest({point}.{at} - {low}.{at}, {high}.{at} - {point}.{at})") for at in AXES
+    ]
+    return surface_metres(vector_length(*spans))
+
+
+def count_nearby(
+    centres: DataFrame,
+    places: DataFrame,
+    name: str,
+    metres: float,
+    crowd_size: int = NEARBY_CROWD_SIZE,
+) -> DataFrame:
+    """For each ``lat`` and ``lng`` of ``centres`` that has places within ``metres``: how many.
+
+    ``nearby`` counts the distinct values of ``name``. ``nearest`` has the ``metres`` and ``name``
+    of the closest place, the least name on ties.
+
+    Names that occur at one point only are simply added up per point or box. A name that occurs at
+    several, a ``rover``, is kept apart until the end so that it counts once.
+    """
+    centres = centres.selectExpr("lat AS centre_lat", "lng AS centre_lng").distinct()
+    centres = centres.withColumn("centre", point_in_space("centre_lat", "centre_lng"))
+    named = places.select(F.col(name).alias("name"), "lat", "lng").distinct()
+    rovers = check_unique(named, ["name"]).selectExpr("name", "name AS rover")
+    spots = (
+        lookup(named, rovers, ["name"], "left")
+        .groupBy("lat", "lng", "rover")
+        .agg(F.count_if(F.isnull("rover")).alias("names"), F.min("name").alias("name"))
+    )
+    sparse, crowded, crowds = _split_crowds(spots, metres, crowd_size)
+    finds = within_distance(centres, sparse, "centre", "point", metres).select(
+        "centre_lat", "centre_lng", "rover", "names", _as_nearest("lat", "lng", "name")
+    )
+    return (
+        append_batches(finds, *(_finds_in_crowds(centres, crowded, metres) if crowds else []))
+        .groupBy(F.col("centre_lat").alias("lat"), F.col("centre_lng").alias("lng"))
+        .agg(
+            (F.sum("names") + F.count_distinct("rover")).alias("nearby"),
+            F.min("nearest").alias("nearest"),
+        )
+    )
+
+
+def _as_nearest(lat: str, lng: str, name: str) -> Column:
+    metres = haversine_metres("centre_lat", "centre_lng", lat, lng)
+    return F.struct(metres.alias("metres"), F.col(name).alias("name")).alias("nearest")
+
+
+def _finds_in_crowds(centres: DataFrame, spots: DataFrame, metres: float) -> list[DataFrame]:
+    """What ``count_nearby`` finds in the crowded cells.
+
+    A box wholly in reach of a centre is counted at once. It is cut further only if it straddles
+    the edge of that reach or could hold the nearest place.
+    """
+    centre = ["centre_lat", "centre_lng"]
+
+    def boxes(level: int) -> DataFrame:
+        sample = F.min(F.struct("name", "lat", "lng")).alias("sample")
+        grouped = spots.groupBy(F.array("rover").alias("owner"), *_box_keys(metres, level))
+        return grouped.agg(F.sum("names").alias("names"), sample, *_corners())
+
+    pairs = within_distance(centres, boxes(0), "centre", "low", 2 * metres)
+    pairs = pairs.withColumn("counted", F.lit(False))
+    finds = []
+    for level in count(1):
+        measured = pairs.select(
+            *[*centre, "centre", "owner", "box", "names", "counted"],
+            _gap_metres("centre", "centre", "low", "high").alias("gap"),
+            _reach_metres("centre", "low", "high").alias("reach"),
+            (distance_metres("low", "high") > _PRECISION_METRES).alias("divisible"),
+            _as_nearest("sample.lat", "sample.lng", "sample.name"),
+        ).withColumn("inside", F.expr(f"reach <= {metres} OR NOT divisible"))
+        pairs, divisible = checkpointed_with_count(
+            measured.where(F.col("gap") <= metres), F.col("divisible")
+        )
+        finds.append(
+            pairs.where("inside").selectExpr(
+                *centre, "owner[0] AS rover", "if(counted, 0, names) AS names", "nearest"
+            )
+        )
+        if not divisible:
+            return finds
+        best = pairs.groupBy(*centre).agg(F.min("nearest.metres").alias("best"))
+        pairs = (
+            lookup(pairs.where("divisible"), best, centre)
+            .where(f"NOT inside OR gap <= best + {_PRECISION_METRES}")
+            .selectExpr(*centre, "centre", "owner", "box AS parent", "inside AS counted")
+            .join(boxes(level), ["owner", "parent"])
+        )
+
+
 def density_clusters(
-    places: DataFrame, metres: float, min_points: int, crowd_size: int = CROWD_SIZE
+    places: DataFrame, metres: float, min_points: int, crowd_size: int = CLUSTER_CROWD_SIZE
 ) -> DataFrame:
     """DBSCAN over the distinct ``lat`` and ``lng`` of ``places``.
 
@@ -61,34 +208,27 @@ def density_clusters(
 
     Points fall into cells so small that any two in one are near (Gan and Tao, "DBSCAN revisited",
     2015). Clusters are therefore components of cells, and a crowded cell is all core without a
-    single comparison. Only the points of uncrowded cells are paired with their neighbours, which
+    single comparison. Only the points of sparse cells are paired with their neighbours, which
     keeps the pairs in proportion to the points however dense a spot gets.
     """
-    side = metres * _SIDE_PER_DIAGONAL
-    placed = evaluate_once(places.select("lat", "lng").distinct(), point=point_in_space())
-    placed = checkpointed(placed.withColumn("cell", grid_cell("point", side).cast("string")))
-    crowds, crowded_cells = checkpointed_with_count(
-        placed.groupBy("cell").count().where(F.col("count") > max(crowd_size, min_points))
-    )
-    crowded = placed.join(crowds, "cell", "left_semi")
-    uncrowded = placed.join(crowds, "cell", "left_anti")
-
-    others = placed.selectExpr("struct(lat, lng, cell) AS other", "point AS other_point")
-    pairs = within_distance(uncrowded, others, "point", "other_point", metres)
+    points = places.select("lat", "lng").distinct()
+    sparse, crowded, crowds = _split_crowds(points, metres, max(crowd_size, min_points))
+    others = sparse.union(crowded).selectExpr("(lat, lng, cell) AS other", "point AS other_point")
+    pairs = within_distance(sparse, others, "point", "other_point", metres)
     near, crowd_links = concurrently(
         places.sparkSession,
-        lambda: checkpointed(pairs.selectExpr("struct(lat, lng, cell) AS place", "other")),
-        lambda: _links_between_crowds(crowded, metres) if crowded_cells > 1 else [],
+        lambda: checkpointed(pairs.selectExpr("(lat, lng, cell) AS place", "other")),
+        lambda: _links_between_crowds(crowded, metres) if crowds > 1 else [],
     )
     core = checkpointed(
         near.groupBy("place")
         .count()
         .where(F.col("count") >= min_points)
         .select("place")
-        .union(crowded.selectExpr("struct(lat, lng, cell)"))
+        .union(crowded.selectExpr("(lat, lng, cell)"))
     )
     core_links = (
-        near.where("place.cell <> other.cell")
+        near.where("place.cell < other.cell")
         .join(core, "place", "left_semi")
         .join(core.withColumnRenamed("place", "other"), "other", "left_semi")
         .selectExpr("place.cell AS a", "other.cell AS b")
@@ -104,7 +244,7 @@ def density_clusters(
         append_batches(
             labelled.selectExpr("place.lat", "place.lng", "label", "true AS is_core"),
             beside_core.select("place.lat", "place.lng", "label"),
-            uncrowded.select("lat", "lng"),
+            sparse.select("lat", "lng"),
         )
         .groupBy("lat", "lng")
         .agg(F.max("is_core").alias("is_core"), F.min("label").alias("label"))
@@ -126,42 +266,26 @@ def _links_between_crowds(points: DataFrame, metres: float) -> list[DataFrame]:
     """
 
     def boxes(level: int, name: str) -> DataFrame:
-        side = metres * _SIDE_PER_DIAGONAL / _BOX_CUTS**level
-        bounds = [F.min(f"point.{axis}").alias(f"low_{axis}") for axis in AXES]
-        bounds += [F.max(f"point.{axis}").alias(f"high_{axis}") for axis in AXES]
-        return points.groupBy(
-            F.col("cell").alias(name),
-            grid_cell("point", side * _BOX_CUTS).alias(f"{name}_parent"),
-            grid_cell("point", side).alias(f"{name}_box"),
-        ).agg(F.min("point").alias(f"{name}_sample"), F.struct(*bounds).alias(f"{name}_bounds"))
+        found = points.groupBy("cell", *_box_keys(metres, level)).agg(
+            F.min("point").alias("sample"), *_corners()
+        )
+        return found.toDF(name, *[f"{name}_{column}" for column in found.columns[1:]])
 
     pairs = within_distance(boxes(0, "a"), boxes(0, "b"), "a_sample", "b_sample", 3 * metres)
     pairs = pairs.where("a < b")
+    in_reach = _gap_metres("a_low", "a_high", "b_low", "b_high") <= metres
+    linked = (distance_metres("a_sample", "b_sample") <= metres).alias("linked")
     links = []
     for level in count(1):
-        linked = (distance_metres("a_sample", "b_sample") <= metres).alias("linked")
         pairs, unlinked = checkpointed_with_count(
-            pairs.where(_gap_metres() <= metres).select("a", "b", "a_box", "b_box", linked),
-            ~F.col("linked"),
+            pairs.where(in_reach).select("a", "b", "a_box", "b_box", linked), ~F.col("linked")
         )
         links.append(pairs.where("linked").select("a", "b").distinct())
         doubtful = pairs.where("NOT linked").join(links[-1], ["a", "b"], "left_anti")
         if not unlinked or doubtful.isEmpty():
-            break
+            return links
         pairs = (
             doubtful.selectExpr("a_box AS a_parent", "b_box AS b_parent")
             .join(boxes(level, "a"), "a_parent")
             .join(boxes(level, "b"), "b_parent")
         )
-    return links
-
-
-def _gap_metres() -> Column:
-    gaps = [
-        F.expr(
-            f"greatest(0d, a_bounds.low_{axis} - b_bounds.high_{axis}, "
-            f"b_bounds.low_{axis} - a_bounds.high_{axis})"
-        )
-        for axis in AXES
-    ]
-    return surface_metres(vector_length(*gaps))

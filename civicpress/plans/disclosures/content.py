@@ -1,8 +1,6 @@
 """Reading an item's ``content``: JSON whose keys differ from one schedule to the next."""
 
-import json
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,8 +39,13 @@ _TYPED_FIELDS = {
 _WHOSE = ("filer_name", "year", "is_superseded")
 
 
-def with_content_fields(items: DataFrame, fields: Sequence[str] = tuple(FIELD_PATHS)) -> DataFrame:
-    """Replace ``content`` by the given fields, whatever the schedule. Invalid JSON gives nulls."""
+def with_content_fields(
+    items: DataFrame, fields: Sequence[str] = tuple(FIELD_PATHS), keep_invalid: bool = False
+) -> DataFrame:
+    """Replace ``content`` by the given fields, whatever the schedule. Invalid JSON gives nulls.
+
+    With ``keep_invalid``, a text that is no valid JSON object stays as ``invalid_content``.
+    """
     paths = [path for name in fields for path in FIELD_PATHS[name]]
     document = F.col("document")
 
@@ -51,14 +54,11 @@ def with_content_fields(items: DataFrame, fields: Sequence[str] = tuple(FIELD_PA
             return sum_json_amounts(document["Amount"], document["Gifts"]["Amount"])
         return coalesce_json_fields(document, FIELD_PATHS[name], _TYPED_FIELDS.get(name))
 
+    columns = {name: value(name) for name in fields}
+    if keep_invalid:
+        columns["invalid_content"] = F.when(F.isnull(document), F.col("content"))
     parsed = extract_json_fields(items, "content", paths, "document")
-    return parsed.withColumns({name: value(name) for name in fields}).drop("content", "document")
-
-
-def invalid_content(items: DataFrame, column: str) -> DataFrame:
-    """The items whose ``column`` holds text that is no valid JSON object."""
-    parsed = extract_json_fields(items.where(F.isnotnull(column)), column, [], "document")
-    return parsed.where("document IS NULL").drop("document")
+    return parsed.withColumns(columns).drop("content", "document")
 
 
 def gift_lines(items: DataFrame) -> DataFrame:
@@ -95,47 +95,3 @@ def loan_details(items: DataFrame) -> DataFrame:
             whole_number("document.Loan.HighestBalance").alias("balance_code"),
         )
     )
-
-
-def census(items: DataFrame) -> DataFrame:
-    """Which JSON paths and types each schedule uses, how often, and in how many staged items.
-
-    Blanking every string and number leaves a skeleton that most items share with many others. Only
-    the distinct skeletons are walked, so Python never sees the bulk of the rows.
-    """
-    parsed = extract_json_fields(items, "content", [], "document")
-    skeleton = F.when(F.isnotnull("document"), _skeleton(F.col("content")))
-    return (
-        parsed.groupBy("schedule_code", skeleton.alias("skeleton"))
-        .count()
-        .select("schedule_code", "count", F.inline(_values_by_path("skeleton")))
-        .groupBy("schedule_code", "path", "json_type")
-        .agg(F.expr("sum(count * times) AS occurrences"), F.sum("count").alias("items"))
-    )
-
-
-def _skeleton(valid_json: Column) -> Column:
-    string = r'"(?:[^"\\]++|\\.)*+"'
-    blanked = F.regexp_replace(valid_json, rf'\G((?:{string}\s*+:|[^"]++)*+){string}', '$1""')
-    return F.regexp_replace(blanked, rf'\G((?:{string}|[^"\d-]++)*+)[\d-][\d.eE+-]*+', "$1 0")
-
-
-def _values_by_path(skeleton: str) -> Column:
-    def count_values(text: str | None) -> list[tuple[str, str, int]]:
-        kinds = {dict: "object", list: "array", str: "string", int: "number", bool: "boolean"}
-
-        def below(path: str, value: object) -> Iterator[tuple[str, str]]:
-            if isinstance(value, dict):
-                children = [(f"{path}.{key}", child) for key, child in value.items()]
-            else:
-                children = [(f"{path}[]", child) for child in value] if type(value) is list else []
-            for child_path, child in children:
-                yield child_path, kinds.get(type(child), "null")
-                yield from below(child_path, child)
-
-        if text is None:
-            return [("$", "invalid", 1)]
-        return [(*found, times) for found, times in Counter(below("$", json.loads(text))).items()]
-
-    result = "array<struct<path: string, json_type: string, times: bigint>>"
-    return F.udf(count_values, result, useArrow=True)(skeleton)

@@ -5,15 +5,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicpress.operators.aggregates import dedupe_page_overlap
+from civicpress.operators.columns import REJECTION_MARKS, split_rejected
 from civicpress.operators.merges import merge_newest
-from civicpress.plans.disclosures.content import invalid_content
 from civicpress.plans.disclosures.mart import disclosure_holdings
 from civicpress.plans.disclosures.staging import (
     ITEM_COLUMNS,
     RAW_NAMES,
     agency_fetches,
     items_of,
-    stage_disclosures,
+    marked_items,
     typed_items,
 )
 from civicpress.plans.marts import DISCLOSURE_HOLDINGS, publish_datasets
@@ -26,6 +27,7 @@ from civicpress.workspace import Workspace
 
 LANDING = "disclosure_items"
 QUARANTINE = "disclosures_with_bad_time"
+INVALID_CONTENT = "disclosures_with_invalid_content"
 
 
 def land(items: DataFrame, workspace: Workspace) -> Version:
@@ -44,17 +46,21 @@ def build(workspace: Workspace, settings: Settings) -> DataFrame:
     """Replace the stored mart from the landed items.
 
     Items with a bad time are quarantined. Those with invalid content are reported, and published
-    with empty fields.
+    with empty fields. The files are parsed once for all three outputs.
     """
     items = workspace.landing(LANDING).read(ITEM_COLUMNS).withColumnsRenamed(RAW_NAMES)
-    staged, rejected = stage_disclosures(items)
-    holdings = disclosure_holdings(staged, settings.run_time)
-    invalid = invalid_content(items, "content_json")
+    staged = dedupe_page_overlap(marked_items(items))
+    flat = disclosure_holdings(staged, settings.run_time, [*REJECTION_MARKS, "invalid_content"])
+    accepted, rejected = split_rejected(checkpointed(flat))
+    holdings = accepted.drop("invalid_content")
+    invalid = accepted.where("invalid_content IS NOT NULL").select(
+        "transaction_id", "filing_id", "schedule_code", "invalid_content"
+    )
     mart, _, _ = concurrently(
         workspace.spark,
         partial(materialize, holdings, workspace.mart(DISCLOSURE_HOLDINGS.name)),
         partial(workspace.quarantine(QUARANTINE).replace, rejected),
-        partial(workspace.report("disclosures_with_invalid_content").replace, invalid),
+        partial(workspace.report(INVALID_CONTENT).replace, invalid),
     )
     return mart
 

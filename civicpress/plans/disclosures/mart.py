@@ -27,9 +27,15 @@ PRIVATE_INTERESTS = ("ScheduleA2", "ScheduleC")
 GIFTS_AND_TRAVEL = ("ScheduleD", "ScheduleE")
 
 
-def disclosure_holdings(staged: DataFrame, run_time: datetime) -> DataFrame:
-    """One flat row per staged item, archived and superseded ones included, without the raw JSON."""
-    flat = with_content_fields(staged).select(
+def disclosure_holdings(
+    staged: DataFrame, run_time: datetime, keep: Sequence[str] = ()
+) -> DataFrame:
+    """One flat row per staged item, archived and superseded ones included, without the raw JSON.
+
+    ``keep`` names further columns of ``staged`` to carry along, or ``invalid_content``.
+    """
+    flat = with_content_fields(staged, keep_invalid=True).select(
+        *keep,
         "transaction_id",
         "filing_id",
         "filer_name",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicpress.operators.similarity import similar_by_trigrams
 from civicpress.plans.disclosures import (
+    census,
     content,
     estimates,
     jobs,
@@ -78,7 +79,7 @@ def disclosure_content_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def disclosure_content_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paths and types that each schedule's undocumented JSON uses."""
-    return content.census(_staged(spark, data_dir))
+    return census.content_census(_staged(spark, data_dir))
 
 
 def disclosure_gift_lines(spark: SparkSession, data_dir: str) -> DataFrame:

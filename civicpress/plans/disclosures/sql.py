@@ -58,7 +58,7 @@ def _staged(items: str, also: str = "") -> str:
     FROM (FROM {items} WHERE {sound})"""
 
 
-def _field(name: str, read: Callable[[str], str] = str) -> str:
+def content_field(name: str, read: Callable[[str], str] = str) -> str:
     values = ", ".join(read(f"(document ->> '$.{path}')") for path in FIELD_PATHS[name])
     return f"coalesce({values}) AS {name}"
 
@@ -77,24 +77,28 @@ _LATEST_PAGES = f"""
 {_COMPLETE_PAGES} QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY agency_id)"""
 LANDED_ITEMS = f"SELECT * EXCLUDE (fetched_at) FROM ({raw_items(_LATEST_PAGES)})"
 
+IS_IN_SCOPE = """regexp_full_match(template_name, 'Schedule(A1|A2|B|C|D|E)|Comment')
+                 AND NOT coalesce(is_archived, false)"""
 NEWEST_FIRST = f"""
 SELECT row_number() OVER (ORDER BY filing_date DESC NULLS LAST, id, template_name) AS row_no,
        (row_no + 499) // 500 AS page_no, *
 FROM (SELECT id, template_name, {utc_time("filing_date")} AS filing_date FROM disclosure_items
-      WHERE regexp_full_match(template_name, 'Schedule(A1|A2|B|C|D|E)|Comment')
-        AND NOT coalesce(is_archived, false))"""
+      WHERE {IS_IN_SCOPE})"""
 
 STAGE_DISCLOSURES = _staged("disclosure_items")
 
 _DOCUMENTS = f"""
 SELECT *, {json_of_type("content", "OBJECT")} AS document FROM ({STAGE_DISCLOSURES})"""
 _GIFT_AMOUNTS = "json_extract_string(document, '$.Gifts[*].Amount')"
+AMOUNT = f"""coalesce(
+    {number("(document ->> 'Amount')")},
+    list_aggregate([{number("amount")} FOR amount IN {_GIFT_AMOUNTS}], 'sum'))"""
 _CONTENT_FIELDS = f"""
-{_field("entity_or_source")}, {_field("description")}, {_field("location_city")},
-{_field("date_acquired", wall_time)}, {_field("date_disposed", wall_time)},
-{_field("fair_market_value_code", whole_number)}, {_field("fair_market_value_range")},
-coalesce({number("(document ->> 'Amount')")},
-         list_aggregate([{number("amount")} FOR amount IN {_GIFT_AMOUNTS}], 'sum')) AS amount_usd"""
+{content_field("entity_or_source")}, {content_field("description")},
+{content_field("location_city")},
+{content_field("date_acquired", wall_time)}, {content_field("date_disposed", wall_time)},
+{content_field("fair_market_value_code", whole_number)}, {content_field("fair_market_value_range")},
+{AMOUNT} AS amount_usd"""
 
 CONTENT_FIELDS = f"SELECT transaction_id, {_CONTENT_FIELDS} FROM ({_DOCUMENTS})"
 

@@ -6,9 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicpress.operators.aggregates import dedupe_page_overlap
-from civicpress.operators.columns import project_rename, split_bad_times, to_utc_naive
+from civicpress.operators.columns import (
+    REJECTION_MARKS,
+    Parsed,
+    mark_bad_times,
+    project_rename,
+    split_rejected,
+    to_utc_naive,
+)
 from civicpress.operators.ordering import newest_first
-from civicpress.sources.landed import Parsed
 from civicpress.sources.pages import NUMBERED_PAGES, Fetches
 
 # Each field of an item: the service's key, its type, the raw column and the staged column.
@@ -83,10 +89,15 @@ def paged_newest_first(items: DataFrame, page_size: int = PAGE_SIZE) -> DataFram
     )
 
 
+def marked_items(items: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Raw items under their staged names, with their times as ``mark_bad_times`` leaves them."""
+    unchanged = {name: name for name in (*keep, *REJECTION_MARKS)}
+    return project_rename(mark_bad_times(items, TIMES), {**STAGED_NAMES, **unchanged})
+
+
 def typed_items(items: DataFrame, keep: Sequence[str] = ()) -> Parsed:
     """Raw items under their staged names with times in UTC, and those with an unreadable time."""
-    good, bad = split_bad_times(items, TIMES)
-    return Parsed(project_rename(good, {**STAGED_NAMES, **{name: name for name in keep}}), bad)
+    return split_rejected(marked_items(items, keep))
 
 
 def stage_disclosures(items: DataFrame) -> Parsed:

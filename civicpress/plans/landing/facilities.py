@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicpress.functions.text import is_blank
-from civicpress.operators.columns import lenient_dates, lenient_numbers
+from civicpress.operators.columns import Parsed, lenient_dates, lenient_numbers
 from civicpress.operators.joins import lookup
 from civicpress.operators.quality import check_unique, lacks_place
 from civicpress.plans.marts import Mart, export_feeds
 from civicpress.session import concurrently
 from civicpress.sinks.versions import Version
 from civicpress.sources.csv_files import headed_records, named_cell, read_headed_csv
-from civicpress.sources.landed import Files, Parsed
+from civicpress.sources.landed import Files
 from civicpress.storage import checkpointed
 from civicpress.workspace import Workspace
 

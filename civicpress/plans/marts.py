@@ -41,13 +41,14 @@ def export_feeds(
 
     def export(name: str) -> Version:
         rows = workspace.mart(name).read()
-        exported = workspace.feed(name).replace(rows, single_file=single_file)
+        version = workspace.feed(name).replace(rows, single_file=single_file)
         if public is not None:
             public.feed(name).replace(rows, single_file=single_file)
-        return exported
+        return version
 
     names = [mart.name for mart in marts if mart.map_feed]
-    return dict(zip(names, concurrently(workspace.spark, *[partial(export, name) for name in names])))
+    exported = concurrently(workspace.spark, *[partial(export, name) for name in names])
+    return dict(zip(names, exported))
 
 
 def publish_datasets(
@@ -70,8 +71,8 @@ def publish_datasets(
         check_column_types(rows, workspace.dataset(name).latest())
 
     def publish(name: str) -> Version:
-        key = known[name].primary_key
-        return publish_snapshot(tables[name], workspace.dataset(name), key, enforce_key=enforce_keys)
+        dataset, key = workspace.dataset(name), known[name].primary_key
+        return publish_snapshot(tables[name], dataset, key, enforce_key=enforce_keys)
 
     published = concurrently(workspace.spark, *[partial(publish, name) for name in tables])
     return dict(zip(tables, published))

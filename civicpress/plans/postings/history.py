@@ -25,11 +25,12 @@ def fetch_sequence(fetches: DataFrame) -> DataFrame:
 def _with_neighbours(sightings: DataFrame, complete: DataFrame) -> DataFrame:
     """For one row per posting and fetch: whether the fetches before and after it list it too."""
     sequence = fetch_sequence(complete.select(*_FETCH))
-    in_order = _sightings_in_order()
+    expected_at = F.lag("next_fetched_at").over(_sightings_in_order())
+    seen_next_at = F.lead("fetched_at").over(_sightings_in_order())
     return sightings.join(sequence, _FETCH).withColumns(
         {
-            "was_listed": F.lag("next_fetched_at").over(in_order).eqNullSafe(F.col("fetched_at")),
-            "stays_listed": F.lead("fetched_at").over(in_order).eqNullSafe(F.col("next_fetched_at")),
+            "was_listed": F.equal_null(expected_at, "fetched_at"),
+            "stays_listed": F.equal_null(seen_next_at, "next_fetched_at"),
         }
     )
 
@@ -54,7 +55,8 @@ def change_log(postings: DataFrame, complete: DataFrame) -> DataFrame:
             *_STATE,
             """inline(array(
                 struct(fetched_at, event),
-                struct(next_fetched_at AS fetched_at, if(stays_listed, NULL, 'closed') AS event)))""",
+                struct(next_fetched_at AS fetched_at, if(stays_listed, NULL, 'closed') AS event)
+            ))""",
         )
         .where("event IS NOT NULL")
         .select(*_FETCH, "id", "event", *_STATE)

@@ -12,14 +12,14 @@ from civicpress.functions.casts import time_literal
 from civicpress.operators.aggregates import append_batches, calendar_frame, calendar_of
 from civicpress.plans.marts import CITY_JOBS, publish_datasets
 from civicpress.plans.postings.history import fetch_sequence
-from civicpress.plans.postings.mart import city_jobs
+from civicpress.plans.postings.mart import MART_COLUMNS, city_jobs
 from civicpress.plans.postings.staging import (
     FLAT_COLUMNS,
     board_fetches,
     postings_of,
     stage_postings,
 )
-from civicpress.session import concurrently, small_frame
+from civicpress.session import concurrently
 from civicpress.settings import Settings
 from civicpress.sinks.snapshots import materialize
 from civicpress.sinks.versions import Version
@@ -64,19 +64,18 @@ def catch_up(pages: DataFrame, workspace: Workspace, settings: Settings) -> Data
     """Refresh the jobs dataset once for each fetch time not yet published; returns the run log.
 
     The pages are parsed once for all runs. A posting is shown from its own fetch until the next
-    complete one of its board, so each run only has to filter.
+    complete one of its board, so each run only has to filter. A fetch time that a later run, such
+    as the weekly one, has overtaken is left out rather than published over newer rows.
     """
     fetches = board_fetches(pages)
-    run_times = calendar_of(fetches.followed, "fetched_at")
+    runs = {at.isoformat(): at for at in calendar_of(fetches.followed, "fetched_at")}
     dataset = workspace.dataset(CITY_JOBS.name)
-    published_up_to = max((version.label or "" for version in dataset.history()), default="")
-    due = [run_time for run_time in run_times if run_time.isoformat() > published_up_to]
+    labels = {version.label or "" for version in dataset.history()}
+    due = [at for label, at in runs.items() if label > max(labels, default="")]
     if due:
         _publish_runs(fetches, due, workspace, settings)
-    if run_times:
-        published = dataset.read_history()
-    else:
-        published = small_frame(workspace.spark, [], "id string, data_as_of timestamp_ntz")
+    published = dataset.read_labelled(runs, MART_COLUMNS)
+    run_times = [at for label, at in runs.items() if label in labels] + due
     return materialize(_run_log(published, run_times), workspace.report("city_jobs_runs"))
 
 

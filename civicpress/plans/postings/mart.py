@@ -7,6 +7,11 @@ from civicpress.operators.filters import allow_list, is_allowed
 from civicpress.plans.postings.staging import FLAT_COLUMNS
 from civicpress.settings import Settings
 
+MART_COLUMNS = """
+    id string, title string, url string, class_code string, class_label string,
+    employment_type string, department string, ref_num string, released_date timestamp_ntz,
+    data_as_of timestamp_ntz"""
+
 
 def _allow_lists(settings: Settings) -> tuple[dict, dict]:
     return {"employment_type": settings.employment_types}, {"class_code": settings.job_classes}

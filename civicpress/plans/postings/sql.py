@@ -28,18 +28,23 @@ SELECT board_id, fetched_at, row_number() OVER rising AS fetch_no,
 FROM ({_VISITED}) WHERE is_last WINDOW rising AS (PARTITION BY board_id ORDER BY fetched_at)"""
 
 
-def flat_postings(pages: str) -> str:
-    """The postings on some of the ``READABLE_PAGES``, as flat text."""
+def custom(label: str) -> str:
+    """The value of the first custom field of ``posting`` that has this label, else ''."""
+    entries = "json_extract(posting, '$.customField[*]')"
+    first = f"list_filter({entries}, lambda entry: (entry ->> 'fieldLabel') = '{label}')[1]"
+    return f"coalesce({first} ->> 'valueLabel', '')"
+
 
-    def custom(label: str) -> str:
-        entries = "json_extract(posting, '$.customField[*]')"
-        first = f"list_filter({entries}, lambda entry: (entry ->> 'fieldLabel') = '{label}')[1]"
-        return f"coalesce({first} ->> 'valueLabel', '')"
+def class_code(label: str) -> str:
+    return rf"regexp_extract({label}, '^\s*([^-]*?)\s*(-|$)', 1)"
 
-    return rf"""
+
+def flat_postings(pages: str) -> str:
+    """The postings on some of the ``READABLE_PAGES``, as flat text."""
+    return f"""
     SELECT board_id, fetched_at, coalesce(posting ->> 'id', '') AS id,
            coalesce(posting ->> 'name', '') AS title, 'https://jobs.example.org/' || id AS url,
-           regexp_extract({custom("Job Code and Title")}, '^\s*([^-]*?)\s*(-|$)', 1) AS class_code,
+           {class_code(custom("Job Code and Title"))} AS class_code,
            {custom("Job Code and Title")} AS class_label, {custom("Fill Type")} AS employment_type,
            coalesce(nullif({custom("Department")}, ''), posting ->> '$.department.label', '')
                AS department,
@@ -119,5 +124,5 @@ FROM (SELECT DISTINCT * FROM ({OPEN_POSTINGS})) GROUP BY CUBE (department, emplo
 
 LATEST_TITLES = f"""
 SELECT board_id, id, title, class_code FROM ({STAGE_POSTINGS}) WHERE id <> ''
-QUALIFY row_number() OVER (PARTITION BY board_id, id ORDER BY fetched_at DESC, title, class_code) = 1
-"""
+QUALIFY row_number() OVER (
+    PARTITION BY board_id, id ORDER BY fetched_at DESC, title, class_code) = 1"""

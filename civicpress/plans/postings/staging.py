@@ -1,11 +1,9 @@
 """From pages of nested postings to flat rows."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from civicpress.functions.text import first_non_empty, leading_code, record_url
-from civicpress.operators.columns import pivot_custom_fields, split_bad_times
-from civicpress.sources.landed import Parsed
+from civicpress.operators.columns import Parsed, mark_bad_times, pivot_custom_fields, split_rejected
 from civicpress.sources.pages import OFFSET_PAGES, Fetches
 
 POSTING_FIELDS = {
@@ -66,7 +64,7 @@ def postings_of(fetches: Fetches, chosen: DataFrame, url_base: str) -> DataFrame
 
 def stage_postings(flat: DataFrame) -> Parsed:
     """Flat postings with their release time in UTC, and those whose time is unreadable."""
-    return Parsed(*split_bad_times(flat, ["released_date"]))
+    return split_rejected(mark_bad_times(flat, ["released_date"]))
 
 
 def all_postings(fetches: Fetches, url_base: str) -> DataFrame:

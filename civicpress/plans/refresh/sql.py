@@ -9,7 +9,8 @@ from civicpress.plans.restaurants.sql import OPEN_RESTAURANTS
 from civicpress.plans.waitlists.sql import SCHOOL_WAITLISTS
 
 _FEED_COLUMNS = {
-    "open_restaurants": "id name address neighborhood lat lng opened_date first_inspected data_as_of",
+    "open_restaurants": """id name address neighborhood lat lng opened_date first_inspected
+        data_as_of""",
     "school_waitlists": """school grade program program_code initial_waitlist current_waitlist
         offers_made offers_last_year lat lng address neighborhood prior_waitlist prior_offers_made
         waitlist_change offers_change prior_data_as_of data_as_of""",

@@ -29,12 +29,12 @@ def refresh_all(
     time. Starting again with the same run time therefore publishes nothing twice, and never
     rebuilds the waitlists against the feed that this very run has just replaced.
     """
-    run_id = f"weekly-{settings.run_time:%Y%m%dT%H%M%S}"
-    run = workspace.labelled(run_id)
-    work = _work_by_stage(tables, run, settings, public and public.labelled(run_id))
+    run = workspace.labelled(settings.run_label)
+    work = _work_by_stage(tables, run, settings, public and public.labelled(settings.run_label))
+    progress = workspace.root / "runs" / f"weekly-{settings.run_label.replace(':', '')}"
     finished = []
     for stage in STAGES[: STAGES.index(stop_after) + 1]:
-        marker = workspace.root / "runs" / run_id / f"{stage}.done"
+        marker = progress / f"{stage}.done"
         if not marker.exists():
             concurrently(workspace.spark, *work[stage])
             marker.create_text("")

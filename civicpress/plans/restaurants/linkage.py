@@ -55,12 +55,15 @@ def funnel(registry: DataFrame, firsts: DataFrame, settings: Settings) -> DataFr
         .when(fails(in_category(**FOOD_BUSINESS)), "not_food")
         .when(F.isnull("lat") | F.isnull("lng"), "no_coordinates")
     )
-    dropped = typed.select(F.col(NEIGHBORHOOD).alias("neighborhood"), early_outcome.alias("outcome"))
+    dropped = typed.select(
+        F.col(NEIGHBORHOOD).alias("neighborhood"), early_outcome.alias("outcome")
+    )
 
     mappable = require_present(stage_businesses(registry, as_of, months), ["lat", "lng"])
+    is_new = is_recent("first_inspected", as_of, settings.first_inspection_window_days)
     late_outcome = (
         F.when(F.isnull("first_inspected"), "not_inspected")
-        .when(is_recent("first_inspected", as_of, settings.first_inspection_window_days), "published")
+        .when(is_new, "published")
         .otherwise("inspected_earlier")
     )
     linked = _with_first_inspection(mappable, firsts).select("neighborhood", late_outcome)
@@ -73,7 +76,7 @@ def funnel(registry: DataFrame, firsts: DataFrame, settings: Settings) -> DataFr
 
 
 def unmatched_sites(registry: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Inspected sites that no registry row matches, and which half of the key the registry knows."""
+    """Inspected sites that no registry row matches, and which half of their key is known."""
     known = checkpointed(with_business_keys(registry).select(*SITE_KEYS).distinct())
     sites = require_present(firsts, ["addr_key"]).join(known, list(SITE_KEYS), "left_anti")
     for key, hint in (("name_key", "name_known"), ("addr_key", "address_known")):
@@ -101,7 +104,8 @@ def misspelt_links(businesses: DataFrame, firsts: DataFrame, max_edits: int = 2)
         max_edits,
         on=["addr_key"],
     ).join(inspected, ["addr_key", "inspection_name_key"])
-    best = least_row(candidates, SITE_KEYS, ["edit_distance", "first_inspected", "inspection_name_key"])
+    preference = ["edit_distance", "first_inspected", "inspection_name_key"]
+    best = least_row(candidates, SITE_KEYS, preference)
     return best.select(*SITE_KEYS, "inspection_name_key", "edit_distance", "first_inspected")
 
 
@@ -135,10 +139,10 @@ def chain_branches(registry: DataFrame, firsts: DataFrame, settings: Settings) -
     active = still_active(registry, "location_end_date")
     rows = drop_blank(_with_first_inspection(active, firsts), *SITE_KEYS)
     is_new = is_recent("first_inspected", settings.run_date, settings.first_inspection_window_days)
-    address = F.col("addr_key")
+    address, is_inspected = F.col("addr_key"), F.isnotnull("first_inspected")
     chains = rows.groupBy("name_key").agg(
         F.count_distinct(address).alias("branches"),
-        F.count_distinct(F.when(F.isnotnull("first_inspected"), address)).alias("inspected_branches"),
+        F.count_distinct(F.when(is_inspected, address)).alias("inspected_branches"),
         F.count_distinct(F.when(is_new, address)).alias("new_branches"),
         F.count_distinct(NEIGHBORHOOD).alias("neighborhoods"),
     )

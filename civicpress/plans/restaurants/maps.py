@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicpress.functions.geo import haversine_metres, is_located, map_tile, point_in_space
+from civicpress.functions.geo import is_located, map_tile
 from civicpress.functions.text import first_match
 from civicpress.operators.columns import evaluate_once, with_address_key, with_name_key
 from civicpress.operators.filters import drop_blank, require_present
 from civicpress.operators.joins import lookup
 from civicpress.operators.ordering import with_nearest_known
-from civicpress.operators.spatial import density_clusters, within_distance
+from civicpress.operators.spatial import count_nearby, density_clusters
 from civicpress.plans.restaurants.staging import with_coordinates
 
 ZOOMS = (6, 10, 13, 16)
@@ -85,27 +85,16 @@ def businesses_near_schools(
     businesses: DataFrame, schools: DataFrame, metres: float = 500
 ) -> DataFrame:
     """For each staged school, how many businesses are within ``metres`` and which is nearest."""
-
-    def located(df: DataFrame, name: str) -> DataFrame:
-        return require_present(df, [name]).where(is_located()).select(name, "lat", "lng").distinct()
-
-    campuses = located(schools, "school")
-    grounds = campuses.select("lat", "lng").distinct().withColumn("ground", point_in_space())
-    shops = located(businesses, "uniqueid").withColumn("shop", point_in_space())
-    shops = shops.withColumnsRenamed({"lat": "shop_lat", "lng": "shop_lng"})
-    nearby = (
-        within_distance(grounds, shops, "ground", "shop", metres)
-        .groupBy("lat", "lng", "uniqueid")
-        .agg(F.min(haversine_metres("lat", "lng", "shop_lat", "shop_lng")).alias("metres"))
-        .groupBy("lat", "lng")
-        .agg(F.count("*").alias("shops"), F.min(F.struct("metres", "uniqueid")).alias("nearest"))
-    )
+    campuses = require_present(schools, ["school"]).where(is_located())
+    campuses = campuses.select("school", "lat", "lng").distinct()
+    shops = require_present(businesses, ["uniqueid"]).where(is_located())
+    nearby = count_nearby(campuses, shops, "uniqueid", metres)
     return lookup(campuses, nearby, ["lat", "lng"], "left").selectExpr(
         "school",
         "lat",
         "lng",
-        "coalesce(shops, 0) AS nearby_businesses",
-        "nearest.uniqueid AS nearest_id",
+        "coalesce(nearby, 0) AS nearby_businesses",
+        "nearest.name AS nearest_id",
         "nearest.metres AS nearest_metres",
     )
 

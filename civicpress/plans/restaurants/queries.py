@@ -156,7 +156,7 @@ def open_restaurants_funnel(
 def unmatched_inspection_sites(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Inspected sites missing from the registry, with a hint whether name or address is at fault."""
+    """Inspected sites missing from the registry, and whether name or address is at fault."""
     firsts = first_inspections(spark, data_dir, settings)
     return linkage.unmatched_sites(_registry(spark, data_dir), firsts)
 

@@ -19,7 +19,8 @@ def last_two_exports_diff(sheet: DataFrame) -> DataFrame:
     )
     return both.where("NOT old <=> new").selectExpr(
         *LIST_KEYS,
-        "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END change",
+        """CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END
+           AS change""",
         "old.current_waitlist AS old_waitlist",
         "new.current_waitlist AS new_waitlist",
         "old.offers_made AS old_offers",

@@ -31,6 +31,10 @@ from civicpress.workspace import Workspace
 
 _SHEET_FILE_COLUMNS = ", ".join(f"{name} string" for name in SHEET_COLUMNS)
 _FOLLOWED = tuple(PRIOR_NAMES)
+_PUBLICATION_COLUMNS = """
+    data_as_of timestamp_ntz, school string, grade string, program_code string,
+    current_waitlist int, offers_made int, prior_waitlist int, prior_offers_made int,
+    waitlist_change int, offers_change int, prior_data_as_of timestamp_ntz"""
 
 
 def land(sheet: DataFrame, directory: DataFrame, workspace: Workspace) -> None:
@@ -45,7 +49,8 @@ def land(sheet: DataFrame, directory: DataFrame, workspace: Workspace) -> None:
 
 def adopt_feed(published: DataFrame, workspace: Workspace) -> None:
     """Start the workspace's feed from one published elsewhere, unless it already has its own."""
-    feed = workspace.labelled("adopted").feed(SCHOOL_WAITLISTS.name)
+    # Under the run's label, the adopted feed would pass for the run's own publication.
+    feed = workspace.labelled(None).feed(SCHOOL_WAITLISTS.name)
     if feed.latest() is None:
         feed.replace(published)
 
@@ -69,13 +74,13 @@ def build(aliases: DataFrame, workspace: Workspace, settings: Settings) -> DataF
 
 
 def publish(aliases: DataFrame, workspace: Workspace, settings: Settings) -> None:
-    """From landed files to both the JSON feed and the CSV dataset."""
+    """From landed files to both the CSV dataset and the JSON feed.
+
+    The feed goes last, so a run that stops anywhere finds the same prior counts when repeated.
+    """
     build(aliases, workspace, settings)
-    concurrently(
-        workspace.spark,
-        partial(export_feeds, workspace, [SCHOOL_WAITLISTS]),
-        partial(publish_datasets, workspace, [SCHOOL_WAITLISTS.name]),
-    )
+    publish_datasets(workspace, [SCHOOL_WAITLISTS.name])
+    export_feeds(workspace, [SCHOOL_WAITLISTS])
 
 
 def replay_publications(
@@ -87,28 +92,21 @@ def replay_publications(
     cleaned once for all runs, into a table from which each reads only its own export.
     """
     feed = workspace.feed(SCHOOL_WAITLISTS.name)
-    published = {version.label for version in feed.history()}
-    due = [at for at in calendar_of(sheet, "exported_at") if at.isoformat() not in published]
-
-    def listed_readings(exports: DataFrame) -> DataFrame:
-        keyed = with_directory_key(weekly_readings(exports), "school", aliases)
-        return lookup(keyed, schools.select("name_key").distinct(), ["name_key"], "left_semi")
-
-    def publication(readings: DataFrame) -> DataFrame:
-        return with_movement(readings, _read_prior(workspace)).selectExpr(
-            "exported_at AS data_as_of", *LIST_KEYS, *_FOLLOWED, *MOVEMENT
-        )
-
-    if not due and not published:
-        return publication(listed_readings(sheet))
+    exports = {at.isoformat(): at for at in calendar_of(sheet, "exported_at")}
+    published_up_to = max((version.label or "" for version in feed.history()), default="")
+    due = {label: time_literal(at) for label, at in exports.items() if label > published_up_to}
     if due:
-        unpublished = sheet.where(F.col("exported_at") >= time_literal(due[0]))
-        readings = checkpointed(listed_readings(unpublished).sortWithinPartitions("exported_at"))
-    for exported_at in due:
-        export = readings.where(F.col("exported_at") == time_literal(exported_at))
-        run = workspace.labelled(exported_at.isoformat())
-        run.feed(SCHOOL_WAITLISTS.name).replace(publication(export))
-    return feed.read_history()
+        unpublished = weekly_readings(sheet.where(F.col("exported_at") >= due[min(due)]))
+        keyed = with_directory_key(unpublished, "school", aliases)
+        listed = lookup(keyed, schools.select("name_key").distinct(), ["name_key"], "left_semi")
+        readings = checkpointed(listed.sortWithinPartitions("exported_at"))
+        for label, exported_at in due.items():
+            export = readings.where(F.col("exported_at") == exported_at)
+            publication = with_movement(export, _read_prior(workspace)).selectExpr(
+                "exported_at AS data_as_of", *LIST_KEYS, *_FOLLOWED, *MOVEMENT
+            )
+            workspace.labelled(label).feed(SCHOOL_WAITLISTS.name).replace(publication)
+    return feed.read_labelled(exports, _PUBLICATION_COLUMNS)
 
 
 def update_history(sheet: DataFrame, workspace: Workspace) -> Snapshot:

@@ -10,14 +10,14 @@ from civicpress.plans.waitlists.staging import COUNTS, LIST_KEYS
 
 # The counts that are followed from one publication to the next, and their names once prior.
 PRIOR_NAMES = {"current_waitlist": "prior_waitlist", "offers_made": "prior_offers_made"}
-_CHANGES = dict(zip(("waitlist_change", "offers_change"), PRIOR_NAMES.items()))
-MOVEMENT = (*PRIOR_NAMES.values(), *_CHANGES, "prior_data_as_of")
+CHANGES = dict(zip(("waitlist_change", "offers_change"), PRIOR_NAMES.items()))
+MOVEMENT = (*PRIOR_NAMES.values(), *CHANGES, "prior_data_as_of")
 _LOCATION = ("lat", "lng", "address", "neighborhood")
 
 
 def with_movement(lists: DataFrame, prior: DataFrame) -> DataFrame:
     """Add the ``MOVEMENT`` columns: each list's prior counts and its changes since."""
-    return snapshot_delta(join_prior_snapshot(lists, prior, LIST_KEYS), _CHANGES)
+    return snapshot_delta(join_prior_snapshot(lists, prior, LIST_KEYS), CHANGES)
 
 
 def school_waitlists(

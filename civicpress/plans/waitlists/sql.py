@@ -33,13 +33,13 @@ SELECT school, {number("latitude")} AS lat, {number("longitude")} AS lng,
 FROM school_directory
 WHERE public_yesno AND status IN ('Active', 'Pending') AND latitude || longitude IS NOT NULL"""
 
+GRADE = f"""
+CASE WHEN NOT {is_blank("grade")} THEN {trimmed("grade")}
+     WHEN length(concat_key) <= length(school_name || program_code) THEN ''
+     ELSE concat_key[length(school_name) + 1 : length(concat_key) - length(program_code)] END"""
+
 STAGE_WAITLIST = f"""
-SELECT exported_at, school_code, school_name,
-       CASE WHEN NOT {is_blank("grade")} THEN {trimmed("grade")}
-            WHEN length(concat_key) <= length(school_name || program_code) THEN ''
-            ELSE concat_key[length(school_name) + 1 : length(concat_key) - length(program_code)]
-       END AS grade,
-       program_code, program_name,
+SELECT exported_at, school_code, school_name, {GRADE} AS grade, program_code, program_name,
        {whole_number("initial_waitlist")} AS initial_waitlist,
        {whole_number("current_waitlist")} AS current_waitlist,
        {whole_number("offers_made")} AS offers_made,

@@ -67,7 +67,8 @@ def stage_waitlist(sheet: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def weekly_readings(sheet: DataFrame) -> DataFrame:
     """One reading per waitlist and export: the greatest of each count among its ``sheet_rows``."""
-    lists = require_present(clean_sheet(sheet).withColumnRenamed("school_name", "school"), LIST_KEYS)
+    cleaned = clean_sheet(sheet).withColumnRenamed("school_name", "school")
+    lists = require_present(cleaned, LIST_KEYS)
     return lists.groupBy("exported_at", *LIST_KEYS).agg(
         *[F.max(name).alias(name) for name in COUNTS], F.count("*").alias("sheet_rows")
     )

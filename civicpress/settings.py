@@ -37,6 +37,11 @@ class Settings:
     def run_date(self) -> date:
         return self.run_time.date()
 
+    @property
+    def run_label(self) -> str:
+        """The name of this run in its outputs. Later runs have greater labels."""
+        return self.run_time.isoformat()
+
 
 # The named queries look at the data as of this moment unless they are given other settings.
 DEFAULT_SETTINGS = Settings(run_time=datetime(2024, 6, 30, 11, 30))

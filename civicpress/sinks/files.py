@@ -1,4 +1,4 @@
-"""Writing a DataFrame into a new folder. Executors write the files; each writer returns the rows."""
+"""Writing a DataFrame into a new folder. Executors write the files; writers return a row count."""
 
 from collections.abc import Iterator
 from itertools import chain, pairwise

@@ -1,6 +1,6 @@
 """Outputs that are replaced whole: landings, marts, feeds and datasets."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -30,15 +30,14 @@ class Snapshot(VersionedFolder):
         return self.commit(self.prepare(df, primary_key, **options))
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
-        """The rows of the version that is the latest now, under its own schema or a declared one."""
+        """The rows of the version that is the latest now, under its own or a declared schema."""
         current = self.current()
         return self._read(current.parts.values(), schema or current.schema)
 
-    def read_history(self) -> DataFrame:
-        """The rows of every version together, under the latest schema."""
-        history = self.history() or [self.current()]
-        folders = [folder for version in history for folder in version.parts.values()]
-        return self._read(folders, history[-1].schema)
+    def read_labelled(self, labels: Collection[str], schema: StructType | str) -> DataFrame:
+        """The rows of all versions that carry one of the labels, together."""
+        chosen = [version for version in self.history() if version.label in labels]
+        return self._read([at for version in chosen for at in version.parts.values()], schema)
 
 
 class RefusedPublication(ValueError):

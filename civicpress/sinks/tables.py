@@ -35,8 +35,8 @@ class PartitionedTable(VersionedFolder):
         latest = self.latest()
         named = df.withColumn("part", F.col(column).cast("string")).hint("rebalance", "part")
         written = self._write(named, latest, "all", partition_by="part")
-        folder = written.parts["all"]
-        parts = {name: at for name, at in (latest.parts if latest else {}).items() if name not in values}
+        folder, earlier = written.parts["all"], latest.parts if latest else {}
+        parts = {name: at for name, at in earlier.items() if name not in values}
         for found in (self.location / folder).glob("part=*"):
             parts[unquote(found.name.removeprefix("part="))] = f"{folder}/{found.name}"
         return self.commit(replace(written, parts=parts, columns=df.schema.jsonValue()))

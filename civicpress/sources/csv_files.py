@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 
 from civicpress.functions.casts import day, number
 from civicpress.functions.text import first_match
-from civicpress.operators.columns import evaluate_once
-from civicpress.sources.landed import Files, Parsed, describing_columns, file_bodies
+from civicpress.operators.columns import Parsed, evaluate_once
+from civicpress.sources.landed import Files, describing_columns, file_bodies
 from civicpress.storage import checkpointed
 
 MAX_INFERRED_COLUMNS = 10_000
@@ -147,7 +147,8 @@ def read_csv_inferred(files: Files) -> InferredCsv:
         while name.lower() in taken:
             name += "_"
         taken.add(name.lower())
-        typed.append(_CELL_READERS[column.inferred_type](named_cell(column.column_name)).alias(name))
+        read = _CELL_READERS[column.inferred_type]
+        typed.append(read(named_cell(column.column_name)).alias(name))
     return InferredCsv(headed_records(headed).select(*typed), rejected, profile.drop("place"))
 
 

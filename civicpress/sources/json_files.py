@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from civicpress.operators.columns import Parsed
 from civicpress.operators.documents import parse_json
-from civicpress.sources.landed import Files, Parsed, describing_columns, file_bodies
+from civicpress.sources.landed import Files, describing_columns, file_bodies
 
 
 def read_json_array(

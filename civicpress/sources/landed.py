@@ -1,7 +1,5 @@
 """Landed files that must be accepted or refused as a whole."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 
 from civicpress.storage import Location
@@ -10,13 +8,6 @@ from civicpress.storage import Location
 Files = DataFrame | Location
 
 
-class Parsed(NamedTuple):
-    """The rows that could be read, and the input that was set aside."""
-
-    rows: DataFrame
-    rejected: DataFrame
-
-
 def file_bodies(files: Files) -> DataFrame:
     """One row per file. The files of a folder take their path as ``file_id``."""
     if isinstance(files, DataFrame):

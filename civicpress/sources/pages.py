@@ -57,15 +57,17 @@ def _with_page(pages: DataFrame, paging: Paging, columns: str) -> DataFrame:
     return parse_json(pages, "body", shape, "page")
 
 
-def measure_pages(pages: DataFrame, paging: Paging) -> DataFrame:
-    """Add each page's ``position``, ``size``, ``is_readable`` and ``next_position``.
+def measure_pages(pages: DataFrame, paging: Paging, columns: str = "") -> DataFrame:
+    """Add each page's ``records``, ``position``, ``size``, ``is_readable`` and ``next_position``.
 
-    ``next_position`` is null on a last page. Records are counted but not read.
+    ``columns`` is the DDL of the wanted fields of a record; by default records are only counted.
+    ``next_position`` is null on a last page.
     """
     return (
-        _with_page(pages, paging, columns="")
+        _with_page(pages, paging, columns)
         .selectExpr(
             "*",
+            f"page.{paging.records_key} AS records",
             f"bigint({paging.position_column}) AS position",
             f"coalesce(array_size(page.{paging.records_key}), 0) AS size",
         )
@@ -192,9 +194,8 @@ def visited_pages(
         pages.selectExpr("*", f"floor({position} / {stretch_length}d) AS stretch")
         .join(legs, [*fetch, "stretch"])
         .where(_was_taken(position, "leg"))
-        .drop("leg")
-        .distinct()
         .select(*pages.columns)
+        .distinct()
     )
 
 

@@ -26,5 +26,6 @@ def read_prior_snapshot(
     The result stays on that version when the feed is replaced. A feed that was never published
     counts as empty; one that cannot be read is an error.
     """
-    published = feed.read(columns) if feed.latest() else small_frame(feed.location.spark, [], columns)
-    return as_prior(published, keys, measures)
+    if feed.latest() is None:
+        return as_prior(small_frame(feed.location.spark, [], columns), keys, measures)
+    return as_prior(feed.read(columns), keys, measures)

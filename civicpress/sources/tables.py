@@ -40,6 +40,12 @@ SCHEMAS = {
     "landed_files": "file_id bigint, source_name string, landed_at timestamp_ntz, body string",
 }
 
+# The tables that hold JSON cost far more to parse than to read. One that is a single small file is
+# usually a single row group as well, and would be parsed by one task unless it is dealt out first.
+_JSON_TABLES = ("posting_pages", "disclosure_items", "disclosure_pages")
+_SMALL_FILE_BYTES = 32 * 2**20
+_BYTES_PER_TASK = 2**18
+
 
 @dataclass(frozen=True)
 class RawTables:
@@ -50,4 +56,7 @@ class RawTables:
 
     def __getitem__(self, name: str) -> DataFrame:
         location = Location(self.spark, self.folder) / f"{name}.parquet"
-        return self.spark.read.schema(SCHEMAS[name]).parquet(location.path)
+        table = self.spark.read.schema(SCHEMAS[name]).parquet(location.path)
+        size = location.size() if name in _JSON_TABLES and location.is_file() else 0
+        tasks = min(size // _BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
+        return table.repartition(tasks) if tasks > 1 and size <= _SMALL_FILE_BYTES else table

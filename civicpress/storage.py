@@ -38,6 +38,9 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def is_file(self) -> bool:
+        return self._file_system.getFileStatus(self._hadoop_path).isFile()
+
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 

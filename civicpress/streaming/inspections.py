@@ -17,7 +17,7 @@ from civicpress.plans.restaurants.staging import (
 )
 from civicpress.settings import Settings
 from civicpress.storage import checkpointed
-from civicpress.streaming.runner import Streams
+from civicpress.streaming.runner import Streams, cached
 from civicpress.workspace import Workspace
 
 OPEN_RESTAURANTS = ("open_restaurants", list(SITE_KEYS))
@@ -39,15 +39,14 @@ def maintain_open_restaurants(
     businesses if that is no longer recent.
     """
     staged = stage_inspections(inspections, settings.run_date, settings.inspection_lookback_months)
-    name, keys = OPEN_RESTAURANTS
+    (name, keys), days = OPEN_RESTAURANTS, settings.first_inspection_window_days
 
     def write(moved_sites: DataFrame, batch: Workspace) -> None:
-        affected = watched.join(moved_sites, keys)
-        confirmed = recent_first_event(
-            affected, "first_inspected", settings.run_date, settings.first_inspection_window_days
-        )
-        rows = as_feed_rows(confirmed, settings.run_time, keep=keys)
-        batch.keyed_table(name, keys).upsert(rows, clear=affected)
+        with cached(moved_sites):
+            affected = watched.join(moved_sites, keys)
+            confirmed = recent_first_event(affected, "first_inspected", settings.run_date, days)
+            rows = as_feed_rows(confirmed, settings.run_time, keep=keys)
+            batch.keyed_table(name, keys).upsert(rows, clear=affected)
 
     return [streams.start(name, first_inspections(staged), write, "update")]
 

@@ -21,7 +21,8 @@ RECORDS = "registry_file_records"
 def ingest_registry_files(files: DataFrame, streams: Streams) -> list[StreamingQuery]:
     """Load each distinct text into ``RECORDS`` once, and account for all files in the ``LEDGER``.
 
-    A text that the ledger knows is not even parsed. A broken one is quarantined.
+    A text that the ledger knows is not even parsed. A broken one is quarantined. Files of other
+    sources are passed over.
     """
 
     def write(landed: DataFrame, batch: Workspace) -> None:
@@ -41,7 +42,8 @@ def ingest_registry_files(files: DataFrame, streams: Streams) -> list[StreamingQ
             # The ledger goes last: a repeated batch must still find its texts to be new.
             ledger.upsert(_entries(landed, new, known))
 
-    return [streams.start(LEDGER[0], files.withColumn("digest", fingerprint("body")), write)]
+    registry = files.where("source_name = 'registry'").withColumn("digest", fingerprint("body"))
+    return [streams.start(LEDGER[0], registry, write)]
 
 
 def _entries(landed: DataFrame, new: DataFrame, known: list[DataFrame]) -> DataFrame:

@@ -3,11 +3,13 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civicpress.operators.aggregates import least_row
-from civicpress.plans.postings.mart import wanted_postings
-from civicpress.plans.postings.staging import POSTING_COLUMNS, flatten_postings, stage_postings
+from civicpress.operators.columns import mark_bad_times
+from civicpress.plans.postings.mart import is_wanted, wanted_postings
+from civicpress.plans.postings.staging import POSTING_COLUMNS, flatten_postings
 from civicpress.session import concurrently
 from civicpress.settings import Settings
 from civicpress.sources.pages import (
@@ -26,12 +28,7 @@ NEW_POSTINGS = ("new_postings", ["board_id", "id"])
 SHOWN_POSTINGS = ("shown_postings", ["board_id"])
 HELD_PAGES = ("held_posting_pages", ["board_id"])
 _FETCH = ["board_id", "fetched_at"]
-_SHOWN_COLUMNS = [*_FETCH, "id", "title", "class_code", "released_date"]
-
-
-def _wanted_on(pages: DataFrame, settings: Settings) -> DataFrame:
-    flat = flatten_postings(unpack_offset_pages(pages, POSTING_COLUMNS), settings.job_url_base)
-    return wanted_postings(flat, settings)
+_DETAILS = ["id", "title", "class_code", "released_date"]
 
 
 def list_new_postings(
@@ -42,7 +39,8 @@ def list_new_postings(
     Pages of incomplete fetches count too. Unreadable pages are quarantined.
     """
     name, keys = NEW_POSTINGS
-    sightings = _wanted_on(pages, settings).where("id <> ''")
+    flat = flatten_postings(unpack_offset_pages(pages, POSTING_COLUMNS), settings.job_url_base)
+    sightings = wanted_postings(flat, settings).where("id <> ''")
     first = least_row(sightings, keys, ["fetched_at", "title", "class_code", "department"])
     return [
         streams.upsert(name, keys, first.withColumnRenamed("fetched_at", "first_seen")),
@@ -55,26 +53,38 @@ def maintain_board_snapshots(
 ) -> list[StreamingQuery]:
     """Keep the wanted postings of each board's newest complete fetch in ``SHOWN_POSTINGS``.
 
-    Pages wait in the ``HELD_PAGES`` table until a newer fetch of their board is complete. That
-    includes the pages of the fetch on show, so an older one that completes late cannot win.
+    A page is parsed once, on arrival. What matters of it waits in the ``HELD_PAGES`` table until a
+    newer fetch of its board is complete. That includes the pages of the fetch on show, so an older
+    one that completes late cannot win.
     """
 
     def write(arrived: DataFrame, batch: Workspace) -> None:
         held, shown = batch.keyed_table(*HELD_PAGES), batch.keyed_table(*SHOWN_POSTINGS)
-        known = arrived.unionByName(held.rows_for(arrived)) if held.latest() else arrived
+        known = _page_entries(arrived, settings)
+        if held.latest():
+            known = known.unionByName(held.rows_for(arrived))
         known = known.distinct()
         newest = latest_complete(follow_pages(known, _FETCH, OFFSET_PAGES), "board_id")
         with cached(known), cached(newest):
-            visited = visited_pages(known.select(*pages.columns), newest, _FETCH, OFFSET_PAGES)
-            postings = stage_postings(_wanted_on(visited, settings)).rows
+            listed = visited_pages(known.where("posting IS NOT NULL"), newest, _FETCH, OFFSET_PAGES)
+            postings = listed.select(*_FETCH, *[f"posting.{name}" for name in _DETAILS])
             concurrently(
                 batch.spark,
-                partial(shown.upsert, postings.select(*_SHOWN_COLUMNS), clear=newest),
+                partial(shown.upsert, postings, clear=newest),
                 partial(held.upsert, _not_outdated(known, newest)),
             )
 
-    measured = measure_pages(pages, OFFSET_PAGES)
-    return [streams.start(SHOWN_POSTINGS[0], measured, write)]
+    return [streams.start(SHOWN_POSTINGS[0], pages, write)]
+
+
+def _page_entries(pages: DataFrame, settings: Settings) -> DataFrame:
+    """Each page's measures beside every wanted ``posting`` on it, and beside null for the rest."""
+    measured = measure_pages(pages, OFFSET_PAGES, POSTING_COLUMNS)
+    page = measured.drop("body", "records").columns
+    records = measured.select(*page, F.posexplode_outer("records").alias("place", "record"))
+    flat = flatten_postings(records.select(*page, "place", "record.*"), settings.job_url_base)
+    posting = F.when(is_wanted(settings) & ~F.col("is_rejected"), F.struct("place", *_DETAILS))
+    return mark_bad_times(flat, ["released_date"]).select(*page, posting.alias("posting"))
 
 
 def _not_outdated(pages: DataFrame, newest: DataFrame) -> DataFrame:

@@ -1,77 +1,77 @@
 """Named queries that replay a raw table through a streaming job and return the table it keeps."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from civicpress.operators.joins import SITE_KEYS
 from civicpress.settings import DEFAULT_SETTINGS, Settings
 from civicpress.sources.tables import RawTables
 from civicpress.streaming import disclosures, inspections, landed_files, postings, waitlists
+from civicpress.streaming.jobs import FOLLOWED_TABLES, named_job
 from civicpress.streaming.replay import replay
+from civicpress.workspace import Workspace
+
+
+def _replayed(
+    spark: SparkSession, data_dir: str, job: str, settings: Settings = DEFAULT_SETTINGS
+) -> Workspace:
+    tables = RawTables(spark, data_dir)
+    return replay(tables[FOLLOWED_TABLES[job]], named_job(job, tables, settings))
+
+
+def _kept_table(
+    spark: SparkSession,
+    data_dir: str,
+    table: tuple[str, list[str]],
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    name, keys = table
+    return _replayed(spark, data_dir, name, settings).keyed_table(name, keys).read()
 
 
 def stream_open_restaurants(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The restaurant feed, kept current as inspections arrive."""
-    tables = RawTables(spark, data_dir)
-    watched = inspections.watched_businesses(tables["business_registry"], settings)
-    job = partial(inspections.maintain_open_restaurants, watched=watched, settings=settings)
-    workspace = replay(tables["food_inspections"], job)
-    return workspace.keyed_table(*inspections.OPEN_RESTAURANTS).read().drop(*SITE_KEYS)
+    return _kept_table(spark, data_dir, inspections.OPEN_RESTAURANTS, settings).drop(*SITE_KEYS)
 
 
 def stream_weekly_inspection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inspections per week, with how many arrived too late for the feed's window."""
-    rows = RawTables(spark, data_dir)["food_inspections"]
-    workspace = replay(rows, inspections.count_weekly_inspections)
-    return workspace.keyed_table(*inspections.WEEKLY_COUNTS).read()
+    return _kept_table(spark, data_dir, inspections.WEEKLY_COUNTS)
 
 
 def stream_disclosure_holdings(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Disclosure items flattened as they arrive, each exactly once."""
-    job = partial(disclosures.append_holdings, run_time=settings.run_time)
-    workspace = replay(RawTables(spark, data_dir)["disclosure_items"], job)
+    workspace = _replayed(spark, data_dir, disclosures.HOLDINGS, settings)
     return workspace.partitioned_table(disclosures.HOLDINGS).read()
 
 
 def stream_disclosure_page_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest status of every disclosure item, straight from arriving pages."""
-    pages = RawTables(spark, data_dir)["disclosure_pages"]
-    workspace = replay(pages, disclosures.maintain_item_status)
-    return workspace.keyed_table(*disclosures.ITEM_STATUS).read()
+    return _kept_table(spark, data_dir, disclosures.ITEM_STATUS)
 
 
 def stream_new_postings(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """A running list of wanted postings, each as it was first seen."""
-    job = partial(postings.list_new_postings, settings=settings)
-    workspace = replay(RawTables(spark, data_dir)["posting_pages"], job)
-    return workspace.keyed_table(*postings.NEW_POSTINGS).read()
+    return _kept_table(spark, data_dir, postings.NEW_POSTINGS, settings)
 
 
 def stream_city_jobs_snapshot(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Each board's wanted postings, swapped only once all pages of a newer fetch have arrived."""
-    job = partial(postings.maintain_board_snapshots, settings=settings)
-    workspace = replay(RawTables(spark, data_dir)["posting_pages"], job)
-    return workspace.keyed_table(*postings.SHOWN_POSTINGS).read()
+    return _kept_table(spark, data_dir, postings.SHOWN_POSTINGS, settings)
 
 
 def stream_waitlist_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each waitlist's latest length and last move, kept current as sheet rows arrive."""
-    sheet = RawTables(spark, data_dir)["waitlist_sheet"]
-    workspace = replay(sheet, waitlists.maintain_latest_moves)
-    return workspace.keyed_table(*waitlists.LATEST_MOVES).read()
+    return _kept_table(spark, data_dir, waitlists.LATEST_MOVES)
 
 
 def stream_landed_registry_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of registry files after loading each distinct text once."""
-    files = RawTables(spark, data_dir)["landed_files"].where("source_name = 'registry'")
-    workspace = replay(files, landed_files.ingest_registry_files)
-    return workspace.keyed_table(*landed_files.LEDGER).read().drop("digest")
+    return _kept_table(spark, data_dir, landed_files.LEDGER).drop("digest")

@@ -1,27 +1,13 @@
 """Feeding a stored table to a streaming job, to rehearse the job on real rows."""
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from civicpress.storage import scratch_folder
-from civicpress.streaming.runner import Streams
+from civicpress.streaming.jobs import Job
+from civicpress.streaming.runner import Streams, await_all, read_inbox
 from civicpress.workspace import Workspace
 
-Job = Callable[[DataFrame, Streams], Sequence[StreamingQuery]]
-
-
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for the queries to end. If one fails, stop the others and raise its error."""
-    try:
-        while not all([query.awaitTermination(10) for query in queries]):
-            continue
-    finally:
-        for query in queries:
-            query.stop()
-
 
 def replay(table: DataFrame, job: Job, deliveries: int = 3) -> Workspace:
     """Deal all rows out over several deliveries, run the job on each, and return its workspace.
@@ -40,7 +26,7 @@ def replay(table: DataFrame, job: Job, deliveries: int = 3) -> Workspace:
         table.write.parquet(folders[0].path)
 
     inbox.make_folder()
-    stream = spark.readStream.schema(table.schema).parquet(inbox.path, recursiveFileLookup=True)
+    stream = read_inbox(inbox, table.schema)
     for number, folder in enumerate(folders):
         folder.rename(inbox / str(number))
         await_all(job(stream, Streams(workspace)))

@@ -5,15 +5,17 @@ must not push others out. Their state therefore grows with the keys, and is kept
 than on the heap.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from civicpress.session import session_conf
 from civicpress.sinks.versions import Version, VersionedFolder
+from civicpress.storage import Location
 from civicpress.workspace import Workspace
 
 _STATE_STORE = {
@@ -21,6 +23,8 @@ _STATE_STORE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of state would cost a lookup on every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 BatchWriter = Callable[[DataFrame, Workspace], None]
@@ -37,6 +41,21 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def read_inbox(folder: Location, schema: StructType | str) -> DataFrame:
+    """The rows of the Parquet files that are, and will be, dropped anywhere below ``folder``."""
+    return folder.spark.readStream.schema(schema).parquet(folder.path, recursiveFileLookup=True)
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for the queries to end. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(10) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
+
+
 @dataclass(frozen=True)
 class Streams:
     """Where streaming jobs write, and when they run.

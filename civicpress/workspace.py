@@ -34,7 +34,7 @@ class Workspace:
     def spark(self) -> SparkSession:
         return self.root.spark
 
-    def labelled(self, label: str) -> Workspace:
+    def labelled(self, label: str | None) -> Workspace:
         return replace(self, label=label)
 
     def _snapshot(self, kind: str, name: str, file_format: FileFormat = PARQUET) -> Snapshot:

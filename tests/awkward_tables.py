@@ -34,8 +34,9 @@ BAD_TIMES = ["2024-03", "2024-02-30", "2024-06/10", "2024-06-10Z", "2024-06-10T2
 NUMBERS = ["7", " 7 ", "2.5", "-2.5", "1e2", "+3.", ".5", "0", "11", "1.005", "19.995"]
 BAD_NUMBERS = ["1,204", "n/a", "NaN", "1d", "0x10", "1e999", "\t7", "٣"]
 SCHOOLS = [
-    *["Alder ES", "Alder Elementary", "alder  middle ", "Alder Alternative ES", "Pines", "Pinez ES"],
-    *["Birch HS", "Birch High School", "St. Cedar/FEC", "ES", "Aldre MS", "Ash Academic K-8\n", "Xy"],
+    *["Alder ES", "Alder Elementary", "alder  middle ", "Alder Alternative ES", "Pines"],
+    *["Pinez ES", "Birch HS", "Birch High School", "St. Cedar/FEC", "ES", "Aldre MS"],
+    *["Ash Academic K-8\n", "Xy"],
 ]
 DAYS = [datetime(2024, 6, 3, 11, 30) + timedelta(weeks=week) for week in range(4)]
 
@@ -173,7 +174,8 @@ def _content(dice: Dice) -> str | None:
         return dice.pick([5, 1.5, -0.25, 2.675, *NUMBERS], BAD_NUMBERS + BLANKS + [True, [1]])
 
     def gift() -> object:
-        return dice.pick([{"Amount": amount(), "Description": dice.choice(TEXTS)}], [None, "x", [7]])
+        sound = {"Amount": amount(), "Description": dice.choice(TEXTS)}
+        return dice.pick([sound], [None, "x", [7]])
 
     names = ["NameOfBusinessEntity", "EntityName", "NameOfIncomeSource", "NameOfSource"]
     loan = {"NameOfLender": "Elm Bank", "InterestRate": amount(), "TermMonths": amount()}
@@ -193,7 +195,8 @@ def _content(dice: Dice) -> str | None:
         "a": {"b": []},
     }
     content = {dice.choice(names): dice.pick(NAMES), **dict(dice.sample(list(fields.items()), 6))}
-    return dice.pick([dice.damaged(json.dumps(content, indent=dice.choice([None, 1])))], [None], 0.03)
+    text = json.dumps(content, indent=dice.choice([None, 1]))
+    return dice.pick([dice.damaged(text)], [None], 0.03)
 
 
 def _item(dice: Dice, contents: list) -> dict:
@@ -251,7 +254,8 @@ def _landed_body(dice: Dice, source: str) -> str:
     if source == "registry":
         updates = []
         for business in (_business(dice) for _ in range(count)):
-            point = dice.pick([business.pop("location_point")], ["text", {"coordinates": [1, None]}])
+            odd_points = ["text", {"coordinates": [1, None]}]
+            point = dice.pick([business.pop("location_point")], odd_points)
             rare = dice.pick([{}], [{"district_no": 7}, {"district_no": None}, {"City": "x"}], 0.05)
             update = dice.some_of({**business, "location": point, **rare})
             updates.append(dice.pick([update], [None, 7, []], 0.02))

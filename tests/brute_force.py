@@ -15,7 +15,8 @@ def edit_distance(a: str, b: str) -> int:
     for row, letter in enumerate(a, 1):
         above, costs = costs, [row]
         for column, other in enumerate(b, 1):
-            costs.append(min(above[column] + 1, costs[-1] + 1, above[column - 1] + (letter != other)))
+            replacing = above[column - 1] + (letter != other)
+            costs.append(min(above[column] + 1, costs[-1] + 1, replacing))
     return costs[-1]
 
 
@@ -65,7 +66,7 @@ def metres(a: Point, b: Point) -> float:
 
 
 def density_clusters(points: set[Point], radius: float, min_points: int) -> list[tuple]:
-    near = {point: {other for other in points if metres(point, other) <= radius} for point in points}
+    near = {a: {b for b in points if metres(a, b) <= radius} for a in points}
     core = {point for point in points if len(near[point]) >= min_points}
     links = [(point, other) for point in core for other in near[point] & core]
     labels = {point: min(group) for group in components(core, links) for point in group}

@@ -14,7 +14,11 @@ from civicpress.plans.disclosures import queries as disclosures
 from civicpress.plans.disclosures.sql import CURRENT_HOLDINGS
 from civicpress.plans.landing import queries as landing
 from civicpress.plans.restaurants import queries as restaurants
-from civicpress.plans.restaurants.sql import EXACT_ROLLING_SITES, FIRST_INSPECTIONS, STAGE_BUSINESSES
+from civicpress.plans.restaurants.sql import (
+    EXACT_ROLLING_SITES,
+    FIRST_INSPECTIONS,
+    STAGE_BUSINESSES,
+)
 from civicpress.plans.waitlists import queries as waitlists
 from civicpress.plans.waitlists.sql import STAGE_SCHOOLS, STAGE_WAITLIST
 from tests import brute_force
@@ -105,7 +109,8 @@ def test_shared_interest_groups(spark, any_data_dir):
     expected = []
     for group in brute_force.components({node for tie in ties for node in tie}, ties):
         filers = [key for kind, key in group if kind == "filer"]
-        expected += [(filer, min(filers), len(filers), len(group) - len(filers)) for filer in filers]
+        entities = len(group) - len(filers)
+        expected += [(filer, min(filers), len(filers), entities) for filer in filers]
     assert_same_rows(disclosures.shared_interest_groups(spark, any_data_dir), expected)
 
 

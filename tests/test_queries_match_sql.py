@@ -12,6 +12,8 @@ from civicpress.plans.refresh import queries as refresh
 from civicpress.plans.refresh import sql as refresh_sql
 from civicpress.plans.restaurants import queries as restaurants
 from civicpress.plans.restaurants import sql as restaurants_sql
+from civicpress.plans.steps import queries as steps
+from civicpress.plans.steps import sql as steps_sql
 from civicpress.plans.waitlists import queries as waitlists
 from civicpress.plans.waitlists import sql as waitlists_sql
 from civicpress.streaming import queries as streaming
@@ -98,6 +100,44 @@ STATEMENTS = {
     streaming.stream_city_jobs_snapshot: streaming_sql.SHOWN_POSTINGS,
     streaming.stream_waitlist_changes: streaming_sql.LATEST_MOVES,
     streaming.stream_landed_registry_files: streaming_sql.FILE_LEDGER,
+    steps.read_json_array: steps_sql.SCHOOL_DIRECTORY,
+    steps.materialize: waitlists_sql.STAGE_SCHOOLS,
+    steps.unpack_offset_pages: steps_sql.FETCHED_POSTINGS,
+    steps.unpack_numbered_pages: steps_sql.FETCHED_ITEMS,
+    steps.append_batches: steps_sql.STORED_AND_FETCHED_ITEMS,
+    steps.dedupe_page_overlap: steps_sql.DISTINCT_FETCHED_ITEMS,
+    steps.project_rename: steps_sql.RENAMED_ITEMS,
+    steps.require_present: steps_sql.LINKABLE_INSPECTIONS,
+    steps.drop_blank: steps_sql.NAMED_SHEET_ROWS,
+    steps.still_active: steps_sql.ACTIVE_LOCATIONS,
+    steps.lookback_window: steps_sql.INSPECTIONS_IN_LOOKBACK,
+    steps.match_category: steps_sql.FOOD_LOCATIONS,
+    steps.filter_status: steps_sql.OPEN_PUBLIC_SCHOOLS,
+    steps.allow_list: steps_sql.ALLOWED_POSTINGS,
+    steps.recent_first_event: steps_sql.NEWLY_INSPECTED_SITES,
+    steps.disclosure_scope: steps_sql.ITEMS_IN_SCOPE,
+    steps.link_by_name_address: steps_sql.INSPECTED_LOCATIONS,
+    steps.enrich_by_name_key: steps_sql.LOCATED_SHEET_ROWS,
+    steps.join_prior_snapshot: steps_sql.SHEET_BESIDE_PRIOR,
+    steps.snapshot_delta: steps_sql.MOVES_SINCE_PRIOR,
+    steps.with_name_key: steps_sql.NAME_KEYS,
+    steps.apply_aliases: steps_sql.DIRECTORY_NAMES,
+    steps.decode_labels: steps_sql.ITEM_SCHEDULE_NAMES,
+    steps.recover_from_composite: steps_sql.RECOVERED_GRADES,
+    steps.pivot_custom_fields: steps_sql.CUSTOM_FIELDS,
+    steps.leading_code: steps_sql.CLASS_CODES,
+    steps.first_non_empty: steps_sql.DEPARTMENTS,
+    steps.with_record_url: steps_sql.POSTING_URLS,
+    steps.lenient_numbers: steps_sql.SHEET_COUNTS,
+    steps.lenient_dates: steps_sql.LOCATION_DAYS,
+    steps.to_utc_naive: steps_sql.ITEM_TIMES,
+    steps.stamp_as_of: steps_sql.STAMPED_SCHOOLS,
+    steps.point_to_lat_lng: steps_sql.LOCATION_COORDINATES,
+    steps.extract_json_fields: steps_sql.UNPUBLISHED_FIELDS,
+    steps.coalesce_json_fields: steps_sql.ITEM_ENTITIES,
+    steps.sum_json_amounts: steps_sql.ITEM_AMOUNTS,
+    steps.check_not_null: steps_sql.REGISTRY_NULLS,
+    steps.check_unique: steps_sql.REPEATED_LOCATION_IDS,
 }
 
 
