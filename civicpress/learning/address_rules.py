@@ -92,18 +92,21 @@ def with_impact(rules: DataFrame, registry: DataFrame, inspections: DataFrame) -
         .groupBy(*SITE_KEYS)
         .agg(F.max("known").alias("known"))
     )
-    rewritten = checkpointed(_rewrite(sites, rules))
-    new_site = ["name_key", "new_key"]
-    registered = sites.where("known").selectExpr("name_key", "addr_key AS new_key", "true AS as_is")
-    also_rewritten = rewritten.where("known").select(*_RULE, *new_site).distinct()
+    meetings = (
+        _rewrite(sites, rules)
+        .groupBy(*_RULE, "name_key", F.col("new_key").alias("addr_key"))
+        .agg(F.count("*").alias("changed"), F.count_if(~F.col("known")).alias("unlinked"))
+    )
+    # Rewritten spellings meet each other, and any site that is spelt the new way already.
     impact = (
-        rewritten.join(registered, new_site, "left")
-        .join(also_rewritten.withColumn("alike", F.lit(True)), [*_RULE, *new_site], "left")
-        .groupBy(*_RULE)
-        .agg(
-            F.count("*").alias("sites_changed"),
-            F.expr("count_if(NOT known AND (as_is OR alike)) AS sites_linked"),
+        meetings.join(sites, list(SITE_KEYS), "left")
+        .selectExpr(
+            *_RULE,
+            "changed",
+            "if(known OR changed > unlinked, unlinked + int(known IS FALSE), 0) AS linked",
         )
+        .groupBy(*_RULE)
+        .agg(F.sum("changed").alias("sites_changed"), F.sum("linked").alias("sites_linked"))
     )
     return rules.join(impact, _RULE, "left").fillna(0, ["sites_changed", "sites_linked"])
 

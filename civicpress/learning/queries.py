@@ -18,7 +18,7 @@ from civicpress.plans.disclosures.staging import (
     stage_disclosures,
     typed_items,
 )
-from civicpress.plans.postings.staging import all_postings, board_fetches
+from civicpress.plans.postings.staging import board_fetches, sightings
 from civicpress.settings import DEFAULT_SETTINGS, Settings
 from civicpress.sources.pages import unpack_numbered_pages
 from civicpress.sources.tables import RawTables
@@ -65,7 +65,7 @@ def learn_job_class_from_title(
 ) -> DataFrame:
     """A job class for every posting, so that one without a class need not slip past the filter."""
     fetches = board_fetches(RawTables(spark, data_dir)["posting_pages"])
-    postings = all_postings(fetches, settings.job_url_base)
+    postings = sightings(fetches, settings.job_url_base)
     return job_classes.predict_job_classes(postings, Workspace.at(spark, output_dir))
 
 

@@ -34,7 +34,7 @@ def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def disclosure_fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fetches of the disclosure service are complete, and how much their pages overlap."""
-    return staging.fetch_audit(staging.agency_fetches(_pages(spark, data_dir)))
+    return staging.fetch_audit(_pages(spark, data_dir))
 
 
 def land_disclosure_items(

@@ -15,7 +15,14 @@ from civicpress.operators.columns import (
     to_utc_naive,
 )
 from civicpress.operators.ordering import newest_first
-from civicpress.sources.pages import NUMBERED_PAGES, Fetches
+from civicpress.sources.pages import (
+    NUMBERED_PAGES,
+    Fetches,
+    follow_pages,
+    measure_pages,
+    visited_pages,
+)
+from civicpress.storage import checkpointed
 
 # Each field of an item: the service's key, its type, the raw column and the staged column.
 ITEM_FIELDS = (
@@ -60,16 +67,19 @@ def items_of(fetches: Fetches, chosen: DataFrame) -> DataFrame:
     return fetches.records(chosen, ITEM_COLUMNS).withColumnsRenamed(RAW_NAMES)
 
 
-def fetch_audit(fetches: Fetches) -> DataFrame:
+def fetch_audit(pages: DataFrame) -> DataFrame:
     """Each fetch's completeness. Where ``distinct_ids`` is below ``items``, its pages overlap."""
     fetch = ["agency_id", "fetched_at"]
-    ids = fetches.records(fetches.followed, "id string").groupBy(*fetch)
-    return (
-        fetches.followed.drop("route")
-        .withColumnRenamed("records", "items")
-        .join(ids.agg(F.count_distinct("id").alias("distinct_ids")), fetch, "left")
-        .fillna(0, ["distinct_ids"])
+    measured = checkpointed(measure_pages(pages, NUMBERED_PAGES, "id string").drop("body"))
+    followed = checkpointed(follow_pages(measured, fetch, NUMBERED_PAGES))
+    ids = (
+        visited_pages(measured, followed, fetch, NUMBERED_PAGES)
+        .select(*fetch, F.inline("records"))
+        .groupBy(*fetch)
+        .agg(F.count_distinct("id").alias("distinct_ids"))
     )
+    audit = followed.drop("route").withColumnRenamed("records", "items")
+    return audit.join(ids, fetch, "left").fillna(0, ["distinct_ids"])
 
 
 def disclosure_scope(

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from civicpress.functions.casts import time_literal
 from civicpress.operators.aggregates import append_batches, calendar_frame, calendar_of
+from civicpress.operators.columns import split_rejected
 from civicpress.plans.marts import CITY_JOBS, publish_datasets
 from civicpress.plans.postings.history import fetch_sequence
-from civicpress.plans.postings.mart import MART_COLUMNS, city_jobs
+from civicpress.plans.postings.mart import MART_COLUMNS, city_jobs, is_wanted
 from civicpress.plans.postings.staging import (
     FLAT_COLUMNS,
     board_fetches,
+    marked_postings,
     postings_of,
     stage_postings,
 )
@@ -86,11 +88,12 @@ def _publish_runs(
         return F.isnull("next_fetched_at") | (F.col("next_fetched_at") > time_literal(run_time))
 
     shown = fetch_sequence(fetches.complete()).where(still_shown(run_times[0]))
-    flat = postings_of(fetches, shown, settings.job_url_base).join(
+    marked = marked_postings(postings_of(fetches, shown, settings.job_url_base))
+    relevant = marked.where(is_wanted(settings) | F.col("is_rejected")).join(
         shown.select("board_id", "fetched_at", "next_fetched_at"), ["board_id", "fetched_at"]
     )
-    postings, rejected = stage_postings(checkpointed(flat.sortWithinPartitions("fetched_at")))
-    workspace.quarantine(QUARANTINE).replace(rejected.drop("next_fetched_at"))
+    postings, rejected = split_rejected(checkpointed(relevant.sortWithinPartitions("fetched_at")))
+    workspace.quarantine(QUARANTINE).replace(rejected)
     for run_time in run_times:
         run = workspace.labelled(run_time.isoformat())
         visible = (F.col("fetched_at") <= time_literal(run_time)) & still_shown(run_time)

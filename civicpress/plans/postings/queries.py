@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civicpress.operators.columns import split_rejected
 from civicpress.plans.marts import CITY_JOBS
 from civicpress.plans.postings import history, jobs, mart, staging
 from civicpress.settings import DEFAULT_SETTINGS, Settings
@@ -41,7 +42,7 @@ def stage_postings(
     """The flat postings of every complete fetch; those with a bad release time are quarantined."""
     fetches = staging.board_fetches(_pages(spark, data_dir))
     flat = staging.postings_of(fetches, fetches.complete(), settings.job_url_base)
-    postings, rejected = staging.stage_postings(checkpointed(flat))
+    postings, rejected = split_rejected(checkpointed(staging.marked_postings(flat)))
     Workspace.at(spark, output_dir).quarantine(jobs.QUARANTINE).replace(rejected)
     return postings
 
@@ -81,17 +82,14 @@ def posting_change_log(
 ) -> DataFrame:
     """When postings were opened, edited and closed."""
     fetches = staging.board_fetches(_pages(spark, data_dir))
-    postings = staging.all_postings(fetches, settings.job_url_base)
+    postings = staging.sightings(fetches, settings.job_url_base)
     return history.change_log(postings, fetches.complete())
 
 
-def posting_lifetimes(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
-) -> DataFrame:
+def posting_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each posting stayed listed, and whether it was withdrawn and posted again."""
     fetches = staging.board_fetches(_pages(spark, data_dir))
-    postings = staging.all_postings(fetches, settings.job_url_base)
-    return history.lifetimes(postings, fetches.complete())
+    return history.lifetimes(staging.dated_sightings(fetches), fetches.complete())
 
 
 def open_postings_summary(

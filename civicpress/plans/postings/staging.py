@@ -62,14 +62,26 @@ def postings_of(fetches: Fetches, chosen: DataFrame, url_base: str) -> DataFrame
     return flatten_postings(fetches.records(chosen, POSTING_COLUMNS), url_base)
 
 
+def marked_postings(flat: DataFrame) -> DataFrame:
+    """Flat postings with their release time as ``mark_bad_times`` leaves it."""
+    return mark_bad_times(flat, ["released_date"])
+
+
 def stage_postings(flat: DataFrame) -> Parsed:
     """Flat postings with their release time in UTC, and those whose time is unreadable."""
-    return split_rejected(mark_bad_times(flat, ["released_date"]))
+    return split_rejected(marked_postings(flat))
+
+
+def sightings(fetches: Fetches, url_base: str) -> DataFrame:
+    """The staged postings of every complete fetch, once for each time their page was landed."""
+    raw = fetches.records(fetches.complete(), POSTING_COLUMNS, keep_copies=True)
+    return stage_postings(flatten_postings(raw, url_base)).rows
 
 
-def all_postings(fetches: Fetches, url_base: str) -> DataFrame:
-    """The staged postings of every complete fetch."""
-    return stage_postings(postings_of(fetches, fetches.complete(), url_base)).rows
+def dated_sightings(fetches: Fetches) -> DataFrame:
+    """Only the ``id`` and ``released_date`` of the ``sightings``, which are quicker to parse."""
+    raw = fetches.records(fetches.complete(), "id string, releasedDate string", keep_copies=True)
+    return stage_postings(raw.withColumnRenamed("releasedDate", "released_date")).rows
 
 
 def open_postings(fetches: Fetches, url_base: str) -> DataFrame:

@@ -62,25 +62,26 @@ def past_feeds(
 
     def first_seen_by(run_date: date) -> str:
         start = lookback_start(run_date, settings.inspection_lookback_months)
-        return f"""struct(DATE '{run_date}' AS run_date, date(min(inspection_date) FILTER (
+        return f"""date(min(inspection_date) FILTER (
             WHERE inspection_date >= TIMESTAMP_NTZ '{start}'
               AND inspection_date <= TIMESTAMP_NTZ '{run_date}'
               AND loaded_at <= TIMESTAMP_NTZ '{run_date} {settings.run_time.time()}'
-        )) AS first_inspected)"""
+        ))"""
 
     earliest_visit = lookback_start(first, settings.inspection_lookback_months)
     visits = between_days(inspections, "inspection_date", earliest_visit, last)
     sites = (
         with_site_keys(visits, "dba", "street_address_clean")
         .groupBy(*SITE_KEYS)
-        .agg(F.expr(f"array({', '.join(map(first_seen_by, run_dates))})").alias("runs"))
+        .agg(F.expr(f"array({', '.join(map(first_seen_by, run_dates))})").alias("firsts"))
     )
     earliest_start = lookback_start(first, settings.business_lookback_months)
     opened = between_days(active_food_businesses(registry), "dba_start_date", earliest_start, last)
     lookback_days = settings.business_lookback_months * DAYS_PER_MONTH
     return (
         _link_mappable(with_coordinates(opened), sites)
-        .selectExpr("*", "inline(runs)")
+        .select("*", F.posexplode("firsts").alias("run", "first_inspected"))
+        .withColumn("run_date", F.get(F.lit(run_dates), "run"))
         .where(f"dba_start_date BETWEEN run_date - {lookback_days} AND run_date")
         .where(f"first_inspected >= run_date - {settings.first_inspection_window_days}")
         .selectExpr("run_date", *_PLACE, "lat", "lng", "first_inspected")

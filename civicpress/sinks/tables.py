@@ -91,7 +91,6 @@ class KeyedTable(VersionedFolder):
             return base
         marked = version.schema.add("_present", "boolean").add("_change", "integer")
         changes = self._read(change_folders, marked)
-        newest = changes.groupBy(*self.keys).agg(F.max("_change").alias("_change"))
-        unchanged = lookup(base, newest, self.keys, "left_anti")
-        changed = lookup(changes.where("_present"), newest, [*self.keys, "_change"], "left_semi")
-        return append_batches(unchanged, changed).select(*version.schema.names)
+        newest = changes.groupBy(*self.keys).agg(F.max("_change").alias("_newest"))
+        rows = lookup(append_batches(base, changes.where("_present")), newest, self.keys, "left")
+        return rows.where("_change <=> _newest").select(*version.schema.names)

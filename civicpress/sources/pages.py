@@ -185,7 +185,7 @@ def visited_pages(
     paging: Paging,
     stretch_length: int = STRETCH_LENGTH,
 ) -> DataFrame:
-    """The pages on the routes of the ``followed`` fetches, each once."""
+    """The pages on the routes of the ``followed`` fetches, copies included."""
     position = paging.position_column
     legs = followed.selectExpr(*fetch, "explode(route) AS leg").selectExpr(
         "*", f"floor(leg.position / {stretch_length}d) AS stretch"
@@ -195,15 +195,13 @@ def visited_pages(
         .join(legs, [*fetch, "stretch"])
         .where(_was_taken(position, "leg"))
         .select(*pages.columns)
-        .distinct()
     )
 
 
 def latest_complete(followed: DataFrame, source_column: str) -> DataFrame:
     """Of the ``followed`` fetches, each source's newest complete one."""
-    complete = followed.where("is_complete")
-    newest = complete.groupBy(source_column).agg(F.max("fetched_at").alias("fetched_at"))
-    return complete.join(newest, [source_column, "fetched_at"], "left_semi")
+    newest = F.max_by(F.struct(*followed.columns), "fetched_at").alias("fetch")
+    return followed.where("is_complete").groupBy(source_column).agg(newest).select("fetch.*")
 
 
 @dataclass(frozen=True)
@@ -241,10 +239,12 @@ class Fetches:
     def latest_complete(self) -> DataFrame:
         return latest_complete(self.followed, self.source_column)
 
-    def records(self, chosen: DataFrame, columns: str) -> DataFrame:
+    def records(self, chosen: DataFrame, columns: str, keep_copies: bool = False) -> DataFrame:
         """The records on the visited pages of the ``chosen`` rows of ``followed``.
 
-        A page landed twice counts once; a record on two pages comes twice.
+        A record on two pages comes twice. A page landed twice counts once, which takes a shuffle
+        of the bodies; a caller to whom repeated rows do not matter saves it with ``keep_copies``.
         """
         visited = visited_pages(self.pages, chosen, self._fetch, self.paging, self.stretch_length)
-        return unpack_pages(visited.select(*self._fetch, "body"), self.paging, columns)
+        pages = visited if keep_copies else visited.distinct()
+        return unpack_pages(pages.select(*self._fetch, "body"), self.paging, columns)

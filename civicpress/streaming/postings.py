@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civicpress.operators.aggregates import least_row
-from civicpress.operators.columns import mark_bad_times
 from civicpress.plans.postings.mart import is_wanted, wanted_postings
-from civicpress.plans.postings.staging import POSTING_COLUMNS, flatten_postings
+from civicpress.plans.postings.staging import POSTING_COLUMNS, flatten_postings, marked_postings
 from civicpress.session import concurrently
 from civicpress.settings import Settings
 from civicpress.sources.pages import (
@@ -84,7 +83,7 @@ def _page_entries(pages: DataFrame, settings: Settings) -> DataFrame:
     records = measured.select(*page, F.posexplode_outer("records").alias("place", "record"))
     flat = flatten_postings(records.select(*page, "place", "record.*"), settings.job_url_base)
     posting = F.when(is_wanted(settings) & ~F.col("is_rejected"), F.struct("place", *_DETAILS))
-    return mark_bad_times(flat, ["released_date"]).select(*page, posting.alias("posting"))
+    return marked_postings(flat).select(*page, posting.alias("posting"))
 
 
 def _not_outdated(pages: DataFrame, newest: DataFrame) -> DataFrame:
