@@ -7,6 +7,9 @@ from civicpress.session import build_session
 from civicpress.workspace import Workspace
 from tests.awkward_tables import awkward_rows, write_tables
 
+# The tests' jobs end before the JVM's optimizing compiler would pay off.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -15,6 +18,7 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.ui.showConsoleProgress": "false",

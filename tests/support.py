@@ -3,13 +3,16 @@
 import math
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from civicpress.session import small_frame
+from civicpress.sinks.versions import Version, VersionedFolder
 from civicpress.sources.tables import SCHEMAS
 
 _SPARK_TYPES = {
@@ -35,6 +38,39 @@ def raw_table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame
     return small_frame(spark, rows, SCHEMAS[name])
 
 
+def data_files(output: VersionedFolder) -> list[Path]:
+    """The files that make up the present version of an output."""
+    folders = [Path(output.location.path) / part for part in output.current().parts.values()]
+    return sorted(file for folder in folders for file in folder.glob("part-*"))
+
+
+class Stopped(Exception):
+    """Stands for the loss of the process that runs a job."""
+
+
+def stopping_before_commit(output: str, number: int) -> AbstractContextManager:
+    """Stop the job when this version of an output is written but not yet visible."""
+    return _stopping(output, number, committed=False)
+
+
+def stopping_after_commit(output: str, number: int) -> AbstractContextManager:
+    """Stop the job as soon as this version of an output is visible."""
+    return _stopping(output, number, committed=True)
+
+
+def _stopping(output: str, number: int, committed: bool) -> AbstractContextManager:
+    commit = VersionedFolder.commit
+
+    def commit_or_stop(folder: VersionedFolder, version: Version) -> Version:
+        if not folder.location.path.endswith(output) or version.number != number:
+            return commit(folder, version)
+        if committed:
+            commit(folder, version)
+        raise Stopped(output)
+
+    return patch.object(VersionedFolder, "commit", commit_or_stop)
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view for each raw table."""
     connection = duckdb.connect()
@@ -81,5 +117,9 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(kind), str(kind)) for kind in expected.types]
-        assert actual.dtypes == list(zip(expected.columns, types)), f"{actual.dtypes}, {types}"
-        assert_same_rows(actual, expected.fetchall())
+        try:
+            assert actual.dtypes == list(zip(expected.columns, types)), f"{actual.dtypes}, {types}"
+            assert_same_rows(actual, expected.fetchall())
+        except AssertionError as mismatch:
+            mismatch.add_note(f"on the tables in {data_dir}")
+            raise

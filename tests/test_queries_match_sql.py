@@ -1,5 +1,7 @@
 """Every query whose result SQL can state returns exactly that result."""
 
+from functools import partial
+
 import pytest
 
 from civicpress.plans.disclosures import queries as disclosures
@@ -16,6 +18,7 @@ from civicpress.plans.steps import queries as steps
 from civicpress.plans.steps import sql as steps_sql
 from civicpress.plans.waitlists import queries as waitlists
 from civicpress.plans.waitlists import sql as waitlists_sql
+from civicpress.session import concurrently
 from civicpress.streaming import queries as streaming
 from civicpress.streaming import sql as streaming_sql
 from tests.support import assert_matches_sql
@@ -142,5 +145,8 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, any_data_dir, query):
-    assert_matches_sql(query(spark, any_data_dir), STATEMENTS[query], any_data_dir)
+def test_query_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, query):
+    def compare(data_dir: str) -> None:
+        assert_matches_sql(query(spark.newSession(), data_dir), STATEMENTS[query], data_dir)
+
+    concurrently(spark, *[partial(compare, at) for at in (sample_dir, awkward_dir, empty_dir)])
