@@ -19,6 +19,7 @@ from civicpress.plans.postings import queries as postings
 from civicpress.plans.refresh import queries as refresh
 from civicpress.plans.refresh.weekly import STAGES, refresh_all
 from civicpress.plans.restaurants import queries as restaurants
+from civicpress.plans.restaurants.jobs import TEST_REPORT
 from civicpress.plans.steps import queries as steps
 from civicpress.plans.waitlists import queries as waitlists
 from civicpress.session import build_session
@@ -76,6 +77,8 @@ def _weekly(spark: SparkSession, args: argparse.Namespace) -> int:
     tables, workspace = RawTables(spark, args.data), Workspace.at(spark, args.output)
     stages = refresh_all(tables, workspace, _settings(args), _public(spark, args), args.stop_after)
     print(f"finished: {', '.join(stages)}" if stages else "this run was already finished")
+    if "test" in stages:
+        workspace.report(TEST_REPORT).read().show(truncate=False)
     return 0
 
 

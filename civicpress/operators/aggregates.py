@@ -1,9 +1,11 @@
 """Grouping steps. Each combines rows inside a task first, so a hot key shuffles little."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date, datetime
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,20 @@ def dedupe_page_overlap(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def first_of_each(stream: DataFrame, key: str) -> DataFrame:
+    """The first row of each ``key`` in a stream, however many batches lie between its copies.
+
+    A streaming ``dropDuplicates`` shuffles every copy, and would send a flood of them to one task.
+    So copies are dropped within each Arrow batch beforehand.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def first_event(df: DataFrame, keys: Sequence[str], time_column: str, output: str) -> DataFrame:
     """The earliest non-null time of each group, as ``output``."""
     return df.groupBy(*keys).agg(F.min(time_column).alias(output))

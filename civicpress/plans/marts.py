@@ -37,13 +37,14 @@ def export_feeds(
     public: Workspace | None = None,
     single_file: bool = False,
 ) -> dict[str, Version]:
-    """Write every map feed from its stored table, and a copy to ``public`` if that is given."""
+    """Write every map feed from its stored table, and an indexed copy to ``public`` if given."""
 
     def export(name: str) -> Version:
         rows = workspace.mart(name).read()
         version = workspace.feed(name).replace(rows, single_file=single_file)
         if public is not None:
             public.feed(name).replace(rows, single_file=single_file)
+            public.feed(name).write_index()
         return version
 
     names = [mart.name for mart in marts if mart.map_feed]

@@ -24,6 +24,7 @@ from civicpress.workspace import Workspace
 REGISTRY_FILE_COLUMNS = SCHEMAS["business_registry"].replace("location_point", "location")
 INSPECTION_FILE_COLUMNS = "dba string, street_address_clean string, inspection_date string"
 
+TEST_REPORT = "data_tests"
 DATA_TESTS = {
     "stage_businesses": {"uniqueid": ["not_null"]},
     "stage_inspections": {"business_name": ["not_null"]},
@@ -86,7 +87,7 @@ def report_data_tests(
         "stage_inspections": inspections,
         "open_restaurants_feed": workspace.mart(OPEN_RESTAURANTS.name).read(),
     }
-    return materialize(run_declared_tests(models, DATA_TESTS), workspace.report("data_tests"))
+    return materialize(run_declared_tests(models, DATA_TESTS), workspace.report(TEST_REPORT))
 
 
 def publish(workspace: Workspace, settings: Settings) -> Version:

@@ -17,6 +17,8 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     # Split a hot join key even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # JSON is small once it is shuffled but costly to parse, so small partitions are worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Recording the Python call site of every column expression is most of the planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterative and streaming jobs run the same generated code again and again.

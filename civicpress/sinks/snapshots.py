@@ -1,5 +1,6 @@
 """Outputs that are replaced whole: landings, marts, feeds and datasets."""
 
+import json
 from collections.abc import Collection, Sequence
 from dataclasses import replace
 
@@ -39,6 +40,20 @@ class Snapshot(VersionedFolder):
         chosen = [version for version in self.history() if version.label in labels]
         return self._read([at for version in chosen for at in version.parts.values()], schema)
 
+    def write_index(self) -> None:
+        """List the latest version's files in ``index.json``, for readers that cannot list folders.
+
+        The index has a fixed address, so a map can poll it over HTTP.
+        """
+        current = self.current()
+        files = [
+            f"{folder}/{file.name}"
+            for folder in current.parts.values()
+            for file in (self.location / folder).glob("part-*")
+        ]
+        index = {"version": current.number, "rows": current.rows, "files": files}
+        (self.location / "index.json").write_text(json.dumps(index))
+
 
 class RefusedPublication(ValueError):
     """The rows would break those who use the dataset; nothing was published."""

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civicpress.functions.keys import fingerprint
+from civicpress.operators.aggregates import first_of_each
 from civicpress.plans.disclosures.mart import disclosure_holdings
 from civicpress.plans.disclosures.staging import typed_items
 from civicpress.sources.pages import NUMBERED_PAGES, unpack_numbered_pages, unreadable_pages
-from civicpress.streaming.runner import Streams
+from civicpress.streaming.runner import KeptTable, Streams
 
 HOLDINGS = "disclosure_holdings"
-ITEM_STATUS = ("disclosure_item_status", ["transaction_id"])
+ITEM_STATUS = KeptTable("disclosure_item_status", ["transaction_id"])
 
 
 def append_holdings(items: DataFrame, streams: Streams, run_time: datetime) -> list[StreamingQuery]:
@@ -22,7 +23,7 @@ def append_holdings(items: DataFrame, streams: Streams, run_time: datetime) -> l
     The state holds a digest per item rather than its JSON. Items with a bad time are quarantined.
     """
     typed, rejected = typed_items(items)
-    unseen = typed.withColumn("digest", fingerprint(*typed.columns)).dropDuplicates(["digest"])
+    unseen = first_of_each(typed.withColumn("digest", fingerprint(*typed.columns)), "digest")
     return [
         streams.append(HOLDINGS, disclosure_holdings(unseen, run_time)),
         streams.quarantine("streamed_disclosures_with_bad_time", rejected),
@@ -46,6 +47,6 @@ def maintain_item_status(pages: DataFrame, streams: Streams) -> list[StreamingQu
         F.max("fetched_at").alias("last_fetched"),
     )
     return [
-        streams.upsert(*ITEM_STATUS, status),
+        streams.upsert(ITEM_STATUS, status),
         streams.quarantine("disclosure_pages", unreadable_pages(pages, NUMBERED_PAGES)),
     ]

@@ -17,11 +17,11 @@ from civicpress.plans.restaurants.staging import (
 )
 from civicpress.settings import Settings
 from civicpress.storage import checkpointed
-from civicpress.streaming.runner import Streams, cached
+from civicpress.streaming.runner import KeptTable, Streams, cached
 from civicpress.workspace import Workspace
 
-OPEN_RESTAURANTS = ("open_restaurants", list(SITE_KEYS))
-WEEKLY_COUNTS = ("weekly_inspection_counts", ["week_start"])
+OPEN_RESTAURANTS = KeptTable("open_restaurants", list(SITE_KEYS))
+WEEKLY_COUNTS = KeptTable("weekly_inspection_counts", ["week_start"])
 
 
 def watched_businesses(registry: DataFrame, settings: Settings) -> DataFrame:
@@ -36,19 +36,19 @@ def maintain_open_restaurants(
     """Keep the newly opened ones of the ``watched_businesses`` in the ``OPEN_RESTAURANTS`` table.
 
     A late inspection with an earlier date moves a site's first inspection back, and withdraws its
-    businesses if that is no longer recent.
+    businesses if that is no longer recent. The settings must stay the same across restarts.
     """
     staged = stage_inspections(inspections, settings.run_date, settings.inspection_lookback_months)
-    (name, keys), days = OPEN_RESTAURANTS, settings.first_inspection_window_days
+    keys, days = OPEN_RESTAURANTS.keys, settings.first_inspection_window_days
 
     def write(moved_sites: DataFrame, batch: Workspace) -> None:
         with cached(moved_sites):
             affected = watched.join(moved_sites, keys)
             confirmed = recent_first_event(affected, "first_inspected", settings.run_date, days)
             rows = as_feed_rows(confirmed, settings.run_time, keep=keys)
-            batch.keyed_table(name, keys).upsert(rows, clear=affected)
+            batch.keyed_table(*OPEN_RESTAURANTS).upsert(rows, clear=affected)
 
-    return [streams.start(name, first_inspections(staged), write, "update")]
+    return [streams.start(OPEN_RESTAURANTS.name, first_inspections(staged), write, "update")]
 
 
 def count_weekly_inspections(
@@ -71,4 +71,4 @@ def count_weekly_inspections(
         )
     )
     junk = timed.where("delay IS NULL OR delay < 0").select(*inspections.columns)
-    return [streams.upsert(*WEEKLY_COUNTS, weeks), streams.quarantine("junk_inspections", junk)]
+    return [streams.upsert(WEEKLY_COUNTS, weeks), streams.quarantine("junk_inspections", junk)]

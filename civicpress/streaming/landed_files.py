@@ -11,10 +11,10 @@ from civicpress.operators.aggregates import append_batches
 from civicpress.plans.landing.registry_updates import UPDATE_COLUMNS
 from civicpress.session import concurrently
 from civicpress.sources.json_files import with_json_records
-from civicpress.streaming.runner import Streams, cached
+from civicpress.streaming.runner import KeptTable, Streams, cached
 from civicpress.workspace import Workspace
 
-LEDGER = ("registry_file_ledger", ["digest"])
+LEDGER = KeptTable("registry_file_ledger", ["digest"])
 RECORDS = "registry_file_records"
 
 
@@ -43,7 +43,7 @@ def ingest_registry_files(files: DataFrame, streams: Streams) -> list[StreamingQ
             ledger.upsert(_entries(landed, new, known))
 
     registry = files.where("source_name = 'registry'").withColumn("digest", fingerprint("body"))
-    return [streams.start(LEDGER[0], registry, write)]
+    return [streams.start(LEDGER.name, registry, write)]
 
 
 def _entries(landed: DataFrame, new: DataFrame, known: list[DataFrame]) -> DataFrame:

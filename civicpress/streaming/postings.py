@@ -20,12 +20,12 @@ from civicpress.sources.pages import (
     unreadable_pages,
     visited_pages,
 )
-from civicpress.streaming.runner import Streams, cached
+from civicpress.streaming.runner import KeptTable, Streams, cached
 from civicpress.workspace import Workspace
 
-NEW_POSTINGS = ("new_postings", ["board_id", "id"])
-SHOWN_POSTINGS = ("shown_postings", ["board_id"])
-HELD_PAGES = ("held_posting_pages", ["board_id"])
+NEW_POSTINGS = KeptTable("new_postings", ["board_id", "id"])
+SHOWN_POSTINGS = KeptTable("shown_postings", ["board_id"])
+HELD_PAGES = KeptTable("held_posting_pages", ["board_id"])
 _FETCH = ["board_id", "fetched_at"]
 _DETAILS = ["id", "title", "class_code", "released_date"]
 
@@ -37,12 +37,12 @@ def list_new_postings(
 
     Pages of incomplete fetches count too. Unreadable pages are quarantined.
     """
-    name, keys = NEW_POSTINGS
     flat = flatten_postings(unpack_offset_pages(pages, POSTING_COLUMNS), settings.job_url_base)
     sightings = wanted_postings(flat, settings).where("id <> ''")
-    first = least_row(sightings, keys, ["fetched_at", "title", "class_code", "department"])
+    earliest_first = ["fetched_at", "title", "class_code", "department"]
+    first = least_row(sightings, NEW_POSTINGS.keys, earliest_first)
     return [
-        streams.upsert(name, keys, first.withColumnRenamed("fetched_at", "first_seen")),
+        streams.upsert(NEW_POSTINGS, first.withColumnRenamed("fetched_at", "first_seen")),
         streams.quarantine("posting_pages", unreadable_pages(pages, OFFSET_PAGES)),
     ]
 
@@ -73,7 +73,7 @@ def maintain_board_snapshots(
                 partial(held.upsert, _not_outdated(known, newest)),
             )
 
-    return [streams.start(SHOWN_POSTINGS[0], pages, write)]
+    return [streams.start(SHOWN_POSTINGS.name, pages, write)]
 
 
 def _page_entries(pages: DataFrame, settings: Settings) -> DataFrame:

@@ -8,6 +8,7 @@ from civicpress.sources.tables import RawTables
 from civicpress.streaming import disclosures, inspections, landed_files, postings, waitlists
 from civicpress.streaming.jobs import FOLLOWED_TABLES, named_job
 from civicpress.streaming.replay import replay
+from civicpress.streaming.runner import KeptTable
 from civicpress.workspace import Workspace
 
 
@@ -19,13 +20,9 @@ def _replayed(
 
 
 def _kept_table(
-    spark: SparkSession,
-    data_dir: str,
-    table: tuple[str, list[str]],
-    settings: Settings = DEFAULT_SETTINGS,
+    spark: SparkSession, data_dir: str, table: KeptTable, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    name, keys = table
-    return _replayed(spark, data_dir, name, settings).keyed_table(name, keys).read()
+    return _replayed(spark, data_dir, table.name, settings).keyed_table(*table).read()
 
 
 def stream_open_restaurants(

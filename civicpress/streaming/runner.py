@@ -8,6 +8,7 @@ than on the heap.
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -30,6 +31,13 @@ _STATE_STORE = {
 BatchWriter = Callable[[DataFrame, Workspace], None]
 
 
+class KeptTable(NamedTuple):
+    """A table that a job keeps current, and the columns by which its rows are replaced."""
+
+    name: str
+    keys: list[str]
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Compute ``df`` once for the length of a block. It keeps its lineage, and leaves no files."""
@@ -95,14 +103,14 @@ class Streams:
                 .start()
             )
 
-    def upsert(self, name: str, keys: list[str], aggregate: DataFrame) -> StreamingQuery:
+    def upsert(self, kept: KeptTable, aggregate: DataFrame) -> StreamingQuery:
         """Keep a streaming aggregate in a keyed table, writing only the groups a batch moves."""
 
         def write(rows: DataFrame, batch: Workspace) -> None:
-            table = batch.keyed_table(name, keys)
+            table = batch.keyed_table(*kept)
             _write_or_drain(rows, table, table.upsert)
 
-        return self.start(name, aggregate, write, "update")
+        return self.start(kept.name, aggregate, write, "update")
 
     def append(self, name: str, stream: DataFrame) -> StreamingQuery:
         """Append a stream to a partitioned table."""

@@ -7,10 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from civicpress.operators.columns import snapshot_delta
 from civicpress.operators.ordering import top_per_group
 from civicpress.plans.waitlists.staging import LIST_KEYS, weekly_readings
-from civicpress.streaming.runner import Streams
+from civicpress.streaming.runner import KeptTable, Streams
 from civicpress.workspace import Workspace
 
-LATEST_MOVES = ("waitlist_moves", list(LIST_KEYS))
+LATEST_MOVES = KeptTable("waitlist_moves", list(LIST_KEYS))
 
 
 def maintain_latest_moves(sheet: DataFrame, streams: Streams) -> list[StreamingQuery]:

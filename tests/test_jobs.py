@@ -1,5 +1,6 @@
 """What the batch jobs leave in their workspace, and how they go on after a stop."""
 
+import json
 from dataclasses import replace
 from datetime import date, timedelta
 
@@ -183,6 +184,13 @@ def test_feeds_reach_the_public_folder_only_if_there_is_one(spark, workspace, tm
     assert [found.name for found in public.root.glob("*")] == ["feeds"]
     assert_same_rows(public.feed("shops").read(), [(0,)])
 
+    workspace.mart("shops").replace(spark.range(5, 7))
+    marts.export_feeds(workspace, [shops], public)
+    folder = tmp_path / "public" / "feeds" / "shops"
+    files = json.loads((folder / "index.json").read_text())["files"]
+    records = [record for file in files for record in json.loads((folder / file).read_text())]
+    assert sorted(record["id"] for record in records) == [5, 6]
+
 
 def test_a_refused_call_publishes_none_of_its_datasets(spark, workspace):
     pair = [marts.Mart(name, portal_dataset=True) for name in ("first", "second")]

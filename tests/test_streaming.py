@@ -81,7 +81,7 @@ def test_an_item_is_appended_once_across_a_failure(deliver, workspace):
     job = disclosures.HOLDINGS
     item = {"id": "T1", "filing_date": "2019-03-05T20:00:00-08:00"}
     with stopping_after_commit(f"tables/{job}", 1), pytest.raises(StreamingQueryException):
-        deliver(job, item, {"id": "T2", "filing_date": "soon"})
+        deliver(job, item, item, {"id": "T2", "filing_date": "soon"})
     deliver(job)
     deliver(job, {**item, "filing_date": "2019-03-06T04:00:00Z"}, {**item, "filing_id": "F2"})
 
