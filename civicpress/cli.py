@@ -133,7 +133,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _add_run_options(command: argparse.ArgumentParser) -> None:
     now = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
-    command.add_argument("--data", required=True, help="the folder of raw Parquet tables")
+    command.add_argument("--data", required=True, help="the folder of raw tables")
     command.add_argument("--run-time", type=_utc_time, default=now, help="ISO time; default: now")
     command.add_argument("--business-lookback-months", type=int, metavar="N")
     command.add_argument("--inspection-lookback-months", type=int, metavar="N")

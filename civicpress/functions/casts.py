@@ -16,35 +16,33 @@ from civicpress.functions.text import NO_BREAK_SPACE, PADDING
 _NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 _DAY = r"(?!0000)\d{4}(?:-\d\d-|/\d\d/)\d\d"
 _CLOCK = r"[T ]\d\d:\d\d:\d\d(?:\.\d++)?+"
-_OFFSET = r"(?:[+-]\d\d(?::\d\d)?+|Z)"
+_OFFSET = r"(?:[+-](?:[01]\d|2[0-3])(?::[0-5]\d)?+|Z)"
+_START, _END = rf"\A[{PADDING}]*+", rf"[{PADDING}]*+\z"
 
 
-def _if_shaped(text: ColumnOrName, shape: str) -> Column:
-    """The text if, apart from its padding, it matches ``shape``; else null."""
-    is_shaped = F.rlike(text, F.lit(rf"\A[{PADDING}]*+{shape}[{PADDING}]*+\z"))
+def _double(text: ColumnOrName) -> Column:
     # Casts skip plain spaces but not no-break ones.
-    return F.when(is_shaped, F.replace(text, F.lit(NO_BREAK_SPACE)))
-
-
-def _time_if_shaped(text: ColumnOrName, shape: str, data_type: str) -> Column:
-    return F.replace(_if_shaped(text, shape), F.lit("/"), F.lit("-")).try_cast(data_type)
+    plain = F.replace(text, F.lit(NO_BREAK_SPACE))
+    return F.when(F.rlike(text, F.lit(_START + _NUMBER + _END)), plain.try_cast("double"))
 
 
 def number(text: ColumnOrName) -> Column:
     """Decimal text with optional sign, fraction and exponent, as a finite double."""
     # Inside an array the value can be tested without being computed a second time.
-    value = F.array(_if_shaped(text, _NUMBER).try_cast("double"))
+    value = F.array(_double(text))
     return F.get(F.array_remove(F.array_remove(value, inf), -inf), 0)
 
 
 def whole_number(text: ColumnOrName) -> Column:
     """A number rounded half away from zero, if it fits 32 bits: ``'2.5'`` gives 3."""
-    return F.round(_if_shaped(text, _NUMBER).try_cast("double")).try_cast("int")
+    return F.round(_double(text)).try_cast("int")
 
 
 def wall_time(text: ColumnOrName) -> Column:
     """A day, with or without a time of day, as it is written. Any offset is ignored."""
-    return _time_if_shaped(text, f"{_DAY}(?:{_CLOCK}{_OFFSET}?+)?+", "timestamp_ntz")
+    shape = f"{_START}({_DAY}(?:{_CLOCK}(?={_OFFSET}?+{_END})|(?={_END})))"
+    written = F.regexp_extract(text, shape, 1)
+    return F.replace(written, F.lit("/"), F.lit("-")).try_cast("timestamp_ntz")
 
 
 def day(text: ColumnOrName) -> Column:
@@ -52,11 +50,28 @@ def day(text: ColumnOrName) -> Column:
     return wall_time(text).cast("date")
 
 
-def utc_time(text: ColumnOrName) -> Column:
-    """A time with its offset applied, as zone-less UTC. No offset means UTC."""
-    instant = _time_if_shaped(text, _DAY + _CLOCK + _OFFSET, "timestamp")
-    since_epoch = F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
-    return F.coalesce(F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch, wall_time(text))
+def utc_offset(name: str) -> Column:
+    """The offset at the end of a readable time in this column, as an interval; none is zero.
+
+    It is cut out by hand, because a cast would look up a time zone for every row.
+    """
+
+    def minutes_after(sign: str) -> str:
+        digits = f"substring_index(`{name}`, '{sign}', -1)"
+        minutes = f"if(contains({digits}, ':'), try_cast(substr({digits}, 4, 2) AS int), 0)"
+        return f"(try_cast(left({digits}, 2) AS int) * 60 + {minutes})"
+
+    # A hyphen is a sign only behind the first colon; before it, it is part of the day.
+    return F.expr(f"""INTERVAL 1 MINUTE * CASE
+        WHEN NOT contains(`{name}`, ':') THEN 0
+        WHEN contains(substring_index(`{name}`, ':', -2), '-') THEN -{minutes_after("-")}
+        WHEN contains(`{name}`, '+') THEN {minutes_after("+")}
+        ELSE 0 END""")
+
+
+def utc_time(name: str) -> Column:
+    """The time in this column with its offset applied, as zone-less UTC. No offset means UTC."""
+    return wall_time(name) - utc_offset(name)
 
 
 def time_literal(moment: date | datetime) -> Column:

@@ -9,7 +9,8 @@ from civicpress.functions.keys import SCHOOL_MODIFIERS, SCHOOL_TYPES, STREET_WOR
 RUN_TIME = "TIMESTAMP '2024-06-30 11:30:00'"
 _TIME = (
     r"(\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d)"
-    r"(?:[T ]((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?)(?:Z|([+-])(\d\d)(?::(\d\d))?)?)?"
+    r"(?:[T ]((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?)"
+    r"(?:Z|([+-])([01]\d|2[0-3])(?::([0-5]\d))?)?)?"
 )
 
 

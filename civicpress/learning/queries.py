@@ -12,12 +12,7 @@ from civicpress.learning import (
     offers,
     unusual_filings,
 )
-from civicpress.plans.disclosures.staging import (
-    ITEM_COLUMNS,
-    RAW_NAMES,
-    stage_disclosures,
-    typed_items,
-)
+from civicpress.plans.disclosures.staging import ITEM_COLUMNS, RAW_NAMES, typed_items
 from civicpress.plans.postings.staging import board_fetches, sightings
 from civicpress.settings import DEFAULT_SETTINGS, Settings
 from civicpress.sources.pages import unpack_numbered_pages
@@ -86,5 +81,5 @@ def resolve_filer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_unusual_disclosures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filings ranked for an ethics office by how unusual they are among comparable officials."""
-    staged = stage_disclosures(RawTables(spark, data_dir)["disclosure_items"]).rows
-    return unusual_filings.rank_filings(unusual_filings.filing_signals(staged))
+    typed = typed_items(RawTables(spark, data_dir)["disclosure_items"]).rows
+    return unusual_filings.rank_filings(unusual_filings.filing_signals(typed))

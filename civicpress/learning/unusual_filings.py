@@ -23,11 +23,18 @@ MIN_SPREAD = 0.25
 FLAG_SCORE = 3.0
 
 
-def filing_signals(staged: DataFrame) -> DataFrame:
-    """A row per filing with its ``SIGNALS``; ``amendments`` counts the statement's other ones."""
+def filing_signals(typed: DataFrame) -> DataFrame:
+    """A row per filing of the typed items, with its ``SIGNALS``. Copies of an item count once.
+
+    ``amendments`` counts the other filings of the same statement.
+    """
     statement = ["filer_key", "year"]
-    items = with_content_fields(staged, ["amount_usd"]).withColumn(
-        "filer_key", name_key_or_null("filer_name")
+    details = ["transaction_id", "department", "position", "schedule_code", "amount_usd"]
+    items = (
+        with_content_fields(typed, ["amount_usd"])
+        .withColumn("filer_key", name_key_or_null("filer_name"))
+        .select(*statement, "filing_id", *details)
+        .distinct()
     )
 
     def received(schedule: str) -> Column:

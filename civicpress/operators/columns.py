@@ -7,7 +7,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicpress.functions.casts import day, number, time_literal, utc_time, wall_time, whole_number
+from civicpress.functions.casts import (
+    day,
+    number,
+    time_literal,
+    utc_offset,
+    utc_time,
+    wall_time,
+    whole_number,
+)
 from civicpress.functions.keys import address_key, name_key, school_key
 from civicpress.functions.nested import custom_field
 from civicpress.functions.text import is_blank
@@ -105,17 +113,14 @@ def mark_bad_times(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     Adds ``is_rejected`` and, filled only for such a row, ``raw``: the row as it came. A job can
     thus carry good and bad rows through one pass, and part them with ``split_rejected`` at its end.
     """
-    parsed = evaluate_once(df, **{f"_utc_{name}": utc_time(name) for name in columns})
+    parsed = evaluate_once(df, **{f"_wall_{name}": wall_time(name) for name in columns})
     is_rejected = F.lit(False)
     for name in columns:
-        is_rejected |= F.isnull(f"_utc_{name}") & ~is_blank(name)
-    quoted = {name: f"`{name}`" for name in df.columns}
-    retyped = {name: f"`_utc_{name}` AS `{name}`" for name in columns}
-    return parsed.withColumn("is_rejected", is_rejected).selectExpr(
-        *{**quoted, **retyped}.values(),
-        "is_rejected",
-        f"if(is_rejected, struct({', '.join(quoted.values())}), NULL) AS raw",
-    )
+        is_rejected |= F.isnull(f"_wall_{name}") & ~is_blank(name)
+    in_utc = {name: F.col(f"_wall_{name}") - utc_offset(name) for name in columns}
+    as_it_came = F.expr(f"struct({', '.join(f'`{name}`' for name in df.columns)})")
+    marks = {"is_rejected": is_rejected, "raw": F.when(is_rejected, as_it_came)}
+    return parsed.withColumns({**in_utc, **marks}).drop(*[f"_wall_{name}" for name in columns])
 
 
 def split_rejected(marked: DataFrame) -> Parsed:

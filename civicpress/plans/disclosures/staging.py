@@ -22,27 +22,28 @@ from civicpress.sources.pages import (
     measure_pages,
     visited_pages,
 )
+from civicpress.sources.tables import FILE_SCHEMAS
 from civicpress.storage import checkpointed
 
-# Each field of an item: the service's key, its type, the raw column and the staged column.
+# Each field of an item: the service's key, the raw column and the staged column.
 ITEM_FIELDS = (
-    ("id", "string", "id", "transaction_id"),
-    ("filingId", "string", "filing_id", "filing_id"),
-    ("filerName", "string", "filer_name", "filer_name"),
-    ("departmentName", "string", "department_name", "department"),
-    ("positionName", "string", "position_name", "position"),
-    ("templateName", "string", "template_name", "schedule_code"),
-    ("year", "bigint", "report_year", "year"),
-    ("filingDate", "string", "filing_date", "filing_date"),
-    ("periodStart", "string", "period_start", "period_start"),
-    ("periodEnd", "string", "period_end", "period_end"),
-    ("isArchived", "boolean", "is_archived", "is_archived"),
-    ("isSuperceded", "boolean", "is_superceded", "is_superseded"),
-    ("content", "string", "content_json", "content"),
+    ("id", "id", "transaction_id"),
+    ("filingId", "filing_id", "filing_id"),
+    ("filerName", "filer_name", "filer_name"),
+    ("departmentName", "department_name", "department"),
+    ("positionName", "position_name", "position"),
+    ("templateName", "template_name", "schedule_code"),
+    ("year", "report_year", "year"),
+    ("filingDate", "filing_date", "filing_date"),
+    ("periodStart", "period_start", "period_start"),
+    ("periodEnd", "period_end", "period_end"),
+    ("isArchived", "is_archived", "is_archived"),
+    ("isSuperceded", "is_superceded", "is_superseded"),
+    ("content", "content_json", "content"),
 )
-ITEM_COLUMNS = ", ".join(f"{key} {kind}" for key, kind, _, _ in ITEM_FIELDS)
-RAW_NAMES = {key: raw for key, _, raw, _ in ITEM_FIELDS}
-STAGED_NAMES = {raw: staged for _, _, raw, staged in ITEM_FIELDS}
+ITEM_COLUMNS = FILE_SCHEMAS["disclosure_items"]
+RAW_NAMES = {key: raw for key, raw, _ in ITEM_FIELDS}
+STAGED_NAMES = {raw: staged for _, raw, staged in ITEM_FIELDS}
 TIMES = ("filing_date", "period_start", "period_end")
 # The schedules that a fetch asks for, as the items name them.
 REQUESTED_SCHEDULES = (

@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from civicpress.operators.aggregates import least_row
 from civicpress.operators.merges import merge_newest
-from civicpress.plans.restaurants.jobs import REGISTRY_FILE_COLUMNS
 from civicpress.session import concurrently
 from civicpress.sinks.snapshots import Snapshot
 from civicpress.sources.json_files import read_json_array_files, with_json_records
+from civicpress.sources.tables import FILE_SCHEMAS
 from civicpress.storage import checkpointed
 from civicpress.workspace import Workspace
 
 # The registry's own keys, one that the source has since dropped and one that it has added.
-UPDATE_COLUMNS = f"{REGISTRY_FILE_COLUMNS}, naic_code_description string, district_no string"
+UPDATE_COLUMNS = (
+    FILE_SCHEMAS["business_registry"] + ", naic_code_description string, district_no string"
+)
 # Rows of one file that agree in these columns are the same update.
 CORE_COLUMNS = (
     "uniqueid",

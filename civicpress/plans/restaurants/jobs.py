@@ -17,13 +17,9 @@ from civicpress.settings import Settings
 from civicpress.sinks.snapshots import materialize
 from civicpress.sinks.tables import KeyedTable, PartitionedTable
 from civicpress.sinks.versions import Version
-from civicpress.sources.tables import SCHEMAS
+from civicpress.sources.tables import FILE_SCHEMAS
 from civicpress.workspace import Workspace
 
-# In the registry's JSON files the point is called "location".
-REGISTRY_FILE_COLUMNS = SCHEMAS["business_registry"].replace("location_point", "location")
-INSPECTION_FILE_COLUMNS = "dba string, street_address_clean string, inspection_date string"
-
 TEST_REPORT = "data_tests"
 DATA_TESTS = {
     "stage_businesses": {"uniqueid": ["not_null"]},
@@ -59,8 +55,8 @@ def stage(
 
 def stage_landed(workspace: Workspace, settings: Settings) -> tuple[DataFrame, DataFrame]:
     """``stage`` over the landed files."""
-    registry = workspace.landing("registry").read(REGISTRY_FILE_COLUMNS)
-    inspections = workspace.landing("inspections").read(INSPECTION_FILE_COLUMNS)
+    registry = workspace.landing("registry").read(FILE_SCHEMAS["business_registry"])
+    inspections = workspace.landing("inspections").read(FILE_SCHEMAS["food_inspections"])
     return stage(registry.withColumnRenamed("location", "location_point"), inspections, settings)
 
 

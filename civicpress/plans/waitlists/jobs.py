@@ -25,11 +25,10 @@ from civicpress.settings import Settings
 from civicpress.sinks.snapshots import Snapshot, materialize
 from civicpress.sinks.versions import HEADERLESS_CSV
 from civicpress.sources.prior import read_prior_snapshot
-from civicpress.sources.tables import SCHEMAS
+from civicpress.sources.tables import FILE_SCHEMAS
 from civicpress.storage import checkpointed
 from civicpress.workspace import Workspace
 
-_SHEET_FILE_COLUMNS = ", ".join(f"{name} string" for name in SHEET_COLUMNS)
 _FOLLOWED = tuple(PRIOR_NAMES)
 _PUBLICATION_COLUMNS = """
     data_as_of timestamp_ntz, school string, grade string, program_code string,
@@ -57,13 +56,13 @@ def adopt_feed(published: DataFrame, workspace: Workspace) -> None:
 
 def _read_prior(workspace: Workspace) -> DataFrame:
     feed = workspace.feed(SCHOOL_WAITLISTS.name)
-    return read_prior_snapshot(feed, SCHEMAS["prior_waitlist_feed"], LIST_KEYS, PRIOR_NAMES)
+    return read_prior_snapshot(feed, FILE_SCHEMAS["prior_waitlist_feed"], LIST_KEYS, PRIOR_NAMES)
 
 
 def build(aliases: DataFrame, workspace: Workspace, settings: Settings) -> DataFrame:
     """Replace the stored mart from the landed files and the feed as it is published now."""
-    sheet = workspace.landing("waitlist_sheet", HEADERLESS_CSV).read(_SHEET_FILE_COLUMNS)
-    directory = workspace.landing("school_directory").read(SCHEMAS["school_directory"])
+    sheet = workspace.landing("waitlist_sheet", HEADERLESS_CSV).read(FILE_SCHEMAS["waitlist_sheet"])
+    directory = workspace.landing("school_directory").read(FILE_SCHEMAS["school_directory"])
     mart = school_waitlists(
         stage_waitlist(sheet, aliases),
         stage_schools(directory),

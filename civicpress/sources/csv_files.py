@@ -41,6 +41,11 @@ def read_csv_snapshot(
     )
 
 
+def read_headerless_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read spreadsheet exports by position, empty cells as null. A bad record fails the job."""
+    return spark.read.csv(path, schema=schema, multiLine=True, escape='"', mode="FAILFAST")
+
+
 def _with_csv_records(files: DataFrame) -> DataFrame:
     """Add ``records``: per record its cells, empty ones as null. Null if a quote is left open.
 

@@ -6,6 +6,9 @@ from civicpress.storage import Location
 
 # Rows with a ``file_id`` and the file's text in ``body``, or a folder of files.
 Files = DataFrame | Location
+# SQL for when the file that a row is read from was last written, as zone-less UTC.
+FILE_TIME = """TIMESTAMP_NTZ '1970-01-01'
+    + unix_micros(_metadata.file_modification_time) * INTERVAL '0.000001' SECOND"""
 
 
 def file_bodies(files: Files) -> DataFrame:
@@ -13,10 +16,7 @@ def file_bodies(files: Files) -> DataFrame:
     if isinstance(files, DataFrame):
         return files
     return files.spark.read.text(files.path, wholetext=True).selectExpr(
-        "_metadata.file_path AS file_id",
-        "convert_timezone('UTC', cast(_metadata.file_modification_time AS timestamp_ntz))"
-        " AS landed_at",
-        "value AS body",
+        "_metadata.file_path AS file_id", f"{FILE_TIME} AS landed_at", "value AS body"
     )
 
 

@@ -1,9 +1,13 @@
-"""The raw Parquet tables, each read under a declared schema."""
+"""The raw tables, each read under a declared schema."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from civicpress.sources.csv_files import read_headerless_csv
+from civicpress.sources.json_files import read_json_array
+from civicpress.sources.landed import FILE_TIME
 from civicpress.storage import Location
 
 SCHEMAS = {
@@ -40,6 +44,19 @@ SCHEMAS = {
     "landed_files": "file_id bigint, source_name string, landed_at timestamp_ntz, body string",
 }
 
+# The same columns, in the same order, as the sources' own files have them. A record does not say
+# when it arrived, so the files lack ``loaded_at`` and ``exported_at``.
+FILE_SCHEMAS = {
+    **SCHEMAS,
+    "business_registry": SCHEMAS["business_registry"].replace("location_point", "location"),
+    "food_inspections": SCHEMAS["food_inspections"].removesuffix(", loaded_at timestamp_ntz"),
+    "waitlist_sheet": SCHEMAS["waitlist_sheet"].removesuffix(", exported_at timestamp_ntz"),
+    "disclosure_items": """
+        id string, filingId string, filerName string, departmentName string, positionName string,
+        templateName string, year bigint, filingDate string, periodStart string, periodEnd string,
+        isArchived boolean, isSuperceded boolean, content string""",
+}
+
 # The tables that hold JSON cost far more to parse than to read. One that is a single small file is
 # usually a single row group as well, and would be parsed by one task unless it is dealt out first.
 _JSON_TABLES = ("posting_pages", "disclosure_items", "disclosure_pages")
@@ -49,13 +66,33 @@ _BYTES_PER_TASK = 2**18
 
 @dataclass(frozen=True)
 class RawTables:
-    """A folder with one ``<name>.parquet`` file or folder per table: ``tables["link_reviews"]``."""
+    """A folder with one file or subfolder per table: ``tables["link_reviews"]``.
+
+    A table is ``<name>.parquet`` or, as it was downloaded, JSON arrays in ``<name>.json``. The
+    sheet's downloads are headerless CSV in ``waitlist_sheet.csv``, one file per export.
+    """
 
     spark: SparkSession
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        location = Location(self.spark, self.folder) / f"{name}.parquet"
+        folder = Location(self.spark, self.folder)
+        stored = folder / f"{name}.parquet"
+        downloaded = folder / f"{name}.{'csv' if name == 'waitlist_sheet' else 'json'}"
+        if stored.exists() or not downloaded.exists():
+            return self._read_stored(name, stored)
+        return self._read_downloaded(name, downloaded)
+
+    def _read_downloaded(self, name: str, location: Location) -> DataFrame:
+        """The source's files as the table. Rows count as arrived when their file was written."""
+        read = read_headerless_csv if location.name.endswith(".csv") else read_json_array
+        records = read(self.spark, location.path, FILE_SCHEMAS[name])
+        columns = StructType.fromDDL(SCHEMAS[name]).names
+        if len(records.columns) < len(columns):
+            records = records.selectExpr("*", FILE_TIME)
+        return records.toDF(*columns)
+
+    def _read_stored(self, name: str, location: Location) -> DataFrame:
         table = self.spark.read.schema(SCHEMAS[name]).parquet(location.path)
         size = location.size() if name in _JSON_TABLES and location.is_file() else 0
         tasks = min(size // _BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)

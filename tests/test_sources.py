@@ -1,7 +1,8 @@
 """Readers of folders and pages. The broken files and pages are made up for the tests."""
 
 import json
-from datetime import date, datetime
+import os
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from py4j.protocol import Py4JJavaError
 
 from civicpress.plans.postings.sql import FETCH_AUDIT, LANDED_POSTINGS
 from civicpress.plans.postings.staging import postings_of
+from civicpress.plans.waitlists.staging import latest_export
 from civicpress.settings import DEFAULT_SETTINGS
 from civicpress.sources import csv_files, json_files
 from civicpress.sources.pages import NUMBERED_PAGES, OFFSET_PAGES, Fetches
@@ -84,6 +86,27 @@ def test_one_odd_cell_in_any_file_decides_an_inferred_type(folder_of):
     assert file_names(inferred.rejected) == {"repeated_header"}
 
 
+def test_downloaded_files_read_like_the_stored_tables(spark, folder_of):
+    folder = folder_of(
+        **{
+            "business_registry.json": '[{"uniqueid": "B1", "location": {"coordinates": [1.5, 2]}}]',
+            "disclosure_items.json": '[{"id": "T1", "filerName": "Lee, Ann", "year": 2023}]',
+            "waitlist_sheet.csv": 'key,007,"Alder, ES","",GE,,1,2,3,4\r\n',
+        }
+    )
+    exported_at = datetime(2024, 6, 24, 11, 30)
+    written = exported_at.replace(tzinfo=UTC).timestamp()
+    os.utime((folder / "waitlist_sheet.csv").path, (written, written))
+
+    tables = RawTables(spark, folder.path)
+    registry = tables["business_registry"].select("uniqueid", "location_point.coordinates")
+    assert_same_rows(registry, [("B1", ["1.5", "2"])])
+    items = tables["disclosure_items"].select("id", "filer_name", "report_year")
+    assert_same_rows(items, [("T1", "Lee, Ann", 2023)])
+    sheet_row = ("key", "007", "Alder, ES", None, "GE", None, *"1234", exported_at)
+    assert_same_rows(latest_export(tables["waitlist_sheet"]), [sheet_row])
+
+
 def test_a_cap_is_never_silent(spark):
     source = spark.range(10).selectExpr("id", "id > 2 AS wanted")
     assert scan_prefiltered(source, ["id"], "wanted").count() == 7
