@@ -112,7 +112,7 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> int:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
     """Bring a table up to date with the Parquet files that are new in an inbox folder."""
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    streams = Streams(Workspace.at(spark, args.output), trigger)
+    streams = Streams(Workspace.at(spark, args.output), trigger, args.partitions)
     inbox, tables = Location(spark, args.inbox), RawTables(spark, args.data)
     follow_inbox(args.job, inbox, tables, streams, _settings(args))
     return 0
@@ -176,6 +176,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=FOLLOWED_TABLES)
     stream.add_argument("--inbox", required=True, help="the folder that new raw rows arrive in")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '5 minutes'")
+    stream.add_argument("--partitions", type=int, help="of the job's state; fixed at first start")
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--save", help="a new folder for the result, as Parquet")
     return parser

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicpress.storage import scratch_folder
+from civicpress.storage import Location, scratch_folder
 from civicpress.streaming.jobs import Job
 from civicpress.streaming.runner import Streams, await_all, read_inbox
 from civicpress.workspace import Workspace
 
+_LEAST_PARTITION_BYTES = 2**18
+_MOST_PARTITION_BYTES = 2**30
+
 
 def replay(table: DataFrame, job: Job, deliveries: int = 3) -> Workspace:
     """Deal all rows out over several deliveries, run the job on each, and return its workspace.
@@ -27,7 +30,14 @@ def replay(table: DataFrame, job: Job, deliveries: int = 3) -> Workspace:
 
     inbox.make_folder()
     stream = read_inbox(inbox, table.schema)
+    streams = Streams(workspace, partitions=_partitions_for(dealt))
     for number, folder in enumerate(folders):
         folder.rename(inbox / str(number))
-        await_all(job(stream, Streams(workspace)))
+        await_all(job(stream, streams))
     return workspace
+
+
+def _partitions_for(deliveries: Location) -> int:
+    """One partition per core, unless that would make them too small or too large."""
+    size, cores = deliveries.size(), deliveries.spark.sparkContext.defaultParallelism
+    return max(min(cores, size // _LEAST_PARTITION_BYTES), size // _MOST_PARTITION_BYTES, 1)

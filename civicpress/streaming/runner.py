@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -19,6 +19,7 @@ from civicpress.sinks.versions import Version, VersionedFolder
 from civicpress.storage import Location
 from civicpress.workspace import Workspace
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -70,10 +71,15 @@ class Streams:
 
     By default a job takes what has arrived and stops; pass ``{"processingTime": "5 minutes"}`` as
     the ``trigger`` to keep it running. Started again, it goes on from its checkpoint.
+
+    Spark cannot adapt the partitions of a job's state, and keeps those of its first start for good.
+    Give their number as ``partitions``; by default it is the session's number of shuffle
+    partitions if that was set, else one per core.
     """
 
     workspace: Workspace
     trigger: Mapping[str, object] = field(default_factory=lambda: {"availableNow": True})
+    partitions: int | None = None
 
     def start(
         self, name: str, stream: DataFrame, write: BatchWriter, output_mode: str = "append"
@@ -90,11 +96,7 @@ class Streams:
             query_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
             write(batch, Workspace.at(session, root.path).labelled(f"{query_id}:{batch_id}"))
 
-        spark = stream.sparkSession
-        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        defaults = {**_STATE_STORE, **partitions}
-        unset = {key: value for key, value in defaults.items() if not spark.conf.get(key, None)}
-        with session_conf(spark, unset):
+        with session_conf(stream.sparkSession, self._conf(stream.sparkSession)):
             return (
                 stream.writeStream.outputMode(output_mode)
                 .option("checkpointLocation", (root / "checkpoints" / name).path)
@@ -103,6 +105,11 @@ class Streams:
                 .start()
             )
 
+    def _conf(self, spark: SparkSession) -> dict[str, str]:
+        defaults = {**_STATE_STORE, _PARTITIONS: str(spark.sparkContext.defaultParallelism)}
+        unset = {key: value for key, value in defaults.items() if not spark.conf.get(key, None)}
+        return {**unset, _PARTITIONS: str(self.partitions)} if self.partitions else unset
+
     def upsert(self, kept: KeptTable, aggregate: DataFrame) -> StreamingQuery:
         """Keep a streaming aggregate in a keyed table, writing only the groups a batch moves."""
 

@@ -1,4 +1,4 @@
-"""Column functions against their SQL statements, on text that Hypothesis puts together."""
+"""Column functions against their SQL statements, on random mixes of tricky pieces."""
 
 import duckdb
 import pytest

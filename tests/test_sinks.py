@@ -4,6 +4,7 @@ import csv
 import json
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -13,7 +14,7 @@ from civicpress.session import session_conf
 from civicpress.sinks.snapshots import BrokenKey, ChangedColumnType, materialize, publish_snapshot
 from civicpress.sinks.tables import KeyedTable
 from civicpress.sinks.versions import NeverWritten
-from civicpress.storage import checkpointed
+from civicpress.storage import checkpointed, scratch_folder
 from tests.support import assert_same_rows, data_files, frame
 
 COLUMNS = "text string, count int, amount double, flag boolean, day date, at timestamp_ntz"
@@ -172,3 +173,11 @@ def test_scratch_tables_go_to_the_sessions_checkpoint_folder(spark, tmp_path):
         stored = checkpointed(spark.range(3))
     assert all(str(tmp_path) in file for file in stored.inputFiles())
     assert stored.count() == 3
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock()
+    cluster.sparkContext.master = "yarn"
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "table")

@@ -18,6 +18,7 @@ from civicpress.sources.prior import read_prior_snapshot
 from civicpress.sources.scans import scan_prefiltered
 from civicpress.sources.tables import RawTables
 from civicpress.storage import Location
+from tests.awkward_tables import write_tables
 from tests.support import assert_matches_sql, assert_same_rows, data_files, frame, raw_table
 
 
@@ -107,6 +108,13 @@ def test_downloaded_files_read_like_the_stored_tables(spark, folder_of):
     assert_same_rows(latest_export(tables["waitlist_sheet"]), [sheet_row])
 
 
+def test_a_single_file_of_pages_is_parsed_by_several_tasks(spark, tmp_path):
+    pages = [{"page_offset": offset, "body": os.urandom(5000).hex()} for offset in range(100)]
+    table = RawTables(spark, write_tables(tmp_path, {"posting_pages": pages}))["posting_pages"]
+    assert table.rdd.getNumPartitions() == min(3, spark.sparkContext.defaultParallelism)
+    assert_same_rows(table.select("page_offset"), zip(range(100)))
+
+
 def test_a_cap_is_never_silent(spark):
     source = spark.range(10).selectExpr("id", "id > 2 AS wanted")
     assert scan_prefiltered(source, ["id"], "wanted").count() == 7
