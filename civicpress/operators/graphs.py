@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicpress.operators.joins import lookup
-from civicpress.storage import checkpointed, checkpointed_with_count
+from civicpress.storage import ScratchTables, checkpointed, checkpointed_with_count
 
 # The most edges that one task holds in memory at a time.
 EDGES_PER_CHUNK = 1_000_000
@@ -26,11 +26,13 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     in MapReduce and beyond", 2014) need few iterations even on long chains. Between them each task
     collapses what its own edges already connect, which saves most of those.
     """
+    scratch = ScratchTables()
     while True:
-        edges = checkpointed(_collapse_within_tasks(edges, edges_per_chunk))
+        edges = scratch.write(_collapse_within_tasks(edges, edges_per_chunk))
+        scratch.release(keep_last=1)
         if _all_stars(edges):
             return edges.selectExpr("a AS node", "b AS component")
-        edges = _small_star(checkpointed(_large_star(edges)))
+        edges = _small_star(scratch.write(_large_star(edges)))
 
 
 def with_component(nodes: DataFrame, column: str, edges: DataFrame) -> DataFrame:
@@ -105,7 +107,8 @@ def page_rank(
 
     Nodes get whole-number ids first, so the iterations shuffle only numbers.
     """
-    links = _both_ways(checkpointed(edges))
+    scratch = ScratchTables()
+    links = _both_ways(scratch.write(edges))
     nodes, node_count = checkpointed_with_count(
         links.groupBy(F.col("a").alias("node"))
         .agg(F.count("*").alias("degree"))
@@ -131,7 +134,8 @@ def page_rank(
             .agg(new_score)
         )
         if iteration % ITERATIONS_PER_CHECKPOINT == 0:
-            scores = checkpointed(scores)
+            scores = scratch.write(scores)
+            scratch.release(keep_last=1)
     return nodes.join(scores, "id").select("node", "degree", "score")
 
 
@@ -139,27 +143,29 @@ def follow_chains(links: DataFrame) -> DataFrame:
     """For links from a unique ``source`` to a ``target``: where each chain ends, in how many hops.
 
     ``target`` and ``hops`` are null for a source that leads into a circle. Every pass doubles the
-    distance covered. A pass that finishes no chain proves that only circles are left.
+    distance covered and sets the finished chains aside. A pass that finishes no chain proves that
+    only circles are left.
     """
     chains = links.selectExpr("source", "target", "1L AS hops", "false AS ended")
-    unfinished = None
+    finished, unfinished, scratch = chains.limit(0), None, ScratchTables()
     while True:
-        onward = chains.selectExpr("source AS target", "struct(target, hops, ended) AS next")
-        advanced = (
-            chains.where("NOT ended")
-            .join(onward, "target", "left")
-            .selectExpr(
+        onward = finished.unionByName(chains).selectExpr(
+            "source AS target", "struct(target, hops, ended) AS next"
+        )
+        unfinished_before = unfinished
+        advanced, unfinished = scratch.write_counted(
+            chains.join(onward, "target", "left").selectExpr(
                 "source",
                 "coalesce(next.target, target) AS target",
                 "hops + coalesce(next.hops, 0) AS hops",
                 "coalesce(next.ended, true) AS ended",
-            )
-        )
-        unfinished_before = unfinished
-        chains, unfinished = checkpointed_with_count(
-            chains.where("ended").unionByName(advanced), ~F.col("ended")
+            ),
+            ~F.col("ended"),
         )
+        scratch.release(keep_last=1)
         if unfinished in (0, unfinished_before):
-            return chains.selectExpr(
+            return finished.unionByName(advanced).selectExpr(
                 "source", "if(ended, target, NULL) AS target", "if(ended, hops, NULL) AS hops"
             )
+        finished = finished.unionByName(checkpointed(advanced.where("ended")))
+        chains = advanced.where("NOT ended")

@@ -87,8 +87,8 @@ class Location:
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     """An unused path in the cluster's shared checkpoint folder, kept until Spark exits.
 
-    All such paths lie in one folder that this process makes under a random name. That folder is
-    the only thing the library ever removes.
+    All such paths lie in one folder that this process makes under a random name. The library never
+    removes anything outside that folder.
     """
     root = Location(spark, _shared_folder(spark)) / _SCRATCH_NAME
     if not root.exists():
@@ -108,19 +108,51 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+class ScratchTables:
+    """Intermediate tables that outlive any executor, and can be given up together.
+
+    As a context manager it gives them up at the end of the block. Nothing may read them afterwards,
+    so whatever is derived from them must have been written or collected by then.
+    """
+
+    def __init__(self) -> None:
+        self._made: list[Location] = []
+
+    def __enter__(self) -> ScratchTables:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release()
+
+    def write(self, df: DataFrame, compression: str = "snappy") -> DataFrame:
+        """Compute ``df`` now, and return it as read from a new table."""
+        folder = scratch_folder(df.sparkSession, "table")
+        self._made.append(folder)
+        df.write.parquet(folder.path, compression=compression)
+        return df.sparkSession.read.schema(df.schema).parquet(folder.path)
+
+    def write_counted(self, df: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+        """``write``, and the number of rows (that meet ``where``) seen meanwhile."""
+        seen = Observation()
+        rows = F.count("*") if where is None else F.count_if(where)
+        return self.write(df.observe(seen, rows.alias("rows"))), seen.get["rows"]
+
+    def release(self, keep_last: int = 0) -> None:
+        """Remove the tables written here, but for the newest ``keep_last``."""
+        while len(self._made) > keep_last:
+            folder = self._made.pop(0)
+            folder._file_system.delete(folder._hadoop_path, True)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Compute ``df`` now, into a scratch table that outlives any executor.
+    """Compute ``df`` now, into a scratch table that is kept until Spark exits.
 
     Unlike ``DataFrame.checkpoint`` the table is columnar and has a true size, so later steps read
     only the columns they need and Spark chooses their joins on facts rather than estimates.
     """
-    path = scratch_folder(df.sparkSession, "table").path
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return ScratchTables().write(df)
 
 
 def checkpointed_with_count(df: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
     """``checkpointed``, and the number of rows (that meet ``where``) seen during the write."""
-    seen = Observation()
-    rows = F.count("*") if where is None else F.count_if(where)
-    return checkpointed(df.observe(seen, rows.alias("rows"))), seen.get["rows"]
+    return ScratchTables().write_counted(df, where)
