@@ -19,7 +19,9 @@ from civicpress.llm.tokenizing import SLICE_BYTES, Encoder, shared_tokenizer, wi
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
-OPEN_BINS = 2**13
+OPEN_BINS = 1024
+# A stream's pieces arrive in waves of about so many, the longest of each wave first.
+PIECES_PER_WAVE = 2048
 # Each stream leaves about one sequence unfilled, so fewer streams pack tighter and more run faster.
 PIECES_PER_STREAM = 2**14
 
@@ -114,12 +116,14 @@ def pack(
     expected_pieces: int | None = None,
     open_bins: int = OPEN_BINS,
     pieces_per_stream: int = PIECES_PER_STREAM,
+    pieces_per_wave: int = PIECES_PER_WAVE,
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``doc_id``, ``piece`` and ``length``.
 
-    A sequence's pieces lie without gaps from offset 0. A stream's longest pieces arrive first and
-    ties go by id, so the packing does not depend on the input's partitioning, and a retried task
-    repeats it. ``expected_pieces`` only sets the number of streams; a rough figure saves counting.
+    A sequence's pieces lie without gaps from offset 0. A wave's short pieces arrive last, to fill
+    what its long ones left open; waves of one piece leave the order to chance. Ties go by id, so
+    the packing does not depend on the input's partitioning, and a retried task repeats it.
+    ``expected_pieces`` only sets the number of streams and waves; a rough figure saves counting.
 
     A repeated row is packed again. A row whose length is null or zero takes no place and gets
     nulls; one that cannot fit is an error. Other columns pass through, unless they bear one of the
@@ -130,6 +134,7 @@ def pack(
     pieces = pieces.drop("sequence_id", "offset")
     total = pieces.count() if expected_pieces is None else expected_pieces
     streams = max(math.ceil(total / pieces_per_stream), 1)
+    waves = max(math.ceil(total / streams / pieces_per_wave), 1)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, bins = None, None
@@ -146,11 +151,12 @@ def pack(
 
     # On the way in, the two new columns hold a piece's stream and its size.
     stream = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(streams))
+    wave = F.pmod(F.xxhash64("piece", "doc_id"), F.lit(waves))
     dealt = pieces.withColumns({"sequence_id": stream, "offset": F.col("length").cast("long")})
     unplaced = pieces.withColumns(dict.fromkeys(["sequence_id", "offset"], F.expr("bigint(NULL)")))
     return (
         dealt.repartitionById(streams, F.col("sequence_id").cast("int"))
-        .sortWithinPartitions("sequence_id", F.desc("offset"), "doc_id", "piece")
+        .sortWithinPartitions("sequence_id", wave, F.desc("offset"), "doc_id", "piece")
         .mapInArrow(place, unplaced.schema)
     )
 
