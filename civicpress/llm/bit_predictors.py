@@ -22,57 +22,77 @@ from civicpress.llm.batches import (
 
 # The contexts of the trained predictors: so many preceding bytes, then the word so far, and then
 # the word so far with the one before it.
-BYTE_ORDERS = (1, 2, 4)
+BYTE_ORDERS = (1, 3, 5)
 CONTEXTS = len(BYTE_ORDERS) + 2
 # A predictor that needs no training expects what followed the same so many bytes earlier in a text.
 MATCH_BYTES = 8
 # A longer text is read in stretches of this length, each adapting afresh, to keep memory bounded.
-STRETCH_BYTES = 2**17
+STRETCH_BYTES = 2**15
 
 # Single-spaced text holds no line feed, so one can stand for its end.
 _END = "\n"
-_NO_MATCH = 256
+_OWN_TREE_FROM = 64
+_WORD_BITS = 32
 _GROUP_BYTES = 2**18
 _STRETCH_OVERHEAD = 128
 _LONG_MATCH = 8
 
 
 class PrefixCode(NamedTuple):
-    """A binary tree with a leaf for every byte value, as the paths to the leaves laid end to end.
+    """For each preceding byte, a binary tree with a leaf for every byte value.
 
-    Byte ``b`` is ``lengths[b]`` decisions, from ``starts[b]`` on: at each of the ``nodes`` one of
-    the ``bits`` is taken. A Huffman tree needs about half the decisions of plain bytes.
+    A symbol is ``256 * preceding byte + byte``. Its path is ``lengths[symbol]`` decisions, stored
+    from ``starts[symbol]`` on: at each of the ``nodes`` one of the ``bits`` is taken. ``words``
+    has the same bits as one number, flush left. Huffman trees need about three decisions a byte.
     """
 
     starts: np.ndarray
     lengths: np.ndarray
+    words: np.ndarray
     nodes: np.ndarray
     bits: np.ndarray
 
     @classmethod
-    def for_frequencies(cls, frequencies: np.ndarray) -> PrefixCode:
-        paths: list[list[tuple[int, int]]] = [[] for _ in range(256)]
-        floor = int(frequencies.sum()) // 2**16 + 1
-        trees = sorted((int(count) + floor, [byte]) for byte, count in enumerate(frequencies))
-        while len(trees) > 1:
-            lighter, heavier = heapq.heappop(trees), heapq.heappop(trees)
-            for bit, (_, leaves) in enumerate((lighter, heavier)):
-                for byte in leaves:
-                    paths[byte].insert(0, (len(trees), bit))
-            heapq.heappush(trees, (lighter[0] + heavier[0], lighter[1] + heavier[1]))
-        lengths = np.array([len(path) for path in paths])
-        nodes, bits = np.concatenate(paths).T
-        return cls(offsets_of(lengths)[:-1], lengths, nodes.copy(), bits.astype(np.int8))
-
-    def steps(self, data: np.ndarray) -> np.ndarray:
-        """The places in ``nodes`` and ``bits`` of all decisions that spell the bytes."""
-        return ranges(self.starts[data], self.lengths[data])
-
-    def expectations(self) -> np.ndarray:
-        """At ``256 * byte + node``: 1 or -1 for the way to that byte, and 0 off its path."""
-        table = np.zeros((_NO_MATCH + 1, 256), np.float32)
-        table[np.repeat(np.arange(256), self.lengths), self.nodes] = 2 * self.bits - 1
-        return table.ravel()
+    def fitted(cls, data: np.ndarray) -> PrefixCode:
+        """A code that is short for text like ``data``, and can spell any other."""
+        pairs = np.bincount(symbols(data, np.zeros(0, int)), minlength=2**16).reshape(256, 256)
+        overall = _huffman_paths(pairs.sum(axis=0))
+        trees = [_huffman_paths(row) if row.sum() >= _OWN_TREE_FROM else overall for row in pairs]
+        lengths, words, nodes, bits = map(np.concatenate, zip(*trees))
+        return cls(offsets_of(lengths)[:-1], lengths, words, nodes, bits)
+
+    def steps(self, symbols: np.ndarray) -> np.ndarray:
+        """The places in ``nodes`` and ``bits`` of all decisions that spell the symbols."""
+        return ranges(self.starts[symbols], self.lengths[symbols])
+
+    def shared_decisions(self, symbols: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """How many decisions two paths in one tree have in common; all there can be if equal."""
+        return _WORD_BITS - np.frexp(self.words[symbols] ^ self.words[others])[1]
+
+
+def _huffman_paths(frequencies: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The lengths, words, nodes and bits of one tree. A floor on the weights keeps it shallow."""
+    floor = int(frequencies.sum()) // 2**12 + 1
+    trees = sorted((int(count) + floor, [byte]) for byte, count in enumerate(frequencies))
+    paths: list[list[int]] = [[] for _ in trees]
+    while len(trees) > 1:
+        lighter, heavier = heapq.heappop(trees), heapq.heappop(trees)
+        for bit, (_, leaves) in enumerate((lighter, heavier)):
+            for byte in leaves:
+                paths[byte].insert(0, 2 * len(trees) + bit)
+        heapq.heappush(trees, (lighter[0] + heavier[0], lighter[1] + heavier[1]))
+    lengths = np.array([len(path) for path in paths])
+    nodes, bits = np.divmod(np.concatenate(paths), 2)
+    weights = bits << (_WORD_BITS - ranges(np.ones_like(lengths), lengths))
+    words = np.add.reduceat(weights, offsets_of(lengths)[:-1])
+    return lengths, words.astype(np.uint32), nodes.astype(np.uint8), bits.astype(np.int8)
+
+
+def symbols(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Each byte with the one before it. Texts begin at ``starts``, as if after a space."""
+    preceding = np.roll(data, 1).astype(np.int64)
+    preceding[starts] = ord(" ")
+    return preceding * 256 + data
 
 
 class Stretches(NamedTuple):
@@ -133,19 +153,19 @@ def count_decisions(
     stretches: Stretches, code: PrefixCode, table_bits: int, counts: np.ndarray
 ) -> None:
     """Add every decision, under each of its contexts, to ``counts[2 * slot + bit]``."""
-    outcomes = 2 * code.nodes + code.bits
+    spelt = symbols(stretches.data, stretches.offsets[:-1])
     for slots in context_slots(stretches, table_bits):
-        events, times = np.unique(slots * 256 + stretches.data, return_counts=True)
-        lengths = code.lengths[events & 255]
-        cells = np.repeat(events >> 8 << 1, lengths) + outcomes[code.steps(events & 255)]
+        events, times = np.unique(slots << 16 | spelt, return_counts=True)
+        lengths, steps = code.lengths[events & 0xFFFF], code.steps(events & 0xFFFF)
+        cells = 2 * (np.repeat(events >> 16, lengths) + code.nodes[steps]) + code.bits[steps]
         np.add.at(counts, cells, np.repeat(times, lengths))
 
 
 def recent_matches(stretches: Stretches) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte: its slot in ``PrefixCode.expectations``, and whether the match is a long one.
+    """For each byte: the byte expected there, and for how many bytes something has been expected.
 
     The expected byte is the one that followed the last occurrence of the same hashed context in
-    the same stretch. A match is long once it has held for several bytes more.
+    the same stretch. The count is 0 where there was no such occurrence.
     """
     data, offsets, _ = stretches
     place = np.arange(len(data))
@@ -155,6 +175,4 @@ def recent_matches(stretches: Stretches) -> tuple[np.ndarray, np.ndarray]:
     earlier = np.full(len(data), -1)
     earlier[places[1:]] = np.where(np.diff(ordered >> 24) == 0, places[:-1], -1)
     found = earlier >= np.repeat(offsets[:-1], np.diff(offsets))
-    expected = np.where(found, data[earlier].astype(np.int64), _NO_MATCH)
-    held_for = place - np.maximum.accumulate(np.where(found, 0, place))
-    return expected * 256, held_for > _LONG_MATCH
+    return data[earlier], place - np.maximum.accumulate(np.where(found, 0, place))

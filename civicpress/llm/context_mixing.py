@@ -63,7 +63,7 @@ def train(
         raise ValueError("table_bits must lie between 9 and 28")
     texts = ids_and_texts(documents)
     sample = modelled_bytes(_tuning_passages(texts, tuning_documents))
-    code = PrefixCode.for_frequencies(np.bincount(sample[0], minlength=256))
+    code = PrefixCode.fitted(sample[0])
     counts = _corpus_counts(texts, code, table_bits)
 
     own = np.zeros_like(counts)

@@ -7,17 +7,20 @@ stretches of a group advance side by side as arrays.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from civicpress.llm.batches import offsets_of, ranges
+from civicpress.llm.batches import offsets_of
 from civicpress.llm.bit_predictors import (
     CONTEXTS,
     PrefixCode,
     Stretches,
     context_slots,
     recent_matches,
+    symbols,
 )
 
 BLOCK_DECISIONS = 512
@@ -31,6 +34,7 @@ MAX_LOGIT = 12
 _INPUTS = CONTEXTS + 1
 # The gate picks a set of weights for each of these situations.
 _IN_WORD, _WORD_START, _SHORT_MATCH, _LONG_MATCH = _GATES = np.arange(4, dtype=np.int8)
+_LONG_MATCH_BYTES = 8
 _BUCKETS = 2 * MAX_LOGIT + 1
 
 
@@ -48,80 +52,67 @@ class Mixer(NamedTuple):
         )
 
 
-class _Blocks(NamedTuple):
-    """Decisions in blocks: first the first block of every stretch, then every second block, ...
-
-    ``rounds`` has the offsets of those groups. ``signs`` is 1 or -1 for the bit that was taken,
-    and 0 in the padding after a stretch's last decision.
-    """
-
-    inputs: np.ndarray
-    gates: np.ndarray
-    signs: np.ndarray
-    rounds: np.ndarray
-
-
 def read(
     stretches: Stretches, code: PrefixCode, logits: np.ndarray, mixer: Mixer
 ) -> tuple[np.ndarray, Mixer]:
     """The bits needed to code each stretch, and the mean of the mixers that they end with."""
-    blocks = _in_blocks(stretches, code, logits)
-    lanes = len(stretches.rows)
-    weights = np.tile(mixer.weights, (lanes, 1, 1))
-    corrections = np.tile(mixer.corrections.ravel(), lanes)
-    own_cells = np.arange(lanes)[:, None] * mixer.corrections.size
-    bits = np.zeros(lanes)
-    for start, stop in zip(blocks.rounds, blocks.rounds[1:]):
-        active = stop - start
-        inputs = blocks.inputs[:, start:stop].swapaxes(0, 1)
-        gates, signs = blocks.gates[start:stop], blocks.signs[start:stop]
+    count = len(stretches.rows)
+    weights = np.tile(mixer.weights, (count, 1, 1))
+    corrections = np.tile(mixer.corrections.ravel(), count)
+    nats = np.zeros(count)
+    for lanes, inputs, gates, signs in _blocks(stretches, code, logits):
         chosen = (gates[:, None] == _GATES[:, None]).astype(np.float32)
-
-        mixed = np.einsum("lgd,lgd->ld", weights[:active] @ inputs, chosen)
+        mixed = np.einsum("lgd,lgd->ld", weights[lanes] @ inputs, chosen)
         mixed = np.minimum(np.maximum(mixed, -MAX_LOGIT), MAX_LOGIT)
-        cells = own_cells[:active] + (gates * _BUCKETS + (mixed + MAX_LOGIT).astype(np.int8))
-        odds_against = np.exp(-signs * (mixed + corrections[cells])) * np.abs(signs)
-        bits[:active] += np.log2(1 + odds_against).sum(axis=1)
+        buckets = gates * _BUCKETS + (mixed + MAX_LOGIT).astype(np.int8)
+        cells = lanes[:, None] * mixer.corrections.size + buckets
+        inverse_chances = 1 + np.exp(-signs * (mixed + corrections.take(cells))) * np.abs(signs)
+        nats[lanes] += np.log(inverse_chances).sum(axis=1)
 
         chosen *= (signs / (1 + np.exp(signs * mixed)))[:, None]
         step = MIXER_RATE * (chosen @ inputs.swapaxes(1, 2))
-        weights[:active] += np.minimum(np.maximum(step, -MAX_WEIGHT_STEP), MAX_WEIGHT_STEP)
-        errors = signs * odds_against / (1 + odds_against)
+        weights[lanes] += np.minimum(np.maximum(step, -MAX_WEIGHT_STEP), MAX_WEIGHT_STEP)
+        errors = signs - signs / inverse_chances
         corrections += REFINER_RATE * np.bincount(cells.ravel(), errors.ravel(), len(corrections))
-    ended = corrections.reshape(lanes, *mixer.corrections.shape)
-    return bits, Mixer(weights.mean(axis=0), ended.mean(axis=0))
-
-
-def _in_blocks(stretches: Stretches, code: PrefixCode, logits: np.ndarray) -> _Blocks:
-    data = stretches.data
-    lengths = code.lengths[data]
-    first_decisions = offsets_of(lengths)
-    bounds = first_decisions[stretches.offsets]
-
-    # A lane runs at least as long as every later one, so the active lanes are always the first.
-    needed = -(-np.diff(bounds) // BLOCK_DECISIONS)
-    needed = np.maximum.accumulate(needed[::-1])[::-1]
-    active = np.searchsorted(-needed, -np.arange(needed[0]))
-    lane = ranges(np.zeros_like(active), active)
-    starts = bounds[lane] + BLOCK_DECISIONS * np.repeat(np.arange(needed[0]), active)
-    decisions = starts[:, None] + np.arange(BLOCK_DECISIONS)
-    real = decisions < bounds[lane + 1, None]
-    decisions *= real
-
-    byte = np.repeat(np.arange(len(data)), lengths)[decisions]
-    decisions += (code.starts[data] - first_decisions[:-1])[byte]
-    nodes = code.nodes[decisions]
-    match_slots, long_match = recent_matches(stretches)
-    table_bits = len(logits).bit_length() - 1
-    sources = [(logits, slots) for slots in context_slots(stretches, table_bits)]
-    inputs = np.empty((_INPUTS, *byte.shape), np.float32)
-    for row, (table, slots) in zip(inputs, [*sources, (code.expectations(), match_slots)]):
-        cells = slots[byte]
-        cells += nodes
-        table.take(cells, out=row, mode="clip")
-
-    situation = np.where(np.roll(data, 1) == ord(" "), _WORD_START, _IN_WORD)
-    situation[stretches.offsets[:-1]] = _WORD_START
-    matching = np.where(long_match, _LONG_MATCH, _SHORT_MATCH)[byte] * (inputs[-1] != 0)
-    signs = (2 * code.bits - 1).astype(np.float32)[decisions] * real
-    return _Blocks(inputs, np.maximum(situation[byte], matching), signs, offsets_of(active))
+    ended = corrections.reshape(count, *mixer.corrections.shape)
+    return nats / math.log(2), Mixer(weights.mean(axis=0), ended.mean(axis=0))
+
+
+def _blocks(
+    stretches: Stretches, code: PrefixCode, logits: np.ndarray
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """The next block of decisions of every stretch that has one, until all are read.
+
+    Gives the numbers of those stretches, and for each decision the predictors' inputs, the gate
+    and a sign: 1 or -1 for the bit that was taken, and 0 in the padding after a stretch's end.
+    """
+    spelt = symbols(stretches.data, stretches.offsets[:-1])
+    lengths = code.lengths[spelt]
+    firsts = offsets_of(lengths)
+    bounds = firsts[stretches.offsets]
+    bytes_of_decisions = np.repeat(np.arange(len(spelt)), lengths)
+    path_shifts = code.starts[spelt] - firsts[:-1]
+    contexts = context_slots(stretches, len(logits).bit_length() - 1)
+
+    # The match predicts the way to its byte, and has no opinion once the text has left that way.
+    expected, held = recent_matches(stretches)
+    shared = code.shared_decisions(spelt, spelt & 0xFF00 | expected)
+    partings = firsts[:-1] + np.where(held > 0, shared, -1)
+    unmatched_gates = np.where(spelt >> 8 == ord(" "), _WORD_START, _IN_WORD)
+    matched_gates = np.where(held > _LONG_MATCH_BYTES, _LONG_MATCH, _SHORT_MATCH)
+
+    for done in range(0, np.diff(bounds).max(), BLOCK_DECISIONS):
+        lanes = np.flatnonzero(bounds[:-1] + done < bounds[1:])
+        decisions = bounds[lanes, None] + np.arange(done, done + BLOCK_DECISIONS)
+        byte = bytes_of_decisions.take(decisions, mode="clip")
+        steps = decisions + path_shifts.take(byte)
+        nodes = code.nodes.take(steps, mode="clip").astype(np.int64)
+        signs = (2 * code.bits.take(steps, mode="clip") - 1) * (decisions < bounds[lanes + 1, None])
+        inputs = np.empty((_INPUTS, *byte.shape), np.float32)
+        for row, slots in zip(inputs, contexts):
+            logits.take(slots.take(byte) + nodes, out=row, mode="clip")
+        parting = partings.take(byte)
+        on_the_way = decisions <= parting
+        inputs[-1] = np.where(decisions == parting, -signs, signs) * on_the_way
+        gates = np.maximum(unmatched_gates.take(byte), matched_gates.take(byte) * on_the_way)
+        yield lanes, inputs.swapaxes(0, 1), gates, signs.astype(np.float32)
