@@ -82,7 +82,7 @@ class _Layout:
         links = "<ul>" + "".join(f"<li><a>{say(4)}</a></li>" for _ in several) + "</ul>"
         match part:
             case "comments":
-                posts = (f"<div><b>{say(2)}</b><p>{say(50)}.</p></div>" for _ in several)
+                posts = (self._post(f"<b>{say(2)}</b><p>{say(50)}.</p>") for _ in several)
                 return f"<h3>{say(2)}</h3>{''.join(posts)}"
             case "footer":
                 return self._chance.choice((f"&copy; {say(20)}", f"{links}<p>{say(20)}.</p>"))
@@ -93,9 +93,15 @@ class _Layout:
             case "menu":
                 return links
             case "sidebar":
-                return f"<h3>{say(3)}</h3>" + self._chance.choice((links, f"<p>{say(40)}.</p>"))
+                teaser = self._post(f"<p>{say(40)}.</p>")
+                return f"<h3>{say(3)}</h3>{self._chance.choice((links, teaser))}"
         return self._chance.choice((f"{say(30)}.", f"<p>{say(30)}. <a>{say(3)}</a></p>"))
 
+    def _post(self, content: str) -> str:
+        """Comments and teasers are often marked up as small articles of their own."""
+        as_article = self._chance.random() < 0.4
+        return self._wrapped("article", content) if as_article else f"<div>{content}</div>"
+
     def _phrase(self, most_words: int) -> str:
         return " ".join(self._chance.choices(self._words, k=self._chance.randint(1, most_words)))
 
