@@ -46,10 +46,10 @@ class Mixer(NamedTuple):
 
     @classmethod
     def untrained(cls) -> Mixer:
-        return cls(
-            np.full((len(_GATES), _INPUTS), 1 / CONTEXTS, np.float32),
-            np.zeros((len(_GATES), _BUCKETS), np.float32),
-        )
+        """Averages the predictors, and expects a long match to go on."""
+        weights = np.full((len(_GATES), _INPUTS), 1 / CONTEXTS, np.float32)
+        weights[_LONG_MATCH, -1] = 3
+        return cls(weights, np.zeros((len(_GATES), _BUCKETS), np.float32))
 
 
 def read(
