@@ -1,6 +1,7 @@
-"""Token ids from a ``tokenizers`` file, computed once for each distinct word of a batch."""
+"""Token ids from a ``tokenizers`` file, computed once for each distinct word of a task."""
 
 import os
+from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
 
@@ -14,12 +15,14 @@ from tokenizers import Tokenizer
 from civicpress.llm.batches import offsets_of
 
 # So much text shares one dictionary of words.
-SLICE_BYTES = 2**23
+SLICE_BYTES = 2**22
 # The most words whose ids a task remembers from one slice to the next.
 REMEMBERED_WORDS = 2**19
 
-_WORDS_PER_CALL = 2**12
-_PROBE = " It's  a\ttest, 42 times\n\nover:\x0bé .\r\x0c"
+_WORDS_PER_CALL = 2**10
+# A word is Latin letters and then some punctuation, or else it is all ``other``.
+_WORD_PARTS = r"(?s)^(?:(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!#-&)*,.:;?]*)|(?P<other>.*))$"
+_PROBE = " It's  a\tTest,, 42 TIMES!\n\n(over):\x0bÉté% tokenization .\r\x0c"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -35,41 +38,53 @@ def shared_tokenizer(spark: SparkSession, path: str) -> Broadcast:
 class Encoder:
     """Encodes texts as the tokenizer does, without added special tokens, truncation or padding.
 
-    Where the tokenizer splits at white space and drops it, a text's ids are those of its words one
-    after another, and only new words reach the tokenizer. Any other kind gets whole texts.
+    A tokenizer that marks word ends, drops white space and ignores case gives a word the same ids
+    wherever it stands. Only new words reach such a tokenizer; any other kind gets whole texts.
     """
 
     def __init__(self, definition: str, special_tokens_as_text: bool = False) -> None:
+        # A task has one core; further threads would only hold memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = special_tokens_as_text
-        self._by_word = self._tokenizer.pre_tokenizer is not None and (
-            self._tokenize([_PROBE]).flatten() == self._tokenize(_PROBE.split()).flatten()
-        )
-        self._words, self._ids = pa.array([], pa.string()), self._tokenize([])
+        self._letters, self._others = _Memory(), _Memory()
+        self._by_word = False
+        if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+            self._ends_word = np.array([(token or "").endswith(suffix) for token in tokens])
+            self._by_word = self._word_by_word(pa.array([_PROBE])) == self._each([_PROBE])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, and the offsets of the texts in them."""
-        if not self._by_word:
-            whole = pa.concat_arrays([self._tokenize([text.as_py()]) for text in texts])
-            return whole.values.to_numpy(), whole.offsets.to_numpy()
-        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        if self._by_word:
+            ids = self._word_by_word(texts.cast(pa.string()))
+        else:
+            ids = pa.concat_arrays([self._each([text.as_py()]) for text in texts])
+        return ids.values.to_numpy(), ids.offsets.to_numpy()
+
+    def _word_by_word(self, texts: pa.Array) -> pa.LargeListArray:
+        words = pc.ascii_split_whitespace(texts)
         coded = words.values.dictionary_encode()
-        ids = self._look_up(coded.dictionary).take(coded.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()]
-
-    def _look_up(self, words: pa.Array) -> pa.LargeListArray:
-        known, ids = self._words[:REMEMBERED_WORDS], self._ids[:REMEMBERED_WORDS]
-        places = pc.index_in(words, known).fill_null(-1).to_numpy().copy()
-        new = words.filter(places < 0)
-        places[places < 0] = len(known) + np.arange(len(new))
-        calls = (new[i : i + _WORDS_PER_CALL] for i in range(0, len(new), _WORDS_PER_CALL))
-        self._words = pa.concat_arrays([known, new])
-        self._ids = pa.concat_arrays([ids, *(self._tokenize(call.to_pylist()) for call in calls)])
-        return self._ids.take(places)
-
-    def _tokenize(self, texts: list[str]) -> pa.LargeListArray:
+        letters, marks, other = pc.extract_regex(coded.dictionary, _WORD_PARTS).flatten()
+        heads = self._letters.ids_of(pc.utf8_lower(letters), self._in_one_go)
+        tails = self._others.ids_of(pc.binary_join_element_wise(marks, other, ""), self._each)
+        in_turn = np.arange(2 * len(heads)).reshape(2, -1).T.ravel()
+        halves = pa.concat_arrays([heads, tails]).take(in_turn)
+        ids = _regrouped(halves, np.arange(0, len(halves) + 1, 2)).take(coded.indices)
+        return _regrouped(ids, words.offsets)
+
+    def _in_one_go(self, words: list[str]) -> pa.LargeListArray:
+        """Runs of letters are encoded as one text, which the tokens that end a word divide."""
+        ids = self._each([" ".join(words)]).values
+        ends = np.flatnonzero(self._ends_word[ids.to_numpy()]) + 1
+        words_before = offsets_of(np.fromiter(map(bool, words), bool))
+        if len(ends) != words_before[-1]:
+            return self._each(words)
+        return pa.LargeListArray.from_arrays(np.append(0, ends)[words_before], ids)
+
+    def _each(self, texts: list[str]) -> pa.LargeListArray:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ids = [encoding.ids for encoding in encodings]
         return pa.LargeListArray.from_arrays(
@@ -78,6 +93,27 @@ class Encoder:
         )
 
 
+class _Memory:
+    """The ids of the first ``REMEMBERED_WORDS`` words seen, among which are the frequent ones."""
+
+    def __init__(self) -> None:
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.large_list(pa.uint32()))
+
+    def ids_of(self, words: pa.Array, encode: Callable[[list[str]], pa.Array]) -> pa.LargeListArray:
+        known, ids = self._words[:REMEMBERED_WORDS], self._ids[:REMEMBERED_WORDS]
+        coded = pa.concat_arrays([known, words]).dictionary_encode()
+        self._words = coded.dictionary
+        starts = range(len(known), len(self._words), _WORDS_PER_CALL)
+        new = (self._words[start : start + _WORDS_PER_CALL].to_pylist() for start in starts)
+        self._ids = pa.concat_arrays([ids, *map(encode, new)])
+        return self._ids.take(coded.indices[len(known) :])
+
+
+def _regrouped(lists: pa.LargeListArray, bounds: pa.Array | np.ndarray) -> pa.LargeListArray:
+    """The lists between each two bounds, joined into one."""
+    return pa.LargeListArray.from_arrays(lists.offsets.take(bounds), lists.values)
+
+
 def with_end_ids(ids: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Encoded texts with ``end_id`` after each, and their new offsets."""
     return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
