@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicpress.llm.joins import narrowed_to
+from civicpress.operators.joins import lookup
 from civicpress.storage import ScratchTables, checkpointed
 
 # A word is a run of ASCII letters, digits and any characters beyond ASCII.
@@ -89,7 +90,7 @@ def _rarest_first(index: DataFrame, phrases: DataFrame) -> DataFrame:
     )
     frequencies = narrowed_to(index, terms, ["term"]).groupBy("term").count()
     return (
-        terms.join(frequencies, "term")
+        lookup(terms, frequencies, ["term"])
         .groupBy("phrase_id", "n_terms")
         .agg(F.sort_array(F.collect_list(F.struct("count", "offset", "term"))).alias("known"))
         .where("size(known) = n_terms")
