@@ -35,7 +35,6 @@ _OWN_TREE_FROM = 64
 _WORD_BITS = 32
 _GROUP_BYTES = 2**18
 _STRETCH_OVERHEAD = 128
-_LONG_MATCH = 8
 
 
 class PrefixCode(NamedTuple):
@@ -96,7 +95,7 @@ def symbols(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 class Stretches(NamedTuple):
-    """Pieces of texts laid end to end in ``data``, longest first, and the ``rows`` they are from."""
+    """Pieces of texts laid end to end in ``data``, longest first, and their ``rows``."""
 
     data: np.ndarray
     offsets: np.ndarray

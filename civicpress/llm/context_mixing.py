@@ -98,7 +98,8 @@ def score(documents: DataFrame, model: ContextModel) -> DataFrame:
                 {"doc_id": batch["doc_id"], "n_bytes": np.diff(offsets), "bits": bits}
             )
 
-    measured = ids_and_texts(documents).mapInArrow(measure, "doc_id long, n_bytes long, bits double")
+    schema = "doc_id long, n_bytes long, bits double"
+    measured = ids_and_texts(documents).mapInArrow(measure, schema)
     return measured.withColumns(
         {"bits_per_byte": F.expr("bits / n_bytes"), "score": F.col("bits") * -math.log10(2)}
     )
@@ -154,7 +155,7 @@ def _corpus_counts(texts: DataFrame, code: PrefixCode, table_bits: int) -> np.nd
 
 
 def _page_row(start: int, counts: np.ndarray) -> pa.RecordBatch:
-    """Counts travel as all lowest bytes, then all second bytes, and so on, which compresses well."""
+    """Counts travel as all lowest bytes, then all second bytes, and so on, to compress well."""
     planes = counts.astype("<i8").view(np.uint8).reshape(-1, 8).T
     return pa.record_batch({"page": [start], "counts": [planes.tobytes()]})
 

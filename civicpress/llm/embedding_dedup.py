@@ -50,9 +50,10 @@ class Subspaces(NamedTuple):
     rotation: np.ndarray
     blocks: list[slice]
     budgets: list[float]
+    min_cosine: float
 
     @classmethod
-    def at_random(cls, dimensions: int, block_dimensions: int, min_cosine: float) -> Subspaces:
+    def drawn(cls, dimensions: int, block_dimensions: int, min_cosine: float) -> Subspaces:
         """A random rotation spreads the variance evenly, so that every block is selective."""
         rotation, _ = np.linalg.qr(np.random.default_rng(0).normal(size=(dimensions, dimensions)))
         starts = range(0, dimensions, block_dimensions)
@@ -63,6 +64,7 @@ class Subspaces(NamedTuple):
             np.rint(rotation * _FINE_GRID),
             [slice(start, start + width) for start, width in zip(starts, widths)],
             [math.ceil(width * reach**2) for width in widths],
+            min_cosine,
         )
 
     def coordinates(self, vectors: np.ndarray) -> list[np.ndarray]:
@@ -102,8 +104,7 @@ def near_duplicate_vectors(
             .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
         )
         searches = [
-            _search(distinct, total, Subspaces.at_random(size, block_dimensions, min_cosine),
-                    min_cosine, per_cell)
+            _search(distinct, total, Subspaces.drawn(size, block_dimensions, min_cosine), per_cell)
             for size, total in distinct.groupBy(F.size("embedding")).count().collect()
             if total > 1
         ]
@@ -121,9 +122,7 @@ def near_duplicate_vectors(
         )
 
 
-def _search(
-    distinct: DataFrame, total: int, subspaces: Subspaces, min_cosine: float, per_cell: int
-) -> DataFrame:
+def _search(distinct: DataFrame, total: int, subspaces: Subspaces, per_cell: int) -> DataFrame:
     """Partial link counts and roots for the ``total`` vectors that fit the ``subspaces``."""
     dimensions, blocks = len(subspaces.rotation), len(subspaces.blocks)
     vectors = distinct.where(F.size("embedding") == dimensions)
@@ -138,14 +137,14 @@ def _search(
     def route(rows: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         everyone = np.arange(len(rows))
         for block, points in enumerate(subspaces.coordinates(_matrix(rows, dimensions))):
-            budget = subspaces.budgets[block]
-            for cell, residents, visitors in descend(trees[block], points, everyone, _NOBODY, budget):
+            tree, budget = trees[block], subspaces.budgets[block]
+            for cell, residents, visitors in descend(tree, points, everyone, _NOBODY, budget):
                 yield cell.number * blocks + block, residents, visitors
 
     def count_links(tile: Tile) -> pa.Table:
         copies = tile.rows["copies"].to_numpy()
         links, forest = np.zeros(len(copies), np.int64), Forest(len(copies))
-        for left, right in _verified_pairs(tile, tile.shard % blocks, subspaces, min_cosine):
+        for left, right in _verified_pairs(tile, tile.shard % blocks, subspaces):
             np.add.at(links, left, copies[right])
             np.add.at(links, right, copies[left])
             forest.link(left, right)
@@ -164,9 +163,9 @@ def _matrix(rows: pa.Table, dimensions: int) -> np.ndarray:
 
 
 def _verified_pairs(
-    tile: Tile, block: int, subspaces: Subspaces, min_cosine: float
+    tile: Tile, block: int, subspaces: Subspaces
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The linked rows of a tile that this block is the first to find, a bounded number at a time."""
+    """The linked rows of a tile that this block finds first, a bounded number at a time."""
     if not len(tile.left):
         return
     vectors = _matrix(tile.rows, len(subspaces.rotation))
@@ -187,7 +186,7 @@ def _verified_pairs(
             left, right, pairs = _occupied(left, right, in_range(block, left, right))
             left, right, pairs = _occupied(left, right, pairs & tile.meets(left[:, None], right))
             cosines = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
-            left, right, pairs = _occupied(left, right, pairs & (cosines >= min_cosine))
+            left, right, pairs = _occupied(left, right, pairs & (cosines >= subspaces.min_cosine))
             for earlier in range(block):
                 if len(left):
                     unfound = pairs & ~in_range(earlier, left, right)

@@ -132,7 +132,7 @@ class _Tree:
         element = self._open[-1]
         if not element.shown:
             return
-        text = html.unescape(_OVERLONG_REFERENCE.sub("�", source)) if "&" in source else source
+        text = html.unescape(_OVERLONG_REFERENCE.sub("&#0;", source)) if "&" in source else source
         self._pieces.append(text)
         if text and not text.isspace():
             if self._holder is None:

@@ -27,6 +27,8 @@ UNDETERMINED = "und"
 DOCUMENTS_PER_LANGUAGE = 1000
 # The lengths, in characters, of the passages taken from all over each of those documents.
 PASSAGE_CHARS = (16, 64, 512)
+# A machine is a megabyte, and there is about one per language to broadcast.
+MAX_LANGUAGES = 256
 # Below this score a text is about as close to another language as to the predicted one.
 MIN_SCORE = 0.05
 
@@ -73,7 +75,9 @@ def train(
     usable = labelled.select("doc_id", "text", "lang").where(
         (F.col("lang") != UNDETERMINED) & F.col("text").rlike(_HAS_LETTER)
     )
-    sizes = dict(usable.groupBy("lang").count().collect())
+    sizes = dict(usable.groupBy("lang").count().take(MAX_LANGUAGES + 1))
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"lang has over {MAX_LANGUAGES} values; does it hold language codes?")
     family_of = {lang: (name,) for name, members in families.items() for lang in members}
     grouped = defaultdict(tuple)
     for lang in sorted(sizes):
@@ -130,11 +134,12 @@ def identify(documents: DataFrame, model: LanguageModel, min_score: float = MIN_
                 {"doc_id": batch["doc_id"], "lang_pred": langs, "score": np.tanh(2 * margins)}
             )
 
+    accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
     return (
         ids_and_texts(documents)
         .withColumn("has_letter", F.col("text").rlike(_HAS_LETTER))
         .mapInArrow(predict, "doc_id long, lang_pred string, score double")
-        .withColumn("accepted", (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
+        .withColumn("accepted", accepted)
     )
 
 

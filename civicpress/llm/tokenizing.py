@@ -114,6 +114,8 @@ def _regrouped(lists: pa.LargeListArray, bounds: pa.Array | np.ndarray) -> pa.La
     return pa.LargeListArray.from_arrays(lists.offsets.take(bounds), lists.values)
 
 
-def with_end_ids(ids: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+def with_end_ids(
+    ids: np.ndarray, offsets: np.ndarray, end_id: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Encoded texts with ``end_id`` after each, and their new offsets."""
     return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))

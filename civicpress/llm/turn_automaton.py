@@ -63,7 +63,8 @@ class Automaton:
         if state in self.rules.final_roles:
             return ()
         routes = self._routes[state]
-        return min((routes[r] for r in self.rules.final_roles if r in routes), key=len, default=None)
+        endings = [routes[role] for role in self.rules.final_roles if role in routes]
+        return min(endings, key=len, default=None)
 
     def best_ending(self, costs: Mapping[str, float]) -> str:
         """The state that is cheapest once the conversation is closed."""

@@ -43,6 +43,7 @@ def unigram_scores(
             .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_sum"))
         )
         log_sum = F.col("log_sum") + F.coalesce("rare_sum", F.lit(0.0))
+        score = log_sum - F.col("n_tokens") * math.log10(total + distinct + 1)
         return checkpointed(
             partial.join(rare, "row", "left")
             .select(
@@ -50,7 +51,7 @@ def unigram_scores(
                 "n_tokens",
                 F.expr("n_known + coalesce(n_rare, 0) AS n_known"),
                 F.lit(total).cast("long").alias("train_tokens"),
-                (log_sum - F.col("n_tokens") * math.log10(total + distinct + 1)).alias("base_score"),
+                score.alias("base_score"),
             )
             .dropDuplicates(["doc_id"])
         )

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SYLLABLES = "ka lo mi nu pe ra si to vu we xa yo zu bre dal fen".split()
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "One", "ÉCOLE école İ ΣΑΣ", "a\x00b c\x1cd 🙂", "12 ?"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "One", "ÉCOLE école İ ΣΑΣ", "a\x00b\xa0c\x1cd 🙂", "12 ?"]
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
@@ -39,7 +39,8 @@ def by_id(df: DataFrame, key: str = "doc_id") -> dict:
 
 def prose(seed: int, words: int, syllables: list[str] = SYLLABLES) -> str:
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 3))) for _ in range(words))
+    spelt = (chance.choices(syllables, k=chance.randint(1, 3)) for _ in range(words))
+    return " ".join(map("".join, spelt))
 
 
 def ascii_lower(text: str | None) -> str:

@@ -67,8 +67,8 @@ def test_leaf_blocks_of_careless_markup(source, expected):
 def test_viterbi_and_marginals_agree_with_trying_every_labelling():
     chance = np.random.default_rng(0)
     field = Field(chance.normal(size=9), chance.normal(size=(3, 2, 2)))
-    offsets = np.array([0, 6, 6, 7, 12])
-    chains = Chains(chance.integers(0, 9, 24), np.arange(13) * 2, chance.integers(0, 3, 12), offsets)
+    features, offsets = chance.integers(0, 9, 24), np.array([0, 6, 6, 7, 12])
+    chains = Chains(features, np.arange(13) * 2, chance.integers(0, 3, 12), offsets)
     best, (singles, _) = field.viterbi(chains), field.marginals(chains, chains.steps())
     for start, stop in [(0, 6), (6, 7), (7, 12)]:
         paths = np.array(list(product([0, 1], repeat=stop - start)))

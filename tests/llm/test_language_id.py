@@ -63,7 +63,9 @@ def test_a_tie_goes_to_the_first_language_and_is_not_accepted(spark):
     assert language_id.identify(documents(spark, ["ka"]), model).first()[1:] == ("de", 0.0, False)
 
 
-@pytest.mark.parametrize(("rows", "expected"), [([], ("und", 0.0)), ([(1, "a", "en")], ("en", 1.0))])
+@pytest.mark.parametrize(
+    ("rows", "expected"), [([], ("und", 0.0)), ([(1, "a", "en")], ("en", 1.0))]
+)
 def test_no_language_or_only_one(spark, rows, expected):
     model = language_id.train(frame(spark, rows, LABELLED))
     assert language_id.identify(documents(spark, ["ka lo"]), model).first()[1:3] == expected

@@ -37,7 +37,8 @@ def mistyped(line, chance):
 @pytest.mark.parametrize("max_edits", [0, 1, 2])
 def test_repeats_agree_with_comparing_all_lines(spark, max_edits):
     chance = random.Random(max_edits)
-    originals = ["", "a", "ab", "abab", "aaaaaaa", *(prose(n, 40)[:n] for n in (31, 32, 33, 64, 65))]
+    originals = ["", "a", "ab", "abab", "aaaaaaa"]
+    originals += [prose(size, 40)[:size] for size in (31, 32, 33, 64, 65)]
     texts = [
         "\n".join(mistyped(chance.choice(originals), chance) for _ in range(8)) for _ in range(50)
     ]

@@ -56,7 +56,8 @@ def test_the_encoder_agrees_with_the_tokenizer(name, monkeypatch):
     monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 20)
     definition = Path(tokenizing.tokenizer_file(name)).read_text(encoding="utf-8")
     encoder, tokenizer = tokenizing.Encoder(definition), Tokenizer.from_str(definition)
-    parts = st.sampled_from([*" \n\t\x0b\x1c\x85 ́'sSΣİe1.🙂", "<|endoftext|>", "ka"])
+    tricky = " \n\t\x0b\x1c\x85\xa0\u0301\u030c'sSJΣİÉße1.,!<🙂"
+    parts = st.sampled_from([*tricky, "<|endoftext|>", "ka"])
 
     @given(st.lists(st.lists(parts).map("".join) | st.text(), min_size=1))
     @settings(deadline=None)
