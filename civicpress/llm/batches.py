@@ -8,8 +8,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SPACES = np.uint64(int.from_bytes(b" " * 8))
+
 # 2**64 divided by the golden ratio, the usual multiplier for multiplicative hashing.
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_GOLDEN = 0x9E3779B97F4A7C15
 
 
 def ids_and_texts(documents: DataFrame) -> DataFrame:
@@ -68,17 +70,23 @@ def with_suffix(texts: pa.Array, suffix: str) -> pa.Array:
     return pc.binary_join_element_wise(texts, pa.scalar(suffix, texts.type), nothing)
 
 
-def histories(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For every byte, the eight before it in its own text as one number, the nearest on top."""
-    padded = np.concatenate((np.zeros(8, np.uint8), data))
-    history = np.ndarray(len(data), "<u8", padded, strides=(1,)).copy()
-    for known in range(8):
-        early = offsets[:-1][np.diff(offsets) > known] + known
-        history[early] &= np.uint64(2**64 - 2 ** (64 - 8 * known))
-    return history
+def windows(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Every byte with the seven before it as one number, the latest on top.
+
+    Before the start of its own text, a window holds spaces.
+    """
+    padded = np.concatenate((np.zeros(7, np.uint8), data))
+    found = np.ndarray(len(data), "<u8", padded, strides=(1,)).copy()
+    for known in range(1, 8):
+        early = offsets[:-1][np.diff(offsets) >= known] + known - 1
+        unknown = np.uint64(2 ** (64 - 8 * known) - 1)
+        found[early] = found[early] & ~unknown | SPACES & unknown
+    return found
 
 
 def hashed(values: np.ndarray, salt: int, bits: int) -> np.ndarray:
     """Unsigned 64-bit values hashed to ``bits`` bits, as indexes."""
-    mixed = (values + np.uint64(salt + 1)) * np.uint64(int(GOLDEN) * (2 * salt + 1) % 2**64)
-    return (mixed >> np.uint64(64 - bits)).view(np.int64)
+    mixed = values + np.uint64(salt + 1)
+    mixed *= np.uint64(_GOLDEN * (2 * salt + 1) % 2**64)
+    mixed >>= 64 - bits
+    return mixed.view(np.int64)

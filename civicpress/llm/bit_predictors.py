@@ -10,22 +10,21 @@ import numpy as np
 import pyarrow as pa
 
 from civicpress.llm.batches import (
-    GOLDEN,
+    SPACES,
     flat_bytes,
     hashed,
-    histories,
     offsets_of,
     ranges,
     single_spaced,
+    windows,
     with_suffix,
 )
 
-# The contexts of the trained predictors: so many preceding bytes, then the word so far, and then
-# the word so far with the one before it.
-BYTE_ORDERS = (1, 3, 5)
-CONTEXTS = len(BYTE_ORDERS) + 2
-# A predictor that needs no training expects what followed the same so many bytes earlier in a text.
-MATCH_BYTES = 8
+# The contexts of the trained predictors: so many preceding bytes, and then the word so far.
+BYTE_ORDERS = (2, 3, 5)
+CONTEXTS = len(BYTE_ORDERS) + 1
+# The table holds a logit as one byte, in so many steps per unit.
+LOGIT_STEPS = 12
 # A longer text is read in stretches of this length, each adapting afresh, to keep memory bounded.
 STRETCH_BYTES = 2**15
 
@@ -34,13 +33,14 @@ _END = "\n"
 _OWN_TREE_FROM = 64
 _WORD_BITS = 32
 _GROUP_BYTES = 2**18
-_STRETCH_OVERHEAD = 128
+_LOW_BITS = np.uint64(0x7F7F7F7F7F7F7F7F)
+_STRETCH_OVERHEAD = 384
 
 
 class PrefixCode(NamedTuple):
     """For each preceding byte, a binary tree with a leaf for every byte value.
 
-    A symbol is ``256 * preceding byte + byte``. Its path is ``lengths[symbol]`` decisions, stored
+    A symbol is ``256 * byte + preceding byte``. Its path is ``lengths[symbol]`` decisions, stored
     from ``starts[symbol]`` on: at each of the ``nodes`` one of the ``bits`` is taken. ``words``
     has the same bits as one number, flush left. Huffman trees need about three decisions a byte.
     """
@@ -52,13 +52,14 @@ class PrefixCode(NamedTuple):
     bits: np.ndarray
 
     @classmethod
-    def fitted(cls, data: np.ndarray) -> PrefixCode:
-        """A code that is short for text like ``data``, and can spell any other."""
-        pairs = np.bincount(symbols(data, np.zeros(0, int)), minlength=2**16).reshape(256, 256)
+    def fitted(cls, sample: np.ndarray) -> PrefixCode:
+        """A code that is short for symbols like the ``sample``, and can spell any other."""
+        pairs = np.bincount(sample, minlength=2**16).reshape(256, 256).T
         overall = _huffman_paths(pairs.sum(axis=0))
         trees = [_huffman_paths(row) if row.sum() >= _OWN_TREE_FROM else overall for row in pairs]
         lengths, words, nodes, bits = map(np.concatenate, zip(*trees))
-        return cls(offsets_of(lengths)[:-1], lengths, words, nodes, bits)
+        order = np.arange(2**16).reshape(256, 256).T.ravel()
+        return cls(offsets_of(lengths)[order], lengths[order], words[order], nodes, bits)
 
     def steps(self, symbols: np.ndarray) -> np.ndarray:
         """The places in ``nodes`` and ``bits`` of all decisions that spell the symbols."""
@@ -87,17 +88,14 @@ def _huffman_paths(frequencies: np.ndarray) -> tuple[np.ndarray, ...]:
     return lengths, words.astype(np.uint32), nodes.astype(np.uint8), bits.astype(np.int8)
 
 
-def symbols(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Each byte with the one before it. Texts begin at ``starts``, as if after a space."""
-    preceding = np.roll(data, 1).astype(np.int64)
-    preceding[starts] = ord(" ")
-    return preceding * 256 + data
+def symbols(windows: np.ndarray) -> np.ndarray:
+    return (windows >> 48).view(np.int64)
 
 
 class Stretches(NamedTuple):
-    """Pieces of texts laid end to end in ``data``, longest first, and their ``rows``."""
+    """Pieces of texts laid end to end, as the ``windows`` of their bytes, and their ``rows``."""
 
-    data: np.ndarray
+    windows: np.ndarray
     offsets: np.ndarray
     rows: np.ndarray
 
@@ -119,59 +117,61 @@ def in_stretches(
     groups = offsets_of(sizes[order] + _STRETCH_OVERHEAD)[:-1] // group_bytes
     for number in np.unique(groups):
         chosen = order[groups == number]
-        yield Stretches(
-            data[ranges(starts[chosen], sizes[chosen])], offsets_of(sizes[chosen]), rows[chosen]
-        )
+        pieces = [data[start : start + size] for start, size in zip(starts[chosen], sizes[chosen])]
+        bounds = offsets_of(sizes[chosen])
+        yield Stretches(windows(np.concatenate(pieces), bounds), bounds, rows[chosen])
 
 
-def context_slots(stretches: Stretches, table_bits: int) -> list[np.ndarray]:
+def context_slots(windows: np.ndarray, table_bits: int) -> list[np.ndarray]:
     """For each context and byte, the table slot to which the node of a decision is added."""
-    data, offsets, _ = stretches
-    history = histories(data, offsets)
-    contexts = [history >> np.uint64(64 - 8 * order) for order in BYTE_ORDERS]
-
-    begins_word = history >> np.uint64(56) == ord(" ")
-    begins_word[offsets[:-1]] = True
-    firsts = np.flatnonzero(begins_word)
-    sizes = np.diff(firsts, append=len(data))
-    letters = (ranges(np.ones_like(sizes), sizes) * 256 + data).view(np.uint64) * GOLDEN
-    letters *= letters >> np.uint64(32)
-    sums = np.cumsum(letters) - letters
-    word = sums - np.repeat(sums[firsts], sizes)
-    previous = np.diff(sums[firsts], prepend=np.uint64(0))
-    previous[np.searchsorted(firsts, offsets[:-1])] = 0
-    contexts += [word, word + np.repeat(previous * GOLDEN, sizes)]
+    history = windows << 8
+    contexts = [history >> (64 - 8 * order) for order in BYTE_ORDERS]
+    contexts.append((history & _current_word(history)).byteswap())
     return [hashed(context, salt, table_bits) for salt, context in enumerate(contexts)]
 
 
+def _current_word(history: np.ndarray) -> np.ndarray:
+    """A mask of the bytes above the topmost space."""
+    others = history ^ SPACES
+    spaces = ~((others & _LOW_BITS) + _LOW_BITS | others | _LOW_BITS)
+    for shift in (8, 16, 32):
+        spaces |= spaces >> shift
+    return ~((spaces >> 7) * 255)
+
+
 def table_size(table_bits: int) -> int:
     return 2**table_bits + 256
 
 
 def count_decisions(
-    stretches: Stretches, code: PrefixCode, table_bits: int, counts: np.ndarray
+    windows: np.ndarray, code: PrefixCode, table_bits: int, counts: np.ndarray
 ) -> None:
-    """Add every decision, under each of its contexts, to ``counts[2 * slot + bit]``."""
-    spelt = symbols(stretches.data, stretches.offsets[:-1])
-    for slots in context_slots(stretches, table_bits):
-        events, times = np.unique(slots << 16 | spelt, return_counts=True)
-        lengths, steps = code.lengths[events & 0xFFFF], code.steps(events & 0xFFFF)
-        cells = 2 * (np.repeat(events >> 16, lengths) + code.nodes[steps]) + code.bits[steps]
-        np.add.at(counts, cells, np.repeat(times, lengths))
+    """Add every decision, under each of its contexts, to ``counts[2 * slot + bit]``.
+
+    Windows that differ only where no context looks are counted together.
+    """
+    recent = np.uint64(2**64 - 2 ** (56 - 8 * max(BYTE_ORDERS)))
+    relevant = windows & (_current_word(windows << 8) >> 8 | recent)
+    distinct, times = np.unique(relevant, return_counts=True)
+    steps = code.steps(symbols(distinct))
+    owners = np.repeat(np.arange(len(distinct)), code.lengths[symbols(distinct)])
+    outcomes, times = 2 * code.nodes[steps].astype(np.int64) + code.bits[steps], times[owners]
+    for slots in context_slots(distinct, table_bits):
+        np.add.at(counts, (2 * slots)[owners] + outcomes, times)
 
 
 def recent_matches(stretches: Stretches) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte: the byte expected there, and for how many bytes something has been expected.
+    """For each byte: the symbol expected there, and for how many bytes one has been expected.
 
-    The expected byte is the one that followed the last occurrence of the same hashed context in
-    the same stretch. The count is 0 where there was no such occurrence.
+    This predictor needs no training. It expects what followed the last occurrence of the same seven
+    hashed bytes in the same stretch. The count is 0 where there was no such occurrence.
     """
-    data, offsets, _ = stretches
-    place = np.arange(len(data))
-    keys = hashed(histories(data, offsets) >> np.uint64(64 - 8 * MATCH_BYTES), CONTEXTS, 38)
-    ordered = np.sort(keys << 24 | place)
+    windows, offsets, _ = stretches
+    place = np.arange(len(windows))
+    ordered = np.sort(hashed(windows << 8 >> 8, CONTEXTS, 38) << 24 | place)
     places = ordered & (2**24 - 1)
-    earlier = np.full(len(data), -1)
-    earlier[places[1:]] = np.where(np.diff(ordered >> 24) == 0, places[:-1], -1)
-    found = earlier >= np.repeat(offsets[:-1], np.diff(offsets))
-    return data[earlier], place - np.maximum.accumulate(np.where(found, 0, place))
+    earlier = np.full(len(windows), -1)
+    earlier[places[1:]] = (places[:-1] + 1) * (np.diff(ordered >> 24) == 0) - 1
+    missing = earlier < np.repeat(offsets[:-1], np.diff(offsets))
+    spelt = symbols(windows)
+    return spelt[earlier] & 0xFF00 | spelt & 0xFF, place - np.maximum.accumulate(place * missing)

@@ -17,18 +17,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicpress.llm.batches import ids_and_texts, in_slices
+from civicpress.llm.batches import ids_and_texts, in_slices, windows
 from civicpress.llm.bit_predictors import (
+    LOGIT_STEPS,
     PrefixCode,
     count_decisions,
     in_stretches,
     modelled_bytes,
+    symbols,
     table_size,
 )
 from civicpress.llm.logistic_mixer import Mixer, read
 from civicpress.llm.sampling import bounded_sample, lot
 
-# The table has 2**TABLE_BITS slots and is broadcast at four bytes a slot.
+# The table has 2**TABLE_BITS slots and is broadcast at one byte a slot.
 TABLE_BITS = 22
 # The mixer's starting weights are fitted on one passage each of at most so many documents.
 TUNING_DOCUMENTS = 512
@@ -39,7 +41,7 @@ _TUNING_SHARE = 8
 _TUNING_ROUNDS = 200
 _TUNING_GROUP_BYTES = 2**13
 _SLICE_BYTES = 2**22
-_COUNTING_GROUP_BYTES = 2**19
+_COUNTING_GROUP_BYTES = 2**20
 _CELLS_PER_PAGE = 2**15
 _TASKS_PER_SUM = 1024
 
@@ -63,12 +65,12 @@ def train(
         raise ValueError("table_bits must lie between 9 and 28")
     texts = ids_and_texts(documents)
     sample = modelled_bytes(_tuning_passages(texts, tuning_documents))
-    code = PrefixCode.fitted(sample[0])
+    code = PrefixCode.fitted(symbols(windows(*sample)))
     counts = _corpus_counts(texts, code, table_bits)
 
     own = np.zeros_like(counts)
     for stretches in in_stretches(*sample):
-        count_decisions(stretches, code, table_bits, own)
+        count_decisions(stretches.windows, code, table_bits, own)
     unseen = _logits(np.maximum(counts - own, 0))
     groups = list(in_stretches(*sample, _TUNING_GROUP_BYTES))
     mixer, generator = Mixer.untrained(), np.random.default_rng(0)
@@ -115,7 +117,8 @@ def _tuning_passages(texts: DataFrame, tuning_documents: int) -> pa.Array:
 
 def _logits(counts: np.ndarray) -> np.ndarray:
     smoothed = counts.astype(np.float32) + np.float32(_PRIOR_COUNT)
-    return np.log(smoothed[1::2] / smoothed[::2])
+    steps = np.rint(LOGIT_STEPS * np.log(smoothed[1::2] / smoothed[::2]))
+    return steps.clip(-127, 127).astype(np.int8)
 
 
 def _corpus_counts(texts: DataFrame, code: PrefixCode, table_bits: int) -> np.ndarray:
@@ -127,7 +130,7 @@ def _corpus_counts(texts: DataFrame, code: PrefixCode, table_bits: int) -> np.nd
         counts = np.zeros(cells, np.int64)
         for batch in in_slices(batches, _SLICE_BYTES):
             for stretches in in_stretches(*modelled_bytes(batch["text"]), _COUNTING_GROUP_BYTES):
-                count_decisions(stretches, code, table_bits, counts)
+                count_decisions(stretches.windows, code, table_bits, counts)
         for start in range(0, cells, _CELLS_PER_PAGE):
             if (page := counts[start : start + _CELLS_PER_PAGE]).any():
                 yield _page_row(start, page)

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from civicpress.llm.batches import flat_bytes, hashed, histories, offsets_of, ranges
+from civicpress.llm.batches import flat_bytes, hashed, offsets_of, ranges, windows
 
 FEATURE_BITS = 18
 # The lengths of the n-grams, in UTF-8 bytes.
@@ -69,12 +69,12 @@ def ngram_features(texts: pa.Array) -> SparseRows:
 def _count_ngrams(data: np.ndarray, offsets: np.ndarray, start: int) -> tuple[np.ndarray, ...]:
     """The n-grams that end in one step of the data, as sorted keys of row and feature, counted."""
     lead, stop = min(start, 8), min(start + _STEP_BYTES, len(data))
-    window, bounds = data[start - lead : stop], np.clip(offsets, start - lead, stop) - start + lead
-    ending = histories(window, bounds) >> np.uint64(8) | window.astype(np.uint64) << np.uint64(56)
+    bounds = np.clip(offsets, start - lead, stop) - start + lead
+    ending = windows(data[start - lead : stop], bounds)
     key_type = np.min_scalar_type(len(offsets) << FEATURE_BITS)
     rows = np.repeat(np.arange(len(offsets) - 1, dtype=key_type) << FEATURE_BITS, np.diff(bounds))
     keys = [
-        rows | hashed(ending >> np.uint64(64 - 8 * size), size, FEATURE_BITS).astype(key_type)
+        rows | hashed(ending >> (64 - 8 * size), size, FEATURE_BITS).astype(key_type)
         for size in NGRAM_BYTES
     ]
     return np.unique(np.concatenate([each[lead:] for each in keys]), return_counts=True)

@@ -16,6 +16,7 @@ import numpy as np
 from civicpress.llm.batches import offsets_of
 from civicpress.llm.bit_predictors import (
     CONTEXTS,
+    LOGIT_STEPS,
     PrefixCode,
     Stretches,
     context_slots,
@@ -23,17 +24,17 @@ from civicpress.llm.bit_predictors import (
     symbols,
 )
 
-BLOCK_DECISIONS = 512
-MIXER_RATE = 0.002
+BLOCK_DECISIONS = 1024
+MIXER_RATE = 0.001
 REFINER_RATE = 0.01
 # The most that one block moves a weight, which keeps wholly unexpected text from derailing it.
-MAX_WEIGHT_STEP = 0.1
+MAX_WEIGHT_STEP = 0.15
 MAX_LOGIT = 12
 
 # The inputs are the trained predictors and the recent match.
 _INPUTS = CONTEXTS + 1
 # The gate picks a set of weights for each of these situations.
-_IN_WORD, _WORD_START, _SHORT_MATCH, _LONG_MATCH = _GATES = np.arange(4, dtype=np.int8)
+_NO_MATCH, _SHORT_MATCH, _LONG_MATCH = _GATES = np.arange(3, dtype=np.int8)
 _LONG_MATCH_BYTES = 8
 _BUCKETS = 2 * MAX_LOGIT + 1
 
@@ -62,17 +63,18 @@ def read(
     nats = np.zeros(count)
     for lanes, inputs, gates, signs in _blocks(stretches, code, logits):
         chosen = (gates[:, None] == _GATES[:, None]).astype(np.float32)
-        mixed = np.einsum("lgd,lgd->ld", weights[lanes] @ inputs, chosen)
-        mixed = np.minimum(np.maximum(mixed, -MAX_LOGIT), MAX_LOGIT)
-        buckets = gates * _BUCKETS + (mixed + MAX_LOGIT).astype(np.int8)
-        cells = lanes[:, None] * mixer.corrections.size + buckets
-        inverse_chances = 1 + np.exp(-signs * (mixed + corrections.take(cells))) * np.abs(signs)
+        by_gate = (weights[lanes, :, None] @ inputs[:, None])[:, :, 0]
+        mixed = np.einsum("lgd,lgd->ld", by_gate, chosen)
+        mixed.clip(-MAX_LOGIT, MAX_LOGIT, out=mixed)
+        cells = (gates * _BUCKETS + (mixed + MAX_LOGIT).astype(np.int8)).astype(np.int64)
+        cells += lanes[:, None] * mixer.corrections.size
+        inverse_chances = 1 + np.exp(-signs * (mixed + _at(corrections, cells))) * np.abs(signs)
         nats[lanes] += np.log(inverse_chances).sum(axis=1)
 
-        chosen *= (signs / (1 + np.exp(signs * mixed)))[:, None]
-        step = MIXER_RATE * (chosen @ inputs.swapaxes(1, 2))
-        weights[lanes] += np.minimum(np.maximum(step, -MAX_WEIGHT_STEP), MAX_WEIGHT_STEP)
         errors = signs - signs / inverse_chances
+        chosen *= errors[:, None]
+        step = MIXER_RATE * np.vecdot(chosen[:, :, None], inputs[:, None])
+        weights[lanes] += step.clip(-MAX_WEIGHT_STEP, MAX_WEIGHT_STEP)
         corrections += REFINER_RATE * np.bincount(cells.ravel(), errors.ravel(), len(corrections))
     ended = corrections.reshape(count, *mixer.corrections.shape)
     return nats / math.log(2), Mixer(weights.mean(axis=0), ended.mean(axis=0))
@@ -86,33 +88,35 @@ def _blocks(
     Gives the numbers of those stretches, and for each decision the predictors' inputs, the gate
     and a sign: 1 or -1 for the bit that was taken, and 0 in the padding after a stretch's end.
     """
-    spelt = symbols(stretches.data, stretches.offsets[:-1])
+    spelt = symbols(stretches.windows)
     lengths = code.lengths[spelt]
     firsts = offsets_of(lengths)
     bounds = firsts[stretches.offsets]
     bytes_of_decisions = np.repeat(np.arange(len(spelt)), lengths)
     path_shifts = code.starts[spelt] - firsts[:-1]
-    contexts = context_slots(stretches, len(logits).bit_length() - 1)
+    contexts = context_slots(stretches.windows, len(logits).bit_length() - 1)
 
     # The match predicts the way to its byte, and has no opinion once the text has left that way.
     expected, held = recent_matches(stretches)
-    shared = code.shared_decisions(spelt, spelt & 0xFF00 | expected)
-    partings = firsts[:-1] + np.where(held > 0, shared, -1)
-    unmatched_gates = np.where(spelt >> 8 == ord(" "), _WORD_START, _IN_WORD)
-    matched_gates = np.where(held > _LONG_MATCH_BYTES, _LONG_MATCH, _SHORT_MATCH)
+    partings = firsts[:-1] + (code.shared_decisions(spelt, expected) + 1) * (held > 0) - 1
+    match_gates = _SHORT_MATCH + (held > _LONG_MATCH_BYTES)
 
     for done in range(0, np.diff(bounds).max(), BLOCK_DECISIONS):
         lanes = np.flatnonzero(bounds[:-1] + done < bounds[1:])
         decisions = bounds[lanes, None] + np.arange(done, done + BLOCK_DECISIONS)
-        byte = bytes_of_decisions.take(decisions, mode="clip")
-        steps = decisions + path_shifts.take(byte)
-        nodes = code.nodes.take(steps, mode="clip").astype(np.int64)
-        signs = (2 * code.bits.take(steps, mode="clip") - 1) * (decisions < bounds[lanes + 1, None])
-        inputs = np.empty((_INPUTS, *byte.shape), np.float32)
-        for row, slots in zip(inputs, contexts):
-            logits.take(slots.take(byte) + nodes, out=row, mode="clip")
-        parting = partings.take(byte)
+        byte = _at(bytes_of_decisions, decisions)
+        steps = decisions + _at(path_shifts, byte)
+        nodes = _at(code.nodes, steps).astype(np.int64)
+        signs = (2 * _at(code.bits, steps) - 1) * (decisions < bounds[lanes + 1, None])
+        parting = _at(partings, byte)
         on_the_way = decisions <= parting
-        inputs[-1] = np.where(decisions == parting, -signs, signs) * on_the_way
-        gates = np.maximum(unmatched_gates.take(byte), matched_gates.take(byte) * on_the_way)
-        yield lanes, inputs.swapaxes(0, 1), gates, signs.astype(np.float32)
+        verdicts = (decisions < parting).view(np.int8) * 2 - on_the_way
+        opinions = [_at(logits, _at(slots, byte) + nodes) for slots in contexts]
+        inputs = np.stack([*opinions, verdicts * signs * LOGIT_STEPS], axis=1, dtype=np.float32)
+        inputs *= 1 / LOGIT_STEPS
+        yield lanes, inputs, _at(match_gates, byte) * on_the_way, signs.astype(np.float32)
+
+
+def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A lookup in which padding may point past the end."""
+    return values.take(places, mode="wrap")

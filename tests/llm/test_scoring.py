@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from civicpress.llm import bit_predictors, context_mixing, logistic_mixer, queries
+from civicpress.llm.batches import windows
 from civicpress.llm.unigram import unigram_scores
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, spaced_words, with_clashes
 
@@ -40,7 +41,7 @@ def test_the_chances_of_all_next_bytes_add_up_to_one(model, start):
     def bits(texts):
         data = np.frombuffer(b"".join(texts), np.uint8)
         offsets = np.arange(len(texts) + 1) * len(texts[0])
-        stretches = bit_predictors.Stretches(data, offsets, np.arange(len(texts)))
+        stretches = bit_predictors.Stretches(windows(data, offsets), offsets, np.arange(len(texts)))
         return logistic_mixer.read(stretches, *model)[0]
 
     so_far = bits([start])[0] if start else 0
@@ -52,13 +53,13 @@ def test_distributed_counts_are_those_of_a_plain_loop(model):
     counts = np.zeros(2 * bit_predictors.table_size(18))
     texts = pa.array(TRAINING).fill_null("")
     for stretches in bit_predictors.in_stretches(*bit_predictors.modelled_bytes(texts)):
-        spelt = bit_predictors.symbols(stretches.data, stretches.offsets[:-1])
+        spelt = bit_predictors.symbols(stretches.windows)
         steps = model.code.steps(spelt)
-        for slots in bit_predictors.context_slots(stretches, 18):
+        for slots in bit_predictors.context_slots(stretches.windows, 18):
             cells = np.repeat(slots, model.code.lengths[spelt]) + model.code.nodes[steps]
             np.add.at(counts, 2 * cells + model.code.bits[steps], 1)
-    expected = np.log((counts[1::2] + 0.4) / (counts[::2] + 0.4))
-    np.testing.assert_allclose(model.logits, expected, atol=1e-5)
+    expected = bit_predictors.LOGIT_STEPS * np.log((counts[1::2] + 0.4) / (counts[::2] + 0.4))
+    np.testing.assert_allclose(model.logits, expected, atol=0.5001)
 
 
 def test_unseen_prose_costs_less_than_noise_and_more_than_repetition(spark, model):
