@@ -1,37 +1,104 @@
 """Parsing JSON text whose shape cannot be trusted."""
 
 from collections.abc import Iterable
+from functools import cache
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from civicpress.operators.columns import evaluate_once
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "refused",
-}
+_STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'refused')"""
+# A word that no input holds, because it is drawn after the input was written.
+_SEAL = f"seal{uuid4().hex}"
 
 
 def parse_json(df: DataFrame, column: str, shape: str, output: str) -> DataFrame:
-    """Add ``output``: the column's text read as the DDL type ``shape``.
+    """Add ``output``: the column's text read as ``shape``, the DDL of a struct or array of them.
 
     It is null unless the whole text is one valid JSON value of that kind. Within it, a value of
-    the wrong kind becomes null alone and leaves its neighbours intact.
+    the wrong kind becomes null alone and leaves its neighbours intact. Of equal keys the last wins.
 
-    Spark's parsers stop after the first value, so the text is framed by a list and a closing
-    field that can only be reached through valid JSON. ``from_json`` reads the frame. It is fast
-    but loses a whole array to one odd element; the rows it objects to are read as a variant.
+    Spark's parser stops after the first value, so the text is put in a list before a seal. Only
+    valid JSON leads on to the seal, and no text can forge it. Parsing the whole shape at once is
+    fast but loses an array to one odd element; the rows where that happens are read again one
+    level at a time. The same parser does both, so a value reads alike either way.
     """
-    framed = F.concat(F.lit('{"values":['), column, F.lit('],"closed":true}'))
-    frame = f"struct<values: array<{shape}>, closed: boolean, refused: string>"
-    second_try = F.try_variant_get(F.try_parse_json(framed), "$", frame)
-    settled = df.withColumn("_frame", F.from_json(framed, frame, _STRICT_JSON)).withColumn(
-        "_frame", F.when(F.isnull("_frame.refused"), F.col("_frame")).otherwise(second_try)
-    )
-    value = F.expr("if(_frame.closed AND size(_frame.values) = 1, get(_frame.values, 0), NULL)")
-    return evaluate_once(settled, **{output: value}).drop("_frame")
+    at_once, value = _readings(f"`{column}`", shape)
+    framed = df.withColumn("_frame", F.expr(at_once))
+    return evaluate_once(framed, **{output: F.expr(value)}).drop("_frame")
+
+
+@cache
+def _readings(text: str, shape: str) -> tuple[str, str]:
+    """SQL for the fast ``_frame``, and for the value from that or else from the second reading."""
+    kind = DataType.fromDDL(shape)
+    sealed_shape, seal = _sealed(kind)
+    at_once = f"""from_json(concat('{{"{_SEAL}":[', {text}, ',{seal}]}}'),
+        'struct<{_SEAL}: array<{sealed_shape}>, refused: string>', {_STRICT_JSON})"""
+    values = f"_frame.{_SEAL}"
+    last = f"get(get({values}, 1), 0)" if isinstance(kind, ArrayType) else f"get({values}, 1)"
+
+    # Read as text, a string that holds JSON would pass for a nested value. So it gets a mark.
+    marked = rf"""regexp_replace({text}, r'"(?=[{{\[]|\\u00[57][bB])', '"{_SEAL}')"""
+    as_texts = f"""from_json(concat('[', {marked}, ',"{_SEAL}"]'),
+        'array<string>', {_STRICT_JSON})"""
+    checked = f"if(size(texts) = 2 AND get(texts, 1) = '{_SEAL}', get(texts, 0), NULL)"
+    value = f"""CASE
+        WHEN _frame.refused IS NOT NULL
+            THEN transform(array({as_texts}), texts -> {_level_by_level(checked, kind)})[0]
+        WHEN size({values}) = 2 AND {last}.{_SEAL}
+            THEN {_unsealed(f"get({values}, 0)", kind)} END"""
+    return at_once, value
+
+
+def _ddl(kind: DataType, *more_fields: str) -> str:
+    if isinstance(kind, StructType):
+        fields = [f"`{field.name}`: {_ddl(field.dataType)}" for field in kind]
+        return f"struct<{', '.join([*fields, *more_fields])}>"
+    if isinstance(kind, ArrayType):
+        return f"array<{_ddl(kind.elementType)}>"
+    return kind.simpleString()
+
+
+def _sealed(kind: DataType) -> tuple[str, str]:
+    """The shape with a field for the seal, and the JSON of a value that has only that field."""
+    if isinstance(kind, ArrayType):
+        shape, seal = _sealed(kind.elementType)
+        return f"array<{shape}>", f"[{seal}]"
+    return _ddl(kind, f"{_SEAL}: boolean"), f'{{"{_SEAL}":true}}'
+
+
+def _unsealed(value: str, kind: DataType) -> str:
+    if isinstance(kind, ArrayType):
+        return f"transform({value}, record -> {_unsealed('record', kind.elementType)})"
+    fields = ", ".join(f"'{name}', {value}.`{name}`" for name in kind.names)
+    return f"if({value} IS NULL, NULL, named_struct({fields}))"
+
+
+def _level_by_level(text: str, kind: DataType, depth: int = 0) -> str:
+    """SQL that splits a valid value's ``text`` into those of its members, and reads each alone."""
+    inner = f"level{depth}"
+    if isinstance(kind, ArrayType):
+        element = _level_by_level(inner, kind.elementType, depth + 1)
+        elements = f"from_json(if(startswith({text}, '['), {text}, NULL), 'array<string>')"
+        return f"transform({elements}, {inner} -> {element})"
+    if isinstance(kind, StructType):
+        texts = ", ".join(f"`{name}`: string" for name in [*kind.names, _SEAL])
+        members = f"""from_json(
+            if(startswith({text}, '{{'), {text}, NULL), 'struct<{texts}>', {_STRICT_JSON})"""
+        fields = ", ".join(
+            f"'{name}', {_level_by_level(f'{inner}.`{name}`', kind[name].dataType, depth + 1)}"
+            for name in kind.names
+        )
+        record = f"if({inner} IS NULL, NULL, named_struct({fields}))"
+        return f"transform(array({members}), {inner} -> {record})[0]"
+    if isinstance(kind, StringType):
+        return f"replace({text}, '{_SEAL}')"
+    return f"try_cast({text} AS {kind.simpleString()})"
 
 
 def extract_json_fields(df: DataFrame, column: str, paths: Iterable[str], output: str) -> DataFrame:
