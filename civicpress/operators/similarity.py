@@ -1,14 +1,13 @@
-"""Exact joins on nearly equal text, without comparing everything with everything.
+"""An exact join on nearly equal text, without comparing everything with everything.
 
-Both joins put texts into buckets so that any two that match share one. A bucket that is still
-crowded, such as all names ending in "coffee", is split again on the rest of its texts, so no
-candidate is ever dropped. Each text also carries a 64-bit signature of its letters or trigrams
-(Sandes et al., "Bitmap filter", 2020). Close texts have close signatures, which lets the join
-itself turn away most bucket mates that do not match.
+Texts are put into buckets so that any two that match share one. A bucket that is still crowded,
+such as all names ending in "coffee", is split again on the rest of its texts, so no candidate is
+ever dropped. Each text also carries a 64-bit signature of its letters (Sandes et al., "Bitmap
+filter", 2020). Close texts have close signatures, which lets the join itself turn away most bucket
+mates that do not match.
 """
 
 from collections.abc import Callable, Sequence
-from fractions import Fraction
 from functools import partial
 from string import ascii_lowercase, digits
 from typing import NamedTuple
@@ -24,10 +23,6 @@ from civicpress.storage import checkpointed, checkpointed_with_count
 
 # Up to this many entries, testing signatures is cheaper than splitting a bucket once more.
 BUCKET_SIZE = 256
-# Sets that share their four rarest members are mostly true matches, so splitting stops there.
-MAX_SHARED_TRIGRAMS = 4
-# Trigrams are counted in this many hash slots, which bounds the table of counts.
-TRIGRAM_SLOTS = 2**16
 
 _DIFFERING_BITS = "bit_count(_probe_bits ^ _entry_bits)"
 
@@ -134,105 +129,6 @@ def _cut_out_pieces(texts: DataFrame, cuts: list[tuple[int, int, int]], pieces:
     )
 
 
-def similar_by_trigrams(
-    texts: DataFrame, column: str, threshold: float, bucket_size: int = BUCKET_SIZE
-) -> DataFrame:
-    """All pairs of distinct texts whose trigram sets have at least this Jaccard similarity.
-
-    Returns ``key_a``, ``key_b`` (the greater text) and ``similarity``.
-
-    With each set sorted rarest first, similar sets share a member among their first few (Xiao et
-    al., "Efficient similarity joins", 2008). Their next shared member is at most one place
-    further, which is what a crowded bucket is split on.
-    """
-    share = Fraction(str(threshold))
-    if not 0 < share <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
-    sets = checkpointed(_trigrams_rarest_first(texts, column, share))
-
-    def side(name: str, overlap: Fraction) -> _Side:
-        rows = sets.selectExpr(
-            f"text AS {name}",
-            f"bits AS _{name}_bits",
-            f"size AS _{name}_size",
-            "0L AS _bucket",
-            "rarest AS _rest",
-            f"{_least_overlap(overlap)} AS _needed",
-            "size - _needed AS _spare",
-            "0 AS _shared",
-        )
-        return _Side(_take_next_trigram(rows), _take_next_trigram)
-
-    # The smaller set of a pair is the entry, and must have the larger part of itself in common.
-    differing = (1 - share) / (1 + share)
-    pairs = _bucket_mates(
-        side("probe", share),
-        side("entry", 2 * share / (1 + share)),
-        may_match=f"""
-            {_DIFFERING_BITS} * {differing.denominator}L
-                <= (_probe_size + _entry_size) * {differing.numerator}L
-            AND (_entry_size < _probe_size OR _entry_size = _probe_size AND entry < probe)""",
-        can_split=f"_shared < least(_needed, {MAX_SHARED_TRIGRAMS})",
-        bucket_size=bucket_size,
-    )
-    both = evaluate_once(pairs.distinct(), a=_trigrams("probe"), b=_trigrams("entry"))
-    shared = F.col("shared").cast("bigint")
-    either = F.size("a") + F.size("b") - shared
-    return (
-        evaluate_once(both, shared=F.size(F.array_intersect("a", "b")))
-        .where(shared * share.denominator >= either * share.numerator)
-        .select(
-            F.least("probe", "entry").alias("key_a"),
-            F.greatest("probe", "entry").alias("key_b"),
-            (shared / either).alias("similarity"),
-        )
-    )
-
-
-def _trigrams(text: str) -> Column:
-    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...)).")))
-
-
-def _trigrams_rarest_first(texts: DataFrame, column: str, share: Fraction) -> DataFrame:
-    """Per distinct text: its number of trigrams, their signature, and the ``rarest`` of them."""
-    distinct = checkpointed(
-        texts.select(F.col(column).alias("text")).where("length(text) >= 3").distinct()
-    )
-    members = distinct.select("text", F.explode(_trigrams("text")).alias("letters")).selectExpr(
-        "text", "xxhash64(letters) AS trigram", f"pmod(trigram, {TRIGRAM_SLOTS}) AS slot"
-    )
-    sets = (
-        members.join(F.broadcast(members.groupBy("slot").count()), "slot")
-        .groupBy("text")
-        .agg(
-            F.expr("int(count(*)) AS size"),
-            F.expr("bit_xor(shiftleft(1L, int(slot % 64))) AS bits"),
-            F.expr("sort_array(collect_list((count, trigram))).trigram AS ranked"),
-        )
-    )
-    reach = f"size - {_least_overlap(share)} + {MAX_SHARED_TRIGRAMS}"
-    return sets.selectExpr("text", "size", "bits", f"slice(ranked, 1, {reach}) AS rarest")
-
-
-def _least_overlap(share: Fraction) -> str:
-    """SQL for this share of ``size``, rounded up."""
-    return f"int((size * {share.numerator}L + {share.denominator - 1}) div {share.denominator})"
-
-
-def _take_next_trigram(sets: DataFrame) -> DataFrame:
-    """One row for each trigram of ``_rest`` that could be the next one shared with a similar set.
-
-    Those passed over are not shared, and a set has only ``_spare`` many of them to give.
-    """
-    return sets.selectExpr("*", "posexplode(slice(_rest, 1, _spare + 1))").selectExpr(
-        *sets.drop("_bucket", "_rest", "_spare", "_shared").columns,
-        "xxhash64(_bucket, col) AS _bucket",
-        "slice(_rest, pos + 2, size(_rest)) AS _rest",
-        "_spare - pos AS _spare",
-        "_shared + 1 AS _shared",
-    )
-
-
 def _bucket_mates(
     probes: _Side, entries: _Side, may_match: str, can_split: str, bucket_size: int
 ) -> DataFrame:

@@ -112,6 +112,13 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
         assert len(got) == len(want) and all(map(_close, got, want)), f"{got} is not {want}"
 
 
+def assert_nearly_all(actual: DataFrame, expected: Iterable[Sequence]) -> None:
+    """Only expected rows, each once, and all of them but for one or a hundredth."""
+    found, wanted = [tuple(row) for row in actual.collect()], set(map(tuple, expected))
+    assert len(found) == len(set(found)) and set(found) <= wanted
+    assert len(wanted) - len(found) <= max(1, len(wanted) / 100)
+
+
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     """The same column names, column types and rows as the SQL gives."""
     with connect(data_dir) as connection:

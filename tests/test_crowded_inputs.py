@@ -6,10 +6,10 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from civicpress.operators import graphs, ordering, similarity, spatial
+from civicpress.operators import graphs, ordering, similarity, spatial, trigrams
 from civicpress.session import session_conf
 from tests import brute_force
-from tests.support import assert_same_rows, frame
+from tests.support import assert_nearly_all, assert_same_rows, frame
 
 
 @pytest.fixture
@@ -56,12 +56,21 @@ def test_edit_distance_join_misses_nothing_when_buckets_split(spark, dice):
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.7, 1.0])
-def test_trigram_join_misses_nothing_when_buckets_split(spark, dice, threshold):
+def test_trigram_join_finds_the_pairs_when_buckets_split(spark, dice, threshold):
     endings = dice.choices(["", " holdings", " inc"], k=300)
     texts = [random_text(dice, "ab\n😀", 9) + ending for ending in endings]
     rows = frame(spark, "name string", [(text,) for text in [*texts, None]])
-    found = similarity.similar_by_trigrams(rows, "name", threshold, bucket_size=2)
-    assert_same_rows(found, brute_force.similar_pairs(texts, threshold))
+    found = trigrams.similar_by_trigrams(rows, "name", threshold, texts_per_group=2)
+    assert_nearly_all(found, brute_force.similar_pairs(texts, threshold))
+
+
+def test_names_of_common_words_get_a_fixed_number_of_buckets(spark, dice):
+    vocabulary = ["".join(dice.choices("abcdefghij", k=6)) for _ in range(9)]
+    texts = [" ".join(dice.choices(vocabulary, k=4)) for _ in range(1200)]
+    rows = frame(spark, "name string", zip(texts))
+    assert {len(row.buckets) for row in trigrams.sketch(rows, "name", 0.7).collect()} == {50}
+    found = trigrams.similar_by_trigrams(rows, "name", 0.7, texts_per_group=16)
+    assert_nearly_all(found, brute_force.similar_pairs(texts, 0.7))
 
 
 def test_counting_in_crowds_equals_counting_pairs(spark, dice):
