@@ -68,13 +68,9 @@ def school_key(name: ColumnOrName) -> Column:
     """
     for mark in "./,":
         name = F.replace(name, F.lit(mark), F.lit(" "))
-    # Read backwards, the endings are tried at one place instead of at every letter.
-    endings = r"(?i)\A"
-    for choices in (SCHOOL_TYPES, SCHOOL_MODIFIERS):
-        longest_first = sorted(choices, key=len, reverse=True)
-        endings += f"(?:{SPACE}*+{_any_of(choice[::-1] for choice in longest_first)})?+"
-    bare = F.reverse(F.regexp_replace(F.reverse(name), endings, ""))
-    return name_key(F.regexp_replace(bare, f"{SPACE}++", " "))
+    for endings in (SCHOOL_TYPES, SCHOOL_MODIFIERS):
+        name = F.regexp_replace(name, rf"(?i){_any_of(endings)}{SPACE}*+\z", "")
+    return name_key(F.regexp_replace(name, f"{SPACE}++", " "))
 
 
 def fingerprint(*columns: str) -> Column:

@@ -1,18 +1,19 @@
 """Grouping steps. Each combines rows inside a task first, so a hot key shuffles little."""
 
 from collections.abc import Iterator, Mapping, Sequence
-from datetime import date, datetime
+from datetime import datetime
 from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicpress.session import small_frame
+from civicpress.functions.casts import time_literal
+from civicpress.storage import checkpointed
 
-# Exports, fetches and landings follow a calendar. This is daily ones for over two centuries.
-MAX_CALENDAR_ENTRIES = 100_000
+# A job that works through a calendar holds so many of its times at once.
+TIMES_PER_VISIT = 1000
 # 2**14 registers give distinct counts a standard error of 0.8%.
 SKETCH_BITS = 14
 
@@ -78,22 +79,33 @@ def subtotals(df: DataFrame, levels: Sequence[Sequence[str]], *measures: Column)
     )
 
 
-def calendar_of(df: DataFrame, column: str) -> list[date | datetime]:
-    """The distinct values, rising, of a column that names scheduled events.
+def calendar_of(df: DataFrame, column: str) -> DataFrame:
+    """The distinct times of a column that names events, such as exports or fetches."""
+    return checkpointed(df.select(column).dropna().distinct())
 
-    Their number grows with the time covered, not with the rows. A column with more than
-    ``MAX_CALENDAR_ENTRIES`` values is refused rather than collected.
+
+def times_after(
+    calendar: DataFrame, start: datetime | None, per_visit: int = TIMES_PER_VISIT
+) -> Iterator[datetime]:
+    """The times of a calendar after ``start``, rising, fetched a few at a time as they are due."""
+    time = F.col(calendar.columns[0])
+    while True:
+        later = calendar if start is None else calendar.where(time > time_literal(start))
+        due = [at for (at,) in later.orderBy(time).limit(per_visit).collect()]
+        yield from due
+        if len(due) < per_visit:
+            return
+        start = due[-1]
+
+
+def with_next_time(calendar: DataFrame, output: str) -> DataFrame:
+    """Add the time that follows each one of a calendar; null for the last.
+
+    One window runs within each day and another over the days, so neither is long.
     """
-    values = df.select(column).dropna().distinct().orderBy(column)
-    found = values.limit(MAX_CALENDAR_ENTRIES + 1).collect()
-    if len(found) > MAX_CALENDAR_ENTRIES:
-        raise ValueError(f"{column} has too many distinct values to be a calendar")
-    return [row[0] for row in found]
-
-
-def calendar_frame(
-    spark: SparkSession, times: Sequence[datetime], column: str, next_column: str
-) -> DataFrame:
-    """One row per time of a calendar, beside the time that follows it; null for the last."""
-    rows = [{column: now, next_column: then} for now, then in zip(times, [*times[1:], None])]
-    return small_frame(spark, rows, f"{column} timestamp_ntz, {next_column} timestamp_ntz")
+    (time,) = calendar.columns
+    dated = calendar.withColumn("_day", F.to_date(time))
+    next_days_first = F.lead(F.min(time)).over(Window.partitionBy(F.lit(0)).orderBy("_day"))
+    days = dated.groupBy("_day").agg(next_days_first.alias("_later"))
+    same_day = F.lead(time).over(Window.partitionBy("_day").orderBy(time))
+    return dated.join(days, "_day").select(time, F.coalesce(same_day, "_later").alias(output))

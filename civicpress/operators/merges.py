@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicpress.functions.casts import time_literal
-from civicpress.operators.aggregates import append_batches, calendar_frame
+from civicpress.operators.aggregates import append_batches, with_next_time
 from civicpress.operators.joins import lookup
 
 
@@ -49,14 +49,14 @@ def validity_spans(
     keys: Sequence[str],
     values: Sequence[str],
     time: str,
-    calendar: Sequence[datetime],
+    calendar: DataFrame,
 ) -> DataFrame:
     """Fold snapshots taken at the ``calendar`` times into spans of unchanged values.
 
     ``valid_to`` is the first time at which the key was absent or different, and null while the
     span lasts. A key has at most one reading per time, so its window is as short as the calendar.
     """
-    following = calendar_frame(readings.sparkSession, calendar, time, "_next")
+    following = with_next_time(calendar, "_next")
     in_order = Window.partitionBy(*keys).orderBy(time)
     state = F.struct(*values)
     continues = (F.lag("_next").over(in_order) == F.col(time)) & (

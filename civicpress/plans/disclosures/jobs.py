@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicpress.operators.aggregates import dedupe_page_overlap
-from civicpress.operators.columns import REJECTION_MARKS, split_rejected
+from civicpress.operators.columns import REJECTION_MARKS
 from civicpress.operators.merges import merge_newest
 from civicpress.plans.disclosures.mart import disclosure_holdings
 from civicpress.plans.disclosures.staging import (
@@ -20,9 +20,8 @@ from civicpress.plans.disclosures.staging import (
 from civicpress.plans.marts import DISCLOSURE_HOLDINGS, publish_datasets
 from civicpress.session import concurrently
 from civicpress.settings import Settings
-from civicpress.sinks.snapshots import Snapshot, materialize
+from civicpress.sinks.snapshots import Snapshot
 from civicpress.sinks.versions import Version
-from civicpress.storage import checkpointed
 from civicpress.workspace import Workspace
 
 LANDING = "disclosure_items"
@@ -37,32 +36,40 @@ def land(items: DataFrame, workspace: Workspace) -> Version:
 
 
 def land_latest_fetches(pages: DataFrame, workspace: Workspace) -> Version:
-    """Land each agency's newest complete fetch. An incomplete one never takes its place."""
+    """Land each agency's newest complete fetch. An agency without one keeps its landed items."""
     fetches = agency_fetches(pages)
-    return land(items_of(fetches, fetches.latest_complete()).drop("fetched_at"), workspace)
+    items = fetches.records(fetches.latest_complete(), ITEM_COLUMNS).drop("fetched_at")
+    return fetches.land(items, workspace.landing(LANDING))
 
 
 def build(workspace: Workspace, settings: Settings) -> DataFrame:
     """Replace the stored mart from the landed items.
 
     Items with a bad time are quarantined. Those with invalid content are reported, and published
-    with empty fields. The files are parsed once for all three outputs.
+    with empty fields. The files are parsed once, and the sound items written once.
     """
+    mart = workspace.mart(DISCLOSURE_HOLDINGS.name)
+    if mart.has_label():
+        return mart.read()
     items = workspace.landing(LANDING).read(ITEM_COLUMNS).withColumnsRenamed(RAW_NAMES)
-    staged = dedupe_page_overlap(marked_items(items))
-    flat = disclosure_holdings(staged, settings.run_time, [*REJECTION_MARKS, "invalid_content"])
-    accepted, rejected = split_rejected(checkpointed(flat))
-    holdings = accepted.drop("invalid_content")
-    invalid = accepted.where("invalid_content IS NOT NULL").select(
+    marks = [*REJECTION_MARKS, "invalid_content"]
+    flat = disclosure_holdings(dedupe_page_overlap(marked_items(items)), settings.run_time, marks)
+    part = F.when(F.col("is_rejected"), "bad_time").when(F.isnull("invalid_content"), "sound")
+    version, read_part = mart.prepare_parts(
+        flat.withColumn("part", part.otherwise("invalid")),
+        shown=["sound", "invalid"],
+        columns=flat.drop(*marks).columns,
+    )
+    invalid = read_part("invalid").select(
         "transaction_id", "filing_id", "schedule_code", "invalid_content"
     )
-    mart, _, _ = concurrently(
+    concurrently(
         workspace.spark,
-        partial(materialize, holdings, workspace.mart(DISCLOSURE_HOLDINGS.name)),
-        partial(workspace.quarantine(QUARANTINE).replace, rejected),
+        partial(workspace.quarantine(QUARANTINE).replace, read_part("bad_time").select("raw.*")),
         partial(workspace.report(INVALID_CONTENT).replace, invalid),
     )
-    return mart
+    mart.commit(version)
+    return mart.read()
 
 
 def publish(workspace: Workspace, settings: Settings) -> Version:
@@ -71,6 +78,12 @@ def publish(workspace: Workspace, settings: Settings) -> Version:
     return publish_datasets(workspace, [DISCLOSURE_HOLDINGS.name])[DISCLOSURE_HOLDINGS.name]
 
 
+def refresh(pages: DataFrame, workspace: Workspace, settings: Settings) -> Version:
+    """From fetched pages, through the landing, to the published holdings dataset."""
+    land_latest_fetches(pages, workspace)
+    return publish(workspace, settings)
+
+
 def merge_fetches(initial: DataFrame, pages: DataFrame, workspace: Workspace) -> Snapshot:
     """Merge every complete fetch into the stored items, which start as the ``initial`` staged ones.
 
@@ -78,8 +91,8 @@ def merge_fetches(initial: DataFrame, pages: DataFrame, workspace: Workspace) ->
     bad time are quarantined.
     """
     table = workspace.table("disclosures")
-    fetches = agency_fetches(pages)
-    fetched = checkpointed(items_of(fetches, fetches.complete()))
+    fetches = agency_fetches(pages, ITEM_COLUMNS)
+    fetched = items_of(fetches, fetches.complete())
     updates, bad_times = typed_items(fetched.where("id IS NOT NULL"), keep=["fetched_at"])
     rejected = bad_times.withColumn("reason", F.lit("bad_time")).unionByName(
         fetched.where("id IS NULL").withColumn("reason", F.lit("missing_id"))

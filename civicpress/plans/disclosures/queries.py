@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicpress.operators.similarity import similar_by_trigrams
+from civicpress.operators.trigrams import similar_by_trigrams
 from civicpress.plans.disclosures import (
     census,
     content,
@@ -16,6 +16,7 @@ from civicpress.plans.disclosures import (
 from civicpress.plans.marts import DISCLOSURE_HOLDINGS
 from civicpress.settings import DEFAULT_SETTINGS, Settings
 from civicpress.sinks.snapshots import materialize
+from civicpress.sources.pages import split_at_newest_fetch
 from civicpress.sources.tables import RawTables
 from civicpress.workspace import Workspace
 
@@ -112,6 +113,19 @@ def disclosure_holdings_dataset(
     return workspace.dataset(DISCLOSURE_HOLDINGS.name).read()
 
 
+def disclosure_pages_to_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Publish the holdings from the earlier fetches, then the newest; returns the final dataset."""
+    workspace = Workspace.at(spark, output_dir)
+    for pages in split_at_newest_fetch(_pages(spark, data_dir)):
+        jobs.refresh(pages, workspace, settings)
+    return workspace.dataset(DISCLOSURE_HOLDINGS.name).read()
+
+
 def disclosure_refresh_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -109,6 +109,8 @@ SELECT transaction_id, filing_id, filer_name, department, position, schedule_cod
        {RUN_TIME} AS data_as_of
 FROM ({_DOCUMENTS})"""
 
+HOLDINGS_FROM_PAGES = f"WITH disclosure_items AS ({LANDED_ITEMS}) {DISCLOSURE_HOLDINGS}"
+
 CONTENT_CENSUS = f"""
 WITH RECURSIVE documents AS MATERIALIZED (
     SELECT row_number() OVER () AS item, schedule_code, document FROM ({_DOCUMENTS})

@@ -58,9 +58,9 @@ REQUESTED_SCHEDULES = (
 PAGE_SIZE = 500
 
 
-def agency_fetches(pages: DataFrame) -> Fetches:
-    """The fetches of all agencies."""
-    return Fetches(pages, "agency_id", NUMBERED_PAGES)
+def agency_fetches(pages: DataFrame, stored_columns: str = "") -> Fetches:
+    """The ``Fetches`` of all agencies."""
+    return Fetches(pages, "agency_id", NUMBERED_PAGES, stored_columns=stored_columns)
 
 
 def items_of(fetches: Fetches, chosen: DataFrame) -> DataFrame:

@@ -59,8 +59,8 @@ def validate(facilities: DataFrame) -> Parsed:
     )
 
 
-def publish(files: Files, workspace: Workspace) -> Version:
-    """From CSV files to published feed, quarantining broken files and rejected records."""
+def build(files: Files, workspace: Workspace) -> None:
+    """From CSV files to the stored mart, quarantining broken files and rejected records."""
     headed, bad_files = read_headed_csv(files)
     accepted, rejected = validate(checkpointed(stage_facilities(headed)))
     concurrently(
@@ -69,4 +69,9 @@ def publish(files: Files, workspace: Workspace) -> Version:
         partial(workspace.quarantine("facility_records").replace, rejected),
         partial(workspace.quarantine("facility_files").replace, bad_files),
     )
+
+
+def publish(files: Files, workspace: Workspace) -> Version:
+    """From CSV files to the published feed."""
+    build(files, workspace)
     return export_feeds(workspace, [FACILITIES])[FACILITIES.name]

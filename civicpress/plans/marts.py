@@ -1,27 +1,41 @@
 """The finished tables, where each is published, and the two publishers."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
+from civicpress.plans.waitlists.staging import LIST_KEYS
 from civicpress.session import concurrently
-from civicpress.sinks.snapshots import check_column_types, publish_snapshot
+from civicpress.sinks.snapshots import check_column_types, check_keys, publish_snapshot
 from civicpress.sinks.versions import Version
 from civicpress.workspace import Workspace
 
 
 @dataclass(frozen=True)
 class Mart:
-    """A stored table that goes out as a JSON ``map_feed``, a CSV ``portal_dataset``, or both."""
+    """A stored table that goes out as a JSON ``map_feed``, a CSV ``portal_dataset``, or both.
+
+    ``unique_on`` names columns that may be null but together should not repeat.
+    """
 
     name: str
     map_feed: bool = False
     portal_dataset: bool = False
     primary_key: str | None = None
+    unique_on: tuple[str, ...] = ()
+
+    @classmethod
+    def tagged(cls, name: str, *tags: str, primary_key: str | None = None) -> Mart:
+        """A mart declared by its tags: ``feed``, ``portal``, both or neither."""
+        if unknown := set(tags) - {"feed", "portal"}:
+            raise ValueError(f"unknown tag: {', '.join(sorted(unknown))}")
+        return cls(name, "feed" in tags, "portal" in tags, primary_key)
 
 
 OPEN_RESTAURANTS = Mart("open_restaurants", map_feed=True)
-SCHOOL_WAITLISTS = Mart("school_waitlists", map_feed=True, portal_dataset=True)
+SCHOOL_WAITLISTS = Mart("school_waitlists", map_feed=True, portal_dataset=True, unique_on=LIST_KEYS)
 CITY_JOBS = Mart("city_jobs", portal_dataset=True, primary_key="id")
 DISCLOSURE_HOLDINGS = Mart("disclosure_holdings", portal_dataset=True, primary_key="transaction_id")
 MARTS = (OPEN_RESTAURANTS, SCHOOL_WAITLISTS, CITY_JOBS, DISCLOSURE_HOLDINGS)
@@ -31,23 +45,35 @@ class UnknownDataset(ValueError):
     """A name was asked for that is not a portal dataset."""
 
 
+def check_mart_keys(workspace: Workspace, marts: Sequence[Mart]) -> None:
+    """Raise ``BrokenKey`` if a stored mart breaks a key that it declares."""
+    for mart in marts:
+        check_keys(workspace.mart(mart.name).read(), mart.primary_key, mart.unique_on)
+
+
 def export_feeds(
     workspace: Workspace,
     marts: Sequence[Mart] = MARTS,
     public: Workspace | None = None,
     single_file: bool = False,
+    enforce_keys: bool = False,
 ) -> dict[str, Version]:
-    """Write every map feed from its stored table, and an indexed copy to ``public`` if given."""
+    """Write every map feed from its stored table, and a copy to ``public`` if given.
+
+    With ``enforce_keys``, a broken key fails the call before anything is written.
+    """
+    feeds = [mart for mart in marts if mart.map_feed]
+    if enforce_keys:
+        check_mart_keys(workspace, feeds)
 
     def export(name: str) -> Version:
         rows = workspace.mart(name).read()
         version = workspace.feed(name).replace(rows, single_file=single_file)
         if public is not None:
             public.feed(name).replace(rows, single_file=single_file)
-            public.feed(name).write_index()
         return version
 
-    names = [mart.name for mart in marts if mart.map_feed]
+    names = [mart.name for mart in feeds]
     exported = concurrently(workspace.spark, *[partial(export, name) for name in names])
     return dict(zip(names, exported))
 
@@ -60,8 +86,8 @@ def publish_datasets(
 ) -> dict[str, Version]:
     """Create or refresh the named portal datasets from their stored tables; no names means all.
 
-    An unknown name or a changed column type fails the call before anything is published. Primary
-    keys are recorded, and enforced only on request because the sources do repeat ids.
+    An unknown name or a changed column type fails the call before anything is published. So does
+    a broken key with ``enforce_keys``, which is not the default because the sources do repeat ids.
     """
     known = {mart.name: mart for mart in marts if mart.portal_dataset}
     unknown = sorted(set(names) - set(known))
@@ -70,10 +96,12 @@ def publish_datasets(
     tables = {name: workspace.mart(name).read() for name in names or known}
     for name, rows in tables.items():
         check_column_types(rows, workspace.dataset(name).latest())
+    if enforce_keys:
+        check_mart_keys(workspace, [known[name] for name in tables])
 
     def publish(name: str) -> Version:
         dataset, key = workspace.dataset(name), known[name].primary_key
-        return publish_snapshot(tables[name], dataset, key, enforce_key=enforce_keys)
+        return publish_snapshot(tables[name], dataset, key, enforce_key=False)
 
     published = concurrently(workspace.spark, *[partial(publish, name) for name in tables])
     return dict(zip(tables, published))

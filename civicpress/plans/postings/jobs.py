@@ -1,32 +1,34 @@
 """Landing postings and publishing the jobs dataset."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicpress.functions.casts import time_literal
-from civicpress.operators.aggregates import append_batches, calendar_frame, calendar_of
-from civicpress.operators.columns import split_rejected
+from civicpress.operators.aggregates import calendar_of, times_after
+from civicpress.operators.columns import Parsed, split_rejected
 from civicpress.plans.marts import CITY_JOBS, publish_datasets
 from civicpress.plans.postings.history import fetch_sequence
 from civicpress.plans.postings.mart import MART_COLUMNS, city_jobs, is_wanted
 from civicpress.plans.postings.staging import (
     FLAT_COLUMNS,
+    POSTING_COLUMNS,
     board_fetches,
     marked_postings,
     postings_of,
     stage_postings,
 )
-from civicpress.session import concurrently
+from civicpress.session import concurrently, small_frame
 from civicpress.settings import Settings
-from civicpress.sinks.snapshots import materialize
+from civicpress.sinks.snapshots import Snapshot, materialize
 from civicpress.sinks.versions import Version
 from civicpress.sources.pages import Fetches
-from civicpress.storage import checkpointed
+from civicpress.storage import ScratchTables, checkpointed
 from civicpress.workspace import Workspace
 
 LANDING = "job_postings"
@@ -37,11 +39,12 @@ _LANDED_COLUMNS = ", ".join(["board_id bigint", *[f"{name} string" for name in F
 def land(pages: DataFrame, workspace: Workspace, settings: Settings) -> Version:
     """Land each board's newest complete fetch as flat JSON records.
 
-    A board whose newest fetch is incomplete keeps the complete one before it.
+    A board whose newest fetch is incomplete keeps the complete one before it, even where an
+    earlier run landed that.
     """
     fetches = board_fetches(pages)
     postings = postings_of(fetches, fetches.latest_complete(), settings.job_url_base)
-    return workspace.landing(LANDING).replace(postings.drop("fetched_at"))
+    return fetches.land(postings.drop("fetched_at"), workspace.landing(LANDING))
 
 
 def build(workspace: Workspace, settings: Settings) -> DataFrame:
@@ -65,64 +68,70 @@ def refresh(pages: DataFrame, workspace: Workspace, settings: Settings) -> Versi
 def catch_up(pages: DataFrame, workspace: Workspace, settings: Settings) -> DataFrame:
     """Refresh the jobs dataset once for each fetch time not yet published; returns the run log.
 
-    The pages are parsed once for all runs. A posting is shown from its own fetch until the next
-    complete one of its board, so each run only has to filter. A fetch time that a later run, such
-    as the weekly one, has overtaken is left out rather than published over newer rows.
+    A fetch time that a later run, such as the weekly one, has overtaken is not published over the
+    newer rows. It stands in the log with null counts.
     """
-    fetches = board_fetches(pages)
-    runs = {at.isoformat(): at for at in calendar_of(fetches.followed, "fetched_at")}
+    fetches = board_fetches(pages, POSTING_COLUMNS)
+    calendar = calendar_of(pages, "fetched_at").toDF("run_at")
     dataset = workspace.dataset(CITY_JOBS.name)
-    labels = {version.label or "" for version in dataset.history()}
-    due = [at for label, at in runs.items() if label > max(labels, default="")]
-    if due:
-        _publish_runs(fetches, due, workspace, settings)
-    published = dataset.read_labelled(runs, MART_COLUMNS)
-    run_times = [at for label, at in runs.items() if label in labels] + due
-    return materialize(_run_log(published, run_times), workspace.report("city_jobs_runs"))
+    due = times_after(calendar, dataset.last_run_time())
+    if (first := next(due, None)) is not None:
+        postings, rejected = _postings_shown_since(fetches, first, settings)
+        workspace.quarantine(QUARANTINE).replace(rejected)
+        _publish_runs(postings, chain([first], due), workspace, settings)
+    log = calendar.join(_changes_by_run(dataset), "run_at", "left")
+    return materialize(log, workspace.report("city_jobs_runs"))
 
 
-def _publish_runs(
-    fetches: Fetches, run_times: Sequence[datetime], workspace: Workspace, settings: Settings
-) -> None:
-    def still_shown(run_time: datetime) -> Column:
-        return F.isnull("next_fetched_at") | (F.col("next_fetched_at") > time_literal(run_time))
+def _still_shown(run_time: datetime) -> Column:
+    return F.isnull("next_fetched_at") | (F.col("next_fetched_at") > time_literal(run_time))
 
-    shown = fetch_sequence(fetches.complete()).where(still_shown(run_times[0]))
+
+def _postings_shown_since(fetches: Fetches, start: datetime, settings: Settings) -> Parsed:
+    """The wanted postings, stored in order of time so that one fetch time can be read alone.
+
+    Each is shown from its own fetch until ``next_fetched_at``, its board's next complete one.
+    """
+    shown = checkpointed(fetch_sequence(fetches.complete()).where(_still_shown(start)))
     marked = marked_postings(postings_of(fetches, shown, settings.job_url_base))
     relevant = marked.where(is_wanted(settings) | F.col("is_rejected")).join(
         shown.select("board_id", "fetched_at", "next_fetched_at"), ["board_id", "fetched_at"]
     )
-    postings, rejected = split_rejected(checkpointed(relevant.sortWithinPartitions("fetched_at")))
-    workspace.quarantine(QUARANTINE).replace(rejected)
-    for run_time in run_times:
-        run = workspace.labelled(run_time.isoformat())
-        visible = (F.col("fetched_at") <= time_literal(run_time)) & still_shown(run_time)
-        mart = city_jobs(postings.where(visible), replace(settings, run_time=run_time))
-        run.mart(CITY_JOBS.name).replace(mart)
-        publish_datasets(run, [CITY_JOBS.name])
-
-
-def _run_log(published: DataFrame, run_times: Sequence[datetime]) -> DataFrame:
-    """Per run, the records it published and the ids that came and went with it."""
-    runs = calendar_frame(published.sparkSession, run_times, "run_at", "next_run_at")
-    listed = published.groupBy(F.col("data_as_of").alias("run_at"), "id").count()
-    presence = (
-        listed.join(runs, "run_at")
-        .selectExpr(
-            "id",
-            "inline(array(struct(run_at, count AS now, 0L AS before),"
-            " struct(next_run_at AS run_at, 0L AS now, count AS before)))",
-        )
-        .where("run_at IS NOT NULL")
-        .groupBy("run_at", "id")
+    return split_rejected(checkpointed(relevant.orderBy("fetched_at", "board_id", "id")))
+
+
+def _publish_runs(
+    postings: DataFrame, run_times: Iterable[datetime], workspace: Workspace, settings: Settings
+) -> None:
+    """Each run takes what the one before it showed, and swaps in the boards fetched since."""
+    shown = None
+    with ScratchTables() as scratch:
+        for run_time in run_times:
+            now = time_literal(run_time)
+            earlier = postings.where(F.col("fetched_at") < now) if shown is None else shown
+            arrived = postings.where(F.col("fetched_at") == now)
+            shown = scratch.write(earlier.union(arrived).where(_still_shown(run_time)))
+            scratch.release(keep_last=1)
+            run = workspace.labelled(run_time.isoformat())
+            run.mart(CITY_JOBS.name).replace(city_jobs(shown, replace(settings, run_time=run_time)))
+            publish_datasets(run, [CITY_JOBS.name])
+
+
+def _changes_by_run(dataset: Snapshot) -> DataFrame:
+    """Per version: the time of its run, its records, and the ids that came and went with it."""
+    history = dataset.history()
+    labels = [{"version": version.number, "run_at": version.label} for version in history]
+    runs = small_frame(dataset.location.spark, labels, "version bigint, run_at timestamp_ntz")
+    changes = (
+        dataset.read_versions(history, MART_COLUMNS)
+        .selectExpr("id", "stack(2, version, 1, 0, version + 1, 0, 1) AS (version, now, before)")
+        .groupBy("version", "id")
         .agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
-    )
-    return (
-        append_batches(presence, runs.selectExpr("run_at", "0L AS now", "0L AS before"))
-        .groupBy("run_at")
+        .groupBy("version")
         .agg(
             F.sum("now").alias("row_count"),
             F.expr("count_if(now > 0 AND before = 0) AS added_ids"),
             F.expr("count_if(now = 0 AND before > 0) AS removed_ids"),
         )
     )
+    return runs.join(changes, "version", "left").drop("version").fillna(0)

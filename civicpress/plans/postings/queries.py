@@ -40,7 +40,7 @@ def stage_postings(
     output_dir: str | None = None,
 ) -> DataFrame:
     """The flat postings of every complete fetch; those with a bad release time are quarantined."""
-    fetches = staging.board_fetches(_pages(spark, data_dir))
+    fetches = staging.board_fetches(_pages(spark, data_dir), staging.POSTING_COLUMNS)
     flat = staging.postings_of(fetches, fetches.complete(), settings.job_url_base)
     postings, rejected = split_rejected(checkpointed(staging.marked_postings(flat)))
     Workspace.at(spark, output_dir).quarantine(jobs.QUARANTINE).replace(rejected)
@@ -81,14 +81,14 @@ def posting_change_log(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """When postings were opened, edited and closed."""
-    fetches = staging.board_fetches(_pages(spark, data_dir))
+    fetches = staging.board_fetches(_pages(spark, data_dir), staging.POSTING_COLUMNS)
     postings = staging.sightings(fetches, settings.job_url_base)
     return history.change_log(postings, fetches.complete())
 
 
 def posting_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each posting stayed listed, and whether it was withdrawn and posted again."""
-    fetches = staging.board_fetches(_pages(spark, data_dir))
+    fetches = staging.board_fetches(_pages(spark, data_dir), staging.DATED_COLUMNS)
     return history.lifetimes(staging.dated_sightings(fetches), fetches.complete())
 
 

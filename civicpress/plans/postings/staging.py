@@ -32,11 +32,12 @@ FLAT_COLUMNS = (
     "ref_num",
     "released_date",
 )
+DATED_COLUMNS = "id string, releasedDate string"
 
 
-def board_fetches(pages: DataFrame) -> Fetches:
-    """The fetches of all job boards."""
-    return Fetches(pages, "board_id", OFFSET_PAGES)
+def board_fetches(pages: DataFrame, stored_columns: str = "") -> Fetches:
+    """The ``Fetches`` of all job boards."""
+    return Fetches(pages, "board_id", OFFSET_PAGES, stored_columns=stored_columns)
 
 
 def flatten_postings(raw: DataFrame, url_base: str) -> DataFrame:
@@ -73,14 +74,13 @@ def stage_postings(flat: DataFrame) -> Parsed:
 
 
 def sightings(fetches: Fetches, url_base: str) -> DataFrame:
-    """The staged postings of every complete fetch, once for each time their page was landed."""
-    raw = fetches.records(fetches.complete(), POSTING_COLUMNS, keep_copies=True)
-    return stage_postings(flatten_postings(raw, url_base)).rows
+    """The staged postings of every complete fetch."""
+    return stage_postings(postings_of(fetches, fetches.complete(), url_base)).rows
 
 
 def dated_sightings(fetches: Fetches) -> DataFrame:
     """Only the ``id`` and ``released_date`` of the ``sightings``, which are quicker to parse."""
-    raw = fetches.records(fetches.complete(), "id string, releasedDate string", keep_copies=True)
+    raw = fetches.records(fetches.complete(), DATED_COLUMNS)
     return stage_postings(raw.withColumnRenamed("releasedDate", "released_date")).rows
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from civicpress.operators.aggregates import append_batches, feed_row_counts
 from civicpress.operators.quality import cast_failures, check_unique, null_counts
 from civicpress.plans.disclosures.queries import disclosure_holdings
+from civicpress.plans.landing import facilities
 from civicpress.plans.marts import (
     CITY_JOBS,
     DISCLOSURE_HOLDINGS,
@@ -21,13 +22,15 @@ from civicpress.plans.marts import (
     export_feeds,
     publish_datasets,
 )
+from civicpress.plans.postings import jobs as posting_jobs
 from civicpress.plans.postings.queries import city_jobs
 from civicpress.plans.refresh.weekly import refresh_all
 from civicpress.plans.restaurants.queries import open_restaurants
 from civicpress.plans.waitlists.queries import school_waitlists
-from civicpress.plans.waitlists.staging import COUNTS, LIST_KEYS
+from civicpress.plans.waitlists.staging import COUNTS, stage_schools
 from civicpress.session import concurrently
 from civicpress.settings import DEFAULT_SETTINGS, Settings
+from civicpress.sources.pages import split_at_newest_fetch
 from civicpress.sources.tables import RawTables
 from civicpress.workspace import Workspace
 
@@ -124,6 +127,60 @@ def publish_portal_datasets(
     return append_batches(*states)
 
 
+def publish_tagged_marts(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Publish by tag, add a mart and publish again; returns what each fixed address led to.
+
+    The first run knows the job boards only as they were before their newest fetch.
+    """
+    tables, workspace = RawTables(spark, data_dir), Workspace.at(spark, output_dir)
+
+    def build_jobs(pages: DataFrame) -> None:
+        posting_jobs.land(pages, workspace, settings)
+        posting_jobs.build(workspace, settings)
+
+    marts = [OPEN_RESTAURANTS, CITY_JOBS, Mart.tagged("schools")]
+    earlier_pages, newest_pages = split_at_newest_fetch(tables["posting_pages"])
+    concurrently(
+        spark,
+        partial(_store, [OPEN_RESTAURANTS], data_dir, workspace, settings),
+        partial(build_jobs, earlier_pages),
+        partial(workspace.mart("schools").replace, stage_schools(tables["school_directory"])),
+    )
+    first_run = _publish_and_poll(workspace, marts, run_no=1)
+
+    marts.append(Mart.tagged(facilities.FACILITIES.name, "feed", "portal", primary_key="id"))
+    files = tables["landed_files"].where("source_name = 'facilities'")
+    concurrently(
+        spark, partial(facilities.build, files, workspace), partial(build_jobs, newest_pages)
+    )
+    return first_run.union(_publish_and_poll(workspace, marts, run_no=2))
+
+
+def _publish_and_poll(workspace: Workspace, marts: Sequence[Mart], run_no: int) -> DataFrame:
+    feeds, datasets = export_feeds(workspace, marts), publish_datasets(workspace, marts=marts)
+    outputs = [(name, "json", workspace.feed(name)) for name in feeds]
+    outputs += [(name, "csv", workspace.dataset(name)) for name in datasets]
+    root = (workspace.root / "").path
+    return append_batches(
+        *[
+            output.read_announced().select(
+                F.lit(run_no).alias("run_no"),
+                F.lit(name).alias("mart"),
+                F.lit(file_format).alias("file_format"),
+                F.lit(output.address.path.removeprefix(root)).alias("address"),
+                F.count("*").alias("row_count"),
+                F.count_distinct("id").alias("distinct_ids"),
+            )
+            for name, file_format, output in outputs
+        ]
+    )
+
+
 def weekly_full_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -157,7 +214,7 @@ def check_declared_keys(
     """The keys that repeat in the portal's marts. The waitlists' key is implied, not declared."""
 
     def repeated(mart: Mart) -> DataFrame:
-        keys = [mart.primary_key] if mart.primary_key else LIST_KEYS
+        keys = [mart.primary_key] if mart.primary_key else mart.unique_on
         slots = [*keys, "NULL", "NULL"][:3]
         return check_unique(_ROWS[mart](spark, data_dir, settings), keys).selectExpr(
             f"'{_job_name(mart)}' AS dataset",

@@ -1,10 +1,10 @@
 """Land, build, test and publish all four marts as one run that can be stopped and resumed."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from civicpress.plans.disclosures import jobs as disclosures
-from civicpress.plans.marts import export_feeds, publish_datasets
+from civicpress.plans.marts import MARTS, Mart, check_mart_keys, export_feeds, publish_datasets
 from civicpress.plans.postings import jobs as postings
 from civicpress.plans.restaurants import jobs as restaurants
 from civicpress.plans.waitlists import jobs as waitlists
@@ -22,15 +22,22 @@ def refresh_all(
     settings: Settings,
     public: Workspace | None = None,
     stop_after: str = STAGES[-1],
+    marts: Sequence[Mart] = MARTS,
+    enforce_keys: bool = False,
 ) -> list[str]:
     """Run the ``STAGES`` up to ``stop_after`` that this run time has not finished; returns those.
 
     Every finished stage leaves a marker in ``runs/``, and every output is labelled with the run
     time. Starting again with the same run time therefore publishes nothing twice, and never
     rebuilds the waitlists against the feed that this very run has just replaced.
+
+    ``marts`` are published by their tags; any beyond the four built here must be stored already.
+    With ``enforce_keys``, a broken key fails the test stage and nothing is published.
     """
     run = workspace.labelled(settings.run_label)
-    work = _work_by_stage(tables, run, settings, public and public.labelled(settings.run_label))
+    work = _work_by_stage(tables, run, settings, public and public.labelled(run.label), marts)
+    if enforce_keys:
+        work["test"].append(partial(check_mart_keys, run, marts))
     progress = workspace.root / "runs" / f"weekly-{settings.run_label.replace(':', '')}"
     finished = []
     for stage in STAGES[: STAGES.index(stop_after) + 1]:
@@ -42,8 +49,19 @@ def refresh_all(
     return finished
 
 
+def _land_disclosures(tables: RawTables, run: Workspace, settings: Settings) -> None:
+    if settings.disclosures_from_pages:
+        disclosures.land_latest_fetches(tables["disclosure_pages"], run)
+    else:
+        disclosures.land(tables["disclosure_items"], run)
+
+
 def _work_by_stage(
-    tables: RawTables, run: Workspace, settings: Settings, public: Workspace | None
+    tables: RawTables,
+    run: Workspace,
+    settings: Settings,
+    public: Workspace | None,
+    marts: Sequence[Mart],
 ) -> dict[str, list[Callable[[], object]]]:
     return {
         "land": [
@@ -51,7 +69,7 @@ def _work_by_stage(
             partial(waitlists.land, tables["waitlist_sheet"], tables["school_directory"], run),
             partial(waitlists.adopt_feed, tables["prior_waitlist_feed"], run),
             partial(postings.land, tables["posting_pages"], run, settings),
-            partial(disclosures.land, tables["disclosure_items"], run),
+            partial(_land_disclosures, tables, run, settings),
         ],
         "build": [
             partial(restaurants.build, run, settings),
@@ -62,6 +80,6 @@ def _work_by_stage(
         "test": [
             lambda: restaurants.report_data_tests(*restaurants.stage_landed(run, settings), run)
         ],
-        "feeds": [partial(export_feeds, run, public=public)],
-        "datasets": [partial(publish_datasets, run)],
+        "feeds": [partial(export_feeds, run, marts, public)],
+        "datasets": [partial(publish_datasets, run, marts=marts)],
     }

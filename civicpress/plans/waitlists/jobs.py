@@ -1,14 +1,18 @@
 """Publishing the waitlists, and keeping the history that each publication replaces."""
 
+import logging
+from dataclasses import replace
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicpress.functions.casts import time_literal
-from civicpress.operators.aggregates import calendar_of
+from civicpress.operators.aggregates import calendar_of, least_row, times_after
 from civicpress.operators.joins import lookup
 from civicpress.operators.merges import extend_spans, validity_spans
+from civicpress.operators.quality import check_unique
 from civicpress.plans.marts import SCHOOL_WAITLISTS, export_feeds, publish_datasets
 from civicpress.plans.waitlists.mart import MOVEMENT, PRIOR_NAMES, school_waitlists, with_movement
 from civicpress.plans.waitlists.staging import (
@@ -26,9 +30,12 @@ from civicpress.sinks.snapshots import Snapshot, materialize
 from civicpress.sinks.versions import HEADERLESS_CSV
 from civicpress.sources.prior import read_prior_snapshot
 from civicpress.sources.tables import FILE_SCHEMAS
-from civicpress.storage import checkpointed
+from civicpress.storage import ScratchTables
 from civicpress.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
+REPEATED_KEYS = "repeated_waitlist_keys"
 _FOLLOWED = tuple(PRIOR_NAMES)
 _PUBLICATION_COLUMNS = """
     data_as_of timestamp_ntz, school string, grade string, program_code string,
@@ -60,16 +67,23 @@ def _read_prior(workspace: Workspace) -> DataFrame:
 
 
 def build(aliases: DataFrame, workspace: Workspace, settings: Settings) -> DataFrame:
-    """Replace the stored mart from the landed files and the feed as it is published now."""
+    """Replace the stored mart from the landed files and the feed as it is published now.
+
+    Lists with several rows are reported. Each of those rows is a prior for the next run, so they
+    multiply from week to week unless the settings ask for ``one_prior_per_waitlist``.
+    """
     sheet = workspace.landing("waitlist_sheet", HEADERLESS_CSV).read(FILE_SCHEMAS["waitlist_sheet"])
     directory = workspace.landing("school_directory").read(FILE_SCHEMAS["school_directory"])
-    mart = school_waitlists(
-        stage_waitlist(sheet, aliases),
-        stage_schools(directory),
-        _read_prior(workspace),
-        settings.run_time,
+    prior = _read_prior(workspace)
+    if settings.one_prior_per_waitlist:
+        prior = least_row(prior, LIST_KEYS, prior.drop(*LIST_KEYS).columns)
+    rows = school_waitlists(
+        stage_waitlist(sheet, aliases), stage_schools(directory), prior, settings.run_time
     )
-    return materialize(mart, workspace.mart(SCHOOL_WAITLISTS.name))
+    mart = materialize(rows, workspace.mart(SCHOOL_WAITLISTS.name))
+    if repeated := workspace.report(REPEATED_KEYS).replace(check_unique(mart, LIST_KEYS)).rows:
+        log.warning("%d waitlists have several rows; see reports/%s", repeated, REPEATED_KEYS)
+    return mart
 
 
 def publish(aliases: DataFrame, workspace: Workspace, settings: Settings) -> None:
@@ -91,21 +105,22 @@ def replay_publications(
     cleaned once for all runs, into a table from which each reads only its own export.
     """
     feed = workspace.feed(SCHOOL_WAITLISTS.name)
-    exports = {at.isoformat(): at for at in calendar_of(sheet, "exported_at")}
-    published_up_to = max((version.label or "" for version in feed.history()), default="")
-    due = {label: time_literal(at) for label, at in exports.items() if label > published_up_to}
-    if due:
-        unpublished = weekly_readings(sheet.where(F.col("exported_at") >= due[min(due)]))
-        keyed = with_directory_key(unpublished, "school", aliases)
-        listed = lookup(keyed, schools.select("name_key").distinct(), ["name_key"], "left_semi")
-        readings = checkpointed(listed.sortWithinPartitions("exported_at"))
-        for label, exported_at in due.items():
-            export = readings.where(F.col("exported_at") == exported_at)
+    exports, published_up_to = calendar_of(sheet, "exported_at"), feed.last_run_time()
+    if published_up_to is not None:
+        sheet = sheet.where(F.col("exported_at") > time_literal(published_up_to))
+    keyed = with_directory_key(weekly_readings(sheet), "school", aliases)
+    listed = lookup(keyed, schools.select("name_key").distinct(), ["name_key"], "left_semi")
+    with ScratchTables() as scratch:
+        readings = scratch.write(listed.sortWithinPartitions("exported_at"))
+        for exported_at in times_after(exports, published_up_to):
+            export = readings.where(F.col("exported_at") == time_literal(exported_at))
             publication = with_movement(export, _read_prior(workspace)).selectExpr(
                 "exported_at AS data_as_of", *LIST_KEYS, *_FOLLOWED, *MOVEMENT
             )
-            workspace.labelled(label).feed(SCHOOL_WAITLISTS.name).replace(publication)
-    return feed.read_labelled(exports, _PUBLICATION_COLUMNS)
+            replace(feed, label=exported_at.isoformat()).replace(publication)
+    labelled = [version for version in feed.history() if version.label]
+    published = feed.read_versions(labelled, _PUBLICATION_COLUMNS).drop("version")
+    return published.join(exports.toDF("data_as_of"), "data_as_of", "left_semi")
 
 
 def update_history(sheet: DataFrame, workspace: Workspace) -> Snapshot:
@@ -117,17 +132,14 @@ def update_history(sheet: DataFrame, workspace: Workspace) -> Snapshot:
     history = workspace.table("waitlist_history")
     exports = calendar_of(sheet, "exported_at")
 
-    def store(spans: DataFrame, merged_up_to: str) -> None:
-        workspace.labelled(merged_up_to).table("waitlist_history").replace(spans)
+    def store(spans: DataFrame, merged_up_to: datetime | None) -> None:
+        replace(history, label=merged_up_to and merged_up_to.isoformat()).replace(spans)
 
     if history.latest() is None:
-        earlier = exports[:-1]
+        earlier = exports.exceptAll(latest_export(exports))
         spans = validity_spans(weekly_readings(sheet), LIST_KEYS, _FOLLOWED, "exported_at", earlier)
-        store(spans, earlier[-1].isoformat() if earlier else "")
-    merged_up_to = history.current().label
-    for exported_at in exports:
-        if exported_at.isoformat() > merged_up_to:
-            export = weekly_readings(sheet.where(F.col("exported_at") == time_literal(exported_at)))
-            spans = extend_spans(history.read(), export, LIST_KEYS, _FOLLOWED, exported_at)
-            store(spans, exported_at.isoformat())
+        store(spans, earlier.agg(F.max("exported_at")).first()[0])
+    for exported_at in times_after(exports, history.last_run_time()):
+        export = weekly_readings(sheet.where(F.col("exported_at") == time_literal(exported_at)))
+        store(extend_spans(history.read(), export, LIST_KEYS, _FOLLOWED, exported_at), exported_at)
     return history

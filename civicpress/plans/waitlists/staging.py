@@ -65,10 +65,14 @@ def stage_waitlist(sheet: DataFrame, aliases: DataFrame) -> DataFrame:
     return keyed.select(*export, *SHEET_COLUMNS[1:], "name_key")
 
 
+def listed_rows(sheet: DataFrame) -> DataFrame:
+    """The cleaned rows that name a waitlist in full."""
+    return require_present(clean_sheet(sheet).withColumnRenamed("school_name", "school"), LIST_KEYS)
+
+
 def weekly_readings(sheet: DataFrame) -> DataFrame:
     """One reading per waitlist and export: the greatest of each count among its ``sheet_rows``."""
-    cleaned = clean_sheet(sheet).withColumnRenamed("school_name", "school")
-    lists = require_present(cleaned, LIST_KEYS)
-    return lists.groupBy("exported_at", *LIST_KEYS).agg(
+    exports = listed_rows(sheet).groupBy("exported_at", *LIST_KEYS)
+    return exports.agg(
         *[F.max(name).alias(name) for name in COUNTS], F.count("*").alias("sheet_rows")
     )

@@ -19,6 +19,8 @@ class Settings:
 
     ``run_time`` is zone-less UTC. No job reads a clock, so a run can be repeated exactly.
     An empty ``job_classes`` allows every class; an empty ``employment_types`` allows nothing.
+    ``one_prior_per_waitlist`` compares a list with only the least of its previously published rows.
+    ``disclosures_from_pages`` has the weekly run land fetched pages instead of the stored items.
     """
 
     run_time: datetime
@@ -28,6 +30,8 @@ class Settings:
     employment_types: tuple[str, ...] = EMPLOYMENT_TYPES
     job_classes: tuple[str, ...] = JOB_CLASSES
     job_url_base: str = "https://jobs.example.org"
+    one_prior_per_waitlist: bool = False
+    disclosures_from_pages: bool = False
 
     def __post_init__(self) -> None:
         if self.run_time.tzinfo is not None:

@@ -49,9 +49,10 @@ def write_csv_snapshot(df: DataFrame, path: str, header: bool = True) -> int:
 def write_json_feed(
     df: DataFrame, path: str, single_file: bool = False, rows_per_file: int = ROWS_PER_FEED_FILE
 ) -> int:
-    """Write ``.json`` files that are each one top-level array of objects, nulls included.
+    """Write files that are each one top-level array of objects, nulls included.
 
-    Every task streams its own rows into its own files, so nothing is shuffled or gathered.
+    Every task streams its own rows into its own files, so nothing is shuffled or gathered. They
+    keep the ``.txt`` names that Spark gives them, as a rename is a copy on an object store.
     ``single_file`` sends all rows through one task; ask for it only for small feeds. An empty
     table gives ``[]``.
     """
@@ -62,13 +63,10 @@ def write_json_feed(
     lines, written = _counted(_as_array_lines(objects, rows_per_file))
     lines.write.option("maxRecordsPerFile", rows_per_file).text(path, compression="none")
 
-    folder = Location(df.sparkSession, path)
-    parts = folder.glob("part-*.txt")
     # Spark's first task writes a file even if it has no rows.
-    if parts[0].size() == 0:
-        parts[0].write_text("[]")
-    for part in parts:
-        part.rename(folder / f"{part.name.removesuffix('.txt')}.json")
+    for first in Location(df.sparkSession, path).glob("part-00000-*-c000.txt"):
+        if first.size() == 0:
+            first.write_text("[]")
     return written.get["rows"]
 
 

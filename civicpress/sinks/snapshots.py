@@ -1,14 +1,16 @@
 """Outputs that are replaced whole: landings, marts, feeds and datasets."""
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from civicpress.operators.quality import check_not_null, check_unique
 from civicpress.sinks.versions import Version, VersionedFolder
+from civicpress.storage import Location
 
 
 class Snapshot(VersionedFolder):
@@ -35,24 +37,81 @@ class Snapshot(VersionedFolder):
         current = self.current()
         return self._read(current.parts.values(), schema or current.schema)
 
-    def read_labelled(self, labels: Collection[str], schema: StructType | str) -> DataFrame:
-        """The rows of all versions that carry one of the labels, together."""
-        chosen = [version for version in self.history() if version.label in labels]
-        return self._read([at for version in chosen for at in version.parts.values()], schema)
+    def read_versions(self, versions: Iterable[Version], schema: StructType | str) -> DataFrame:
+        """The rows of several versions together, each with the number of its ``version``."""
+        rows = self._read([at for version in versions for at in version.parts.values()], schema)
+        number = F.regexp_extract("_metadata.file_path", r".*/v(\d+)-\w+/", 1)
+        return rows.withColumn("version", number.cast("bigint"))
 
-    def write_index(self) -> None:
-        """List the latest version's files in ``index.json``, for readers that cannot list folders.
+    def prepare_parts(
+        self, df: DataFrame, shown: Collection[str], columns: Sequence[str]
+    ) -> tuple[Version, Callable[[str], DataFrame]]:
+        """Write rows once, divided by their ``part``, and show only some parts and columns.
 
-        The index has a fixed address, so a map can poll it over HTTP.
+        Returns the version to ``commit`` and a reader of any one part with all its columns. A job
+        can so set rows aside without computing them twice or copying the others.
         """
-        current = self.current()
+        kept = Observation()
+        counted = df.observe(kept, F.count_if(F.col("part").isin(*shown)).alias("rows"))
+        written = self.prepare(counted, partition_by="part")
+        folder = written.parts["all"]
+        parts = {
+            found.name.removeprefix("part="): f"{folder}/{found.name}"
+            for found in (self.location / folder).glob("part=*")
+        }
+
+        def read_part(name: str) -> DataFrame:
+            return self._read([parts[name]] if name in parts else [], df.drop("part").schema)
+
+        version = replace(
+            written,
+            parts={name: at for name, at in parts.items() if name in shown},
+            columns=df.select(*columns).schema.jsonValue(),
+            rows=kept.get["rows"],
+        )
+        return version, read_part
+
+
+class Publication(Snapshot):
+    """A snapshot with a fixed ``address``, for maps and portals that poll and cannot list folders.
+
+    The file there names the latest version's files, relative to itself. It is replaced in one step
+    after they are complete.
+    """
+
+    @property
+    def address(self) -> Location:
+        return self.location / "index.json"
+
+    def commit(self, version: Version) -> Version:
+        return self._announce(super().commit(version))
+
+    def replace(self, df: DataFrame, primary_key: str | None = None, **options) -> Version:
+        if self.has_label():
+            # The run may have stopped between its commit and the index.
+            return self._announce(self.current())
+        return super().replace(df, primary_key, **options)
+
+    def read_announced(self) -> DataFrame:
+        """The rows that someone who knows only the ``address`` finds now."""
+        index = json.loads(self.address.read_text())
+        return self._read(index["files"], StructType.fromJson(index["columns"]))
+
+    def _announce(self, version: Version) -> Version:
         files = [
             f"{folder}/{file.name}"
-            for folder in current.parts.values()
+            for folder in version.parts.values()
             for file in (self.location / folder).glob("part-*")
         ]
-        index = {"version": current.number, "rows": current.rows, "files": files}
-        (self.location / "index.json").write_text(json.dumps(index))
+        index = {
+            "version": version.number,
+            "rows": version.rows,
+            "primary_key": version.primary_key,
+            "columns": version.columns,
+            "files": files,
+        }
+        self.address.replace_text(json.dumps(index))
+        return version
 
 
 class RefusedPublication(ValueError):
@@ -79,6 +138,17 @@ def check_column_types(df: DataFrame, published: Version | None) -> None:
         raise ChangedColumnType(f"would change {', '.join(changes)}")
 
 
+def check_keys(df: DataFrame, primary_key: str | None, unique_on: Sequence[str] = ()) -> None:
+    """Refuse a null or repeated primary key, and repeats of the ``unique_on`` columns."""
+    if primary_key is not None:
+        if not check_not_null(df, [primary_key]).isEmpty():
+            raise BrokenKey(f"{primary_key} is null in some rows")
+        if not check_unique(df, [primary_key]).isEmpty():
+            raise BrokenKey(f"{primary_key} repeats")
+    if unique_on and not check_unique(df, unique_on).isEmpty():
+        raise BrokenKey(f"({', '.join(unique_on)}) repeats")
+
+
 def publish_snapshot(
     df: DataFrame,
     target: Snapshot,
@@ -97,13 +167,7 @@ def publish_snapshot(
     key = published.primary_key if published else primary_key
     if key is not None and key not in df.columns:
         raise BrokenKey(f"there is no column {key}")
-    if key is not None and enforce_key:
-        if not check_not_null(df, [key]).isEmpty():
-            raise BrokenKey(f"{key} is null in some rows")
-        if not check_unique(df, [key]).isEmpty():
-            raise BrokenKey(f"{key} repeats")
-    if unique_on and not check_unique(df, unique_on).isEmpty():
-        raise BrokenKey(f"({', '.join(unique_on)}) repeats")
+    check_keys(df, key if enforce_key else None, unique_on)
     return target.replace(df, key)
 
 

@@ -12,6 +12,7 @@ import json
 import logging
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass
+from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
@@ -69,6 +70,10 @@ class Version:
         return StructType.fromJson(self.columns)
 
 
+def _version_in(record: Location) -> Version:
+    return Version(**json.loads(record.read_text()))
+
+
 @dataclass(frozen=True)
 class VersionedFolder:
     """A folder with numbered versions.
@@ -82,8 +87,17 @@ class VersionedFolder:
     label: str | None = None
 
     def latest(self) -> Version | None:
-        """The version that readers see now."""
-        return next(iter(self.history(last=1)), None)
+        """The version that readers see now.
+
+        Numbers have no gaps, so it is found by doubling and halving rather than by a listing.
+        """
+        known, step = 0, 1
+        while self._record(known + step).exists():
+            known, step = known + step, 2 * step
+        while step := step // 2:
+            if self._record(known + step).exists():
+                known += step
+        return _version_in(self._record(known)) if known else None
 
     def current(self) -> Version:
         """``latest``, where it is an error to have none."""
@@ -92,15 +106,18 @@ class VersionedFolder:
             raise NeverWritten(f"nothing has been written to {self.location.path}")
         return latest
 
-    def history(self, last: int | None = None) -> list[Version]:
-        """All versions, or the ``last`` few, oldest first."""
-        records = (self.location / "_versions").glob("*.json", last)
-        return [Version(**json.loads(record.read_text())) for record in records]
+    def history(self) -> list[Version]:
+        """All versions, oldest first."""
+        return [_version_in(record) for record in (self.location / "_versions").glob("*.json")]
+
+    def last_run_time(self) -> datetime | None:
+        """The latest time that labels a version, in an output whose labels are run times."""
+        label = max((version.label or "" for version in self.history()), default="")
+        return datetime.fromisoformat(label) if label else None
 
     def commit(self, version: Version) -> Version:
         """Make a written version visible. Fails if another writer took its number."""
-        record = self.location / "_versions" / f"{version.number:010}.json"
-        record.create_text(json.dumps(asdict(version)))
+        self._record(version.number).create_text(json.dumps(asdict(version)))
         log.info(
             "%s: version %d, %d rows and %d bytes written",
             self.location.path,
@@ -115,6 +132,9 @@ class VersionedFolder:
         latest = self.latest() if self.label is not None else None
         return latest is not None and latest.label == self.label
 
+    def _record(self, number: int) -> Location:
+        return self.location / "_versions" / f"{number:010}.json"
+
     def _next_folder(self, latest: Version | None) -> tuple[int, Location]:
         number = latest.number + 1 if latest else 1
         return number, self.location / f"v{number}-{uuid4().hex[:12]}"

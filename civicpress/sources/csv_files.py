@@ -13,7 +13,8 @@ from civicpress.operators.columns import Parsed, evaluate_once
 from civicpress.sources.landed import Files, describing_columns, file_bodies
 from civicpress.storage import checkpointed
 
-MAX_INFERRED_COLUMNS = 10_000
+# Spark cannot plan a table much wider than this.
+MAX_TYPED_COLUMNS = 10_000
 
 _CELL = r'(?:"(?:[^"]++|"")*+"|(?!")(?:[^,\r\n]++|\r(?!\n))*+)'
 _LINE = rf"\G({_CELL}(?:,{_CELL})*+\r?\n)"
@@ -43,7 +44,9 @@ def read_csv_snapshot(
 
 def read_headerless_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read spreadsheet exports by position, empty cells as null. A bad record fails the job."""
-    return spark.read.csv(path, schema=schema, multiLine=True, escape='"', mode="FAILFAST")
+    return spark.read.csv(
+        path, schema=schema, multiLine=True, escape='"', mode="FAILFAST", recursiveFileLookup=True
+    )
 
 
 def _with_csv_records(files: DataFrame) -> DataFrame:
@@ -136,14 +139,17 @@ class InferredCsv(NamedTuple):
 def read_csv_inferred(files: Files) -> InferredCsv:
     """Read files with a header, giving each column the narrowest type that fits all its cells.
 
-    Every cell of every file has a say, and files may differ in their columns or column order.
+    Every cell of every file has a say, and files may differ in their columns or column order. The
+    report covers any number of columns. Beyond ``MAX_TYPED_COLUMNS`` of them, each record keeps
+    all its ``cells`` in one map from header to text.
     """
     headed, rejected = read_headed_csv(files)
     headed = checkpointed(headed.select("header", "records"))
     profile = checkpointed(_profile_columns(headed))
-    found = profile.orderBy("place", "column_name").limit(MAX_INFERRED_COLUMNS + 1).collect()
-    if len(found) > MAX_INFERRED_COLUMNS:
-        raise ValueError("the headers name too many columns; do the files have a header?")
+    found = profile.orderBy("place", "column_name").limit(MAX_TYPED_COLUMNS + 1).collect()
+    if len(found) > MAX_TYPED_COLUMNS:
+        mapped = headed_records(headed).select(F.map_from_arrays("header", "cells").alias("cells"))
+        return InferredCsv(mapped, rejected, profile.drop("place"))
 
     typed, taken = [], set()
     for column in found:

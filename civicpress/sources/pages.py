@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicpress.operators.documents import parse_json
+from civicpress.sinks.snapshots import Snapshot
+from civicpress.sinks.versions import Version
 from civicpress.storage import checkpointed
 
 # Positions per stretch. A 32-bit position leaves a fetch at most 131,072 stretches.
@@ -198,6 +200,12 @@ def visited_pages(
     )
 
 
+def split_at_newest_fetch(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pages fetched before the greatest ``fetched_at``, and those fetched then."""
+    is_newest = F.col("fetched_at") == pages.agg(F.max("fetched_at")).scalar()
+    return pages.where(~is_newest), pages.where(is_newest)
+
+
 def latest_complete(followed: DataFrame, source_column: str) -> DataFrame:
     """Of the ``followed`` fetches, each source's newest complete one."""
     newest = F.max_by(F.struct(*followed.columns), "fetched_at").alias("fetch")
@@ -208,30 +216,38 @@ def latest_complete(followed: DataFrame, source_column: str) -> DataFrame:
 class Fetches:
     """The landed pages of a service. A fetch is named by ``source_column`` and ``fetched_at``.
 
-    Rows that agree in fetch and position must be copies of each other.
+    Rows that agree in fetch and position must be copies of each other. A job that wants the records
+    of most fetches names their fields as ``stored_columns``: every page is then parsed just once.
+    Otherwise the audit only counts records, and the chosen pages are parsed when they are needed.
     """
 
     pages: DataFrame
     source_column: str
     paging: Paging
     stretch_length: int = STRETCH_LENGTH
+    stored_columns: str = ""
 
     @property
     def _fetch(self) -> list[str]:
         return [self.source_column, "fetched_at"]
 
-    def _follow(self) -> DataFrame:
-        parsed = measure_pages(self.pages, self.paging)
-        return follow_pages(parsed, self._fetch, self.paging, self.stretch_length)
+    @cached_property
+    def _measured(self) -> DataFrame:
+        """The pages without their bodies, each under a number that tells it from its copies."""
+        measured = measure_pages(self.pages, self.paging, self.stored_columns)
+        unwanted = ["body"] if self.stored_columns else ["body", "records"]
+        numbered = measured.withColumn("copy", F.monotonically_increasing_id())
+        return checkpointed(numbered.drop(*unwanted))
 
     def audit(self) -> DataFrame:
         """One row per fetch, as described in ``follow_pages``."""
-        return self._follow().drop("route")
+        measured = measure_pages(self.pages, self.paging)
+        return follow_pages(measured, self._fetch, self.paging, self.stretch_length).drop("route")
 
     @cached_property
     def followed(self) -> DataFrame:
-        """The audit with its routes, computed once for all that is asked of this object."""
-        return checkpointed(self._follow())
+        """The audit with its routes, from one reading of the pages for all that is asked here."""
+        return follow_pages(self._measured, self._fetch, self.paging, self.stretch_length)
 
     def complete(self) -> DataFrame:
         return self.followed.where("is_complete")
@@ -239,12 +255,35 @@ class Fetches:
     def latest_complete(self) -> DataFrame:
         return latest_complete(self.followed, self.source_column)
 
-    def records(self, chosen: DataFrame, columns: str, keep_copies: bool = False) -> DataFrame:
+    def records(self, chosen: DataFrame, columns: str) -> DataFrame:
         """The records on the visited pages of the ``chosen`` rows of ``followed``.
 
-        A record on two pages comes twice. A page landed twice counts once, which takes a shuffle
-        of the bodies; a caller to whom repeated rows do not matter saves it with ``keep_copies``.
+        A record on two pages comes twice. A page landed twice counts once, for which the bodies of
+        just those pages are shuffled.
         """
-        visited = visited_pages(self.pages, chosen, self._fetch, self.paging, self.stretch_length)
-        pages = visited if keep_copies else visited.distinct()
+        page = [*self._fetch, self.paging.position_column]
+        landings = self._measured.groupBy(*page).agg(
+            F.min("copy").alias("copy"), F.count("*").alias("landings")
+        )
+        wanted = checkpointed(
+            visited_pages(landings, chosen, self._fetch, self.paging, self.stretch_length)
+        )
+        if columns == self.stored_columns:
+            firsts = self._measured.join(wanted, "copy", "left_semi")
+            return firsts.select(*self._fetch, F.inline("records"))
+        once = self.pages.join(wanted.where("landings = 1"), page, "left_semi")
+        copied = self.pages.join(wanted.where("landings > 1"), page, "left_semi")
+        pages = once.union(copied.distinct())
         return unpack_pages(pages.select(*self._fetch, "body"), self.paging, columns)
+
+    def land(self, newest: DataFrame, landing: Snapshot) -> Version:
+        """Replace what each source has landed by ``newest``, the records of ``latest_complete``.
+
+        A source without a complete fetch among these pages keeps what an earlier run landed for it.
+        """
+        earlier = landing.latest()
+        if earlier is not None and self.source_column in earlier.schema.names:
+            landed = landing.read(newest.schema)
+            kept = landed.join(self.complete(), self.source_column, "left_anti")
+            newest = newest.unionByName(kept)
+        return landing.replace(newest)

@@ -1,10 +1,14 @@
 """The raw tables, each read under a declared schema."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from civicpress.functions.casts import time_literal
+from civicpress.settings import DEFAULT_SETTINGS
 from civicpress.sources.csv_files import read_headerless_csv
 from civicpress.sources.json_files import read_json_array
 from civicpress.sources.landed import FILE_TIME
@@ -57,11 +61,8 @@ FILE_SCHEMAS = {
         isArchived boolean, isSuperceded boolean, content string""",
 }
 
-# The tables that hold JSON cost far more to parse than to read. One that is a single small file is
-# usually a single row group as well, and would be parsed by one task unless it is dealt out first.
-_JSON_TABLES = ("posting_pages", "disclosure_items", "disclosure_pages")
-_SMALL_FILE_BYTES = 32 * 2**20
-_BYTES_PER_TASK = 2**18
+# The day, and optionally the time, in the name of the file or folder that holds one export.
+_EXPORT_NAME = r"/waitlist_sheet\.csv/[^/]*?(\d{4}-\d\d-\d\d)(?:T(\d{6}))?"
 
 
 @dataclass(frozen=True)
@@ -69,31 +70,37 @@ class RawTables:
     """A folder with one file or subfolder per table: ``tables["link_reviews"]``.
 
     A table is ``<name>.parquet`` or, as it was downloaded, JSON arrays in ``<name>.json``. The
-    sheet's downloads are headerless CSV in ``waitlist_sheet.csv``, one file per export.
+    sheet's downloads are headerless CSV in ``waitlist_sheet.csv``. There, each export is a file or
+    a folder of files named for its UTC time, such as ``2024-06-24`` or ``2024-06-24T113000``. All
+    files without such a name together are the export of ``undated_export_time``.
     """
 
     spark: SparkSession
     folder: str
+    undated_export_time: datetime = DEFAULT_SETTINGS.run_time
 
     def __getitem__(self, name: str) -> DataFrame:
         folder = Location(self.spark, self.folder)
         stored = folder / f"{name}.parquet"
         downloaded = folder / f"{name}.{'csv' if name == 'waitlist_sheet' else 'json'}"
         if stored.exists() or not downloaded.exists():
-            return self._read_stored(name, stored)
-        return self._read_downloaded(name, downloaded)
+            return self.spark.read.schema(SCHEMAS[name]).parquet(stored.path)
+        if name == "waitlist_sheet":
+            return self._read_exports(downloaded)
+        return self._read_json(name, downloaded)
 
-    def _read_downloaded(self, name: str, location: Location) -> DataFrame:
+    def _read_json(self, name: str, location: Location) -> DataFrame:
         """The source's files as the table. Rows count as arrived when their file was written."""
-        read = read_headerless_csv if location.name.endswith(".csv") else read_json_array
-        records = read(self.spark, location.path, FILE_SCHEMAS[name])
+        records = read_json_array(self.spark, location.path, FILE_SCHEMAS[name])
         columns = StructType.fromDDL(SCHEMAS[name]).names
         if len(records.columns) < len(columns):
             records = records.selectExpr("*", FILE_TIME)
         return records.toDF(*columns)
 
-    def _read_stored(self, name: str, location: Location) -> DataFrame:
-        table = self.spark.read.schema(SCHEMAS[name]).parquet(location.path)
-        size = location.size() if name in _JSON_TABLES and location.is_file() else 0
-        tasks = min(size // _BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
-        return table.repartition(tasks) if tasks > 1 and size <= _SMALL_FILE_BYTES else table
+    def _read_exports(self, location: Location) -> DataFrame:
+        records = read_headerless_csv(self.spark, location.path, FILE_SCHEMAS["waitlist_sheet"])
+        day, time = (F.regexp_extract("_metadata.file_path", _EXPORT_NAME, part) for part in (1, 2))
+        text = F.concat_ws(" ", day, F.rpad(time, 6, "0"))
+        named = F.when(day != "", F.to_timestamp_ntz(text, F.lit("yyyy-MM-dd HHmmss")))
+        exported_at = named.otherwise(time_literal(self.undated_export_time))
+        return records.withColumn("exported_at", exported_at)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from dataclasses import dataclass
 from functools import cached_property
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -27,9 +28,12 @@ class Location:
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):
@@ -38,9 +42,6 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
-    def is_file(self) -> bool:
-        return self._file_system.getFileStatus(self._hadoop_path).isFile()
-
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 
@@ -48,14 +49,14 @@ class Location:
         """The bytes in this file, or in all files below this folder."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
-    def glob(self, pattern: str, last: int | None = None) -> list[Location]:
-        """What matches ``pattern`` in this folder, in name order; or only the ``last`` few."""
-        found = self._file_system.globStatus((self / pattern)._hadoop_path) or []
-        first = 0 if last is None else max(len(found) - last, 0)
-        return [
-            Location(self.spark, found[index].getPath().toString())
-            for index in range(first, len(found))
-        ]
+    def glob(self, pattern: str) -> list[Location]:
+        """What matches ``pattern`` in this folder, in name order, from a single listing."""
+        found = self._file_system.globStatus((self / pattern)._hadoop_path)
+        if not found:
+            return []
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [Location(self.spark, path) for path in listing.split("\0")]
 
     def read_text(self) -> str:
         stream = self._file_system.open(self._hadoop_path)
@@ -73,9 +74,29 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Make a new file appear with its whole text at once. An existing file is an error."""
+        self._draft(text).rename(self)
+
+    def replace_text(self, text: str) -> None:
+        """Create or replace a file in one step, so that a reader finds the old text or the new."""
+        if self._file_system.getUri().getScheme() == "file":
+            # Hadoop would first delete a local file, and keeps its checksum in a second one.
+            target = Path(self._hadoop_path.toUri().getPath())
+            draft = target.with_name(f"{target.name}.{uuid4().hex}.draft")
+            draft.write_text(text, encoding="utf-8")
+            draft.replace(target)
+            return
+        option = self._java("org.apache.hadoop.fs.Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE
+        context = self._java("org.apache.hadoop.fs.FileContext").getFileContext(
+            self._file_system.getUri(), self._file_system.getConf()
+        )
+        context.rename(self._draft(text)._hadoop_path, self._hadoop_path, options)
+
+    def _draft(self, text: str) -> Location:
         draft = Location(self.spark, f"{self.path}.{uuid4().hex}.draft")
         draft.write_text(text)
-        draft.rename(self)
+        return draft
 
     def rename(self, target: Location) -> None:
         if target.exists():

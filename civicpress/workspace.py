@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import SparkSession
 
 from civicpress.sinks.models import SavedModel
-from civicpress.sinks.snapshots import Snapshot
+from civicpress.sinks.snapshots import Publication, Snapshot
 from civicpress.sinks.tables import KeyedTable, PartitionedTable
 from civicpress.sinks.versions import CSV, JSON_ARRAYS, PARQUET, FileFormat
 from civicpress.storage import Location, scratch_folder
@@ -48,13 +48,13 @@ class Workspace:
         """A finished table, stored before it is tested and published."""
         return self._snapshot("marts", name)
 
-    def feed(self, name: str) -> Snapshot:
+    def feed(self, name: str) -> Publication:
         """JSON arrays for a map to import."""
-        return self._snapshot("feeds", name, JSON_ARRAYS)
+        return Publication(self.root / "feeds" / name, JSON_ARRAYS, self.label)
 
-    def dataset(self, name: str) -> Snapshot:
+    def dataset(self, name: str) -> Publication:
         """CSV files for an open-data portal."""
-        return self._snapshot("datasets", name, CSV)
+        return Publication(self.root / "datasets" / name, CSV, self.label)
 
     def quarantine(self, name: str) -> Snapshot:
         """The input that the last run set aside, with its raw values."""

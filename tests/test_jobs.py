@@ -102,7 +102,9 @@ def test_scheduled_refreshes_follow_a_weekly_run_without_undoing_it(tables, work
     weekly = replace(DEFAULT_SETTINGS, run_time=DAYS[-2] + timedelta(hours=1))
     postings.refresh(tables["posting_pages"], workspace.labelled(weekly.run_label), weekly)
     log = postings.catch_up(tables["posting_pages"], workspace, DEFAULT_SETTINGS)
-    assert_same_rows(log.select("run_at"), [(DAYS[-1],)])
+    shown = workspace.dataset("city_jobs").current().rows
+    overtaken = [(day, None, None, None) for day in DAYS[:-1]]
+    assert_same_rows(log, [*overtaken, (DAYS[-1], shown, 0, 0)])
 
 
 def test_backfills_and_map_imports_can_be_stopped_and_repeated(tables, workspace):

@@ -108,9 +108,14 @@ def test_merges_give_the_same_table_in_any_order_and_when_repeated(spark):
         assert_same_rows(merged, expected)
 
 
-def test_a_column_with_too_many_values_is_no_calendar(spark):
-    with pytest.raises(ValueError, match="too many distinct values"):
-        aggregates.calendar_of(spark.range(aggregates.MAX_CALENDAR_ENTRIES + 1), "id")
+def test_a_calendar_may_be_of_any_length(spark):
+    start, minute = datetime(2024, 1, 1), timedelta(minutes=1)
+    times = spark.range(120_000).selectExpr(f"TIMESTAMP_NTZ '{start}' + id * INTERVAL 1 MINUTE at")
+    calendar = aggregates.calendar_of(times.union(times), "at")
+    due = aggregates.times_after(calendar, start + 119_993 * minute, per_visit=3)
+    assert list(due) == [start + n * minute for n in range(119_994, 120_000)]
+    gaps = aggregates.with_next_time(calendar, "next").selectExpr("next - at AS gap")
+    assert_same_rows(gaps.groupBy("gap").count(), [(minute, 119_999), (None, 1)])
 
 
 def test_every_declared_test_runs_although_others_fail(spark):

@@ -4,13 +4,16 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from civicpress.operators.joins import lookup
 from civicpress.plans.disclosures.queries import current_holdings, disclosure_holdings
 from civicpress.plans.postings.queries import city_jobs
+from civicpress.plans.postings.staging import board_fetches
 from civicpress.plans.restaurants.queries import open_restaurants
 from civicpress.plans.waitlists.queries import school_waitlists
 from civicpress.session import session_conf
+from civicpress.sources.tables import RawTables
 
 # As on a cluster, where no table is small enough to broadcast.
 LARGE_TABLES = {
@@ -53,7 +56,27 @@ def test_restaurant_filters_and_columns_reach_the_scans(spark, tiny_dir, plan_of
 def test_holdings_take_one_shuffle_and_parse_their_json_once(spark, tiny_dir, plan_of):
     holdings = disclosure_holdings(spark, tiny_dir)
     assert plan_of(holdings).count("Exchange") == 1
-    assert plan_of(holdings, "formatted").count("from_json") == 1
+    assert plan_of(holdings, "formatted").count("StructField(refused") == 1
+
+
+def test_only_the_bodies_of_twice_landed_pages_are_grouped(spark, sample_dir):
+    pages = RawTables(spark, sample_dir)["posting_pages"]
+    copies = pages.groupBy(*pages.columns).count().where("count > 1").agg(F.sum("count")).first()[0]
+    fetches = board_fetches(pages)
+    records = fetches.records(fetches.complete(), "id string")
+    with session_conf(spark, {"spark.sql.adaptive.enabled": "false"}):
+        records.collect()
+        nodes = [records._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes += map(node.children().apply, range(node.children().size()))
+    exchanges = [node for node in nodes if node.nodeName() == "Exchange"]
+    shuffled = sum(node.metrics().apply("shuffleRecordsWritten").value() for node in exchanges)
+    assert 0 < shuffled <= copies < pages.count() / 5
+
+
+def test_stored_records_are_not_parsed_again(spark, tiny_dir, plan_of):
+    fetches = board_fetches(RawTables(spark, tiny_dir)["posting_pages"], "id string")
+    assert "from_json" not in plan_of(fetches.records(fetches.complete(), "id string"))
 
 
 def test_lookup_lets_spark_split_a_hot_key(spark, plan_of):

@@ -79,6 +79,7 @@ STATEMENTS = {
     disclosures.disclosure_loan_details: disclosures_sql.LOAN_DETAILS,
     disclosures.disclosure_holdings: disclosures_sql.DISCLOSURE_HOLDINGS,
     disclosures.disclosure_holdings_dataset: disclosures_sql.DISCLOSURE_HOLDINGS,
+    disclosures.disclosure_pages_to_dataset: disclosures_sql.HOLDINGS_FROM_PAGES,
     disclosures.disclosure_refresh_upsert: disclosures_sql.MERGED_ITEMS,
     disclosures.current_holdings: disclosures_sql.CURRENT_HOLDINGS,
     disclosures.gift_totals_by_source: disclosures_sql.GIFT_TOTALS,

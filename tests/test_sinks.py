@@ -4,7 +4,7 @@ import csv
 import json
 from datetime import date, datetime
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -14,8 +14,8 @@ from civicpress.session import session_conf
 from civicpress.sinks.snapshots import BrokenKey, ChangedColumnType, materialize, publish_snapshot
 from civicpress.sinks.tables import KeyedTable
 from civicpress.sinks.versions import NeverWritten
-from civicpress.storage import checkpointed, scratch_folder
-from tests.support import assert_same_rows, data_files, frame
+from civicpress.storage import Location, checkpointed, scratch_folder
+from tests.support import Stopped, assert_same_rows, data_files, frame, stopping_before_commit
 
 COLUMNS = "text string, count int, amount double, flag boolean, day date, at timestamp_ntz"
 TEXTS = [' "quoted", \\ ', "two\r\nlines\n", "\r", "#first", "007", "é😀 ", "\0", "\\N", ""]
@@ -44,7 +44,6 @@ def test_a_feed_is_plain_json_with_every_column(spark, workspace):
     assert_same_rows(feed.read(), ROWS)
     (file,) = data_files(feed)
     objects = json.loads(file.read_bytes())
-    assert file.suffix == ".json"
     assert [found["text"] for found in objects] == [row[0] for row in ROWS]
     assert list(objects[0].values())[1:] == [
         *(7, 12345678.9, True),
@@ -65,6 +64,56 @@ def test_every_file_of_a_split_feed_is_a_whole_array(spark, workspace):
     assert [len(json.loads(file.read_bytes())) for file in data_files(feed)] == [26]
 
 
+def test_publishing_touches_no_more_paths_for_more_files(spark, workspace):
+    def paths_touched(name: str, rows_per_file: int) -> int:
+        with patch.object(Location, "_java", autospec=True, side_effect=Location._java) as calls:
+            workspace.feed(name).replace(spark.range(0, 60, 1, 2), rows_per_file=rows_per_file)
+        return calls.call_count
+
+    assert paths_touched("few", 30) == paths_touched("many", 1)
+    assert len(data_files(workspace.feed("many"))) == 60
+
+
+def test_a_stop_while_writing_the_index_leaves_the_old_one(spark, workspace):
+    def stop_halfway(file: Path, text: str, encoding: str) -> None:
+        file.write_bytes(text[:9].encode(encoding))
+        raise Stopped
+
+    workspace.dataset("places").replace(places(spark, "old"))
+    dataset = workspace.labelled("run").dataset("places")
+    with patch.object(Path, "write_text", stop_halfway), pytest.raises(Stopped):
+        dataset.replace(places(spark, "new"))
+    assert_same_rows(dataset.read_announced(), [("old", 1)])
+    assert dataset.replace(places(spark, "new")).number == 2
+    assert_same_rows(dataset.read_announced(), [("new", 1)])
+
+
+def test_a_file_is_replaced_on_other_file_systems_too(spark, tmp_path):
+    hadoop = spark._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.remote.link./data", tmp_path.as_uri())
+    file = Location(spark, "viewfs://remote/data/index.json")
+    for text in ("old", "new"):
+        file.replace_text(text)
+        assert file.read_text() == text
+
+
+def test_readers_see_only_the_attempts_that_succeed(spark, workspace):
+    dataset, three = workspace.dataset("places"), places(spark, "a", "b", "c")
+    assert publish_snapshot(three, dataset, "id").number == 1
+    assert publish_snapshot(places(spark, "a", "b"), dataset).number == 2
+    failing = [
+        (ChangedColumnType, three.withColumn("size", F.lit("1"))),
+        (BrokenKey, places(spark, "a", "a", "c")),
+        (Stopped, three),
+    ]
+    for error, rows in failing:
+        with stopping_before_commit("datasets/places", 3), pytest.raises(error):
+            publish_snapshot(rows, dataset)
+        assert dataset.read().count() == dataset.read_announced().count() == 2
+    assert publish_snapshot(places(spark), dataset).number == 3
+    assert dataset.read_announced().isEmpty()
+
+
 def test_a_dataset_is_plain_csv_with_a_header_in_every_file(spark, workspace):
     dataset = workspace.dataset("odd")
     version = dataset.replace(frame(spark, COLUMNS, ROWS).repartition(2))

@@ -2,7 +2,7 @@
 
 import json
 import os
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -18,7 +18,6 @@ from civicpress.sources.prior import read_prior_snapshot
 from civicpress.sources.scans import scan_prefiltered
 from civicpress.sources.tables import RawTables
 from civicpress.storage import Location
-from tests.awkward_tables import write_tables
 from tests.support import assert_matches_sql, assert_same_rows, data_files, frame, raw_table
 
 
@@ -96,10 +95,7 @@ def test_downloaded_files_read_like_the_stored_tables(spark, folder_of):
         }
     )
     exported_at = datetime(2024, 6, 24, 11, 30)
-    written = exported_at.replace(tzinfo=UTC).timestamp()
-    os.utime((folder / "waitlist_sheet.csv").path, (written, written))
-
-    tables = RawTables(spark, folder.path)
+    tables = RawTables(spark, folder.path, exported_at)
     registry = tables["business_registry"].select("uniqueid", "location_point.coordinates")
     assert_same_rows(registry, [("B1", ["1.5", "2"])])
     items = tables["disclosure_items"].select("id", "filer_name", "report_year")
@@ -108,11 +104,26 @@ def test_downloaded_files_read_like_the_stored_tables(spark, folder_of):
     assert_same_rows(latest_export(tables["waitlist_sheet"]), [sheet_row])
 
 
-def test_a_single_file_of_pages_is_parsed_by_several_tasks(spark, tmp_path):
-    pages = [{"page_offset": offset, "body": os.urandom(5000).hex()} for offset in range(100)]
-    table = RawTables(spark, write_tables(tmp_path, {"posting_pages": pages}))["posting_pages"]
-    assert table.rdd.getNumPartitions() == min(3, spark.sparkContext.defaultParallelism)
-    assert_same_rows(table.select("page_offset"), zip(range(100)))
+def test_an_export_is_all_its_files_whenever_they_were_written(spark, tmp_path):
+    files = ["2024-06-24T113000/a.csv", "2024-06-24T113000/b.csv", "sheet-2024-06-17.csv", "c", "d"]
+    for age, name in enumerate(files):
+        file = tmp_path / "2031-01-01" / "waitlist_sheet.csv" / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(f"{age},,Alder,,,,,,,\n")
+        os.utime(file, (age, age))
+    undated = datetime(2024, 6, 1)
+    sheet = RawTables(spark, str(tmp_path / "2031-01-01"), undated)["waitlist_sheet"]
+    exports = [(datetime(2024, 6, 24, 11, 30), 2), (datetime(2024, 6, 17), 1), (undated, 2)]
+    assert_same_rows(sheet.groupBy("exported_at").count(), exports)
+    assert_same_rows(latest_export(sheet).select("concat_key"), zip("01"))
+
+
+def test_any_number_of_columns_is_reported(folder_of):
+    names = [f"c{number}" for number in range(csv_files.MAX_TYPED_COLUMNS + 1)]
+    body = f"{','.join(names)}\n{','.join('1' * len(names))}\n"
+    inferred = csv_files.read_csv_inferred(folder_of(wide=body))
+    assert_same_rows(inferred.columns, [(name, "bigint", 1, 0) for name in names])
+    assert inferred.rows.first().cells == dict.fromkeys(names, "1")
 
 
 def test_a_cap_is_never_silent(spark):
