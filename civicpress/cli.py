@@ -11,9 +11,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from civicpress.learning import queries as learning
+from civicpress.plans.disclosures import jobs as disclosure_jobs
 from civicpress.plans.disclosures import queries as disclosures
 from civicpress.plans.landing import queries as landing
-from civicpress.plans.marts import UnknownDataset, export_feeds, publish_datasets
+from civicpress.plans.marts import MARTS, Mart, UnknownDataset, export_feeds, publish_datasets
 from civicpress.plans.postings import jobs as posting_jobs
 from civicpress.plans.postings import queries as postings
 from civicpress.plans.refresh import queries as refresh
@@ -29,8 +30,8 @@ from civicpress.sinks.versions import NeverWritten
 from civicpress.sources.tables import RawTables
 from civicpress.storage import Location
 from civicpress.streaming import queries as streaming
-from civicpress.streaming.jobs import FOLLOWED_TABLES, follow_inbox
-from civicpress.streaming.runner import Streams
+from civicpress.streaming.jobs import FOLLOWED_TABLES, FixedRunDate, follow_inbox
+from civicpress.streaming.runner import BATCH_BYTES, Streams
 from civicpress.workspace import Workspace
 
 _QUERY_MODULES = (
@@ -68,14 +69,32 @@ def _settings(args: argparse.Namespace) -> Settings:
     return Settings(**{name: value for name, value in given.items() if value is not None})
 
 
+def _declared_mart(text: str) -> Mart:
+    name, _, rest = text.partition(":")
+    tags, _, primary_key = rest.partition(":")
+    return Mart.tagged(name, *filter(None, tags.split(",")), primary_key=primary_key or None)
+
+
+def _marts(args: argparse.Namespace) -> list[Mart]:
+    return list({mart.name: mart for mart in (*MARTS, *args.mart)}.values())
+
+
 def _public(spark: SparkSession, args: argparse.Namespace) -> Workspace | None:
     return Workspace.at(spark, args.public) if args.public else None
 
 
 def _weekly(spark: SparkSession, args: argparse.Namespace) -> int:
     """Land, build, test and publish all four marts. The same --run-time resumes a stopped run."""
-    tables, workspace = RawTables(spark, args.data), Workspace.at(spark, args.output)
-    stages = refresh_all(tables, workspace, _settings(args), _public(spark, args), args.stop_after)
+    workspace = Workspace.at(spark, args.output)
+    stages = refresh_all(
+        RawTables(spark, args.data, args.run_time),
+        workspace,
+        _settings(args),
+        _public(spark, args),
+        args.stop_after,
+        _marts(args),
+        args.enforce_keys,
+    )
     print(f"finished: {', '.join(stages)}" if stages else "this run was already finished")
     if "test" in stages:
         workspace.report(TEST_REPORT).read().show(truncate=False)
@@ -89,6 +108,13 @@ def _refresh_jobs(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _refresh_disclosures(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Land fetched disclosure pages, then build and publish the holdings dataset."""
+    pages = RawTables(spark, args.data)["disclosure_pages"]
+    disclosure_jobs.refresh(pages, Workspace.at(spark, args.output), _settings(args))
+    return 0
+
+
 def _test(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run the declared data tests; exits with 1 if any fails."""
     results = restaurants.run_data_tests(spark, args.data, _settings(args))
@@ -99,20 +125,20 @@ def _test(spark: SparkSession, args: argparse.Namespace) -> int:
 def _export_feeds(spark: SparkSession, args: argparse.Namespace) -> int:
     """Write every stored mart that is a map feed as JSON arrays."""
     workspace = Workspace.at(spark, args.output)
-    export_feeds(workspace, public=_public(spark, args), single_file=args.single_file)
+    export_feeds(workspace, _marts(args), _public(spark, args), args.single_file, args.enforce_keys)
     return 0
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> int:
     """Publish the named stored marts, or all of the portal's, as CSV datasets."""
-    publish_datasets(Workspace.at(spark, args.output), args.names, enforce_keys=args.enforce_keys)
+    publish_datasets(Workspace.at(spark, args.output), args.names, _marts(args), args.enforce_keys)
     return 0
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
     """Bring a table up to date with the Parquet files that are new in an inbox folder."""
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    streams = Streams(Workspace.at(spark, args.output), trigger, args.partitions)
+    streams = Streams(Workspace.at(spark, args.output), trigger, args.partitions, args.batch_bytes)
     inbox, tables = Location(spark, args.inbox), RawTables(spark, args.data)
     follow_inbox(args.job, inbox, tables, streams, _settings(args))
     return 0
@@ -141,6 +167,12 @@ def _add_run_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--employment-types", nargs="+", metavar="TYPE")
     command.add_argument("--job-classes", nargs="*", metavar="CODE", help="none allows every class")
     command.add_argument("--job-url-base", metavar="URL")
+    command.add_argument(
+        "--one-prior-per-waitlist", action="store_true", help="keep repeated lists from multiplying"
+    )
+    command.add_argument(
+        "--disclosures-from-pages", action="store_true", help="land fetched pages, not stored items"
+    )
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -156,6 +188,7 @@ def _parser() -> argparse.ArgumentParser:
 
     weekly = add("weekly", _weekly)
     jobs = add("refresh-jobs", _refresh_jobs)
+    holdings = add("refresh-disclosures", _refresh_disclosures)
     test = add("test", _test)
     feeds = add("export-feeds", _export_feeds)
     publish = add("publish", _publish)
@@ -163,20 +196,30 @@ def _parser() -> argparse.ArgumentParser:
     query = add("query", _query)
     commands.add_parser("list", help="List the named queries.")
 
-    for command in (weekly, jobs, test, stream, query):
+    for command in (weekly, jobs, holdings, test, stream, query):
         _add_run_options(command)
-    for command in (weekly, jobs, feeds, publish, stream, query):
+    for command in (weekly, jobs, holdings, feeds, publish, stream, query):
         command.add_argument("--output", required=command is not query, help="the workspace folder")
     for command in (weekly, feeds):
         command.add_argument("--public", help="a second folder that gets a copy of the feeds")
+    for command in (weekly, feeds, publish):
+        command.add_argument("--enforce-keys", action="store_true", help="refuse broken keys")
+        command.add_argument(
+            "--mart",
+            action="append",
+            default=[],
+            type=_declared_mart,
+            metavar="NAME:TAGS[:KEY]",
+            help="a further stored mart to publish, such as facilities:feed,portal:id",
+        )
     weekly.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
     feeds.add_argument("--single-file", action="store_true", help="one file per feed")
     publish.add_argument("names", nargs="*")
-    publish.add_argument("--enforce-keys", action="store_true", help="refuse null or repeated keys")
     stream.add_argument("job", choices=FOLLOWED_TABLES)
     stream.add_argument("--inbox", required=True, help="the folder that new raw rows arrive in")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '5 minutes'")
     stream.add_argument("--partitions", type=int, help="of the job's state; fixed at first start")
+    stream.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="of input per batch")
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--save", help="a new folder for the result, as Parquet")
     return parser
@@ -194,6 +237,6 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("civicpress").setLevel(logging.INFO)
     try:
         return args.run(spark or build_session(), args)
-    except (UnknownDataset, RefusedPublication, NeverWritten) as refusal:
+    except (UnknownDataset, RefusedPublication, NeverWritten, FixedRunDate) as refusal:
         print(f"error: {refusal}", file=sys.stderr)
         return 1

@@ -25,6 +25,12 @@ FOLLOWED_TABLES = {
     "waitlist_moves": "waitlist_sheet",
     "registry_file_ledger": "landed_files",
 }
+# The jobs whose result is as of one run date.
+FIXED_DATE_JOBS = ("open_restaurants",)
+
+
+class FixedRunDate(ValueError):
+    """A job that is tied to its run date was asked to run on past it."""
 
 
 def named_job(name: str, tables: RawTables, settings: Settings) -> Job:
@@ -47,5 +53,7 @@ def follow_inbox(
     name: str, inbox: Location, tables: RawTables, streams: Streams, settings: Settings
 ) -> None:
     """Run a job on the files in ``inbox`` that it has not seen, for as long as its trigger says."""
-    stream = read_inbox(inbox, SCHEMAS[FOLLOWED_TABLES[name]])
+    if name in FIXED_DATE_JOBS and not streams.trigger.get("availableNow"):
+        raise FixedRunDate(f"{name} ignores rows after its run date, so it cannot keep running")
+    stream = read_inbox(inbox, SCHEMAS[FOLLOWED_TABLES[name]], streams.batch_bytes)
     await_all(named_job(name, tables, settings)(stream, streams))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civicpress.functions.keys import fingerprint
-from civicpress.operators.aggregates import append_batches
+from civicpress.operators.aggregates import first_of_each
 from civicpress.plans.landing.registry_updates import UPDATE_COLUMNS
 from civicpress.session import concurrently
 from civicpress.sources.json_files import with_json_records
@@ -21,17 +21,12 @@ RECORDS = "registry_file_records"
 def ingest_registry_files(files: DataFrame, streams: Streams) -> list[StreamingQuery]:
     """Load each distinct text into ``RECORDS`` once, and account for all files in the ``LEDGER``.
 
-    A text that the ledger knows is not even parsed. A broken one is quarantined. Files of other
-    sources are passed over.
+    Spark's state holds what is known of each text, so no batch reads either table. A broken text
+    is quarantined once. Files of other sources are passed over.
     """
 
-    def write(landed: DataFrame, batch: Workspace) -> None:
-        ledger = batch.keyed_table(*LEDGER)
-        known = [ledger.rows_for(landed)] if ledger.latest() else []
-        texts = landed.groupBy("digest", "body").agg(F.min("file_id").alias("file_id"))
-        for entries in known:
-            texts = texts.join(entries, "digest", "left_anti")
-        with cached(with_json_records(texts, f"struct<{UPDATE_COLUMNS}>")) as new:
+    def load(unseen: DataFrame, batch: Workspace) -> None:
+        with cached(with_json_records(unseen, f"struct<{UPDATE_COLUMNS}>")) as new:
             records = new.where("is_good").select("digest", F.inline("records"))
             broken = new.where("NOT is_good").select("file_id", "body")
             concurrently(
@@ -39,24 +34,20 @@ def ingest_registry_files(files: DataFrame, streams: Streams) -> list[StreamingQ
                 partial(batch.partitioned_table(RECORDS).append, records),
                 partial(batch.quarantine_log("streamed_registry_files").append, broken),
             )
-            # The ledger goes last: a repeated batch must still find its texts to be new.
-            ledger.upsert(_entries(landed, new, known))
 
     registry = files.where("source_name = 'registry'").withColumn("digest", fingerprint("body"))
-    return [streams.start(LEDGER.name, registry, write)]
-
-
-def _entries(landed: DataFrame, new: DataFrame, known: list[DataFrame]) -> DataFrame:
-    arrivals = landed.selectExpr("digest", "file_id", "landed_at AS first_landed", "1L AS copies")
-    verdicts = new.selectExpr("digest", "is_good", "if(is_good, size(records), 0L) AS records")
-    return (
-        append_batches(arrivals, verdicts, *known)
+    ledger = (
+        with_json_records(registry, "struct<>")
         .groupBy("digest")
         .agg(
             F.min("file_id").alias("file_id"),
-            F.min("first_landed").alias("first_landed"),
-            F.sum("copies").alias("copies"),
+            F.min("landed_at").alias("first_landed"),
+            F.count("*").alias("copies"),
             F.max("is_good").alias("is_good"),
-            F.max("records").alias("records"),
+            F.expr("max(if(is_good, size(records), 0L)) AS records"),
         )
     )
+    return [
+        streams.start(RECORDS, first_of_each(registry, "digest"), load),
+        streams.upsert(LEDGER, ledger),
+    ]

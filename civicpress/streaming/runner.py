@@ -19,6 +19,8 @@ from civicpress.sinks.versions import Version, VersionedFolder
 from civicpress.storage import Location
 from civicpress.workspace import Workspace
 
+BATCH_BYTES = 64 * 2**30
+
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -50,9 +52,15 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def read_inbox(folder: Location, schema: StructType | str) -> DataFrame:
-    """The rows of the Parquet files that are, and will be, dropped anywhere below ``folder``."""
-    return folder.spark.readStream.schema(schema).parquet(folder.path, recursiveFileLookup=True)
+def read_inbox(
+    folder: Location, schema: StructType | str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """The rows of the Parquet files that are, and will be, dropped anywhere below ``folder``.
+
+    A backlog is worked off in batches of about ``batch_bytes``, each saved before the next.
+    """
+    reader = folder.spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(folder.path, recursiveFileLookup=True)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
@@ -80,6 +88,7 @@ class Streams:
     workspace: Workspace
     trigger: Mapping[str, object] = field(default_factory=lambda: {"availableNow": True})
     partitions: int | None = None
+    batch_bytes: int = BATCH_BYTES
 
     def start(
         self, name: str, stream: DataFrame, write: BatchWriter, output_mode: str = "append"

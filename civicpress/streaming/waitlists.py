@@ -5,10 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civicpress.operators.columns import snapshot_delta
-from civicpress.operators.ordering import top_per_group
-from civicpress.plans.waitlists.staging import LIST_KEYS, weekly_readings
+from civicpress.plans.waitlists.staging import LIST_KEYS, listed_rows
 from civicpress.streaming.runner import KeptTable, Streams
-from civicpress.workspace import Workspace
 
 LATEST_MOVES = KeptTable("waitlist_moves", list(LIST_KEYS))
 
@@ -16,35 +14,21 @@ LATEST_MOVES = KeptTable("waitlist_moves", list(LIST_KEYS))
 def maintain_latest_moves(sheet: DataFrame, streams: Streams) -> list[StreamingQuery]:
     """Keep each waitlist's last two readings, and the move between them, in ``LATEST_MOVES``.
 
-    The table is the only state. A reading that has dropped out of the last two can never matter
-    again, and further rows of the other two can only raise their counts.
+    A list's state is its distinct lengths by export, so a batch touches only the lists it names.
     """
-    name, keys = LATEST_MOVES
-
-    def write(rows: DataFrame, batch: Workspace) -> None:
-        table = batch.keyed_table(name, keys)
-        readings = weekly_readings(rows).select(*keys, "exported_at", "current_waitlist")
-        if table.latest():
-            stored = table.rows_for(readings).selectExpr(
-                *keys, "stack(2, exported_at, current_waitlist, prior_exported_at, prior_waitlist)"
-            )
-            readings = readings.union(stored).where("exported_at IS NOT NULL")
-        table.upsert(_last_move(readings))
-
-    return [streams.start(name, sheet, write)]
-
-
-def _last_move(readings: DataFrame) -> DataFrame:
-    length = F.max("current_waitlist").alias("length")
-    merged = readings.groupBy(*LIST_KEYS, "exported_at").agg(length)
+    seen = F.collect_set(F.struct("exported_at", "current_waitlist"))
     last_two = (
-        top_per_group(merged, LIST_KEYS, [F.desc("exported_at")], 2, "age")
+        listed_rows(sheet)
         .groupBy(*LIST_KEYS)
-        .agg(
-            F.max("exported_at").alias("exported_at"),
-            F.expr("max(length) FILTER (WHERE age = 1) AS current_waitlist"),
-            F.expr("max(exported_at) FILTER (WHERE age = 2) AS prior_exported_at"),
-            F.expr("max(length) FILTER (WHERE age = 2) AS prior_waitlist"),
+        .agg(seen.alias("seen"))
+        .withColumn("now", F.array_max("seen"))
+        .selectExpr("*", "array_max(filter(seen, r -> r.exported_at < now.exported_at)) AS prior")
+        .selectExpr(
+            *LIST_KEYS,
+            "now.*",
+            "prior.exported_at AS prior_exported_at",
+            "prior.current_waitlist AS prior_waitlist",
         )
     )
-    return snapshot_delta(last_two, {"waitlist_change": ("current_waitlist", "prior_waitlist")})
+    moves = snapshot_delta(last_two, {"waitlist_change": ("current_waitlist", "prior_waitlist")})
+    return [streams.upsert(LATEST_MOVES, moves)]

@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from civicpress.cli import main, named_queries
+from civicpress.plans.disclosures.sql import HOLDINGS_FROM_PAGES
 from civicpress.plans.restaurants.sql import OPEN_RESTAURANTS
 from civicpress.sources.tables import RawTables
 from civicpress.streaming.sql import LATEST_MOVES
@@ -64,7 +65,22 @@ def test_refresh_jobs_takes_the_allow_lists(spark, tiny_dir, workspace):
 
 def test_stream_takes_what_is_in_the_inbox(spark, tiny_dir, workspace, tmp_path):
     inbox = str(tmp_path / "inbox")
-    RawTables(spark, tiny_dir)["waitlist_sheet"].write.parquet(inbox)
+    RawTables(spark, tiny_dir)["waitlist_sheet"].repartition(2).write.parquet(inbox)
     folders = ["--data", tiny_dir, "--inbox", inbox, "--output", workspace.root.path]
-    assert main(["stream", "waitlist_moves", *folders], spark) == 0
+    assert main(["stream", "open_restaurants", *folders, "--every", "1 hour"], spark) == 1
+    assert main(["stream", "waitlist_moves", *folders, "--batch-bytes", "1"], spark) == 0
+    assert workspace.keyed_table(*MOVES_TABLE).current().number == 2
     assert_matches_sql(workspace.keyed_table(*MOVES_TABLE).read(), LATEST_MOVES, tiny_dir)
+
+
+def test_the_commands_publish_an_added_mart_and_fetched_disclosures(spark, tiny_dir, workspace):
+    workspace.mart("shops").replace(spark.range(3))
+    added = ["--output", workspace.root.path, "--mart", "shops:feed,portal:id"]
+    weekly = ["weekly", "--data", tiny_dir, "--disclosures-from-pages", *RUN_TIME]
+    for command in (weekly, ["export-feeds"], ["publish", "shops", "--enforce-keys"]):
+        assert main([*command, *added], spark) == 0
+    assert workspace.feed("shops").current().number == 2
+    assert workspace.dataset("shops").current().number == 2
+    assert workspace.dataset("shops").current().primary_key == "id"
+    holdings = workspace.dataset("disclosure_holdings").read_announced()
+    assert_matches_sql(holdings, HOLDINGS_FROM_PAGES, tiny_dir)

@@ -3,12 +3,14 @@
 import json
 from datetime import date, datetime
 from itertools import count
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from civicpress.settings import DEFAULT_SETTINGS
+from civicpress.sinks.tables import KeyedTable
 from civicpress.sources.tables import RawTables
 from civicpress.streaming import disclosures, inspections, landed_files, postings, waitlists
 from civicpress.streaming.jobs import FOLLOWED_TABLES, follow_inbox
@@ -46,6 +48,10 @@ def deliver(spark, workspace, tmp_path):
     return run
 
 
+def without_reading_tables():
+    return patch.object(KeyedTable, "_read", side_effect=AssertionError("a kept table was read"))
+
+
 def visit(day: str) -> dict:
     site = {"dba": "ELM CAFE", "street_address_clean": "1 Oak Street"}
     return {**site, "inspection_date": day, "loaded_at": datetime(2024, 6, 25)}
@@ -118,7 +124,8 @@ def test_a_late_export_takes_its_place_between_two_readings(deliver, workspace):
         return {**row, "exported_at": datetime(2024, 6, day)}
 
     deliver("waitlist_moves", reading(3, "20"), reading(17, "9"))
-    deliver("waitlist_moves", reading(10, "14"), reading(17, "10"))
+    with without_reading_tables():
+        deliver("waitlist_moves", reading(10, "14"), reading(17, "10"))
     moves = workspace.keyed_table(*waitlists.LATEST_MOVES).read()
     found = moves.select("current_waitlist", "prior_waitlist", "waitlist_change")
     assert_same_rows(found, [(10, 14, -4)])
@@ -133,10 +140,21 @@ def test_a_file_is_loaded_once_although_the_ledger_was_not_written(deliver, work
         # The cut-off file is made up for this test.
         deliver(job, landed(5, sound), landed(6, "[{"), landed(7, "a,b", "sheet"))
     deliver(job)
-    deliver(job, landed(4, sound))
+    with without_reading_tables():
+        deliver(job, landed(4, sound))
 
     ledger = workspace.keyed_table(*landed_files.LEDGER).read()
     found = ledger.select("file_id", "copies", "is_good", "records")
     assert_same_rows(found, [(4, 2, True, 1), (6, 1, False, 0)])
     assert workspace.partitioned_table(landed_files.RECORDS).read().count() == 1
     assert_same_rows(workspace.quarantine_log("streamed_registry_files").read(), [(6, "[{")])
+
+
+@pytest.mark.parametrize("job", ["new_postings", "disclosure_item_status"])
+def test_unreadable_pages_are_quarantined(deliver, workspace, job):
+    # The error page and the cut-off one are made up for this test.
+    broken = ["<html>Busy</html>", '{"items": [{"id"']
+    page = dict(board_id=1, agency_id=1, fetched_at=datetime(2024, 6, 1), page_offset=0, page_no=1)
+    deliver(job, *({**page, "body": body} for body in [*broken, '{"items": [], "content": []}']))
+    quarantined = workspace.quarantine_log(FOLLOWED_TABLES[job]).read()
+    assert_same_rows(quarantined.select("body"), zip(broken))
