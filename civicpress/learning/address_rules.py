@@ -8,6 +8,7 @@ abbreviation, but it stays on its own street, whereas a true rule turns up on ma
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicpress.functions import ColumnOrName
 from civicpress.functions.keys import address_key, name_key
 from civicpress.operators.aggregates import append_batches
 from civicpress.operators.columns import evaluate_once
@@ -15,12 +16,13 @@ from civicpress.operators.filters import drop_blank
 from civicpress.operators.joins import SITE_KEYS, with_site_keys
 from civicpress.storage import checkpointed
 
+FOLDS = 5
+
 _RULE = ["rule_kind", "pattern", "replacement"]
-# A key starts with a house number and a street's name; what follows them may be rewritten.
-_FIXED_WORDS = 2
+_OUTCOMES = ("matches", "mismatches")
 
 
-def _tokens(key: str) -> Column:
+def _tokens(key: ColumnOrName) -> Column:
     return F.regexp_extract_all(key, F.lit(r"(,|[^\s,]+)"))
 
 
@@ -36,43 +38,82 @@ def _unit_pattern(tokens: str) -> str:
 def mine_rules(reviews: DataFrame, min_streets: int = 3, min_precision: float = 0.8) -> DataFrame:
     """The rules that judged pairs support on at least ``min_streets`` streets.
 
-    ``matches`` counts the confirmed pairs that need a rule. ``mismatches`` counts rejected pairs of
-    one name that it would bring closer; those of two names stay apart whatever their address.
+    A street is the words that both addresses have, numbers aside. ``matches`` counts the confirmed
+    pairs that need a rule. ``mismatches`` counts rejected pairs of one name and house that it would
+    bring closer; others stay apart whatever the rule. ``precision`` gives each street one vote.
+
+    The streets also fall into folds. ``held_out_matches`` and ``held_out_mismatches`` count the
+    pairs of those folds without which the rule would still have been mined.
+    """
+    folds = checkpointed(
+        _evidence(reviews)
+        .groupBy(*_RULE, "street")
+        .agg(F.expr("count_if(is_match) AS matches"), F.expr("count_if(NOT is_match) mismatches"))
+        .groupBy(*_RULE, F.pmod(F.xxhash64("street"), F.lit(FOLDS)).alias("fold"))
+        .agg(
+            *[F.sum(name).alias(name) for name in _OUTCOMES],
+            F.expr("count_if(matches > 0) AS streets"),
+            F.expr("sum(matches / (matches + mismatches)) AS votes"),
+            F.count("*").alias("voters"),
+        )
+    )
+    totals = folds.groupBy(*_RULE).agg(
+        *[F.sum(name).alias(f"all_{name}") for name in ("streets", "votes", "voters")]
+    )
+    mined_without = f"""all_streets - streets >= {min_streets}
+        AND all_votes - votes >= {min_precision} * (all_voters - voters)"""
+    held_out = [f"sum(if({mined_without}, {name}, 0)) AS held_out_{name}" for name in _OUTCOMES]
+    rules = (
+        folds.join(totals, _RULE)
+        .groupBy(*_RULE)
+        .agg(
+            *[F.sum(name).alias(name) for name in (*_OUTCOMES, "streets")],
+            F.expr("sum(votes) / sum(voters) AS precision"),
+            *map(F.expr, held_out),
+        )
+    )
+    return rules.where((F.col("streets") >= min_streets) & (F.col("precision") >= min_precision))
+
+
+def _evidence(reviews: DataFrame) -> DataFrame:
+    """One row per judged pair of differing keys and rule that it suggests.
+
+    The words are lined up from the front. Where that fails, as after a word that only one key has,
+    they are lined up from the end.
     """
     pairs = evaluate_once(
         reviews.where("is_match IS NOT NULL"),
-        a=address_key("registry_address"),
-        b=address_key("inspection_address"),
+        a=_tokens(address_key("registry_address")),
+        b=_tokens(address_key("inspection_address")),
     )
     same_name = name_key("registry_name") == name_key("inspection_name")
     pairs = pairs.where((F.col("a") != F.col("b")) & (F.col("is_match") | same_name))
-    lined_up = evaluate_once(
-        pairs.select("a", "b", "is_match").distinct(), a=_tokens("a"), b=_tokens("b")
-    ).where(f"slice(a, 1, {_FIXED_WORDS}) = slice(b, 1, {_FIXED_WORDS})")
-
-    abbreviations = r"""zip_with(a, b, (x, y) -> if(
-        length(x) <> length(y) AND left(x, 1) = left(y, 1) AND (x || y) RLIKE r'\A\p{L}+\z',
-        struct('abbreviation' AS rule_kind, if(length(x) > length(y), x, y) AS pattern,
-               if(length(x) > length(y), y, x) AS replacement),
-        NULL))"""
+    alike = r"left(x, 1) = left(y, 1) AND (x || y) RLIKE r'\A\p{L}+\z'"
+    clashes = f"zip_with(a, b, (x, y) -> (x = y OR {alike}) IS FALSE)"
+
+    def abbreviations(a: str, b: str) -> str:
+        return f"""zip_with({a}, {b}, (x, y) -> if(
+            {alike} AND length(x) <> length(y)
+                AND NOT array_contains(a, y) AND NOT array_contains(b, x),
+            struct('abbreviation' AS rule_kind, if(length(x) > length(y), x, y) AS pattern,
+                   if(length(x) > length(y), y, x) AS replacement),
+            NULL))"""
+
+    from_the_end = f"if(lines_up, array(), {abbreviations('reverse(a)', 'reverse(b)')})"
     left_over = "slice(a, size(b) + 1, size(a)) || slice(b, size(a) + 1, size(b))"
-    # What is left over counts as a unit only if the words before it agree, abbreviated or not.
-    unit = f"""if(size(a) <> size(b) AND NOT array_contains(
-                      zip_with(a, b, (x, y) -> (left(x, 1) <> left(y, 1)) IS TRUE), true),
+    unit = f"""if(lines_up AND size(a) <> size(b) AND arrays_overlap(a, b),
         struct('unit' AS rule_kind, {_unit_pattern(left_over)} AS pattern, '' AS replacement),
         NULL)"""
-    evidence = lined_up.selectExpr(
-        "is_match",
-        "get(a, 1) AS street",
-        f"inline(array_distinct(array_compact(array_append({abbreviations}, {unit}))))",
-    )
-    rules = evidence.groupBy(*_RULE).agg(
-        F.count_if("is_match").alias("matches"),
-        F.count_if(~F.col("is_match")).alias("mismatches"),
-        F.count_distinct(F.when(F.col("is_match"), F.col("street"))).alias("streets"),
-    )
-    return rules.withColumn("precision", F.expr("matches / (matches + mismatches)")).where(
-        (F.col("streets") >= min_streets) & (F.col("precision") >= min_precision)
+    suggested = f"concat({abbreviations('a', 'b')}, {from_the_end}, array({unit}))"
+    return (
+        pairs.selectExpr("a", "b", "is_match", f"NOT array_contains({clashes}, true) AS lines_up")
+        .where("is_match OR lines_up")
+        .distinct()
+        .selectExpr(
+            "is_match",
+            r"filter(array_intersect(a, b), word -> word RLIKE r'\p{L}{2}') AS street",
+            f"inline(array_distinct(array_compact({suggested})))",
+        )
     )
 
 
@@ -117,8 +158,8 @@ def _rewrite(sites: DataFrame, rules: DataFrame) -> DataFrame:
     offers = (
         sites.withColumn("tokens", _tokens("addr_key"))
         .selectExpr("*", "posexplode(tokens)")
-        .where(f"pos >= {_FIXED_WORDS}")
         .selectExpr("*", f"stack(2, 'abbreviation', col, 'unit', {ending}) AS (rule_kind, pattern)")
+        .where("rule_kind = 'abbreviation' OR pos > 0")
     )
     new_tokens = """if(rule_kind = 'unit', slice(tokens, 1, pos),
                        transform(tokens, word -> if(word = pattern, replacement, word)))"""

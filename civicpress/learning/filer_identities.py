@@ -1,10 +1,10 @@
 """One identity per official, across spellings, years and departments.
 
-A *post* is one name in one department. Spellings meet in a post when only one reading is possible:
-a missing department, given name or middle initial is filled in if the other filings offer exactly
-one. Two posts are one official if the first ends just before the second begins and they share
-several clues, such as a position or a disclosed interest. Namesakes who serve at the same time, or
-have different middle initials, are never joined.
+A *statement* is one spelling of a name in one department, position and year. Statements whose names
+can be read alike are one official's if they share clues, such as an interest or a post, that a
+namesake would hardly share by chance. That takes more the commoner the clues are and the more
+people seem to bear the name. Years play no part, so an official may hand over, hold two posts or
+return. Statements are tied to the first one with the same name and clues, never compared in pairs.
 """
 
 from collections.abc import Sequence
@@ -13,121 +13,154 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicpress.functions.keys import fingerprint, name_key_or_null
+from civicpress.functions.nested import coalesce_json_fields
 from civicpress.functions.text import words
 from civicpress.operators.columns import evaluate_once
+from civicpress.operators.documents import extract_json_fields
 from civicpress.operators.filters import drop_blank
-from civicpress.operators.graphs import follow_chains
+from civicpress.operators.graphs import with_component
 from civicpress.operators.joins import lookup
-from civicpress.operators.quality import check_unique
-from civicpress.plans.disclosures.content import with_content_fields
-from civicpress.storage import checkpointed
+from civicpress.storage import ScratchTables, checkpointed
 
-# How many clues two posts must share, and how many years after the first the second may begin.
-MIN_SHARED_CLUES = 2
-MAX_YEARS_BETWEEN_POSTS = 2
+STATEMENT = ["filer_name", "department", "position", "year"]
+# Clues prove an identity if at most so many namesakes are expected to have them too.
+MAX_COINCIDENCES = 0.04
+# Where an item names something that its filer keeps from year to year.
+INTEREST_PATHS = ("NameOfBusinessEntity", "EntityName", "NameOfIncomeSource", "ParcelNumber")
+
+# How common a clue is, is judged as if so many further statements lacked it.
+_PRIOR_STATEMENTS = 200
 _GENERATION = r"(?i),?\s+(jr|sr|ii|iii|iv)\.?(?=\s*(?:,|\z))"
 
 
-def with_name_parts(df: DataFrame, column: str) -> DataFrame:
-    """Add ``family``, ``given`` and its ``initial``, and the ``middle`` initial.
+def name_readings(df: DataFrame, column: str) -> DataFrame:
+    """One row per way to read each name: its ``family`` name and all its ``given`` names in order.
 
-    ``'Lee, Ann B.'`` and ``'ANN B LEE'`` read alike. A given name of one letter is only an initial.
+    Without a comma the family name may come first or last, but it is never a single letter.
     """
     generation = F.lower(F.regexp_extract(column, _GENERATION, 1))
     plain = F.regexp_replace(column, _GENERATION, "")
     given_first = F.regexp_replace(plain, r"(?s)\A([^,]*),(.*)\z", "$2 $1")
-    return evaluate_once(df, parts=words(given_first), generation=generation).selectExpr(
-        "* EXCEPT (parts, generation)",
-        f"trim(coalesce(try_element_at(parts, -1), `{column}`) || ' ' || generation) AS family",
-        "if(size(parts) > 1, left(get(parts, 0), 1), '') AS initial",
-        "if(size(parts) > 1 AND length(get(parts, 0)) > 1, get(parts, 0), NULL) AS given",
-        "if(size(parts) > 2, left(get(parts, 1), 1), NULL) AS middle",
+    parts = F.coalesce(F.when(F.size(words(plain)) > 0, words(given_first)), F.array(column))
+    orders = """CASE
+        WHEN has_comma OR length(parts[0]) = 1 THEN array(parts)
+        WHEN length(element_at(parts, -1)) = 1 THEN array(turned)
+        ELSE array_distinct(array(parts, turned)) END"""
+    return (
+        evaluate_once(df, parts=parts, generation=generation, has_comma=plain.contains(","))
+        .withColumn("turned", F.expr("array_append(slice(parts, 2, size(parts)), parts[0])"))
+        .withColumn("reading", F.explode(F.expr(orders)))
+        .selectExpr(
+            *df.columns,
+            "trim(element_at(reading, -1) || ' ' || generation) AS family",
+            "slice(reading, 1, size(reading) - 1) AS given",
+        )
     )
 
 
-def _fill_if_unanimous(df: DataFrame, column: str, among: Sequence[str]) -> DataFrame:
-    """Give null cells the one value that the other rows of their group have, if they all agree."""
-    grouped = df.withColumn("group", fingerprint(*among))
-    agreed = grouped.groupBy("group").agg(
-        F.expr(f"if(min({column}) = max({column}), min({column}), NULL) AS agreed")
-    )
-    filled = lookup(grouped, agreed, ["group"]).withColumn(column, F.coalesce(column, "agreed"))
-    return checkpointed(filled.drop("group", "agreed"))
+def resolve_identities(items: DataFrame) -> DataFrame:
+    """For each ``STATEMENT`` of the typed items: the ``official_id`` and the fullest spelling.
 
+    The id derives from the official's earliest statement, so a later move does not change it.
+    """
+    parsed = extract_json_fields(drop_blank(items, "filer_name"), "content", INTEREST_PATHS, "item")
+    interest = name_key_or_null(coalesce_json_fields(F.col("item"), INTEREST_PATHS))
+    year = F.lpad(F.coalesce(F.col("year").cast("string"), F.lit("9999")), 4, "0")
+    with ScratchTables() as scratch:
+        mentions = scratch.write(
+            parsed.select(*STATEMENT, interest.alias("interest"))
+            .distinct()
+            .withColumn("statement", F.concat(year, F.md5(fingerprint(*STATEMENT))))
+        )
+        statements, total = scratch.write_counted(mentions.drop("interest").distinct())
+        links = _links(scratch.write(_telling_clues(mentions, total, scratch)), scratch)
+        officials = scratch.write(with_component(statements, "statement", links))
+        letters = F.length(F.array_join(words("filer_name"), ""))
+        names = officials.groupBy("component").agg(
+            F.max(F.struct(letters, "filer_name"))["filer_name"].alias("official_name")
+        )
+        return checkpointed(
+            lookup(officials, names, ["component"]).select(
+                *STATEMENT, F.md5("component").alias("official_id"), "official_name"
+            )
+        )
+
+
+def with_official(df: DataFrame, identities: DataFrame) -> DataFrame:
+    """The rows that belong to a ``STATEMENT``, with its ``official_id``."""
+    key = fingerprint(*STATEMENT).alias("_statement")
+    ids = identities.select(key, "official_id")
+    return df.select("*", key).join(ids, "_statement").drop("_statement")
 
-def resolve_identities(items: DataFrame) -> DataFrame:
-    """For each name, department and year of the typed items: the ``official_id`` and a common name.
 
-    The id derives from the official's first post, so a later move does not change it.
+def _telling_clues(mentions: DataFrame, total: int, scratch: ScratchTables) -> DataFrame:
+    """Each reading of a statement with a ``key`` for every set of clues that is proof enough.
+
+    A key also holds the family name and first initial, which all spellings of a name share.
     """
-    spelling = ["filer_name", "department"]
-    mentions = checkpointed(
-        with_content_fields(drop_blank(items, "filer_name"), ["entity_or_source"])
-        .select(
-            *spelling,
-            "year",
-            F.concat(F.lit("position:"), name_key_or_null("position")).alias("position"),
-            F.concat(F.lit("interest:"), name_key_or_null("entity_or_source")).alias("interest"),
+    facts = scratch.write(
+        name_readings(mentions, "filer_name").select(
+            "statement",
+            "given",
+            F.expr("xxhash64(family, left(get(given, 0), 1)) AS name"),
+            "interest",
+            name_key_or_null("department").alias("department"),
+            name_key_or_null("position").alias("position"),
         )
-        .distinct()
-        .withColumn("spelling", fingerprint(*spelling))
     )
-    names = with_name_parts(mentions.select("spelling", *spelling).distinct(), "filer_name")
-    names = names.withColumn("office", name_key_or_null("department"))
-    names = _fill_if_unanimous(names, "office", ["family", "initial", "given"])
-    names = _fill_if_unanimous(names, "given", ["family", "initial", "office"])
-    names = _fill_if_unanimous(names, "middle", ["family", "initial", "given", "office"])
-    names = names.select(
-        "spelling",
-        "middle",
-        fingerprint("family", "initial", "given").alias("person"),
-        fingerprint("family", "initial", "given", "middle", "office").alias("post"),
-        F.expr("initcap(trim(concat_ws(' ', coalesce(given, initial), middle, family))) AS name"),
+    posts = F.greatest(F.count_distinct("department", "position"), F.count_distinct("department"))
+    rated = lookup(facts, facts.groupBy("name").agg((posts - 1).alias("rivals")), ["name"])
+    for clue in ("interest", "department", "position"):
+        own = facts.groupBy(clue, "name").agg(F.count_distinct("statement").alias("own"))
+        everyone = facts.groupBy(clue).agg(F.count_distinct("statement").alias("everyone"))
+        share = (F.col("everyone") - F.col("own") + 1) / (total + _PRIOR_STATEMENTS)
+        shares = lookup(own, everyone, [clue]).select(clue, "name", share.alias(f"{clue}_share"))
+        rated = lookup(rated, shares, ["name", clue], "left")
+    # Each of a statement's interests is one more chance of a coincidence.
+    holdings = mentions.groupBy("statement").agg(F.count("interest").alias("interests"))
+    rated = lookup(rated, holdings, ["statement"]).withColumn(
+        "interest_share", F.col("interest_share") * F.col("interests")
     )
 
-    mentions = mentions.join(names, "spelling")
-    first_posts = follow_chains(_moves(mentions)).selectExpr("source AS post", "target")
-    post_names = names.selectExpr("post AS official", "name AS official_name").distinct()
-    officials = (
-        mentions.select(*spelling, "year", "post")
-        .distinct()
-        .join(first_posts, "post", "left")
-        .withColumn("official", F.coalesce("target", "post"))
-    )
-    return lookup(officials, post_names, ["official"]).select(
-        *spelling, "year", F.md5("official").alias("official_id"), "official_name"
-    )
+    def key(clues: Sequence[str]) -> str:
+        chance = " * ".join(["rivals", *(f"{clue}_share" for clue in clues)])
+        values = ", ".join(["name", *(f"'{clue}', {clue}" for clue in clues)])
+        return f"if({chance} <= {MAX_COINCIDENCES}, xxhash64({values}), NULL)"
 
+    clue_sets = [
+        [],
+        ["interest"],
+        ["interest", "department"],
+        ["interest", "position"],
+        ["department", "position"],
+    ]
+    keys = f"explode(array_compact(array({', '.join(map(key, clue_sets))}))) AS key"
+    return rated.selectExpr("statement", "name", "given", keys).distinct()
 
-def _moves(mentions: DataFrame) -> DataFrame:
-    """Links from a post (``source``) to the one its holder came from (``target``)."""
-    terms = mentions.groupBy("post", "person", "middle").agg(
-        F.min("year").alias("first_year"), F.max("year").alias("last_year")
-    )
-    clues = mentions.select("post", F.explode(F.array("position", "interest")).alias("clue"))
-    # A post leaves after its last year, and may have come from one that left shortly before it.
-    turns = ", ".join(
-        ["(last_year AS year, true AS leaves)"]
-        + [
-            f"(first_year - {gap} AS year, false AS leaves)"
-            for gap in range(1, MAX_YEARS_BETWEEN_POSTS + 1)
-        ]
-    )
-    handovers = (
-        lookup(clues.dropna().distinct(), terms.where("first_year IS NOT NULL"), ["post"])
-        .selectExpr("person", "clue", "(post, middle) AS holder", f"inline(array({turns}))")
-        .groupBy("person", "clue", "year")
-        .agg(
-            F.expr("min(holder) FILTER (WHERE leaves) AS earlier"),
-            F.expr("min(holder) FILTER (WHERE NOT leaves) AS later"),
-            F.expr("count(*) = 2 AND count_if(leaves) = 1 AS is_clear"),
-        )
-        .where("is_clear AND (earlier.middle <> later.middle) IS NOT TRUE")
-        .selectExpr("later.post AS source", "earlier.post AS target")
+
+def _links(keyed: DataFrame, scratch: ScratchTables) -> DataFrame:
+    """Edges between the statements under one key whose given names complete to the same name.
+
+    A name completes to the fullest one that it agrees with. If it agrees with several fuller ones
+    that contradict each other, it could be either official's, and stays as it is.
+    """
+    group = ["name", "key"]
+    ranked = F.expr("struct(length(array_join(given, ' ')) letters, given, min(statement) first)")
+    spellings = scratch.write(keyed.groupBy(*group, "given").agg(ranked.alias("own")))
+    known = spellings.groupBy(*group).agg(F.collect_list("own").alias("known"))
+    completed = (
+        lookup(spellings, known, group)
+        .selectExpr("*", f"filter(known, other -> other >= own AND {_agree('own')}) AS fuller")
+        .selectExpr("*", "array_max(fuller) AS fullest")
+        .selectExpr("*", f"forall(fuller, other -> {_agree('fullest')}) AS undisputed")
+        .selectExpr(*group, "given", "if(undisputed, fullest, own).first AS b")
     )
-    shared = handovers.groupBy("source", "target").count()
-    moves = checkpointed(shared.where(F.col("count") >= MIN_SHARED_CLUES).drop("count"))
-    undisputed = moves
-    for end in ("source", "target"):
-        undisputed = undisputed.join(check_unique(moves, [end]), end, "left_anti")
-    return undisputed
+    return lookup(keyed, completed, [*group, "given"]).selectExpr("statement AS a", "b")
+
+
+def _agree(spelling: str) -> str:
+    """SQL: where it and ``other`` both have a given name, they are equal or one is the initial."""
+    return f"""NOT array_contains(
+        zip_with({spelling}.given, other.given,
+            (x, y) -> (x = y OR x = left(y, 1) OR y = left(x, 1)) IS FALSE),
+        true)"""

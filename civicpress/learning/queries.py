@@ -13,7 +13,7 @@ from civicpress.learning import (
     unusual_filings,
 )
 from civicpress.plans.disclosures.staging import ITEM_COLUMNS, RAW_NAMES, typed_items
-from civicpress.plans.postings.staging import board_fetches, sightings
+from civicpress.plans.postings.staging import POSTING_COLUMNS, board_fetches, sightings
 from civicpress.settings import DEFAULT_SETTINGS, Settings
 from civicpress.sources.pages import unpack_numbered_pages
 from civicpress.sources.tables import RawTables
@@ -59,7 +59,7 @@ def learn_job_class_from_title(
     output_dir: str | None = None,
 ) -> DataFrame:
     """A job class for every posting, so that one without a class need not slip past the filter."""
-    fetches = board_fetches(RawTables(spark, data_dir)["posting_pages"])
+    fetches = board_fetches(RawTables(spark, data_dir)["posting_pages"], POSTING_COLUMNS)
     postings = sightings(fetches, settings.job_url_base)
     return job_classes.predict_job_classes(postings, Workspace.at(spark, output_dir))
 
@@ -72,7 +72,7 @@ def learn_address_rewrite_rules(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def resolve_filer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One id per official, for every name, department and year in the items or fetched pages."""
+    """One id per official, for every name, post and year in the items or fetched pages."""
     tables = RawTables(spark, data_dir)
     fetched = unpack_numbered_pages(tables["disclosure_pages"].select("body"), ITEM_COLUMNS)
     items = tables["disclosure_items"].unionByName(fetched.withColumnsRenamed(RAW_NAMES))
@@ -80,6 +80,6 @@ def resolve_filer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flag_unusual_disclosures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Filings ranked for an ethics office by how unusual they are among comparable officials."""
+    """The filings in force, ranked by how unusual they are among comparable officials."""
     typed = typed_items(RawTables(spark, data_dir)["disclosure_items"]).rows
     return unusual_filings.rank_filings(unusual_filings.filing_signals(typed))

@@ -8,15 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicpress.functions.keys import name_key_or_null
+from civicpress.learning.filer_identities import STATEMENT, resolve_identities, with_official
 from civicpress.operators.filters import require_present
 from civicpress.operators.joins import lookup
 from civicpress.operators.ordering import with_row_number
 from civicpress.plans.disclosures.content import with_content_fields
 from civicpress.storage import checkpointed
 
-SIGNALS = ("gift_usd", "travel_usd", "holdings", "amendments")
-# A position with fewer other filings in the year than this is compared with the whole year.
-MIN_PEERS = 20
+# Most filings report no money, so an amount is compared only with those that were reported.
+AMOUNTS = ("gift_usd", "travel_usd")
+SIGNALS = (*AMOUNTS, "holdings", "amendments")
+# The whole year weighs as much as so many peers, and so prevails where a position has few.
+YEAR_WEIGHT = 2
 # The least spread assumed among peers, in log units, so that near-identical ones raise no alarm.
 MIN_SPREAD = 0.25
 # A filing is flagged from this many standard deviations, all signals taken together.
@@ -24,45 +27,63 @@ FLAG_SCORE = 3.0
 
 
 def filing_signals(typed: DataFrame) -> DataFrame:
-    """A row per filing of the typed items, with its ``SIGNALS``. Copies of an item count once.
+    """A row per filing in force of the typed items, with its ``SIGNALS``.
 
-    ``amendments`` counts the other filings of the same statement.
+    The versions of a statement are one official's filings for a department and year. Those that
+    are superseded get no row, but count as the ``amendments`` of the newest, which always has one.
+    Copies of an item count once.
     """
-    statement = ["filer_key", "year"]
-    details = ["transaction_id", "department", "position", "schedule_code", "amount_usd"]
-    items = (
-        with_content_fields(typed, ["amount_usd"])
-        .withColumn("filer_key", name_key_or_null("filer_name"))
-        .select(*statement, "filing_id", *details)
-        .distinct()
-    )
+    details = ["transaction_id", "schedule_code", "amount_usd", "filing_date", "is_superseded"]
+    items = with_content_fields(require_present(typed, ["year", "filing_id"]), ["amount_usd"])
+    items = items.select(*STATEMENT, "filing_id", *details)
 
     def received(schedule: str) -> Column:
         amount = F.when(F.col("schedule_code") == schedule, F.col("amount_usd"))
         return F.round(F.coalesce(F.sum(amount), F.lit(0.0)), 2)
 
     filings = checkpointed(
-        require_present(items, [*statement, "filing_id"])
-        .groupBy(*statement, "filing_id")
+        with_official(items.distinct(), resolve_identities(typed))
+        .groupBy("official_id", "year", "filing_id")
         .agg(
+            F.min(name_key_or_null("filer_name")).alias("filer_key"),
             F.min("department").alias("department"),
             F.min("position").alias("position"),
             received("ScheduleD").alias("gift_usd"),
             received("ScheduleE").alias("travel_usd"),
             F.expr("count_if(schedule_code IN ('ScheduleA1', 'ScheduleA2', 'ScheduleB')) holdings"),
+            F.expr("every(is_superseded IS NOT TRUE) AS in_force"),
+            F.max("filing_date").alias("filing_date"),
         )
+        .withColumn("office", F.coalesce(name_key_or_null("department"), F.lit("")))
+    )
+    statement = ["official_id", "year", "office"]
+    versions = filings.groupBy(*statement).agg(
+        F.expr("max((in_force, filing_date, filing_id)).filing_id AS newest"),
+        F.expr("least(count_if(NOT in_force), count(*) - 1) AS replaced"),
+    )
+    return (
+        lookup(filings, versions, statement)
+        .where("in_force OR filing_id = newest")
+        .withColumn("amendments", F.expr("if(filing_id = newest, replaced, 0)"))
+        .drop("in_force", "office", "newest", "replaced")
     )
-    amended = filings.groupBy(*statement).agg((F.count("*") - 1).alias("amendments"))
-    return lookup(filings, amended, statement)
 
 
 def rank_filings(filings: DataFrame) -> DataFrame:
-    """Score and rank ``filing_signals``. Only being above one's peers counts, not below."""
-    filings = filings.withColumn("role", F.coalesce(name_key_or_null("position"), F.lit("")))
+    """Score and rank ``filing_signals``. Only being above one's peers counts, not below.
+
+    ``peers`` is the number of other filings of the same position and year.
+    """
+    filings = checkpointed(
+        filings.withColumn("role", F.coalesce(name_key_or_null("position"), F.lit("")))
+    )
     moments = F.struct(
-        (F.count("*") - 1).alias("others"),
-        *[F.sum(_logged(name)).alias(f"{name}_sum") for name in SIGNALS],
-        *[F.sum(_logged(name) ** 2).alias(f"{name}_squares") for name in SIGNALS],
+        F.count("*").alias("filings"),
+        *[
+            F.coalesce(F.sum(_logged(name) ** power), F.lit(0.0)).alias(f"{name}_{power}")
+            for name in SIGNALS
+            for power in range(3)
+        ],
     )
     compared = filings
     for keys, name in ((["year", "role"], "in_role"), (["year"], "in_year")):
@@ -71,34 +92,45 @@ def rank_filings(filings: DataFrame) -> DataFrame:
     excesses = F.array(
         *[F.struct(_excess(name).alias("excess"), F.lit(name).alias("signal")) for name in SIGNALS]
     )
-    scored = (
-        compared.withColumn("peers", F.expr(f"if(in_role.others >= {MIN_PEERS}, in_role, in_year)"))
-        .withColumn("excesses", excesses)
-        .selectExpr(
-            "filing_id",
-            "filer_key",
-            "year",
-            "department",
-            "position",
-            *SIGNALS,
-            "peers.others AS peers",
-            "round(sqrt(aggregate(excesses.excess, 0d, (total, z) -> total + z * z)), 4) AS score",
-            "if(score > 0, array_max(excesses).signal, NULL) AS main_reason",
-            f"score >= {FLAG_SCORE} AS is_flagged",
-        )
+    scored = compared.withColumn("excesses", excesses).selectExpr(
+        "filing_id",
+        "official_id",
+        "filer_key",
+        "year",
+        "department",
+        "position",
+        *SIGNALS,
+        "in_role.filings - 1 AS peers",
+        "round(sqrt(aggregate(excesses.excess, 0d, (total, z) -> total + z * z)), 4) AS score",
+        "if(score > 0, array_max(excesses).signal, NULL) AS main_reason",
+        f"score >= {FLAG_SCORE} AS is_flagged",
     )
-    order = [F.desc("score"), "filing_id", "filer_key", "year"]
+    order = [F.desc("score"), "filing_id", "official_id", "year"]
     return with_row_number(scored, [], order, "rank").select("rank", *scored.columns)
 
 
 def _logged(signal: str) -> Column:
-    return F.log1p(F.greatest(signal, F.lit(0)))
+    value = F.col(signal)
+    return F.when(value > 0, F.log1p(value)).otherwise(None if signal in AMOUNTS else 0.0)
+
+
+def _others(group: str, signal: str) -> tuple[Column, Column, Column]:
+    """The number, sum and summed squared deviations of a group's values without the row's own."""
+    own = _logged(signal)
+    count, total, squares = (F.col(f"{group}.{signal}_{power}") - own**power for power in range(3))
+    return count, total, squares - total**2 / F.greatest(count, F.lit(1))
 
 
 def _excess(signal: str) -> Column:
-    """By how many standard deviations a signal exceeds the mean of the other ``peers``."""
-    own, others = _logged(signal), F.col("peers.others")
-    mean = F.try_divide(F.col(f"peers.{signal}_sum") - own, others)
-    variance = F.try_divide(F.col(f"peers.{signal}_squares") - own**2, others) - mean**2
+    """By how many standard deviations a signal exceeds what is usual for the position.
+
+    The position's mean and variance are drawn towards the year's, the more the fewer peers it has.
+    """
+    peers, *in_role = _others("in_role", signal)
+    everyone, *in_year = _others("in_year", signal)
+    mean, variance = (
+        (role + YEAR_WEIGHT * F.try_divide(year, everyone)) / (peers + YEAR_WEIGHT)
+        for role, year in zip(in_role, in_year)
+    )
     spread = F.sqrt(F.greatest(variance, F.lit(MIN_SPREAD**2)))
-    return F.greatest((own - mean) / spread, F.lit(0.0))
+    return F.greatest((_logged(signal) - mean) / spread, F.lit(0.0))

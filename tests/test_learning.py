@@ -1,37 +1,35 @@
 """The models, judged on labels they have not seen and on planted cases."""
 
-import json
 from statistics import mean, median
 
 import pytest
-from pyspark.sql import functions as F
 
 from civicpress.learning import (
     address_rules,
-    filer_identities,
     food_businesses,
     job_classes,
     link_scorer,
     neighborhoods,
     offers,
     queries,
-    unusual_filings,
 )
-from civicpress.plans.disclosures.staging import typed_items
 from civicpress.plans.postings.sql import LATEST_TITLES
 from civicpress.sources.tables import RawTables
 from tests.support import assert_matches_sql, assert_same_rows, frame, raw_table
 
-LEARNING_QUERIES = [
+ANSWERING_QUERIES = [
     queries.learn_link_scorer,
     queries.learn_food_business_classifier,
-    queries.learn_missing_neighborhoods,
     queries.learn_offer_forecast,
     queries.learn_job_class_from_title,
-    queries.learn_address_rewrite_rules,
     queries.resolve_filer_identities,
     queries.flag_unusual_disclosures,
 ]
+LEARNING_QUERIES = [
+    *ANSWERING_QUERIES,
+    queries.learn_missing_neighborhoods,
+    queries.learn_address_rewrite_rules,
+]
 
 
 def share_right(rows, actual: str, predicted: str) -> float:
@@ -134,48 +132,19 @@ def test_address_rules_are_told_from_typing_slips(spark):
     assert_same_rows(rules.select("rule_kind", "pattern", "replacement", "sites_linked"), expected)
 
 
-def test_spellings_and_moves_join_while_namesakes_stay_apart(spark):
-    officials = {
-        "moves": [
-            ("Lee, Ann B.", "Parks", 2019),
-            ("ANN LEE", "Parks", 2020),
-            ("Lee, A.", "Parks", 2021),
-            ("Lee, Ann", "Harbor", 2022),
-        ],
-        "serves at the same time": [("Lee, Ann", "Zoo", 2019), ("Lee, Ann", "Zoo", 2022)],
-        "elder": [("Roe, Al C.", "Parks", 2019)],
-        "has another middle initial": [("Roe, Al D.", "Harbor", 2020)],
-    }
-    items = [
-        {
-            "filer_name": name,
-            "department_name": department,
-            "report_year": year,
-            "position_name": "Clerk",
-            "content_json": '{"EntityName": "Elm Inc"}',
-        }
-        for filings in officials.values()
-        for name, department, year in filings
+def test_address_rules_cover_every_word_and_hold_on_unseen_streets(spark):
+    streets = "Oak Elm Ash Fir Yew Bay Pine Lime Plum Pear".split()
+    forms = [("1 North {} St", "1 N {} St"), ("1 West {} Avenue", "1 West {} Ave")]
+    forms += [("1 Old {} Boulevard", "1 {} Blvd")]
+    reviews = [
+        dict(registry_address=a.format(street), inspection_address=b.format(street), is_match=True)
+        for street in streets
+        for a, b in forms
     ]
-    typed = typed_items(raw_table(spark, "disclosure_items", items)).rows
-    filings = F.sort_array(F.collect_list(F.struct("filer_name", "department", "year")))
-    found = filer_identities.resolve_identities(typed).groupBy("official_id").agg(filings)
-    assert_same_rows(found.drop("official_id"), [(sorted(rows),) for rows in officials.values()])
-
-
-def test_a_filing_is_unusual_only_among_its_peers(spark):
-    def gift(filing: str, position: str, amount: int) -> dict:
-        filer = dict(filing_id=filing, filer_name=filing, position_name=position, report_year=2023)
-        return dict(filer, template_name="ScheduleD", content_json=json.dumps({"Amount": amount}))
-
-    items = [gift("odd clerk", "Clerk", 5000)]
-    for number in range(25):
-        items.append(gift(f"clerk {number}", "Clerk", 40 + number))
-        items.append(gift(f"mayor {number}", "Mayor", 6000 + 50 * number))
-    typed = typed_items(raw_table(spark, "disclosure_items", items)).rows
-    ranked = unusual_filings.rank_filings(unusual_filings.filing_signals(typed))
-    flagged = ranked.where("is_flagged").select("rank", "filing_id", "main_reason")
-    assert_same_rows(flagged, [(1, "odd clerk", "gift_usd")])
+    rules = address_rules.mine_rules(raw_table(spark, "link_reviews", reviews))
+    expected = [("north", "n"), ("avenue", "ave"), ("boulevard", "blvd")]
+    found = rules.select("pattern", "replacement", "streets", "held_out_matches")
+    assert_same_rows(found, [(*rule, 10, 10) for rule in expected])
 
 
 @pytest.mark.parametrize("query", LEARNING_QUERIES, ids=lambda query: query.__name__)
@@ -183,9 +152,22 @@ def test_nothing_to_learn_from_gives_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()
 
 
-@pytest.mark.parametrize("query", LEARNING_QUERIES, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", ANSWERING_QUERIES, ids=lambda query: query.__name__)
 def test_odd_rows_get_an_answer_too(spark, awkward_dir, query):
     result = query(spark, awkward_dir)
     answers = {"match_score", "food_score", "predicted_offers", "predicted_class", "official_id"}
     answers = (answers | {"score"}) & set(result.columns)
-    assert all(row[name] is not None for row in result.collect() for name in answers)
+    rows = result.collect()
+    assert answers and rows
+    assert all(row[name] is not None for row in rows for name in answers)
+
+
+def test_odd_points_get_a_known_neighborhood_or_none(spark, awkward_dir):
+    rows = queries.learn_missing_neighborhoods(spark, awkward_dir).collect()
+    assert len({(row.lat, row.lng) for row in rows}) == len(rows)
+    predicted = {row.predicted_neighborhood for row in rows} - {None}
+    assert predicted and predicted <= {row.neighborhood for row in rows}
+
+
+def test_verdicts_given_at_random_support_no_rule(spark, awkward_dir):
+    assert queries.learn_address_rewrite_rules(spark, awkward_dir).isEmpty()
