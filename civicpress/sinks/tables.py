@@ -5,13 +5,16 @@ from dataclasses import dataclass, field, replace
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicpress.operators.aggregates import append_batches
 from civicpress.operators.joins import lookup
 from civicpress.sinks.versions import Version, VersionedFolder
 
+# Keys are hashed to so many slots, which bounds the list that a lookup sends to the scan.
+KEY_SLOTS = 4096
+
 
 class PartitionedTable(VersionedFolder):
     """A table made of named parts that are added or replaced one at a time."""
@@ -53,7 +56,9 @@ class KeyedTable(VersionedFolder):
     """A table whose rows are replaced by key. Keys must not be null; a key may have many rows.
 
     A change is stored beside the earlier rows and wins over them when the table is read. Once
-    ``max_changes`` have gathered, the next one folds them into the base.
+    ``max_changes`` have gathered they are merged into one, and folded into the base only if they
+    have grown to half its size. Files are sorted by a hash of the key, so that Parquet can skip
+    what a lookup does not ask for.
     """
 
     keys: Sequence[str] = field(kw_only=True)
@@ -65,16 +70,22 @@ class KeyedTable(VersionedFolder):
             return self.current()
         latest = self.latest()
         if latest is None:
-            return self.commit(self._write(rows, None, "base"))
+            return self.commit(self._write_sorted(rows, None, "base"))
 
         change = rows.select(*latest.schema.names, F.lit(True).alias("_present"))
         if clear is not None:
             change = append_batches(change, clear.select(*self.keys))
         change = change.withColumn("_change", F.lit(latest.number + 1))
-        written = self._write(change, latest, f"change-{latest.number + 1}")
-        version = replace(written, parts={**latest.parts, **written.parts}, columns=latest.columns)
+        version = self._with_change(latest, change)
         if len(version.parts) - 1 > self.max_changes:
-            version = self._write(self._resolve(version), latest, "base")
+            folders = (self.location / at for at in version.parts.values())
+            base_bytes, *change_bytes = (folder.size() for folder in folders)
+            if 2 * sum(change_bytes) >= base_bytes:
+                version = self._write_sorted(self._resolve(version), latest, "base")
+            else:
+                base_alone = replace(latest, parts={"base": latest.parts["base"]})
+                changes = self._changes(version)
+                version = self._with_change(base_alone, self._not_overruled(changes, changes))
         return self.commit(version)
 
     def read(self) -> DataFrame:
@@ -82,15 +93,34 @@ class KeyedTable(VersionedFolder):
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
         """The stored rows of the keys that occur in ``wanted``."""
-        return lookup(self.read(), wanted.select(*self.keys).distinct(), self.keys, "left_semi")
+        keys = wanted.select(*self.keys).distinct()
+        slots = [slot for (slot,) in keys.select(self._slot()).distinct().collect()]
+        among_them = f"_slot IN ({', '.join(map(str, slots)) or 'NULL'})"
+        return lookup(self._resolve(self.current(), among_them), keys, self.keys, "left_semi")
+
+    def _slot(self) -> Column:
+        return F.pmod(F.hash(*[F.col(key).cast("string") for key in self.keys]), F.lit(KEY_SLOTS))
+
+    def _write_sorted(self, rows: DataFrame, latest: Version | None, part: str) -> Version:
+        slotted = rows.withColumn("_slot", self._slot()).sortWithinPartitions("_slot")
+        return replace(self._write(slotted, latest, part), columns=rows.schema.jsonValue())
 
-    def _resolve(self, version: Version) -> DataFrame:
-        base_folder, *change_folders = version.parts.values()
-        base = self._read([base_folder], version.schema)
-        if not change_folders:
-            return base
+    def _with_change(self, latest: Version, change: DataFrame) -> Version:
+        written = self._write_sorted(change, latest, f"change-{latest.number + 1}")
+        return replace(written, parts={**latest.parts, **written.parts}, columns=latest.columns)
+
+    def _changes(self, version: Version) -> DataFrame:
         marked = version.schema.add("_present", "boolean").add("_change", "integer")
-        changes = self._read(change_folders, marked)
+        return self._read(list(version.parts.values())[1:], marked.add("_slot", "integer"))
+
+    def _not_overruled(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         newest = changes.groupBy(*self.keys).agg(F.max("_change").alias("_newest"))
-        rows = lookup(append_batches(base, changes.where("_present")), newest, self.keys, "left")
-        return rows.where("_change <=> _newest").select(*version.schema.names)
+        return lookup(rows, newest, self.keys, "left").where("_change <=> _newest").drop("_newest")
+
+    def _resolve(self, version: Version, slots: str = "true") -> DataFrame:
+        rows = self._read([version.parts["base"]], version.schema.add("_slot", "integer"))
+        rows = rows.where(slots)
+        if len(version.parts) > 1:
+            changes = self._changes(version).where(slots)
+            rows = self._not_overruled(append_batches(rows, changes.where("_present")), changes)
+        return rows.select(*version.schema.names)

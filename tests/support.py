@@ -11,7 +11,7 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from civicpress.session import small_frame
+from civicpress.session import session_conf, small_frame
 from civicpress.sinks.versions import Version, VersionedFolder
 from civicpress.sources.tables import SCHEMAS
 
@@ -44,6 +44,17 @@ def data_files(output: VersionedFolder) -> list[Path]:
     return sorted(file for folder in folders for file in folder.glob("part-*"))
 
 
+def rows_passing(df: DataFrame, step: str, metric: str) -> int:
+    """Run ``df``, and sum a metric over the steps of its plan whose names start with ``step``."""
+    with session_conf(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        df.collect()
+        nodes = [df._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes += map(node.children().apply, range(node.children().size()))
+    chosen = (node for node in nodes if node.nodeName().startswith(step))
+    return sum(node.metrics().apply(metric).value() for node in chosen)
+
+
 class Stopped(Exception):
     """Stands for the loss of the process that runs a job."""
 

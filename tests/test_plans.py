@@ -14,6 +14,7 @@ from civicpress.plans.restaurants.queries import open_restaurants
 from civicpress.plans.waitlists.queries import school_waitlists
 from civicpress.session import session_conf
 from civicpress.sources.tables import RawTables
+from tests.support import rows_passing
 
 # As on a cluster, where no table is small enough to broadcast.
 LARGE_TABLES = {
@@ -64,13 +65,7 @@ def test_only_the_bodies_of_twice_landed_pages_are_grouped(spark, sample_dir):
     copies = pages.groupBy(*pages.columns).count().where("count > 1").agg(F.sum("count")).first()[0]
     fetches = board_fetches(pages)
     records = fetches.records(fetches.complete(), "id string")
-    with session_conf(spark, {"spark.sql.adaptive.enabled": "false"}):
-        records.collect()
-        nodes = [records._jdf.queryExecution().executedPlan()]
-    for node in nodes:
-        nodes += map(node.children().apply, range(node.children().size()))
-    exchanges = [node for node in nodes if node.nodeName() == "Exchange"]
-    shuffled = sum(node.metrics().apply("shuffleRecordsWritten").value() for node in exchanges)
+    shuffled = rows_passing(records, "Exchange", "shuffleRecordsWritten")
     assert 0 < shuffled <= copies < pages.count() / 5
 
 

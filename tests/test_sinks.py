@@ -15,7 +15,14 @@ from civicpress.sinks.snapshots import BrokenKey, ChangedColumnType, materialize
 from civicpress.sinks.tables import KeyedTable
 from civicpress.sinks.versions import NeverWritten
 from civicpress.storage import Location, checkpointed, scratch_folder
-from tests.support import Stopped, assert_same_rows, data_files, frame, stopping_before_commit
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    data_files,
+    frame,
+    rows_passing,
+    stopping_before_commit,
+)
 
 COLUMNS = "text string, count int, amount double, flag boolean, day date, at timestamp_ntz"
 TEXTS = [' "quoted", \\ ', "two\r\nlines\n", "\r", "#first", "007", "é😀 ", "\0", "\\N", ""]
@@ -194,6 +201,18 @@ def test_replacing_a_partition_leaves_the_others(spark, workspace):
     assert_same_rows(table.read(["a"]), [("a", 1)])
 
 
+def test_small_changes_neither_scan_nor_rewrite_a_keyed_table(spark, workspace):
+    table = KeyedTable(workspace.root / "keyed", keys=["id"], max_changes=2)
+    base = table.upsert(spark.range(0, 400_000, 1, 1).withColumn("size", F.lit(0))).parts["base"]
+    for size in range(1, 6):
+        table.upsert(spark.range(1).withColumn("size", F.lit(size)), clear=spark.range(size + 1))
+    assert table.current().parts["base"] == base and len(table.current().parts) <= 3
+    assert table.read().count() == 400_000 - 5
+    found = table.rows_for(spark.range(1))
+    assert rows_passing(found, "Scan", "numOutputRows") < 50_000
+    assert_same_rows(found, [(0, 5)])
+
+
 def test_a_keyed_table_reads_the_same_before_and_after_folding(spark, workspace):
     table = KeyedTable(workspace.root / "keyed", keys=["id"], max_changes=2)
     steps = [
