@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from civicpress.functions.casts import day, number
 from civicpress.functions.text import first_match
 from civicpress.operators.columns import Parsed, evaluate_once
-from civicpress.sources.landed import Files, describing_columns, file_bodies
+from civicpress.sources.landed import Files, describing_columns, file_bodies, sort_out
 from civicpress.storage import checkpointed
 
 # Spark cannot plan a table much wider than this.
@@ -81,15 +81,11 @@ def read_sheet_csv(files: Files, columns: Sequence[str]) -> Parsed:
     A file with an open quote, or a record with another number of cells, is rejected whole.
     """
     files = file_bodies(files)
-    parsed = _with_csv_records(files)
     is_good = f"forall(records, cells -> size(cells) = {len(columns)}) IS TRUE"
-    described = describing_columns(files)
-    rows = (
-        parsed.where(is_good)
-        .select(*described, F.explode("records").alias("cells"))
-        .select(*described, *[F.get("cells", at).alias(name) for at, name in enumerate(columns)])
-    )
-    return Parsed(rows, parsed.where(f"NOT ({is_good})").select(*files.columns))
+    good, rejected = sort_out(_with_csv_records(files), files, is_good)
+    cells = [F.get("cells", at).alias(name) for at, name in enumerate(columns)]
+    rows = good.withColumn("cells", F.explode("records")).select(*describing_columns(files), *cells)
+    return Parsed(rows, rejected)
 
 
 def read_headed_csv(files: Files) -> Parsed:
@@ -102,10 +98,11 @@ def read_headed_csv(files: Files) -> Parsed:
     parsed = _with_csv_records(files).withColumn("header", F.get("records", 0))
     is_good = """(size(array_distinct(array_compact(header))) = size(header)
                   AND forall(records, cells -> size(cells) = size(header))) IS TRUE"""
-    rows = parsed.where(is_good).selectExpr(
+    good, rejected = sort_out(parsed, files, is_good)
+    rows = good.selectExpr(
         *describing_columns(files), "header", "slice(records, 2, size(records)) AS records"
     )
-    return Parsed(rows, parsed.where(f"NOT ({is_good})").select(*files.columns))
+    return Parsed(rows, rejected)
 
 
 def named_cell(name: str) -> Column:
@@ -144,7 +141,6 @@ def read_csv_inferred(files: Files) -> InferredCsv:
     all its ``cells`` in one map from header to text.
     """
     headed, rejected = read_headed_csv(files)
-    headed = checkpointed(headed.select("header", "records"))
     profile = checkpointed(_profile_columns(headed))
     found = profile.orderBy("place", "column_name").limit(MAX_TYPED_COLUMNS + 1).collect()
     if len(found) > MAX_TYPED_COLUMNS:

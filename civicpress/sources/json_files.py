@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from civicpress.operators.columns import Parsed
 from civicpress.operators.documents import parse_json
-from civicpress.sources.landed import Files, describing_columns, file_bodies
+from civicpress.sources.landed import Files, describing_columns, file_bodies, sort_out
 
 
 def read_json_array(
@@ -38,8 +38,5 @@ def read_json_array_files(files: Files, columns: str) -> Parsed:
     gives no rows at all and is rejected whole.
     """
     files = file_bodies(files)
-    parsed = with_json_records(files, f"struct<{columns}>")
-    return Parsed(
-        parsed.where("is_good").select(*describing_columns(files), F.inline("records")),
-        parsed.where("NOT is_good").select(*files.columns),
-    )
+    good, rejected = sort_out(with_json_records(files, f"struct<{columns}>"), files, "is_good")
+    return Parsed(good.select(*describing_columns(files), F.inline("records")), rejected)

@@ -1,8 +1,10 @@
 """Landed files that must be accepted or refused as a whole."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from civicpress.storage import Location
+from civicpress.operators.columns import Parsed
+from civicpress.storage import Location, checkpointed
 
 # Rows with a ``file_id`` and the file's text in ``body``, or a folder of files.
 Files = DataFrame | Location
@@ -23,3 +25,17 @@ def file_bodies(files: Files) -> DataFrame:
 def describing_columns(files: DataFrame) -> list[str]:
     """The columns that say which file this is. Readers repeat them on each of its records."""
     return [name for name in files.columns if name != "body"]
+
+
+def sort_out(parsed: DataFrame, files: DataFrame, is_good: str) -> Parsed:
+    """The good files with their ``records`` and without ``body``, and the others as they landed.
+
+    The parse is stored, so that reading both does not repeat it.
+    """
+    judged = parsed.withColumn("_good", F.expr(is_good)).withColumns(
+        {"body": F.expr("if(_good, NULL, body)"), "records": F.expr("if(_good, records, NULL)")}
+    )
+    stored = checkpointed(judged)
+    return Parsed(
+        stored.where("_good").drop("_good", "body"), stored.where("NOT _good").select(files.columns)
+    )
