@@ -154,8 +154,9 @@ def pack(
     wave = F.pmod(F.xxhash64("piece", "doc_id"), F.lit(waves))
     dealt = pieces.withColumns({"sequence_id": stream, "offset": F.col("length").cast("long")})
     unplaced = pieces.withColumns(dict.fromkeys(["sequence_id", "offset"], F.expr("bigint(NULL)")))
+    partitions = min(streams, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return (
-        dealt.repartitionById(streams, F.col("sequence_id").cast("int"))
+        dealt.repartitionById(partitions, F.col("sequence_id").cast("int"))
         .sortWithinPartitions("sequence_id", wave, F.desc("offset"), "doc_id", "piece")
         .mapInArrow(place, unplaced.schema)
     )
