@@ -5,7 +5,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACES = np.uint64(int.from_bytes(b" " * 8))
@@ -14,11 +14,14 @@ SPACES = np.uint64(int.from_bytes(b" " * 8))
 _GOLDEN = 0x9E3779B97F4A7C15
 
 
+def readable(column: str) -> Column:
+    """A text column with null as the empty text, and U+FFFD for bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit(""))).alias(column)
+
+
 def ids_and_texts(documents: DataFrame) -> DataFrame:
-    """Only ``doc_id`` and ``text``, with a null text as the empty one."""
-    return documents.select(
-        F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")
-    )
+    """Only ``doc_id`` and the ``readable`` text."""
+    return documents.select(F.col("doc_id").cast("long"), readable("text"))
 
 
 def in_slices(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from civicpress.llm.batches import readable
 from civicpress.llm.turn_automaton import START, Automaton, Rules
 from civicpress.operators.ordering import with_row_number
 from civicpress.storage import checkpointed_with_count
@@ -104,7 +105,7 @@ def _cleaned(conversations: DataFrame, rules: Rules) -> DataFrame:
         F.isnull("turn").alias("unnumbered"),
         "turn",
         F.try_element_at(known, F.lower(F.trim("role"))).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
+        readable("text"),
     )
 
 

@@ -38,7 +38,7 @@ TUNING_PASSAGE_CHARS = 4096
 
 _PRIOR_COUNT = 0.4
 _TUNING_SHARE = 8
-_TUNING_ROUNDS = 200
+_TUNING_STEPS = 200
 _TUNING_GROUP_BYTES = 2**13
 _SLICE_BYTES = 2**22
 _COUNTING_GROUP_BYTES = 2**20
@@ -74,7 +74,7 @@ def train(
     unseen = _logits(np.maximum(counts - own, 0))
     groups = list(in_stretches(*sample, _TUNING_GROUP_BYTES))
     mixer, generator = Mixer.untrained(), np.random.default_rng(0)
-    for _ in range(min(_TUNING_ROUNDS, 8 * len(groups))):
+    for _ in range(min(_TUNING_STEPS, 8 * len(groups))):
         _, mixer = read(groups[generator.integers(len(groups))], code, unseen, mixer)
     return ContextModel(code, _logits(counts), mixer)
 

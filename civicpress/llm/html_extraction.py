@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicpress.llm.batches import in_slices, offsets_of
+from civicpress.llm.batches import in_slices, offsets_of, readable
 from civicpress.llm.chain_crf import Chains, Field, fit
 from civicpress.llm.html_features import RELATIONS, Page
 from civicpress.llm.html_layouts import relaid
@@ -49,7 +49,7 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
                 texts.append("\n".join(block.text for block in compress(page.blocks, chosen)))
             yield batch.append_column("text", pa.array(texts, pa.string()))
 
-    sources = pages.select("html").where("html IS NOT NULL")
+    sources = pages.select(readable("html"))
     return sources.mapInArrow(label, "html string, text string").where("text <> ''")
 
 
@@ -95,7 +95,7 @@ def extract(pages: DataFrame, field: Field) -> DataFrame:
                 }
             )
 
-    return pages.selectExpr("bigint(page_id)", "url", "coalesce(html, '') AS html").mapInArrow(
+    return pages.select(F.col("page_id").cast("long"), "url", readable("html")).mapInArrow(
         decode, "page_id long, url string, text string, n_blocks long, n_main_blocks long"
     )
 

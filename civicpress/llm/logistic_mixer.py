@@ -33,8 +33,9 @@ MAX_LOGIT = 12
 
 # The inputs are the trained predictors and the recent match.
 _INPUTS = CONTEXTS + 1
-# The gate picks a set of weights for each of these situations.
-_NO_MATCH, _SHORT_MATCH, _LONG_MATCH = _GATES = np.arange(3, dtype=np.int8)
+# The gate picks one set of weights where there is no match, and others for a short or a long one.
+_GATES = np.arange(3, dtype=np.int8)
+_SHORT_MATCH, _LONG_MATCH = _GATES[1:]
 _LONG_MATCH_BYTES = 8
 _BUCKETS = 2 * MAX_LOGIT + 1
 

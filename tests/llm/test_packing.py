@@ -103,3 +103,10 @@ def test_no_documents_and_a_piece_too_long(spark):
     assert queries.packed(documents(spark, []), with_ids=True).isEmpty()
     with pytest.raises(ValueError, match="cannot pack"):
         packing.BestFit(10, 2).place(11)
+
+
+def test_bytes_that_are_not_utf8_read_as_the_replacement_character(spark, path):
+    # The text is deliberately corrupted.
+    broken = spark.sql("SELECT 0L AS doc_id, string(X'6B61FF') AS text")
+    expected = pieces_by_hand({0: "ka\ufffd"}, path, 4096)
+    assert packing.token_pieces(broken, path).collect() == list(expected)
