@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +22,7 @@ from civicpress.llm.batches import (
 )
 
 # The contexts of the trained predictors: so many preceding bytes, and then the word so far.
-BYTE_ORDERS = (2, 3, 5)
+BYTE_ORDERS = (3, 4, 5)
 CONTEXTS = len(BYTE_ORDERS) + 1
 # The table holds a logit as one byte, in so many steps per unit.
 LOGIT_STEPS = 12
@@ -30,7 +31,9 @@ STRETCH_BYTES = 2**15
 
 # Single-spaced text holds no line feed, so one can stand for its end.
 _END = "\n"
+_GROUPS_PER_COUNT = 8
 _OWN_TREE_FROM = 64
+_MAX_TREES = 511
 _WORD_BITS = 32
 _GROUP_BYTES = 2**18
 _LOW_BITS = np.uint64(0x7F7F7F7F7F7F7F7F)
@@ -38,13 +41,14 @@ _STRETCH_OVERHEAD = 384
 
 
 class PrefixCode(NamedTuple):
-    """For each preceding byte, a binary tree with a leaf for every byte value.
+    """Binary trees with a leaf for every byte value. The two preceding bytes select the tree.
 
-    A symbol is ``256 * byte + preceding byte``. Its path is ``lengths[symbol]`` decisions, stored
-    from ``starts[symbol]`` on: at each of the ``nodes`` one of the ``bits`` is taken. ``words``
-    has the same bits as one number, flush left. Huffman trees need about three decisions a byte.
+    A symbol is a byte in its tree. Its path is ``lengths[symbol]`` decisions, stored from
+    ``starts[symbol]`` on: at each of the ``nodes`` one of the ``bits`` is taken. ``words`` has the
+    same bits as one number, flush left. Huffman trees need under three decisions a byte.
     """
 
+    trees: np.ndarray
     starts: np.ndarray
     lengths: np.ndarray
     words: np.ndarray
@@ -53,13 +57,21 @@ class PrefixCode(NamedTuple):
 
     @classmethod
     def fitted(cls, sample: np.ndarray) -> PrefixCode:
-        """A code that is short for symbols like the ``sample``, and can spell any other."""
-        pairs = np.bincount(sample, minlength=2**16).reshape(256, 256).T
-        overall = _huffman_paths(pairs.sum(axis=0))
-        trees = [_huffman_paths(row) if row.sum() >= _OWN_TREE_FROM else overall for row in pairs]
-        lengths, words, nodes, bits = map(np.concatenate, zip(*trees))
-        order = np.arange(2**16).reshape(256, 256).T.ravel()
-        return cls(offsets_of(lengths)[order], lengths[order], words[order], nodes, bits)
+        """A code that is short for windows like the ``sample``, and can spell any other.
+
+        The commonest pairs of preceding bytes have a tree each, and all the rest share the first.
+        """
+        seen = np.bincount(_preceding_pairs(sample), minlength=2**16)
+        common = np.argsort(-seen, kind="stable")[: min(np.sum(seen >= _OWN_TREE_FROM), _MAX_TREES)]
+        trees = np.zeros(2**16, np.int64)
+        trees[common] = np.arange(len(common)) + 1
+        counts = np.zeros((len(common) + 1, 256), np.int64)
+        np.add.at(counts, (trees[_preceding_pairs(sample)], sample >> 56), 1)
+        lengths, words, nodes, bits = map(np.concatenate, zip(*map(_huffman_paths, counts)))
+        return cls(trees, offsets_of(lengths)[:-1], lengths, words, nodes, bits)
+
+    def symbols(self, windows: np.ndarray) -> np.ndarray:
+        return self.trees[_preceding_pairs(windows)] << 8 | (windows >> 56).view(np.int64)
 
     def steps(self, symbols: np.ndarray) -> np.ndarray:
         """The places in ``nodes`` and ``bits`` of all decisions that spell the symbols."""
@@ -67,13 +79,16 @@ class PrefixCode(NamedTuple):
 
     def shared_decisions(self, symbols: np.ndarray, others: np.ndarray) -> np.ndarray:
         """How many decisions two paths in one tree have in common; all there can be if equal."""
-        return _WORD_BITS - np.frexp(self.words[symbols] ^ self.words[others])[1]
+        parted = self.words[symbols] ^ self.words[others]
+        for shift in (1, 2, 4, 8, 16):
+            parted |= parted >> shift
+        return np.bitwise_count(~parted)
 
 
 def _huffman_paths(frequencies: np.ndarray) -> tuple[np.ndarray, ...]:
     """The lengths, words, nodes and bits of one tree. A floor on the weights keeps it shallow."""
-    floor = int(frequencies.sum()) // 2**12 + 1
-    trees = sorted((int(count) + floor, [byte]) for byte, count in enumerate(frequencies))
+    weights = frequencies * 2**16 + frequencies.sum() + 1
+    trees = sorted((weight, [byte]) for byte, weight in enumerate(weights.tolist()))
     paths: list[list[int]] = [[] for _ in trees]
     while len(trees) > 1:
         lighter, heavier = heapq.heappop(trees), heapq.heappop(trees)
@@ -88,8 +103,8 @@ def _huffman_paths(frequencies: np.ndarray) -> tuple[np.ndarray, ...]:
     return lengths, words.astype(np.uint32), nodes.astype(np.uint8), bits.astype(np.int8)
 
 
-def symbols(windows: np.ndarray) -> np.ndarray:
-    return (windows >> 48).view(np.int64)
+def _preceding_pairs(windows: np.ndarray) -> np.ndarray:
+    return (windows >> 40).view(np.int64) & 0xFFFF
 
 
 class Stretches(NamedTuple):
@@ -123,13 +138,21 @@ def in_stretches(
 
 
 def context_slots(windows: np.ndarray, table_bits: int) -> list[np.ndarray]:
-    """For each context and byte, the table slot to which the node of a decision is added."""
+    """For each context and byte, the table slot to which the node of a decision is added.
+
+    Every context reaches back at least to the bytes that select the tree of those nodes.
+    """
     history = windows << 8
     contexts = [history >> (64 - 8 * order) for order in BYTE_ORDERS]
-    contexts.append((history & _current_word(history)).byteswap())
+    contexts.append((history & (_current_word(history) | _latest(2))).byteswap())
     return [hashed(context, salt, table_bits) for salt, context in enumerate(contexts)]
 
 
+def _latest(count: int) -> np.uint64:
+    """A mask of the topmost bytes."""
+    return np.uint64(2**64 - 2 ** (64 - 8 * count))
+
+
 def _current_word(history: np.ndarray) -> np.ndarray:
     """A mask of the bytes above the topmost space."""
     others = history ^ SPACES
@@ -143,25 +166,32 @@ def table_size(table_bits: int) -> int:
     return 2**table_bits + 256
 
 
-def count_decisions(
-    windows: np.ndarray, code: PrefixCode, table_bits: int, counts: np.ndarray
-) -> None:
-    """Add every decision, under each of its contexts, to ``counts[2 * slot + bit]``.
+def count_decisions(texts: pa.Array, code: PrefixCode, table_bits: int, counts: np.ndarray) -> None:
+    """Add every decision of the texts, under each of its contexts, to ``counts[2 * slot + bit]``.
 
     Windows that differ only where no context looks are counted together.
     """
-    recent = np.uint64(2**64 - 2 ** (56 - 8 * max(BYTE_ORDERS)))
-    relevant = windows & (_current_word(windows << 8) >> 8 | recent)
-    distinct, times = np.unique(relevant, return_counts=True)
-    steps = code.steps(symbols(distinct))
-    owners = np.repeat(np.arange(len(distinct)), code.lengths[symbols(distinct)])
-    outcomes, times = 2 * code.nodes[steps].astype(np.int64) + code.bits[steps], times[owners]
+    relevant = (
+        windows & (_current_word(windows << 8) >> 8 | _latest(max(BYTE_ORDERS) + 1))
+        for windows, _, _ in in_stretches(*modelled_bytes(texts))
+    )
+    while groups := list(islice(relevant, _GROUPS_PER_COUNT)):
+        _add_up(*np.unique(np.concatenate(groups), return_counts=True), code, table_bits, counts)
+
+
+def _add_up(
+    distinct: np.ndarray, times: np.ndarray, code: PrefixCode, table_bits: int, counts: np.ndarray
+) -> None:
+    symbols = code.symbols(distinct)
+    steps, owners = code.steps(symbols), np.repeat(np.arange(len(symbols)), code.lengths[symbols])
+    outcomes = 2 * code.nodes[steps].astype(np.int64) + code.bits[steps]
+    times = times.astype(counts.dtype)[owners]
     for slots in context_slots(distinct, table_bits):
         np.add.at(counts, (2 * slots)[owners] + outcomes, times)
 
 
 def recent_matches(stretches: Stretches) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte: the symbol expected there, and for how many bytes one has been expected.
+    """For each byte: the byte expected there, and for how many bytes one has been expected.
 
     This predictor needs no training. It expects what followed the last occurrence of the same seven
     hashed bytes in the same stretch. The count is 0 where there was no such occurrence.
@@ -173,5 +203,4 @@ def recent_matches(stretches: Stretches) -> tuple[np.ndarray, np.ndarray]:
     earlier = np.full(len(windows), -1)
     earlier[places[1:]] = (places[:-1] + 1) * (np.diff(ordered >> 24) == 0) - 1
     missing = earlier < np.repeat(offsets[:-1], np.diff(offsets))
-    spelt = symbols(windows)
-    return spelt[earlier] & 0xFF00 | spelt & 0xFF, place - np.maximum.accumulate(place * missing)
+    return (windows[earlier] >> 56).view(np.int64), place - np.maximum.accumulate(place * missing)

@@ -24,7 +24,6 @@ from civicpress.llm.bit_predictors import (
     count_decisions,
     in_stretches,
     modelled_bytes,
-    symbols,
     table_size,
 )
 from civicpress.llm.logistic_mixer import Mixer, read
@@ -41,7 +40,6 @@ _TUNING_SHARE = 8
 _TUNING_STEPS = 200
 _TUNING_GROUP_BYTES = 2**13
 _SLICE_BYTES = 2**22
-_COUNTING_GROUP_BYTES = 2**20
 _CELLS_PER_PAGE = 2**15
 _TASKS_PER_SUM = 1024
 
@@ -64,14 +62,14 @@ def train(
     if not 9 <= table_bits <= 28:
         raise ValueError("table_bits must lie between 9 and 28")
     texts = ids_and_texts(documents)
-    sample = modelled_bytes(_tuning_passages(texts, tuning_documents))
-    code = PrefixCode.fitted(symbols(windows(*sample)))
+    passages = _tuning_passages(texts, tuning_documents)
+    sample = modelled_bytes(passages)
+    code = PrefixCode.fitted(windows(*sample))
     counts = _corpus_counts(texts, code, table_bits)
 
     own = np.zeros_like(counts)
-    for stretches in in_stretches(*sample):
-        count_decisions(stretches.windows, code, table_bits, own)
-    unseen = _logits(np.maximum(counts - own, 0))
+    count_decisions(passages, code, table_bits, own)
+    unseen = _logits(counts - np.minimum(own, counts, out=own))
     groups = list(in_stretches(*sample, _TUNING_GROUP_BYTES))
     mixer, generator = Mixer.untrained(), np.random.default_rng(0)
     for _ in range(min(_TUNING_STEPS, 8 * len(groups))):
@@ -116,8 +114,8 @@ def _tuning_passages(texts: DataFrame, tuning_documents: int) -> pa.Array:
 
 
 def _logits(counts: np.ndarray) -> np.ndarray:
-    smoothed = counts.astype(np.float32) + np.float32(_PRIOR_COUNT)
-    steps = np.rint(LOGIT_STEPS * np.log(smoothed[1::2] / smoothed[::2]))
+    odds = (counts[1::2] + _PRIOR_COUNT) / (counts[::2] + _PRIOR_COUNT)
+    steps = np.rint(LOGIT_STEPS * np.log(odds))
     return steps.clip(-127, 127).astype(np.int8)
 
 
@@ -129,8 +127,7 @@ def _corpus_counts(texts: DataFrame, code: PrefixCode, table_bits: int) -> np.nd
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(cells, np.int64)
         for batch in in_slices(batches, _SLICE_BYTES):
-            for stretches in in_stretches(*modelled_bytes(batch["text"]), _COUNTING_GROUP_BYTES):
-                count_decisions(stretches.windows, code, table_bits, counts)
+            count_decisions(batch["text"], code, table_bits, counts)
         for start in range(0, cells, _CELLS_PER_PAGE):
             if (page := counts[start : start + _CELLS_PER_PAGE]).any():
                 yield _page_row(start, page)
@@ -151,17 +148,19 @@ def _corpus_counts(texts: DataFrame, code: PrefixCode, table_bits: int) -> np.nd
         .applyInArrow(add, schema)
         .toArrow()
     )
-    counts = np.zeros(cells, np.int64)
+    counts = np.zeros(cells, np.float32)
     for start, page in zip(pages["page"].to_pylist(), pages["counts"]):
-        counts[start : start + _CELLS_PER_PAGE] = _page_counts(page)
+        counts[start : start + _CELLS_PER_PAGE] = _page_counts(page)[: cells - start]
     return counts
 
 
 def _page_row(start: int, counts: np.ndarray) -> pa.RecordBatch:
-    """Counts travel as all lowest bytes, then all second bytes, and so on, to compress well."""
-    planes = counts.astype("<i8").view(np.uint8).reshape(-1, 8).T
-    return pa.record_batch({"page": [start], "counts": [planes.tobytes()]})
+    """Counts travel as all lowest bytes, then all second bytes, and so on until only zeros come."""
+    page = np.pad(counts, (0, _CELLS_PER_PAGE - len(counts))).astype("<i8")
+    planes = page.view(np.uint8).reshape(-1, 8).T.tobytes()
+    return pa.record_batch({"page": [start], "counts": [planes.rstrip(b"\0")]})
 
 
 def _page_counts(page: pa.Scalar) -> np.ndarray:
-    return np.frombuffer(page.as_buffer(), np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+    planes = np.frombuffer(page.as_py().ljust(8 * _CELLS_PER_PAGE, b"\0"), np.uint8)
+    return planes.reshape(8, -1).T.copy().view("<i8").ravel()

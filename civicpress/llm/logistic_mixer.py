@@ -21,7 +21,6 @@ from civicpress.llm.bit_predictors import (
     Stretches,
     context_slots,
     recent_matches,
-    symbols,
 )
 
 BLOCK_DECISIONS = 1024
@@ -89,7 +88,7 @@ def _blocks(
     Gives the numbers of those stretches, and for each decision the predictors' inputs, the gate
     and a sign: 1 or -1 for the bit that was taken, and 0 in the padding after a stretch's end.
     """
-    spelt = symbols(stretches.windows)
+    spelt = code.symbols(stretches.windows)
     lengths = code.lengths[spelt]
     firsts = offsets_of(lengths)
     bounds = firsts[stretches.offsets]
@@ -99,7 +98,8 @@ def _blocks(
 
     # The match predicts the way to its byte, and has no opinion once the text has left that way.
     expected, held = recent_matches(stretches)
-    partings = firsts[:-1] + (code.shared_decisions(spelt, expected) + 1) * (held > 0) - 1
+    shared = code.shared_decisions(spelt, spelt & ~0xFF | expected)
+    partings = firsts[:-1] + (shared + 1) * (held > 0) - 1
     match_gates = _SHORT_MATCH + (held > _LONG_MATCH_BYTES)
 
     for done in range(0, np.diff(bounds).max(), BLOCK_DECISIONS):

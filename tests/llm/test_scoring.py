@@ -53,7 +53,7 @@ def test_distributed_counts_are_those_of_a_plain_loop(model):
     counts = np.zeros(2 * bit_predictors.table_size(18))
     texts = pa.array(TRAINING).fill_null("")
     for stretches in bit_predictors.in_stretches(*bit_predictors.modelled_bytes(texts)):
-        spelt = bit_predictors.symbols(stretches.windows)
+        spelt = model.code.symbols(stretches.windows)
         steps = model.code.steps(spelt)
         for slots in bit_predictors.context_slots(stretches.windows, 18):
             cells = np.repeat(slots, model.code.lengths[spelt]) + model.code.nodes[steps]
