@@ -24,6 +24,8 @@ from civicpress.llm.batches import (
 # The contexts of the trained predictors: so many preceding bytes, and then the word so far.
 BYTE_ORDERS = (3, 4, 5)
 CONTEXTS = len(BYTE_ORDERS) + 1
+# The context of the predictor that looks back within the text itself.
+MATCH_BYTES = 7
 # The table holds a logit as one byte, in so many steps per unit.
 LOGIT_STEPS = 12
 # A longer text is read in stretches of this length, each adapting afresh, to keep memory bounded.
@@ -34,6 +36,10 @@ _END = "\n"
 _GROUPS_PER_COUNT = 8
 _OWN_TREE_FROM = 64
 _MAX_TREES = 511
+# Every tree leaves room for bytes that are common elsewhere, and a little for any byte at all,
+# which keeps its paths within a word.
+_OVERALL_SHARE = 0.03
+_LEAST_CHANCE = 2**-16
 _WORD_BITS = 32
 _GROUP_BYTES = 2**18
 _LOW_BITS = np.uint64(0x7F7F7F7F7F7F7F7F)
@@ -67,7 +73,8 @@ class PrefixCode(NamedTuple):
         trees[common] = np.arange(len(common)) + 1
         counts = np.zeros((len(common) + 1, 256), np.int64)
         np.add.at(counts, (trees[_preceding_pairs(sample)], sample >> 56), 1)
-        lengths, words, nodes, bits = map(np.concatenate, zip(*map(_huffman_paths, counts)))
+        chances = _shares(counts) + _OVERALL_SHARE * _shares(counts.sum(axis=0)) + _LEAST_CHANCE
+        lengths, words, nodes, bits = map(np.concatenate, zip(*map(_huffman_paths, chances)))
         return cls(trees, offsets_of(lengths)[:-1], lengths, words, nodes, bits)
 
     def symbols(self, windows: np.ndarray) -> np.ndarray:
@@ -85,9 +92,12 @@ class PrefixCode(NamedTuple):
         return np.bitwise_count(~parted)
 
 
-def _huffman_paths(frequencies: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The lengths, words, nodes and bits of one tree. A floor on the weights keeps it shallow."""
-    weights = frequencies * 2**16 + frequencies.sum() + 1
+def _shares(counts: np.ndarray) -> np.ndarray:
+    return counts / np.maximum(counts.sum(axis=-1, keepdims=True), 1)
+
+
+def _huffman_paths(weights: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The lengths, words, nodes and bits of one tree."""
     trees = sorted((weight, [byte]) for byte, weight in enumerate(weights.tolist()))
     paths: list[list[int]] = [[] for _ in trees]
     while len(trees) > 1:
@@ -193,12 +203,13 @@ def _add_up(
 def recent_matches(stretches: Stretches) -> tuple[np.ndarray, np.ndarray]:
     """For each byte: the byte expected there, and for how many bytes one has been expected.
 
-    This predictor needs no training. It expects what followed the last occurrence of the same seven
-    hashed bytes in the same stretch. The count is 0 where there was no such occurrence.
+    This predictor needs no training. It expects what followed the last occurrence of the same
+    hashed context in the same stretch. The count is 0 where there was no such occurrence.
     """
     windows, offsets, _ = stretches
     place = np.arange(len(windows))
-    ordered = np.sort(hashed(windows << 8 >> 8, CONTEXTS, 38) << 24 | place)
+    context = windows << 8 >> (64 - 8 * MATCH_BYTES)
+    ordered = np.sort(hashed(context, CONTEXTS, 38) << 24 | place)
     places = ordered & (2**24 - 1)
     earlier = np.full(len(windows), -1)
     earlier[places[1:]] = (places[:-1] + 1) * (np.diff(ordered >> 24) == 0) - 1

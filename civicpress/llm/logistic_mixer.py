@@ -24,8 +24,8 @@ from civicpress.llm.bit_predictors import (
 )
 
 BLOCK_DECISIONS = 1024
-MIXER_RATE = 0.001
-REFINER_RATE = 0.01
+MIXER_RATE = 0.002
+REFINER_RATE = 0.006
 # The most that one block moves a weight, which keeps wholly unexpected text from derailing it.
 MAX_WEIGHT_STEP = 0.15
 MAX_LOGIT = 12
@@ -36,11 +36,13 @@ _INPUTS = CONTEXTS + 1
 _GATES = np.arange(3, dtype=np.int8)
 _SHORT_MATCH, _LONG_MATCH = _GATES[1:]
 _LONG_MATCH_BYTES = 8
+# Nodes are numbered from the root down, and share the rows of the refiner in turn.
+_REFINED_NODES = 16
 _BUCKETS = 2 * MAX_LOGIT + 1
 
 
 class Mixer(NamedTuple):
-    """``weights`` by gate and input, and the refiner's ``corrections`` by gate and mixed logit."""
+    """``weights`` by gate and input, and the refiner's ``corrections`` by node and mixed logit."""
 
     weights: np.ndarray
     corrections: np.ndarray
@@ -50,7 +52,7 @@ class Mixer(NamedTuple):
         """Averages the predictors, and expects a long match to go on."""
         weights = np.full((len(_GATES), _INPUTS), 1 / CONTEXTS, np.float32)
         weights[_LONG_MATCH, -1] = 3
-        return cls(weights, np.zeros((len(_GATES), _BUCKETS), np.float32))
+        return cls(weights, np.zeros((_REFINED_NODES, _BUCKETS), np.float32))
 
 
 def read(
@@ -61,12 +63,12 @@ def read(
     weights = np.tile(mixer.weights, (count, 1, 1))
     corrections = np.tile(mixer.corrections.ravel(), count)
     nats = np.zeros(count)
-    for lanes, inputs, gates, signs in _blocks(stretches, code, logits):
+    for lanes, inputs, gates, nodes, signs in _blocks(stretches, code, logits):
         chosen = (gates[:, None] == _GATES[:, None]).astype(np.float32)
         by_gate = (weights[lanes, :, None] @ inputs[:, None])[:, :, 0]
         mixed = np.einsum("lgd,lgd->ld", by_gate, chosen)
         mixed.clip(-MAX_LOGIT, MAX_LOGIT, out=mixed)
-        cells = (gates * _BUCKETS + (mixed + MAX_LOGIT).astype(np.int8)).astype(np.int64)
+        cells = (nodes & _REFINED_NODES - 1) * _BUCKETS + (mixed + MAX_LOGIT).astype(np.int8)
         cells += lanes[:, None] * mixer.corrections.size
         inverse_chances = 1 + np.exp(-signs * (mixed + _at(corrections, cells))) * np.abs(signs)
         nats[lanes] += np.log(inverse_chances).sum(axis=1)
@@ -85,8 +87,8 @@ def _blocks(
 ) -> Iterator[tuple[np.ndarray, ...]]:
     """The next block of decisions of every stretch that has one, until all are read.
 
-    Gives the numbers of those stretches, and for each decision the predictors' inputs, the gate
-    and a sign: 1 or -1 for the bit that was taken, and 0 in the padding after a stretch's end.
+    Gives the numbers of those stretches, and for each decision the predictors' inputs, gate, node
+    and sign: 1 or -1 for the bit that was taken, and 0 in the padding after a stretch's end.
     """
     spelt = code.symbols(stretches.windows)
     lengths = code.lengths[spelt]
@@ -115,7 +117,7 @@ def _blocks(
         opinions = [_at(logits, _at(slots, byte) + nodes) for slots in contexts]
         inputs = np.stack([*opinions, verdicts * signs * LOGIT_STEPS], axis=1, dtype=np.float32)
         inputs *= 1 / LOGIT_STEPS
-        yield lanes, inputs, _at(match_gates, byte) * on_the_way, signs.astype(np.float32)
+        yield lanes, inputs, _at(match_gates, byte) * on_the_way, nodes, signs.astype(np.float32)
 
 
 def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
