@@ -6,7 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from civicpress.operators.columns import evaluate_once
 
@@ -17,10 +17,11 @@ _SEAL = f"seal{uuid4().hex}"
 
 
 def parse_json(df: DataFrame, column: str, shape: str, output: str) -> DataFrame:
-    """Add ``output``: the column's text read as ``shape``, the DDL of a struct or array of them.
+    """Add ``output``: the column's text read as ``shape``, the DDL of an object or array of them.
 
-    It is null unless the whole text is one valid JSON value of that kind. Within it, a value of
-    the wrong kind becomes null alone and leaves its neighbours intact. Of equal keys the last wins.
+    An object is a struct, or a map from text to text. The result is null unless the whole text is
+    one valid JSON value of that kind. Within it, a value of the wrong kind becomes null alone and
+    leaves its neighbours intact. Equal keys are allowed, and in a struct the last wins.
 
     Spark's parser stops after the first value, so the text is put in a list before a seal. Only
     valid JSON leads on to the seal, and no text can forge it. Parsing the whole shape at once is
@@ -50,7 +51,7 @@ def _readings(text: str, shape: str) -> tuple[str, str]:
     value = f"""CASE
         WHEN _frame.refused IS NOT NULL
             THEN transform(array({as_texts}), texts -> {_level_by_level(checked, kind)})[0]
-        WHEN size({values}) = 2 AND {last}.{_SEAL}
+        WHEN size({values}) = 2 AND {last}.{_SEAL} IS NOT NULL
             THEN {_unsealed(f"get({values}, 0)", kind)} END"""
     return at_once, value
 
@@ -75,6 +76,8 @@ def _sealed(kind: DataType) -> tuple[str, str]:
 def _unsealed(value: str, kind: DataType) -> str:
     if isinstance(kind, ArrayType):
         return f"transform({value}, record -> {_unsealed('record', kind.elementType)})"
+    if isinstance(kind, MapType):
+        return value
     fields = ", ".join(f"'{name}', {value}.`{name}`" for name in kind.names)
     return f"if({value} IS NULL, NULL, named_struct({fields}))"
 
@@ -96,8 +99,11 @@ def _level_by_level(text: str, kind: DataType, depth: int = 0) -> str:
         )
         record = f"if({inner} IS NULL, NULL, named_struct({fields}))"
         return f"transform(array({members}), {inner} -> {record})[0]"
+    unmarked = f"replace({text}, '{_SEAL}')"
+    if isinstance(kind, MapType):
+        return f"from_json(if(startswith({text}, '{{'), {unmarked}, NULL), '{_ddl(kind)}')"
     if isinstance(kind, StringType):
-        return f"replace({text}, '{_SEAL}')"
+        return unmarked
     return f"try_cast({text} AS {kind.simpleString()})"
 
 
