@@ -30,7 +30,7 @@ def in_slices(
     """The same rows in slices of at most ``max_bytes`` of text, or of one longer row.
 
     Every row counts ``row_bytes`` more, which bounds the number of rows as well. Workers outlive
-    their tasks, so the memory that a batch needed is handed back after it.
+    their tasks, so what Arrow and NumPy have freed is handed back to the system in between.
     """
     for batch in batches:
         sizes = pc.binary_length(batch[column]).to_numpy().astype(np.int64) + row_bytes
@@ -40,7 +40,8 @@ def in_slices(
             stop = max(np.searchsorted(before, before[start] + max_bytes, "right") - 1, start + 1)
             yield batch.slice(start, stop - start)
             start = stop
-        pa.default_memory_pool().release_unused()
+            pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

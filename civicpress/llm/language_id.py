@@ -89,7 +89,8 @@ def train(
 
     def fit(examples: pa.Table) -> pa.Table:
         examples = examples.sort_by([("passage", "ascending"), ("positive", "ascending")])
-        rows = ngram_features(examples["passage"].combine_chunks())
+        slices = in_slices(examples.to_batches(), _SLICE_BYTES, "passage")
+        rows = SparseRows.stacked(ngram_features(part["passage"]) for part in slices)
         weights = fit_svm(rows, examples["positive"].to_numpy())
         return pa.table({"machine": examples["machine"][:1], "weights": [weights.tobytes()]})
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -33,8 +34,14 @@ class SparseRows(NamedTuple):
     values: np.ndarray
     offsets: np.ndarray
 
+    @classmethod
+    def stacked(cls, parts: Iterable[SparseRows]) -> SparseRows:
+        features, values, offsets = zip(*parts)
+        sizes = np.concatenate([np.diff(each) for each in offsets])
+        return cls(np.concatenate(features), np.concatenate(values), offsets_of(sizes))
+
     def dot(self, weights: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(weights[self.features] * self.values, self.offsets[:-1])
+        return np.add.reduceat(weights.take(self.features) * self.values, self.offsets[:-1])
 
     def take(self, rows: np.ndarray) -> SparseRows:
         sizes = np.diff(self.offsets)[rows]
@@ -62,7 +69,7 @@ def ngram_features(texts: pa.Array) -> SparseRows:
         counts = np.bincount(places, np.concatenate((counts, more_counts)))
     bounds = np.searchsorted(keys >> FEATURE_BITS, np.arange(len(offsets), dtype=keys.dtype))
     totals = np.repeat(np.diff(offsets) * len(NGRAM_BYTES), np.diff(bounds))
-    features = (keys & (2**FEATURE_BITS - 1)).astype(np.int64)
+    features = (keys & (2**FEATURE_BITS - 1)).astype(np.int32)
     return SparseRows(features, np.sqrt(counts / totals, dtype=np.float32), bounds)
 
 
@@ -95,10 +102,11 @@ def fit_svm(rows: SparseRows, positive: np.ndarray) -> np.ndarray:
     for _ in range(MAX_EPOCHS):
         largest_move = 0.0
         for i in generator.permutation(len(signs)).tolist():
-            slope = signs[i] * float(weights[features[i]] @ values[i]) - 1 + ridges[i] * duals[i]
+            own = features[i].astype(np.intp)
+            slope = signs[i] * float(weights[own] @ values[i]) - 1 + ridges[i] * duals[i]
             if move := max(-slope / (1 + ridges[i]), -duals[i]):
                 duals[i] += move
-                weights[features[i]] += move * signs[i] * values[i]
+                weights[own] += move * signs[i] * values[i]
                 largest_move = max(largest_move, abs(move))
         if largest_move < TOLERANCE:
             break

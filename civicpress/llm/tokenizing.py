@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from civicpress.llm.batches import offsets_of
 
 # So much text shares one dictionary of words.
-SLICE_BYTES = 2**22
+SLICE_BYTES = 2**21
 # The most words whose ids a task remembers from one slice to the next.
 REMEMBERED_WORDS = 2**19
 
