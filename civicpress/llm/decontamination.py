@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicpress.llm.positional_index import as_term, find_phrases, postings, words
+from civicpress.llm.row_ids import id_or_stand_in
 from civicpress.storage import ScratchTables, checkpointed
 
 WINDOW_WORDS = 10
@@ -39,8 +40,8 @@ def contamination(
     ``index`` is the documents' stored ``postings``; without it they are stored for this call.
 
     A null text has no words. Repeated items count once, and a repeated document is returned as
-    often as it is given. Other columns are ignored. An empty benchmark leaves every document
-    clean, and no documents give no rows.
+    often as it is given. One with a null id is searched like any other. Other columns are ignored.
+    An empty benchmark leaves every document clean, and no documents give no rows.
     """
     with ScratchTables() as scratch:
         if index is None:
@@ -66,13 +67,17 @@ def contamination(
             .agg(F.sort_array(F.collect_set("position")).alias("hit_positions"))
         )
         lengths = index.groupBy("doc_id").agg(F.max("position").alias("last"))
+        # Taken apart, the rows that have an id are listed without reading their texts again.
+        named = documents.where("doc_id IS NOT NULL").select("doc_id", "doc_id")
+        unnamed = documents.where("doc_id IS NULL").select("doc_id", id_or_stand_in())
         return checkpointed(
-            documents.select("doc_id")
+            named.toDF("given_id", "doc_id")
+            .union(unnamed)
             .join(lengths, "doc_id", "left")
             .join(hits, "doc_id", "left")
             .join(items, "doc_id", "left")
             .selectExpr(
-                "doc_id",
+                "given_id AS doc_id",
                 "coalesce(last + 1L, 0L) AS n_words",
                 "coalesce(hit_positions, array()) AS hit_positions",
                 "coalesce(item_ids, array()) AS item_ids",

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicpress.llm.kd_tree import descend, grow
+from civicpress.llm.row_ids import id_or_stand_in
 from civicpress.llm.sampling import bounded_sample
 from civicpress.llm.tiles import Forest, Tile, tiled_self_join
 from civicpress.operators.graphs import with_component
@@ -88,11 +89,13 @@ def near_duplicate_vectors(
     ``min_cosine``. A component is named by its least ``vec_id``, which is the one kept. A vector
     that is null, empty or zero, or holds a null or non-finite component, links with nothing. Equal
     vectors are searched as one and link with each other; a repeated row is one more such copy.
+    A null id stays null, and its stand-in (see ``row_ids``) names a component with no lesser id.
     Other columns are ignored, and an empty table gives an empty result.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("min_cosine must lie between -1 and 1")
-    rows = embeddings.select(F.col("vec_id").cast("long"), "embedding")
+    own_id = id_or_stand_in("vec_id", "embedding").alias("own_id")
+    rows = embeddings.select(F.col("vec_id").cast("long"), own_id, "embedding")
     usable = F.expr(
         """coalesce(forall(embedding, x -> abs(x) < double('inf'))
             AND exists(embedding, x -> x <> 0), false)"""
@@ -101,7 +104,7 @@ def near_duplicate_vectors(
         distinct = scratch.write(
             rows.where(usable)
             .groupBy("embedding")
-            .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
+            .agg(F.min("own_id").alias("id"), F.count("*").alias("copies"))
         )
         searches = [
             _search(distinct, total, Subspaces.drawn(size, block_dimensions, min_cosine), per_cell)
@@ -116,8 +119,8 @@ def near_duplicate_vectors(
             rows.join(classes, "embedding", "left").selectExpr(
                 "vec_id",
                 "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",
-                "coalesce(component, vec_id) AS component_id",
-                "coalesce(component, vec_id) = vec_id AS kept",
+                "coalesce(component, own_id) AS component_id",
+                "coalesce(component, own_id) = own_id AS kept",
             )
         )
 

@@ -77,7 +77,8 @@ def extract(pages: DataFrame, field: Field) -> DataFrame:
 
     The text is the blocks on the field's best path, in page order and joined by line feeds; it is
     empty if there are none, as for null ``html``. Broken markup is read as well as it can be. A
-    repeated row is extracted again, other columns are ignored, and no pages give no rows.
+    repeated row is extracted again, and a null id or url stays null. Other columns are ignored, and
+    no pages give no rows.
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from civicpress.llm.batches import ids_and_texts, in_slices
 from civicpress.llm.linear_svm import SparseRows, fit_svm, ngram_features
+from civicpress.llm.row_ids import with_stand_ins
 from civicpress.llm.sampling import expected_draws, lot
 from civicpress.operators.ordering import top_per_group
 from civicpress.session import small_frame
@@ -70,9 +71,9 @@ def train(
     """Fit the machines, one task each, on the ``text`` and ``lang`` of a bounded sample.
 
     Rows without a label, labelled ``und`` or without a letter teach nothing. ``doc_id`` only
-    chooses the sample.
+    chooses the sample; where it is null, the text does.
     """
-    usable = labelled.select("doc_id", "text", "lang").where(
+    usable = with_stand_ins(labelled.select("doc_id", "text", "lang")).where(
         (F.col("lang") != UNDETERMINED) & F.col("text").rlike(_HAS_LETTER)
     )
     sizes = dict(usable.groupBy("lang").count().take(MAX_LANGUAGES + 1))
@@ -119,7 +120,7 @@ def identify(documents: DataFrame, model: LanguageModel, min_score: float = MIN_
     Only the text counts, and all of it. The score grows from 0 to 1 with the narrowest margin by
     which the family and the language won; a tie goes to the first in code order and scores 0.
     A null text or one without a letter is ``und`` with score 0, as is every text if nothing was
-    learned. A repeated row is identified again, and an empty table gives an empty result.
+    learned. A repeated row is identified again, a null id stays null, and no rows give no rows.
     """
     families = model.families
     machines = documents.sparkSession.sparkContext.broadcast(model.machines)

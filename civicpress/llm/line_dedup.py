@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicpress.llm.joins import narrowed_to
+from civicpress.llm.row_ids import id_or_stand_in, with_stand_ins
 from civicpress.operators.joins import lookup
 from civicpress.storage import ScratchTables, checkpointed
 
@@ -25,19 +26,20 @@ def deduplicate_lines(documents: DataFrame, max_edits: int = MAX_EDITS) -> DataF
 
     The remaining lines keep their order. A null text stays null and has no lines; a text that loses
     every line becomes empty. Rows with one ``doc_id`` are taken as copies and come out alike. Other
-    columns pass through, unless they bear the name of a count. An empty table stays empty.
+    columns pass through, unless they bear the name of a count. A null id stays null, and its row
+    takes the late place of its stand-in (see ``row_ids``). An empty table stays empty.
     """
     removals = (
         repeated_lines(documents, max_edits)
-        .groupBy("doc_id")
+        .groupBy(F.col("doc_id").alias("n_lines"))
         .agg(F.collect_list("line_no").alias("n_removed"))
     )
-    # Until the last step, each count's column holds the array that it counts.
+    # Only the counts' names are sure to be free: they hold the join key, then the arrays counted.
     kept = "array_except(transform(n_lines, (line, i) -> i), n_removed)"
     rejoined = f"array_join(transform({kept}, i -> n_lines[i]), '\\n')"
     return (
         documents.drop("n_lines", "n_removed")
-        .join(removals, "doc_id", "left")
+        .join(removals, id_or_stand_in() == F.col("n_lines"), "left")
         .withColumn("n_lines", F.split("text", "\n"))
         .withColumns(
             {
@@ -55,11 +57,12 @@ def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS) -> DataFram
     Gives ``doc_id``, ``line_no`` (from 0), ``first_doc_id``, ``first_line_no`` and ``edits``. Lines
     end at line feeds, and an edit inserts, deletes or replaces one code point. The earlier line
     may be a repeat itself. Exact repeats point to their first copy, and are recognized by a 128-bit
-    digest. Blank lines are layout: they repeat nothing, and nothing repeats them.
+    digest. Blank lines are layout: they repeat nothing, and nothing repeats them. A null id is
+    reported as its stand-in.
     """
     if max_edits < 0:
         raise ValueError("max_edits must not be negative")
-    texts = documents.select("doc_id", "text")
+    texts = with_stand_ins(documents.select("doc_id", "text"))
     with ScratchTables() as scratch:
         lines = scratch.write(
             _lines(texts).select(

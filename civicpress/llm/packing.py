@@ -80,7 +80,7 @@ def token_pieces(
 
     Gives ``doc_id``, ``piece`` (from 0), ``start`` in the document, ``length`` and ``token_ids`` as
     little-endian unsigned 32-bit numbers. A null or empty text is the end id alone. A repeated row
-    gives its pieces again, and other columns are ignored.
+    gives its pieces again, a null id stays null, and other columns are ignored.
     """
     tokenizer = shared_tokenizer(documents.sparkSession, tokenizer_path)
 
@@ -98,7 +98,7 @@ def token_pieces(
             buffers = [None, pa.py_buffer(bounds), pa.py_buffer(np.asarray(ids, _TOKEN_TYPE))]
             yield pa.record_batch(
                 {
-                    "doc_id": np.repeat(batch["doc_id"].to_numpy(), counts),
+                    "doc_id": batch["doc_id"].take(np.repeat(np.arange(len(batch)), counts)),
                     "piece": pieces.astype(np.int32),
                     "start": starts,
                     "length": lengths,
@@ -127,7 +127,7 @@ def pack(
 
     A repeated row is packed again. A row whose length is null or zero takes no place and gets
     nulls; one that cannot fit is an error. Other columns pass through, unless they bear one of the
-    two new names. An empty table stays empty.
+    two new names. Pieces with a null id are dealt by their length. An empty table stays empty.
     """
     if open_bins < 1:
         raise ValueError("open_bins must be positive")
@@ -150,8 +150,9 @@ def pack(
             yield pa.record_batch([*batch.columns[:-2], *placed], batch.schema.names)
 
     # On the way in, the two new columns hold a piece's stream and its size.
-    stream = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(streams))
-    wave = F.pmod(F.xxhash64("piece", "doc_id"), F.lit(waves))
+    salt = F.when(F.isnull("doc_id"), F.col("length"))
+    stream = F.pmod(F.xxhash64("doc_id", "piece", salt), F.lit(streams))
+    wave = F.pmod(F.xxhash64(salt, "piece", "doc_id"), F.lit(waves))
     dealt = pieces.withColumns({"sequence_id": stream, "offset": F.col("length").cast("long")})
     unplaced = pieces.withColumns(dict.fromkeys(["sequence_id", "offset"], F.expr("bigint(NULL)")))
     partitions = min(streams, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))

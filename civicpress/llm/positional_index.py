@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicpress.llm.joins import narrowed_to
+from civicpress.llm.row_ids import with_stand_ins
 from civicpress.operators.joins import lookup
 from civicpress.storage import ScratchTables, checkpointed
 
@@ -35,11 +36,13 @@ def as_term(word: Column) -> Column:
 def postings(documents: DataFrame) -> DataFrame:
     """Every word of the corpus as its ``term``, ``doc_id`` and ``position`` (from 0).
 
-    Store this table, and search it for any number of benchmarks.
+    Store this table, and search it for any number of benchmarks. A null id becomes its stand-in.
     """
-    return documents.select(
-        "doc_id", F.posexplode(words(F.col("text"))).alias("position", "word")
-    ).select(as_term(F.col("word")).alias("term"), "doc_id", "position")
+    return (
+        with_stand_ins(documents)
+        .select("doc_id", F.posexplode(words(F.col("text"))).alias("position", "word"))
+        .select(as_term(F.col("word")).alias("term"), "doc_id", "position")
+    )
 
 
 def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:

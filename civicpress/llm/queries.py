@@ -8,6 +8,7 @@ from civicpress.llm.chat_formatting import format_conversations
 from civicpress.llm.decontamination import contamination
 from civicpress.llm.embedding_dedup import near_duplicate_vectors
 from civicpress.llm.line_dedup import deduplicate_lines
+from civicpress.llm.row_ids import with_stand_ins, without_stand_ins
 from civicpress.llm.sampling import held_out
 from civicpress.llm.simhash import near_duplicate_groups
 from civicpress.llm.tokenizing import tokenizer_file
@@ -24,11 +25,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How probable each document is under context mixing, and under word frequencies alone."""
+    """How probable each document is under context mixing, and under word frequencies alone.
+
+    A document with a null id is learned from and scored like any other.
+    """
     documents = read_table(spark, data_dir, "documents")
-    training = documents.where(~held_out(*SCORING_HOLDOUT))
-    mixed = context_mixing.score(documents, context_mixing.train(training))
-    return mixed.join(unigram_scores(documents, training), "doc_id").select(
+    named = with_stand_ins(documents)
+    training = with_stand_ins(documents.where(~held_out(*SCORING_HOLDOUT)))
+    mixed = context_mixing.score(named, context_mixing.train(training))
+    scores = mixed.join(unigram_scores(named, training), "doc_id")
+    return without_stand_ins(scores, documents).select(
         "doc_id",
         held_out(*SCORING_HOLDOUT).alias("held_out"),
         *("n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"),

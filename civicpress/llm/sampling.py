@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 
 def held_out(folds: int, remainder: int) -> Column:
-    """Whether the CRC-32 of ``doc_id``, as text, leaves ``remainder`` when divided by ``folds``."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == remainder
+    """Whether the CRC-32 of ``doc_id``, as text, leaves ``remainder`` when divided by ``folds``.
+
+    A null id leaves no remainder, and is not held out.
+    """
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(remainder)
 
 
 def lot(id_column: str) -> Column:

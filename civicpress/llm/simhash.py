@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicpress.llm.batches import ids_and_texts, in_slices, single_spaced
+from civicpress.llm.row_ids import with_stand_ins, without_stand_ins
 from civicpress.llm.sampling import bounded_sample
 from civicpress.llm.tiles import Forest, Tile, tiled_self_join
 from civicpress.llm.vantage_tree import descend, grow, hamming
@@ -79,10 +80,11 @@ def near_duplicate_groups(
 
     Fingerprints link if at most ``max_distance`` bits differ. A component is named by its least
     ``doc_id``, which is the one kept. Null and blank texts have fingerprint zero and link like any
-    other. Copies are matched as one, and a repeated row is returned as often as it is given. Other
+    other. Copies are matched as one, and a repeated row is returned as often as it is given. A null
+    id stays null, and its stand-in (see ``row_ids``) names a component that has no lesser id. Other
     columns are ignored, and an empty table gives an empty result.
     """
-    prints = checkpointed(fingerprints(documents, shingle_words))
+    prints = checkpointed(fingerprints(with_stand_ins(documents), shingle_words))
     distinct, total = _distinct(prints)
 
     def spanning_links(tile: Tile) -> pa.Table:
@@ -93,12 +95,13 @@ def near_duplicate_groups(
         return pa.table({"a": tile.ids, "b": roots}).filter(roots != tile.ids)
 
     links = _join_shards(distinct, total, spanning_links, max_distance, per_shard, sample_size)
-    return prints.join(with_component(distinct, "id", links), "bits").select(
+    groups = prints.join(with_component(distinct, "id", links), "bits").select(
         "doc_id",
         F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"),
         F.col("component").alias("component_id"),
         (F.col("component") == F.col("doc_id")).alias("kept"),
     )
+    return without_stand_ins(groups, documents)
 
 
 def near_duplicate_pairs(
@@ -110,6 +113,7 @@ def near_duplicate_pairs(
     """Every pair ``a`` < ``b`` of different, linked ``fingerprints``, by their least ``doc_id``.
 
     This shows why documents were grouped. Its size grows with the square of a dense group's.
+    A pair needs two ids, so rows with a null id count only if fingerprinted ``with_stand_ins``.
     """
 
     def all_links(tile: Tile) -> pa.Table:
@@ -117,7 +121,8 @@ def near_duplicate_pairs(
         a, b = np.sort(tile.ids[np.concatenate(found, axis=1)], axis=0)
         return pa.table({"a": a, "b": b})
 
-    return _join_shards(*_distinct(prints), all_links, max_distance, per_shard, sample_size)
+    named = prints.where("doc_id IS NOT NULL")
+    return _join_shards(*_distinct(named), all_links, max_distance, per_shard, sample_size)
 
 
 def _distinct(prints: DataFrame) -> tuple[DataFrame, int]:

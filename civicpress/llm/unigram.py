@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicpress.llm.batches import ids_and_texts, in_slices, offsets_of, with_suffix
+from civicpress.llm.row_ids import with_stand_ins, without_stand_ins
 from civicpress.storage import ScratchTables, checkpointed
 
 # The most tokens whose counts are broadcast, and the most bytes of each. The others are joined.
@@ -27,7 +28,8 @@ def unigram_scores(
     Tokens are the words between ASCII white space, with A-Z in lower case, and then one end. The
     score sums log10((c + 1) / (N + V + 1)) over them, where c counts the token among the N training
     tokens, of which V are distinct. A null or blank text is the end alone. Without training rows
-    every score is 0. Repeated training rows count again; a repeated document has one row.
+    every score is 0. Repeated training rows count again; a repeated document has one row. Texts
+    with a null id are each scored on their own.
 
     The counts are exact. Frequent tokens, which would be hot keys, are looked up inside each task,
     and only the others go through a join.
@@ -35,7 +37,7 @@ def unigram_scores(
     with ScratchTables() as scratch:
         counts = scratch.write(token_counts(training))
         total, distinct, frequent = _summary(counts, frequent_tokens)
-        partial = scratch.write(_score_frequent(documents, frequent))
+        partial = scratch.write(_score_frequent(with_stand_ins(documents), frequent))
         rare = (
             partial.select("row", F.explode("rare").alias("token"))
             .join(counts, "token")
@@ -44,7 +46,7 @@ def unigram_scores(
         )
         log_sum = F.col("log_sum") + F.coalesce("rare_sum", F.lit(0.0))
         score = log_sum - F.col("n_tokens") * math.log10(total + distinct + 1)
-        return checkpointed(
+        scores = (
             partial.join(rare, "row", "left")
             .select(
                 "doc_id",
@@ -55,6 +57,7 @@ def unigram_scores(
             )
             .dropDuplicates(["doc_id"])
         )
+        return checkpointed(without_stand_ins(scores, documents))
 
 
 def token_counts(documents: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage reads what the one before it wrote. All but the last return the columns they were given;
-any further column passes through untouched, whatever its name. An empty table stays empty.
+any further column passes through untouched, whatever its name. An empty table stays empty. A row
+with a null ``doc_id`` is judged by its text like any other, and gives way to a copy that has an id.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from civicpress.llm.decontamination import contamination
 from civicpress.llm.line_dedup import deduplicate_lines
 from civicpress.llm.queries import languages_of, packed, read_table
+from civicpress.llm.row_ids import id_or_stand_in, with_stand_ins
 from civicpress.llm.simhash import near_duplicate_groups
 from civicpress.storage import ScratchTables, checkpointed
 
@@ -19,7 +21,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     The languages are learned from the documents' own labels; without any, none is identified.
     """
-    return _without(docs, languages_of(docs).where("NOT accepted"))
+    return _without(docs, languages_of(with_stand_ins(docs)).where("NOT accepted"))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,13 +40,13 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least ``doc_id`` of each SimHash group. Null and blank texts form one group."""
-    return _without(docs, near_duplicate_groups(docs).where("NOT kept"))
+    return _without(docs, near_duplicate_groups(with_stand_ins(docs)).where("NOT kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the folder's benchmark. A null text holds none."""
     benchmark = read_table(spark, sf_dir, "benchmark")
-    return _without(docs, contamination(docs, benchmark).where("contaminated"))
+    return _without(docs, contamination(with_stand_ins(docs), benchmark).where("contaminated"))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,5 +77,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """Storing the ids first shows Spark their size, so a short list needs no shuffle of texts."""
-    ids = checkpointed(unwanted.select("doc_id"))
-    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+    ids = checkpointed(unwanted.selectExpr("doc_id AS unwanted_id"))
+    return docs.join(ids, id_or_stand_in() == ids["unwanted_id"], "left_anti")
