@@ -6,6 +6,7 @@ from civicpress.learning import (
     address_rules,
     filer_identities,
     food_businesses,
+    identity_reviews,
     job_classes,
     link_scorer,
     neighborhoods,
@@ -83,3 +84,19 @@ def flag_unusual_disclosures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filings in force, ranked by how unusual they are among comparable officials."""
     typed = typed_items(RawTables(spark, data_dir)["disclosure_items"]).rows
     return unusual_filings.rank_filings(unusual_filings.filing_signals(typed))
+
+
+def review_filer_identities(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each pair of filings that a clerk reviewed, and whether the resolved identities agree."""
+    tables = RawTables(spark, data_dir)
+    typed = typed_items(tables["disclosure_items"].unionByName(_audited_items(tables))).rows
+    workspace = Workspace.at(spark, output_dir)
+    return identity_reviews.compare_identities(typed, tables["filer_reviews"], workspace)
+
+
+def _audited_items(tables: RawTables) -> DataFrame:
+    """The audited agencies' items, with their numeric ids as text like all others."""
+    items = tables["audited_items"]
+    return items.withColumns({name: items[name].cast("string") for name in ("id", "filing_id")})

@@ -46,6 +46,12 @@ SCHEMAS = {
         content_json string""",
     "disclosure_pages": "agency_id bigint, fetched_at timestamp_ntz, page_no int, body string",
     "landed_files": "file_id bigint, source_name string, landed_at timestamp_ntz, body string",
+    "audited_items": """
+        id bigint, filing_id bigint, filer_name string, department_name string,
+        position_name string, template_name string, report_year bigint, filing_date string,
+        period_start string, period_end string, is_archived boolean, is_superceded boolean,
+        content_json string""",
+    "filer_reviews": "review_id bigint, filing_a bigint, filing_b bigint, same_official boolean",
 }
 
 # The same columns, in the same order, as the sources' own files have them. A record does not say
