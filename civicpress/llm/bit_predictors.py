@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -26,14 +25,15 @@ BYTE_ORDERS = (3, 4, 5)
 CONTEXTS = len(BYTE_ORDERS) + 1
 # The context of the predictor that looks back within the text itself.
 MATCH_BYTES = 7
-# The table holds a logit as one byte, in so many steps per unit.
+# A logit travels as one byte, in so many steps per unit.
 LOGIT_STEPS = 12
+# The lowest bits of a key name a tree and one of its leaves.
+LEAF_MASK = 2**17 - 1
 # A longer text is read in stretches of this length, each adapting afresh, to keep memory bounded.
 STRETCH_BYTES = 2**15
 
 # Single-spaced text holds no line feed, so one can stand for its end.
 _END = "\n"
-_GROUPS_PER_COUNT = 8
 _OWN_TREE_FROM = 64
 _MAX_TREES = 511
 # Every tree leaves room for bytes that are common elsewhere, and a little for any byte at all,
@@ -52,6 +52,9 @@ class PrefixCode(NamedTuple):
     A symbol is a byte in its tree. Its path is ``lengths[symbol]`` decisions, stored from
     ``starts[symbol]`` on: at each of the ``nodes`` one of the ``bits`` is taken. ``words`` has the
     same bits as one number, flush left. Huffman trees need under three decisions a byte.
+
+    ``leaves`` numbers the symbols from left to right, and ``by_leaf`` lists them in that order. A
+    decision takes a 1 towards the leaves from its entry in ``splits`` on.
     """
 
     trees: np.ndarray
@@ -60,6 +63,9 @@ class PrefixCode(NamedTuple):
     words: np.ndarray
     nodes: np.ndarray
     bits: np.ndarray
+    leaves: np.ndarray
+    by_leaf: np.ndarray
+    splits: np.ndarray
 
     @classmethod
     def fitted(cls, sample: np.ndarray) -> PrefixCode:
@@ -75,7 +81,8 @@ class PrefixCode(NamedTuple):
         np.add.at(counts, (trees[_preceding_pairs(sample)], sample >> 56), 1)
         chances = _shares(counts) + _OVERALL_SHARE * _shares(counts.sum(axis=0)) + _LEAST_CHANCE
         lengths, words, nodes, bits = map(np.concatenate, zip(*map(_huffman_paths, chances)))
-        return cls(trees, offsets_of(lengths)[:-1], lengths, words, nodes, bits)
+        order = _leaf_order(lengths, words)
+        return cls(trees, offsets_of(lengths)[:-1], lengths, words, nodes, bits, *order)
 
     def symbols(self, windows: np.ndarray) -> np.ndarray:
         return self.trees[_preceding_pairs(windows)] << 8 | (windows >> 56).view(np.int64)
@@ -113,16 +120,33 @@ def _huffman_paths(weights: np.ndarray) -> tuple[np.ndarray, ...]:
     return lengths, words.astype(np.uint32), nodes.astype(np.uint8), bits.astype(np.int8)
 
 
+def _leaf_order(lengths: np.ndarray, words: np.ndarray) -> list[np.ndarray]:
+    """The leaves, the symbols by leaf and the splits of all trees."""
+    paths = np.arange(len(words)) >> 8 << _WORD_BITS | words
+    by_leaf = np.argsort(paths)
+    below = _WORD_BITS - ranges(np.ones_like(lengths), lengths)
+    splits = np.searchsorted(paths[by_leaf], (np.repeat(paths, lengths) >> below | 1) << below)
+    return [numbers.astype(np.int32) for numbers in (np.argsort(by_leaf), by_leaf, splits)]
+
+
 def _preceding_pairs(windows: np.ndarray) -> np.ndarray:
     return (windows >> 40).view(np.int64) & 0xFFFF
 
 
 class Stretches(NamedTuple):
-    """Pieces of texts laid end to end, as the ``windows`` of their bytes, and their ``rows``."""
+    """Pieces of texts end to end: the ``windows`` and ``places`` of their bytes, and their rows."""
 
     windows: np.ndarray
     offsets: np.ndarray
     rows: np.ndarray
+    places: np.ndarray
+
+
+class Opinions(NamedTuple):
+    """One context's ``logits`` for the decisions of each byte, from ``starts[place]`` on."""
+
+    logits: np.ndarray
+    starts: np.ndarray
 
 
 def modelled_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -140,22 +164,37 @@ def in_stretches(
     sizes = np.minimum(offsets[rows + 1] - starts, STRETCH_BYTES)
     order = np.argsort(-sizes, kind="stable")
     groups = offsets_of(sizes[order] + _STRETCH_OVERHEAD)[:-1] // group_bytes
+    recent = windows(data, offsets)
     for number in np.unique(groups):
         chosen = order[groups == number]
-        pieces = [data[start : start + size] for start, size in zip(starts[chosen], sizes[chosen])]
-        bounds = offsets_of(sizes[chosen])
-        yield Stretches(windows(np.concatenate(pieces), bounds), bounds, rows[chosen])
+        places, bounds = ranges(starts[chosen], sizes[chosen]), offsets_of(sizes[chosen])
+        yield Stretches(recent[places], bounds, rows[chosen], places)
 
 
-def context_slots(windows: np.ndarray, table_bits: int) -> list[np.ndarray]:
-    """For each context and byte, the table slot to which the node of a decision is added.
+def context_keys(data: np.ndarray, offsets: np.ndarray, code: PrefixCode) -> Iterator[np.ndarray]:
+    """For each context, the key of every byte: the hashed context, and then the byte's leaf."""
+    recent = windows(data, offsets)
+    leaves = code.leaves[code.symbols(recent)]
+    for context in _contexts(recent << 8):
+        keys = _scrambled(context).view(np.int64)
+        keys &= ~LEAF_MASK
+        keys |= leaves
+        yield keys
+
+
+def _contexts(history: np.ndarray) -> Iterator[np.ndarray]:
+    for order in BYTE_ORDERS:
+        yield history >> (64 - 8 * order)
+    yield history & (_current_word(history) | _latest(2))
 
-    Every context reaches back at least to the bytes that select the tree of those nodes.
-    """
-    history = windows << 8
-    contexts = [history >> (64 - 8 * order) for order in BYTE_ORDERS]
-    contexts.append((history & (_current_word(history) | _latest(2))).byteswap())
-    return [hashed(context, salt, table_bits) for salt, context in enumerate(contexts)]
+
+def _scrambled(values: np.ndarray) -> np.ndarray:
+    """A one-to-one mix of unsigned 64-bit values, with the constants of SplitMix64."""
+    mixed = values + np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed ^= mixed >> shift
+        mixed *= np.uint64(factor)
+    return mixed
 
 
 def _latest(count: int) -> np.uint64:
@@ -172,41 +211,13 @@ def _current_word(history: np.ndarray) -> np.ndarray:
     return ~((spaces >> 7) * 255)
 
 
-def table_size(table_bits: int) -> int:
-    return 2**table_bits + 256
-
-
-def count_decisions(texts: pa.Array, code: PrefixCode, table_bits: int, counts: np.ndarray) -> None:
-    """Add every decision of the texts, under each of its contexts, to ``counts[2 * slot + bit]``.
-
-    Windows that differ only where no context looks are counted together.
-    """
-    relevant = (
-        windows & (_current_word(windows << 8) >> 8 | _latest(max(BYTE_ORDERS) + 1))
-        for windows, _, _ in in_stretches(*modelled_bytes(texts))
-    )
-    while groups := list(islice(relevant, _GROUPS_PER_COUNT)):
-        _add_up(*np.unique(np.concatenate(groups), return_counts=True), code, table_bits, counts)
-
-
-def _add_up(
-    distinct: np.ndarray, times: np.ndarray, code: PrefixCode, table_bits: int, counts: np.ndarray
-) -> None:
-    symbols = code.symbols(distinct)
-    steps, owners = code.steps(symbols), np.repeat(np.arange(len(symbols)), code.lengths[symbols])
-    outcomes = 2 * code.nodes[steps].astype(np.int64) + code.bits[steps]
-    times = times.astype(counts.dtype)[owners]
-    for slots in context_slots(distinct, table_bits):
-        np.add.at(counts, (2 * slots)[owners] + outcomes, times)
-
-
 def recent_matches(stretches: Stretches) -> tuple[np.ndarray, np.ndarray]:
     """For each byte: the byte expected there, and for how many bytes one has been expected.
 
     This predictor needs no training. It expects what followed the last occurrence of the same
     hashed context in the same stretch. The count is 0 where there was no such occurrence.
     """
-    windows, offsets, _ = stretches
+    windows, offsets = stretches.windows, stretches.offsets
     place = np.arange(len(windows))
     context = windows << 8 >> (64 - 8 * MATCH_BYTES)
     ordered = np.sort(hashed(context, CONTEXTS, 38) << 24 | place)

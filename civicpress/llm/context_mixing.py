@@ -18,63 +18,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicpress.llm.batches import ids_and_texts, in_slices, windows
-from civicpress.llm.bit_predictors import (
-    LOGIT_STEPS,
-    PrefixCode,
-    count_decisions,
-    in_stretches,
-    modelled_bytes,
-    table_size,
-)
+from civicpress.llm.bit_predictors import PrefixCode, in_stretches, modelled_bytes
+from civicpress.llm.context_counts import BUNDLE_BYTES, TALLIES, ContextCounts, opinions, tallies
 from civicpress.llm.logistic_mixer import Mixer, read
 from civicpress.llm.sampling import bounded_sample, lot
+from civicpress.storage import ScratchTables, checkpointed
 
-# The table has 2**TABLE_BITS slots and is broadcast at one byte a slot.
-TABLE_BITS = 22
 # The mixer's starting weights are fitted on one passage each of at most so many documents.
 TUNING_DOCUMENTS = 512
 TUNING_PASSAGE_CHARS = 4096
 
-_PRIOR_COUNT = 0.4
 _TUNING_SHARE = 8
 _TUNING_STEPS = 200
 _TUNING_GROUP_BYTES = 2**13
-_SLICE_BYTES = 2**22
-_CELLS_PER_PAGE = 2**15
-_TASKS_PER_SUM = 1024
 
 
 class ContextModel(NamedTuple):
-    code: PrefixCode
-    logits: np.ndarray
+    counts: ContextCounts
     mixer: Mixer
 
 
-def train(
-    documents: DataFrame, table_bits: int = TABLE_BITS, tuning_documents: int = TUNING_DOCUMENTS
-) -> ContextModel:
+def train(documents: DataFrame, tuning_documents: int = TUNING_DOCUMENTS) -> ContextModel:
     """Count every decision of every text under its contexts, and fit the mixer's starting point.
 
     The mixer is fitted on a bounded sample against counts without that sample, so it learns how far
     to trust each context on text it has not seen. A null text is empty and a repeated row counts
     again. Without any rows the model knows only what each scored document teaches it.
     """
-    if not 9 <= table_bits <= 28:
-        raise ValueError("table_bits must lie between 9 and 28")
     texts = ids_and_texts(documents)
-    passages = _tuning_passages(texts, tuning_documents)
+    total, text_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    passages = _tuning_passages(texts, tuning_documents, total)
     sample = modelled_bytes(passages)
     code = PrefixCode.fitted(windows(*sample))
-    counts = _corpus_counts(texts, code, table_bits)
+    counts = ContextCounts.of(texts, code, text_bytes or 0)
 
-    own = np.zeros_like(counts)
-    count_decisions(passages, code, table_bits, own)
-    unseen = _logits(counts - np.minimum(own, counts, out=own))
+    unseen = counts.opinions_on(*sample, leave_out=True) if len(passages) else []
     groups = list(in_stretches(*sample, _TUNING_GROUP_BYTES))
     mixer, generator = Mixer.untrained(), np.random.default_rng(0)
     for _ in range(min(_TUNING_STEPS, 8 * len(groups))):
         _, mixer = read(groups[generator.integers(len(groups))], code, unseen, mixer)
-    return ContextModel(code, _logits(counts), mixer)
+    return ContextModel(counts, mixer)
 
 
 def score(documents: DataFrame, model: ContextModel) -> DataFrame:
@@ -85,82 +68,54 @@ def score(documents: DataFrame, model: ContextModel) -> DataFrame:
     texts score alike whatever else is in the table, and a repeated row is scored again. A null id
     stays null, other columns are ignored, and an empty table gives an empty result.
     """
-    code, mixer = model.code, model.mixer
-    logits = documents.sparkSession.sparkContext.broadcast(model.logits)
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, _SLICE_BYTES):
-            data, offsets = modelled_bytes(batch["text"])
-            bits = np.zeros(len(batch))
-            for stretches in in_stretches(data, offsets):
-                np.add.at(bits, stretches.rows, read(stretches, code, logits.value, mixer)[0])
-            yield pa.record_batch(
-                {"doc_id": batch["doc_id"], "n_bytes": np.diff(offsets), "bits": bits}
-            )
-
-    schema = "doc_id long, n_bytes long, bits double"
-    measured = ids_and_texts(documents).mapInArrow(measure, schema)
+    code, shards, mixer = model.counts.code, model.counts.shards, model.mixer
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for bundle, rows in zip(batch["bundle"].to_pylist(), batch["rows"]):
+                modelled = modelled_bytes(_unbundled(rows)["text"])
+                yield from tallies(*modelled, code, shards, bundle, counted=False)
+
+    def measure(bundle: pa.Table, answers: pa.Table) -> pa.Table:
+        batch = _unbundled(bundle["rows"][0])
+        data, offsets = modelled_bytes(batch["text"])
+        said = opinions(data, offsets, code, answers)
+        pa.default_memory_pool().release_unused()
+        bits = np.zeros(len(batch))
+        for stretches in in_stretches(data, offsets):
+            np.add.at(bits, stretches.rows, read(stretches, code, said, mixer)[0])
+        return pa.table({"doc_id": batch["doc_id"], "n_bytes": np.diff(offsets), "bits": bits})
+
+    with ScratchTables() as scratch:
+        bundled = ids_and_texts(documents).mapInArrow(_bundled, "rows binary")
+        bundles = scratch.write(bundled.withColumn("bundle", F.monotonically_increasing_id()))
+        answers = model.counts.answers(bundles.mapInArrow(ask, TALLIES))
+        measured = checkpointed(
+            bundles.groupBy("bundle")
+            .cogroup(answers.groupBy("bundle"))
+            .applyInArrow(measure, "doc_id long, n_bytes long, bits double")
+        )
     return measured.withColumns(
         {"bits_per_byte": F.expr("bits / n_bytes"), "score": F.col("bits") * -math.log10(2)}
     )
 
 
-def _tuning_passages(texts: DataFrame, tuning_documents: int) -> pa.Array:
-    total = texts.count()
+def _tuning_passages(texts: DataFrame, tuning_documents: int, total: int) -> pa.Array:
     sample = bounded_sample(texts, "doc_id", min(tuning_documents, total // _TUNING_SHARE), total)
     spare = F.greatest(F.length("text") - TUNING_PASSAGE_CHARS, F.lit(0))
     passage = F.substring("text", (lot("text") * spare).cast("int") + 1, TUNING_PASSAGE_CHARS)
     return pa.array([text for (text,) in sample.select(passage).collect()], pa.string())
 
 
-def _logits(counts: np.ndarray) -> np.ndarray:
-    odds = (counts[1::2] + _PRIOR_COUNT) / (counts[::2] + _PRIOR_COUNT)
-    steps = np.rint(LOGIT_STEPS * np.log(odds))
-    return steps.clip(-127, 127).astype(np.int8)
-
-
-def _corpus_counts(texts: DataFrame, code: PrefixCode, table_bits: int) -> np.ndarray:
-    """Each task counts into its own table; pages of those are then added up in two levels."""
-    cells = 2 * table_size(table_bits)
-    schema = "page long, counts binary"
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(cells, np.int64)
-        for batch in in_slices(batches, _SLICE_BYTES):
-            count_decisions(batch["text"], code, table_bits, counts)
-        for start in range(0, cells, _CELLS_PER_PAGE):
-            if (page := counts[start : start + _CELLS_PER_PAGE]).any():
-                yield _page_row(start, page)
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start, total = None, 0
-        for batch in batches:
-            start = batch["page"][0].as_py()
-            total = sum(map(_page_counts, batch["counts"]), total)
-        yield _page_row(start, total)
-
-    pages = (
-        texts.mapInArrow(count, schema)
-        .withColumn("tasks", F.floor(F.spark_partition_id() / _TASKS_PER_SUM))
-        .groupBy("page", "tasks")
-        .applyInArrow(add, schema)
-        .groupBy("page")
-        .applyInArrow(add, schema)
-        .toArrow()
-    )
-    counts = np.zeros(cells, np.float32)
-    for start, page in zip(pages["page"].to_pylist(), pages["counts"]):
-        counts[start : start + _CELLS_PER_PAGE] = _page_counts(page)[: cells - start]
-    return counts
-
-
-def _page_row(start: int, counts: np.ndarray) -> pa.RecordBatch:
-    """Counts travel as all lowest bytes, then all second bytes, and so on until only zeros come."""
-    page = np.pad(counts, (0, _CELLS_PER_PAGE - len(counts))).astype("<i8")
-    planes = page.view(np.uint8).reshape(-1, 8).T.tobytes()
-    return pa.record_batch({"page": [start], "counts": [planes.rstrip(b"\0")]})
+def _bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each slice of documents as one value, so that it meets its answers in one piece."""
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    for batch in in_slices(batches, BUNDLE_BYTES):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+            writer.write_batch(batch)
+        yield pa.record_batch({"rows": [sink.getvalue().to_pybytes()]})
 
 
-def _page_counts(page: pa.Scalar) -> np.ndarray:
-    planes = np.frombuffer(page.as_py().ljust(8 * _CELLS_PER_PAGE, b"\0"), np.uint8)
-    return planes.reshape(8, -1).T.copy().view("<i8").ravel()
+def _unbundled(rows: pa.Scalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(rows.as_py()).read_next_batch()

@@ -17,9 +17,9 @@ from civicpress.llm.batches import offsets_of
 from civicpress.llm.bit_predictors import (
     CONTEXTS,
     LOGIT_STEPS,
+    Opinions,
     PrefixCode,
     Stretches,
-    context_slots,
     recent_matches,
 )
 
@@ -56,14 +56,14 @@ class Mixer(NamedTuple):
 
 
 def read(
-    stretches: Stretches, code: PrefixCode, logits: np.ndarray, mixer: Mixer
+    stretches: Stretches, code: PrefixCode, opinions: list[Opinions], mixer: Mixer
 ) -> tuple[np.ndarray, Mixer]:
     """The bits needed to code each stretch, and the mean of the mixers that they end with."""
     count = len(stretches.rows)
     weights = np.tile(mixer.weights, (count, 1, 1))
     corrections = np.tile(mixer.corrections.ravel(), count)
     nats = np.zeros(count)
-    for lanes, inputs, gates, nodes, signs in _blocks(stretches, code, logits):
+    for lanes, inputs, gates, nodes, signs in _blocks(stretches, code, opinions):
         chosen = (gates[:, None] == _GATES[:, None]).astype(np.float32)
         by_gate = (weights[lanes, :, None] @ inputs[:, None])[:, :, 0]
         mixed = np.einsum("lgd,lgd->ld", by_gate, chosen)
@@ -83,7 +83,7 @@ def read(
 
 
 def _blocks(
-    stretches: Stretches, code: PrefixCode, logits: np.ndarray
+    stretches: Stretches, code: PrefixCode, opinions: list[Opinions]
 ) -> Iterator[tuple[np.ndarray, ...]]:
     """The next block of decisions of every stretch that has one, until all are read.
 
@@ -96,7 +96,7 @@ def _blocks(
     bounds = firsts[stretches.offsets]
     bytes_of_decisions = np.repeat(np.arange(len(spelt)), lengths)
     path_shifts = code.starts[spelt] - firsts[:-1]
-    contexts = context_slots(stretches.windows, len(logits).bit_length() - 1)
+    contexts = [(logits, starts[stretches.places] - firsts[:-1]) for logits, starts in opinions]
 
     # The match predicts the way to its byte, and has no opinion once the text has left that way.
     expected, held = recent_matches(stretches)
@@ -114,12 +114,12 @@ def _blocks(
         parting = _at(partings, byte)
         on_the_way = decisions <= parting
         verdicts = (decisions < parting).view(np.int8) * 2 - on_the_way
-        opinions = [_at(logits, _at(slots, byte) + nodes) for slots in contexts]
-        inputs = np.stack([*opinions, verdicts * signs * LOGIT_STEPS], axis=1, dtype=np.float32)
+        trained = [_at(logits, _at(shifts, byte) + decisions) for logits, shifts in contexts]
+        inputs = np.stack([*trained, verdicts * signs * LOGIT_STEPS], axis=1, dtype=np.float32)
         inputs *= 1 / LOGIT_STEPS
         yield lanes, inputs, _at(match_gates, byte) * on_the_way, nodes, signs.astype(np.float32)
 
 
 def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     """A lookup in which padding may point past the end."""
-    return values.take(places, mode="wrap")
+    return values.take(places, mode="clip")

@@ -1,5 +1,5 @@
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from zlib import crc32
 
 import numpy as np
@@ -16,7 +16,23 @@ TRAINING = [prose(seed, 300) for seed in range(80)] + ODD_TEXTS
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return context_mixing.train(documents(spark, TRAINING), table_bits=18)
+    return context_mixing.train(documents(spark, TRAINING))
+
+
+def contexts_by_hand(text, place):
+    before = b" " * 7 + text[:place]
+    word = before.rsplit(b" ", 1)[1]
+    return [before[-3:], before[-4:], before[-5:], (before[-2:], word[-7:])]
+
+
+def decisions_by_hand(texts, code):
+    """For each byte, its contexts and the node and bit of each of its decisions."""
+    for text in texts:
+        data, offsets = bit_predictors.modelled_bytes(pa.array([text or ""]))
+        for place, symbol in enumerate(code.symbols(windows(data, offsets))):
+            steps = slice(code.starts[symbol], code.starts[symbol] + code.lengths[symbol])
+            path = list(zip(code.nodes[steps].tolist(), code.bits[steps].tolist()))
+            yield contexts_by_hand(data.tobytes(), place), path
 
 
 def unigram_by_hand(texts, training):
@@ -41,25 +57,32 @@ def test_the_chances_of_all_next_bytes_add_up_to_one(model, start):
     def bits(texts):
         data = np.frombuffer(b"".join(texts), np.uint8)
         offsets = np.arange(len(texts) + 1) * len(texts[0])
-        stretches = bit_predictors.Stretches(windows(data, offsets), offsets, np.arange(len(texts)))
-        return logistic_mixer.read(stretches, *model)[0]
+        rows, places = np.arange(len(texts)), np.arange(len(data))
+        stretches = bit_predictors.Stretches(windows(data, offsets), offsets, rows, places)
+        said = model.counts.opinions_on(data, offsets)
+        return logistic_mixer.read(stretches, model.counts.code, said, model.mixer)[0]
 
     so_far = bits([start])[0] if start else 0
     chances = 2 ** (so_far - bits([start + bytes([byte]) for byte in range(256)]))
     assert chances.sum() == pytest.approx(1, abs=1e-3)
 
 
-def test_distributed_counts_are_those_of_a_plain_loop(model):
-    counts = np.zeros(2 * bit_predictors.table_size(18))
-    texts = pa.array(TRAINING).fill_null("")
-    for stretches in bit_predictors.in_stretches(*bit_predictors.modelled_bytes(texts)):
-        spelt = model.code.symbols(stretches.windows)
-        steps = model.code.steps(spelt)
-        for slots in bit_predictors.context_slots(stretches.windows, 18):
-            cells = np.repeat(slots, model.code.lengths[spelt]) + model.code.nodes[steps]
-            np.add.at(counts, 2 * cells + model.code.bits[steps], 1)
-    expected = bit_predictors.LOGIT_STEPS * np.log((counts[1::2] + 0.4) / (counts[::2] + 0.4))
-    np.testing.assert_allclose(model.logits, expected, atol=0.5001)
+@pytest.mark.parametrize("leave_out", [False, True])
+def test_distributed_counts_are_those_of_a_plain_loop(model, leave_out):
+    counts = defaultdict(lambda: [0, 0])
+    for contexts, path in decisions_by_hand(TRAINING[2 * leave_out :], model.counts.code):
+        for kind, context in enumerate(contexts):
+            for node, bit in path:
+                counts[kind, context, node][bit] += 1
+    texts = TRAINING[:2] + ([] if leave_out else [prose(700, 200), "quite unheard of 🙂", ""])
+    said = model.counts.opinions_on(*bit_predictors.modelled_bytes(pa.array(texts)), leave_out)
+    found, expected = [], []
+    for place, (contexts, path) in enumerate(decisions_by_hand(texts, model.counts.code)):
+        for kind, (context, (logits, starts)) in enumerate(zip(contexts, said, strict=True)):
+            found.extend(logits[starts[place] :][: len(path)])
+            for zeros, ones in (counts[kind, context, node] for node, _ in path):
+                expected.append(bit_predictors.LOGIT_STEPS * math.log((ones + 0.4) / (zeros + 0.4)))
+    np.testing.assert_allclose(found, expected, atol=0.5001)
 
 
 def test_unseen_prose_costs_less_than_noise_and_more_than_repetition(spark, model):
@@ -72,11 +95,13 @@ def test_unseen_prose_costs_less_than_noise_and_more_than_repetition(spark, mode
 
 def test_the_mixer_learns_within_a_document(spark, model, monkeypatch):
     foreign = pa.array([prose(1, 4000, ["sik", "lam", "ur", "ne", "pov"])])
-    (stretches,) = bit_predictors.in_stretches(*bit_predictors.modelled_bytes(foreign))
-    adapting = logistic_mixer.read(stretches, *model)[0]
+    modelled = bit_predictors.modelled_bytes(foreign)
+    (stretches,) = bit_predictors.in_stretches(*modelled)
+    predictors = model.counts.code, model.counts.opinions_on(*modelled), model.mixer
+    adapting = logistic_mixer.read(stretches, *predictors)[0]
     monkeypatch.setattr(logistic_mixer, "MIXER_RATE", 0)
     monkeypatch.setattr(logistic_mixer, "REFINER_RATE", 0)
-    assert adapting < 0.8 * logistic_mixer.read(stretches, *model)[0]
+    assert adapting < 0.8 * logistic_mixer.read(stretches, *predictors)[0]
 
 
 def test_odd_long_and_repeated_texts_score_alike_in_any_company(spark, model):
@@ -94,7 +119,7 @@ def test_odd_long_and_repeated_texts_score_alike_in_any_company(spark, model):
 
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
     nothing, one = documents(spark, []), documents(spark, ["ka lo"])
-    untrained = context_mixing.train(nothing, table_bits=12)
+    untrained = context_mixing.train(nothing)
     assert context_mixing.score(one, untrained).first().bits_per_byte == pytest.approx(8)
     assert context_mixing.score(nothing, untrained).isEmpty()
     assert unigram_scores(one, nothing).first()[1:] == (3, 0, 0, 0.0)
