@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from civicpress.llm.batches import (
-    SPACES,
     flat_bytes,
     hashed,
     offsets_of,
@@ -20,9 +20,10 @@ from civicpress.llm.batches import (
     with_suffix,
 )
 
-# The contexts of the trained predictors: so many preceding bytes, and then the word so far.
+# The contexts of the trained predictors: so many preceding bytes, the whole word so far, and that
+# together with the word before it.
 BYTE_ORDERS = (3, 4, 5)
-CONTEXTS = len(BYTE_ORDERS) + 1
+CONTEXTS = len(BYTE_ORDERS) + 2
 # The context of the predictor that looks back within the text itself.
 MATCH_BYTES = 7
 # A logit travels as one byte, in so many steps per unit.
@@ -42,7 +43,6 @@ _OVERALL_SHARE = 0.03
 _LEAST_CHANCE = 2**-16
 _WORD_BITS = 32
 _GROUP_BYTES = 2**18
-_LOW_BITS = np.uint64(0x7F7F7F7F7F7F7F7F)
 _STRETCH_OVERHEAD = 384
 
 
@@ -173,19 +173,38 @@ def in_stretches(
 
 def context_keys(data: np.ndarray, offsets: np.ndarray, code: PrefixCode) -> Iterator[np.ndarray]:
     """For each context, the key of every byte: the hashed context, and then the byte's leaf."""
-    recent = windows(data, offsets)
-    leaves = code.leaves[code.symbols(recent)]
-    for context in _contexts(recent << 8):
+    leaves = code.leaves[code.symbols(windows(data, offsets))]
+    for context in chain(_byte_contexts(data, offsets), _word_contexts(data, offsets)):
         keys = _scrambled(context).view(np.int64)
         keys &= ~LEAF_MASK
         keys |= leaves
         yield keys
 
 
-def _contexts(history: np.ndarray) -> Iterator[np.ndarray]:
+def _byte_contexts(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+    history = windows(data, offsets) << 8
     for order in BYTE_ORDERS:
         yield history >> (64 - 8 * order)
-    yield history & (_current_word(history) | _latest(2))
+
+
+def _word_contexts(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+    """A word's hash is a sum over its bytes, each scrambled with its place in the word.
+
+    Like every context, these reach back at least to the two bytes that select the tree.
+    """
+    begins = np.append(True, data[:-1] == ord(" "))
+    begins[offsets[:-1]] = True
+    starts = np.flatnonzero(begins)
+    sizes = np.diff(starts, append=len(data))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    sums[1:] = _scrambled((ranges(np.zeros_like(sizes), sizes) << 8 | data).view(np.uint64))
+    sums = np.cumsum(sums, out=sums)[:-1]
+    previous = np.diff(sums[starts], prepend=np.uint64(0))
+    previous[np.searchsorted(starts, offsets[:-1])] = 0
+    sums -= np.repeat(sums[starts], sizes)
+    sums += _preceding_pairs(windows(data, offsets)).view(np.uint64)
+    yield sums
+    yield sums + np.repeat(_scrambled(~previous), sizes)
 
 
 def _scrambled(values: np.ndarray) -> np.ndarray:
@@ -197,20 +216,6 @@ def _scrambled(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def _latest(count: int) -> np.uint64:
-    """A mask of the topmost bytes."""
-    return np.uint64(2**64 - 2 ** (64 - 8 * count))
-
-
-def _current_word(history: np.ndarray) -> np.ndarray:
-    """A mask of the bytes above the topmost space."""
-    others = history ^ SPACES
-    spaces = ~((others & _LOW_BITS) + _LOW_BITS | others | _LOW_BITS)
-    for shift in (8, 16, 32):
-        spaces |= spaces >> shift
-    return ~((spaces >> 7) * 255)
-
-
 def recent_matches(stretches: Stretches) -> tuple[np.ndarray, np.ndarray]:
     """For each byte: the byte expected there, and for how many bytes one has been expected.
 

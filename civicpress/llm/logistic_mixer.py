@@ -23,7 +23,7 @@ from civicpress.llm.bit_predictors import (
     recent_matches,
 )
 
-BLOCK_DECISIONS = 1024
+BLOCK_DECISIONS = 512
 MIXER_RATE = 0.002
 REFINER_RATE = 0.006
 # The most that one block moves a weight, which keeps wholly unexpected text from derailing it.
@@ -32,9 +32,8 @@ MAX_LOGIT = 12
 
 # The inputs are the trained predictors and the recent match.
 _INPUTS = CONTEXTS + 1
-# The gate picks one set of weights where there is no match, and others for a short or a long one.
-_GATES = np.arange(3, dtype=np.int8)
-_SHORT_MATCH, _LONG_MATCH = _GATES[1:]
+# The gate picks a set of weights for each of these situations.
+_IN_WORD, _WORD_START, _SHORT_MATCH, _LONG_MATCH = _GATES = np.arange(4, dtype=np.int8)
 _LONG_MATCH_BYTES = 8
 # Nodes are numbered from the root down, and share the rows of the refiner in turn.
 _REFINED_NODES = 16
@@ -103,6 +102,7 @@ def _blocks(
     shared = code.shared_decisions(spelt, spelt & ~0xFF | expected)
     partings = firsts[:-1] + (shared + 1) * (held > 0) - 1
     match_gates = _SHORT_MATCH + (held > _LONG_MATCH_BYTES)
+    word_gates = np.where(stretches.windows >> 48 & 0xFF == ord(" "), _WORD_START, _IN_WORD)
 
     for done in range(0, np.diff(bounds).max(), BLOCK_DECISIONS):
         lanes = np.flatnonzero(bounds[:-1] + done < bounds[1:])
@@ -117,7 +117,8 @@ def _blocks(
         trained = [_at(logits, _at(shifts, byte) + decisions) for logits, shifts in contexts]
         inputs = np.stack([*trained, verdicts * signs * LOGIT_STEPS], axis=1, dtype=np.float32)
         inputs *= 1 / LOGIT_STEPS
-        yield lanes, inputs, _at(match_gates, byte) * on_the_way, nodes, signs.astype(np.float32)
+        gates = np.maximum(_at(word_gates, byte), _at(match_gates, byte) * on_the_way)
+        yield lanes, inputs, gates, nodes, signs.astype(np.float32)
 
 
 def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:

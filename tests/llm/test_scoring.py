@@ -21,8 +21,9 @@ def model(spark):
 
 def contexts_by_hand(text, place):
     before = b" " * 7 + text[:place]
-    word = before.rsplit(b" ", 1)[1]
-    return [before[-3:], before[-4:], before[-5:], (before[-2:], word[-7:])]
+    _, previous, word = before.rsplit(b" ", 2)
+    words = [(before[-2:], word), (before[-2:], previous, word)]
+    return [before[-3:], before[-4:], before[-5:], *words]
 
 
 def decisions_by_hand(texts, code):
@@ -93,6 +94,24 @@ def test_unseen_prose_costs_less_than_noise_and_more_than_repetition(spark, mode
     assert repeated < 0.6 and 1.6 < ordinary < 2.0 and garbage > 6
 
 
+@pytest.mark.parametrize("between", ["minuperasito", "minuperasito "])
+def test_whole_words_and_word_pairs_are_learned(spark, between):
+    taught = [f"ka{between}bre", f"lo{between}dal"]
+    swapped = [f"ka{between}dal", f"lo{between}bre"]
+    model = context_mixing.train(documents(spark, taught * 40))
+    found = by_id(context_mixing.score(documents(spark, taught + swapped), model))
+    assert found[0].bits + found[1].bits + 2 < found[2].bits + found[3].bits
+
+
+def test_the_mixer_learns_within_a_short_document(model, monkeypatch):
+    modelled = bit_predictors.modelled_bytes(pa.array([prose(902, 200)[:330]]))
+    (stretches,) = bit_predictors.in_stretches(*modelled)
+    predictors = model.counts.code, model.counts.opinions_on(*modelled), model.mixer
+    adapting = logistic_mixer.read(stretches, *predictors)[0]
+    monkeypatch.setattr(logistic_mixer, "MIXER_RATE", 0)
+    assert adapting != logistic_mixer.read(stretches, *predictors)[0]
+
+
 def test_the_mixer_learns_within_a_document(spark, model, monkeypatch):
     foreign = pa.array([prose(1, 4000, ["sik", "lam", "ur", "ne", "pov"])])
     modelled = bit_predictors.modelled_bytes(foreign)
