@@ -30,8 +30,6 @@ MATCH_BYTES = 7
 LOGIT_STEPS = 12
 # The lowest bits of a key name a tree and one of its leaves.
 LEAF_MASK = 2**17 - 1
-# A longer text is read in stretches of this length, each adapting afresh, to keep memory bounded.
-STRETCH_BYTES = 2**15
 
 # Single-spaced text holds no line feed, so one can stand for its end.
 _END = "\n"
@@ -134,7 +132,7 @@ def _preceding_pairs(windows: np.ndarray) -> np.ndarray:
 
 
 class Stretches(NamedTuple):
-    """Pieces of texts end to end: the ``windows`` and ``places`` of their bytes, and their rows."""
+    """Whole texts end to end: the ``windows`` and ``places`` of their bytes, and their ``rows``."""
 
     windows: np.ndarray
     offsets: np.ndarray
@@ -157,18 +155,14 @@ def modelled_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def in_stretches(
     data: np.ndarray, offsets: np.ndarray, group_bytes: int = _GROUP_BYTES
 ) -> Iterator[Stretches]:
-    """All bytes of all texts, in groups of bounded size whose stretches are of similar length."""
-    counts = -(-np.diff(offsets) // STRETCH_BYTES)
-    rows = np.repeat(np.arange(len(counts)), counts)
-    starts = offsets[rows] + STRETCH_BYTES * ranges(np.zeros_like(counts), counts)
-    sizes = np.minimum(offsets[rows + 1] - starts, STRETCH_BYTES)
+    """Each text as one stretch, in groups of similar lengths and bounded size, or of one text."""
+    starts, sizes = offsets[:-1], np.diff(offsets)
     order = np.argsort(-sizes, kind="stable")
     groups = offsets_of(sizes[order] + _STRETCH_OVERHEAD)[:-1] // group_bytes
-    recent = windows(data, offsets)
     for number in np.unique(groups):
         chosen = order[groups == number]
         places, bounds = ranges(starts[chosen], sizes[chosen]), offsets_of(sizes[chosen])
-        yield Stretches(recent[places], bounds, rows[chosen], places)
+        yield Stretches(windows(data[places], bounds), bounds, chosen, places)
 
 
 def context_keys(data: np.ndarray, offsets: np.ndarray, code: PrefixCode) -> Iterator[np.ndarray]:
@@ -220,14 +214,17 @@ def recent_matches(stretches: Stretches) -> tuple[np.ndarray, np.ndarray]:
     """For each byte: the byte expected there, and for how many bytes one has been expected.
 
     This predictor needs no training. It expects what followed the last occurrence of the same
-    hashed context in the same stretch. The count is 0 where there was no such occurrence.
+    hashed context in the same text. The count is 0 where there was no such occurrence.
     """
     windows, offsets = stretches.windows, stretches.offsets
     place = np.arange(len(windows))
     context = windows << 8 >> (64 - 8 * MATCH_BYTES)
-    ordered = np.sort(hashed(context, CONTEXTS, 38) << 24 | place)
-    places = ordered & (2**24 - 1)
+    hashes = hashed(context, CONTEXTS, 38)
+    if len(place) <= 2**24:
+        places = np.sort(hashes << 24 | place) & (2**24 - 1)
+    else:
+        places = np.argsort(hashes, kind="stable")
     earlier = np.full(len(windows), -1)
-    earlier[places[1:]] = (places[:-1] + 1) * (np.diff(ordered >> 24) == 0) - 1
+    earlier[places[1:]] = (places[:-1] + 1) * (np.diff(hashes[places]) == 0) - 1
     missing = earlier < np.repeat(offsets[:-1], np.diff(offsets))
     return (windows[earlier] >> 56).view(np.int64), place - np.maximum.accumulate(place * missing)

@@ -66,7 +66,8 @@ def score(documents: DataFrame, model: ContextModel) -> DataFrame:
     The score is the log10 probability of the text's words, with A-Z in lower case, single spaces
     between them and an end, which counts as a byte. A null or blank text is the end alone. Equal
     texts score alike whatever else is in the table, and a repeated row is scored again. A null id
-    stays null, other columns are ignored, and an empty table gives an empty result.
+    stays null, other columns are ignored, and an empty table gives an empty result. A text is read
+    in one piece, so a task needs memory in proportion to its longest text.
     """
     code, shards, mixer = model.counts.code, model.counts.shards, model.mixer
 

@@ -1,6 +1,6 @@
 """Online logistic mixing of bit predictors (Mahoney, "Adaptive weighing of context models", 2005).
 
-Each stretch of text starts from the same weights and adapts its own copy as it is read. Updates
+Each text starts from the same weights and adapts its own copy all the way to its end. Updates
 come after every block of decisions, so a prediction depends only on earlier text, and the
 stretches of a group advance side by side as arrays.
 """

@@ -123,6 +123,16 @@ def test_the_mixer_learns_within_a_document(spark, model, monkeypatch):
     assert adapting < 0.8 * logistic_mixer.read(stretches, *predictors)[0]
 
 
+def test_a_passage_is_remembered_across_a_long_document(spark, model):
+    # Made-up noise, whose contexts do not recur in the filler.
+    noise = np.random.default_rng(1).integers(33, 65, (2, 2000), np.uint8)
+    passage, fresh = (bytes(row).decode() for row in noise)
+    start = f"{passage} {prose(904, 30_000)} "
+    texts = [start, start + passage, start + fresh]
+    found = by_id(context_mixing.score(documents(spark, texts), model))
+    assert found[1].bits - found[0].bits < 0.8 * (found[2].bits - found[0].bits)
+
+
 def test_odd_long_and_repeated_texts_score_alike_in_any_company(spark, model):
     texts = [*ODD_TEXTS, prose(3, 120_000), "KA  lo\n", "ka lo"]
     docs = with_clashes(documents(spark, texts), "score bits n_bytes")
