@@ -1,11 +1,14 @@
 """Remove lines that repeat an earlier line of the corpus, exactly or within a few edits.
 
 Near copies come from a deletion-neighbourhood join (Bocek et al., "Fast similarity search in large
-dictionaries", 2007): two lines within ``k`` edits become equal once at most ``k`` characters are
-deleted from each. Everything here is a built-in Spark function. A line's ``place`` is its
-``doc_id`` and then its number in the document, and the least place is the earliest.
+dictionaries", 2007): two lines within ``k`` edits become equal once at most ``k`` units are deleted
+from each. It runs over characters, for typos, and over words, for rewordings. Everything here is a
+built-in Spark function. A line's ``place`` is its ``doc_id`` and then its number in the document,
+and the least place is the earliest.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +18,26 @@ from civicpress.operators.joins import lookup
 from civicpress.storage import ScratchTables, checkpointed
 
 MAX_EDITS = 1
+# With fewer characters or words, one edit of that kind makes another line, as from "St." to "It.".
+MIN_UNITS = 10
 
 _PLACE = ["doc_id", "line_no"]
 _DIGEST = ["digest", "check"]
-_MIN_CHUNK_CHARS = 32
+_MIN_CHUNK_UNITS = 32
+
+
+class _Unit(NamedTuple):
+    """What an edit changes, as SQL: a line as a ``sequence`` of it, and the functions on that."""
+
+    name: str
+    sequence: str
+    size: str
+    part: str
+
+
+_CHARACTERS = _Unit("characters", "line", "length", "substring")
+_WORDS = _Unit("words", r"array_remove(split(line, r'\s+'), '')", "array_size", "slice")
+_UNITS = (_CHARACTERS, _WORDS)
 
 
 def deduplicate_lines(documents: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
@@ -55,26 +74,31 @@ def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS) -> DataFram
     """The lines within ``max_edits`` of an earlier one, each with the earliest such line.
 
     Gives ``doc_id``, ``line_no`` (from 0), ``first_doc_id``, ``first_line_no`` and ``edits``. Lines
-    end at line feeds, and an edit inserts, deletes or replaces one code point. The earlier line
-    may be a repeat itself. Exact repeats point to their first copy, and are recognized by a 128-bit
-    digest. Blank lines are layout: they repeat nothing, and nothing repeats them. A null id is
-    reported as its stand-in.
+    end at line feeds. Edits insert, delete or replace either code points or the words between
+    white space, and ``edits`` is the lesser count. Each way applies only if both lines have at
+    least ``MIN_UNITS`` of that kind, so very short lines must be equal. The earlier line may be a
+    repeat itself. Exact repeats point to their first copy, and are recognized by a 128-bit digest.
+    Blank lines are layout: they repeat nothing, and nothing repeats them. A null id is reported as
+    its stand-in.
     """
     if max_edits < 0:
         raise ValueError("max_edits must not be negative")
     texts = with_stand_ins(documents.select("doc_id", "text"))
     with ScratchTables() as scratch:
         lines = scratch.write(
-            _lines(texts).select(
+            _lines(texts)
+            .withColumns({unit.name: F.expr(unit.sequence) for unit in _UNITS})
+            .select(
                 *_PLACE,
                 F.xxhash64("line").alias("digest"),
                 F.xxhash64(F.lit("check"), "line").alias("check"),
-                _segment_keys(max_edits).alias("segments"),
+                *(_segment_keys(unit, max_edits).alias(unit.name) for unit in _UNITS),
             )
         )
         firsts = scratch.write(
             lines.groupBy(*_DIGEST).agg(
-                F.min(F.struct(*_PLACE)).alias("first"), F.any_value("segments").alias("segments")
+                F.min(F.struct(*_PLACE)).alias("first"),
+                *(F.any_value(unit.name).alias(unit.name) for unit in _UNITS),
             )
         )
         exact = (
@@ -92,17 +116,41 @@ def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS) -> DataFram
 
 def _lines(texts: DataFrame) -> DataFrame:
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.where(F.col("line").rlike(r"\S")).withColumn("chars", F.length("line"))
+    return lines.where(F.col("line").rlike(r"\S"))
 
 
 def _near(texts: DataFrame, firsts: DataFrame, max_edits: int, scratch: ScratchTables) -> DataFrame:
     """The first copies of lines that are within ``max_edits`` of an earlier, different line."""
-    segments = firsts.select("first.*", F.explode("segments").alias("key"))
-    places = scratch.write(_sharing_a_key(segments).select(*_PLACE).distinct())
-    suspects = scratch.write(_lines(narrowed_to(texts, places, ["doc_id"])).join(places, _PLACE))
-    variants = scratch.write(_sharing_a_key(_variants(suspects, max_edits)))
+    places = [
+        scratch.write(
+            _sharing_a_key(firsts.select("first.*", F.explode(unit.name).alias("key")))
+            .select(*_PLACE)
+            .distinct()
+        )
+        for unit in _UNITS
+    ]
+    either = places[0].union(places[1]).distinct()
+    lines = narrowed_to(_lines(narrowed_to(texts, either, ["doc_id"])), either, _PLACE)
+    suspects = scratch.write(lines.join(either, _PLACE))
+    mistyped, reworded = (
+        _matches(suspects.join(own, _PLACE), unit, max_edits, scratch)
+        for unit, own in zip(_UNITS, places)
+    )
+    return (
+        mistyped.union(reworded)
+        .groupBy(*_PLACE)
+        .agg(F.min(F.when(F.col("edits") >= 0, F.struct("first", "edits"))).alias("match"))
+        .where("match IS NOT NULL")
+        .select(*_PLACE, "match.*")
+    )
+
+
+def _matches(lines: DataFrame, unit: _Unit, max_edits: int, scratch: ScratchTables) -> DataFrame:
+    """Lines with an earlier ``first`` and the ``edits`` between them, or -1 if there are more."""
+    suspects = scratch.write(lines.selectExpr(*_PLACE, f"{unit.sequence} AS line"))
+    variants = scratch.write(_sharing_a_key(_variants(suspects, unit, max_edits)))
 
-    # Lines that lost characters from the same gaps of one variant are all within reach of the same
+    # Lines that lost units from the same gaps of one variant are all within reach of the same
     # lines. Their earliest stands for them, so a crowded variant makes no more pairs than rows.
     earliest = variants.groupBy("key", F.col("gaps").alias("first_gaps")).agg(
         F.min(F.struct(*_PLACE)).alias("first")
@@ -110,18 +158,15 @@ def _near(texts: DataFrame, firsts: DataFrame, max_edits: int, scratch: ScratchT
     candidates = (
         lookup(variants, earliest, ["key"])
         .where(F.col("first") < F.struct(*_PLACE))
-        .where(F.size(F.array_union(_numbered("gaps"), _numbered("first_gaps"))) <= max_edits)
-        .select(*_PLACE, "first")
-        .distinct()
+        .withColumn("edits", F.size(F.array_union(_numbered("gaps"), _numbered("first_gaps"))))
+        .where(F.col("edits") <= max_edits)
+        .groupBy(*_PLACE, "first")
+        .agg(F.min(F.struct("edits", "gaps", "first_gaps")).alias("proof"))
     )
     partners = suspects.select(F.struct(*_PLACE).alias("first"), F.col("line").alias("other"))
-    return (
-        _with_edits(candidates.join(suspects, _PLACE).join(partners, "first"), max_edits)
-        .groupBy(*_PLACE)
-        .agg(F.min(F.when(F.col("edits") >= 0, F.struct("first", "edits"))).alias("match"))
-        .where("match IS NOT NULL")
-        .select(*_PLACE, "match.*")
-    )
+    pairs = candidates.join(suspects, _PLACE).join(partners, "first")
+    checked = _with_word_edits(pairs) if unit is _WORDS else _with_edits(pairs, max_edits)
+    return checked.select(*_PLACE, "first", "edits")
 
 
 def _sharing_a_key(keyed: DataFrame) -> DataFrame:
@@ -136,94 +181,100 @@ def _sharing_a_key(keyed: DataFrame) -> DataFrame:
     return lookup(keyed, shared, ["key"], "left_semi")
 
 
-def _segment_keys(max_edits: int) -> Column:
+def _segment_keys(unit: _Unit, max_edits: int) -> Column:
     """Keys of which two lines within ``max_edits`` share at least one.
 
     Cut the shorter line into one segment more than there are edits: one segment is untouched, and
     lies at nearly the same offset in the longer line (Li et al., "Pass-Join", 2011). A line that
-    shares no key has no partner, and is spared its variants.
+    shares no key has no partner, and is spared its variants. A short line has no keys.
     """
-    keys = []
+    line = F.col(unit.name)
+    keys, size = [], F.call_function(unit.size, line)
     for surplus in range(max_edits + 1):
-        shorter = F.greatest(F.col("chars") - surplus, F.lit(0)).cast("long")
+        shorter = F.greatest(size - surplus, F.lit(0)).cast("long")
         cuts = [F.floor(shorter * i / (max_edits + 1)).cast("int") for i in range(max_edits + 2)]
         for segment in range(max_edits + 1):
             later = max_edits - segment
             for shift in range(max(-segment, surplus - later), min(segment, surplus + later) + 1):
                 start, width = cuts[segment] + shift + 1, cuts[segment + 1] - cuts[segment]
-                keys.append(F.xxhash64(shorter, F.lit(segment), F.substring("line", start, width)))
-    return F.array(*keys)
+                part = F.call_function(unit.part, line, F.greatest(start, F.lit(1)), width)
+                keys.append(F.xxhash64(shorter, F.lit(segment), part))
+    return F.when(size >= MIN_UNITS, F.array(*keys))
 
 
-def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
-    """For each way to delete up to ``max_edits`` characters: the hashed ``key`` and the ``gaps``.
+def _variants(lines: DataFrame, unit: _Unit, max_edits: int) -> DataFrame:
+    """For each way to delete up to ``max_edits`` units: the hashed ``key`` and the ``gaps``.
 
-    A gap is an offset in the variant at which a character is missing. Deletions go from left to
+    A gap is an offset in the variant at which a unit is missing. Deletions go from left to
     right, so each choice is made once.
     """
     shortened = lines.select(*_PLACE, "line", F.array().cast("array<int>").alias("gaps"))
-    variants = _with_chunk_hashes(shortened, 0).selectExpr(
+    variants = _with_chunk_hashes(shortened, unit, 0).selectExpr(
         *_PLACE, "gaps", f"{_combined('in_place')} AS key"
     )
     leftmost = "coalesce(try_element_at(gaps, -1), 0)"
+    shorter = _without("line", "gap", unit)
     for _ in range(max_edits):
-        shortened = shortened.where(f"length(line) > {leftmost}")
+        shortened = shortened.where(f"{unit.size}(line) > {leftmost}")
         variants = variants.union(
-            _hashed_deletions(shortened)
+            _hashed_deletions(shortened, unit)
             .where(f"gap >= {leftmost}")
             .selectExpr(*_PLACE, "concat(gaps, array(gap)) AS gaps", "key")
         )
         shortened = shortened.selectExpr(
-            "*", f"explode(sequence({leftmost}, length(line) - 1)) AS gap"
-        ).selectExpr(
-            *_PLACE, "overlay(line, '', gap + 1, 1) AS line", "concat(gaps, array(gap)) AS gaps"
-        )
+            "*", f"explode(sequence({leftmost}, {unit.size}(line) - 1)) AS gap"
+        ).selectExpr(*_PLACE, f"{shorter} AS line", "concat(gaps, array(gap)) AS gaps")
     return variants
 
 
-def _with_chunk_hashes(lines: DataFrame, deleted: int) -> DataFrame:
-    """Add the hashes of the chunks of a line that is about to lose ``deleted`` characters.
+def _without(line: str, offset: str, unit: _Unit) -> str:
+    rest = f"{unit.part}({line}, {offset} + 2, {unit.size}({line}))"
+    return f"concat({unit.part}({line}, 1, {offset}), {rest})"
+
+
+def _with_chunk_hashes(lines: DataFrame, unit: _Unit, deleted: int) -> DataFrame:
+    """Add the hashes of the chunks of a line that is about to lose ``deleted`` units.
 
     A text's key combines the hashes of its chunks. A deletion leaves the chunks before it
     ``in_place`` and has those after it ``moved`` by one, so only one chunk must be hashed anew.
     Chunks are about as long as they are many, which keeps very long lines affordable.
     """
-    width = f"greatest({_MIN_CHUNK_CHARS}, int(sqrt(length(line) - {deleted})))"
-    chunks = """transform(
-        sequence(0, int((length(line) - 1) div width)),
-        i -> substring(line, i * width + 1, width + 1))"""
+    width = f"greatest({_MIN_CHUNK_UNITS}, int(sqrt({unit.size}(line) - {deleted})))"
+    chunks = f"""transform(
+        sequence(0, int(({unit.size}(line) - 1) div width)),
+        i -> {unit.part}(line, i * width + 1, width + 1))"""
+    in_place, moved = (_chunk_hash(f"{unit.part}(c, {start}, width)", unit) for start in (1, 2))
     return (
         lines.selectExpr("*", f"{width} AS width")
         .selectExpr(*_PLACE, "gaps", "width", f"{chunks} AS chunks")
         .selectExpr(
             "*",
-            f"transform(chunks, (c, i) -> {_chunk_hash('left(c, width)')}) AS in_place",
-            f"transform(chunks, (c, i) -> {_chunk_hash('substring(c, 2)')}) AS moved",
+            f"transform(chunks, (c, i) -> {in_place}) AS in_place",
+            f"transform(chunks, (c, i) -> {moved}) AS moved",
         )
     )
 
 
-def _chunk_hash(chunk: str) -> str:
+def _chunk_hash(chunk: str, unit: _Unit) -> str:
     """The hash of chunk number ``i``; zero if it is empty, as if it were not there."""
-    return f"xxhash64(i, {chunk}) ^ xxhash64(i, '')"
+    empty = "array()" if unit is _WORDS else "''"
+    return f"xxhash64(i, {chunk}) ^ xxhash64(i, {empty})"
 
 
 def _combined(hashes: str) -> str:
     return f"aggregate({hashes}, 0L, (so_far, next) -> so_far ^ next)"
 
 
-def _hashed_deletions(lines: DataFrame) -> DataFrame:
-    """The ``key`` of each non-empty line without its character at ``gap``, for every ``gap``."""
+def _hashed_deletions(lines: DataFrame, unit: _Unit) -> DataFrame:
+    """The ``key`` of each non-empty line without its unit at ``gap``, for every ``gap``."""
     others = _combined("concat(slice(in_place, 1, i), slice(moved, i + 2, size(moved)))")
     chunks = f"transform(chunks, (c, i) -> named_struct('i', i, 'chunk', c, 'others', {others}))"
-    without = "concat(left(chunk, offset), substring(chunk, offset + 2))"
+    without = _chunk_hash(_without("chunk", "offset", unit), unit)
     return (
-        _with_chunk_hashes(lines, 1)
+        _with_chunk_hashes(lines, unit, 1)
         .selectExpr(*_PLACE, "gaps", "width", f"inline({chunks})")
-        .selectExpr("*", "explode(sequence(0, least(length(chunk), width) - 1)) AS offset")
-        .selectExpr(
-            *_PLACE, "gaps", "i * width + offset AS gap", f"others ^ {_chunk_hash(without)} AS key"
-        )
+        .selectExpr("*", f"explode(sequence(0, least({unit.size}(chunk), width) - 1)) AS offset")
+        .selectExpr(*_PLACE, "gaps", "i * width + offset AS gap", f"others ^ {without} AS key")
     )
 
 
@@ -236,6 +287,17 @@ def _numbered(gaps: str) -> Column:
     return F.expr(f"transform({gaps}, (gap, i) -> array(gap, i - array_position({gaps}, gap)))")
 
 
+def _with_word_edits(pairs: DataFrame) -> DataFrame:
+    """Add the ``edits`` of the ``proof``, or -1 if its variants are equal only in their hash."""
+
+    def variant(words: str, gaps: str) -> str:
+        deleted = f"exists(transform(proof.{gaps}, (gap, n) -> gap + n), at -> at = i)"
+        return f"filter({words}, (word, i) -> NOT {deleted})"
+
+    same = f"{variant('line', 'gaps')} = {variant('other', 'first_gaps')}"
+    return pairs.withColumn("edits", F.expr(f"if({same}, proof.edits, -1)"))
+
+
 def _with_edits(pairs: DataFrame, max_edits: int) -> DataFrame:
     """Add the edit distance of ``line`` and ``other``, or -1 if it exceeds ``max_edits``.
 

@@ -9,20 +9,25 @@ pytestmark = pytest.mark.usefixtures("without_python")
 
 
 def within(a, b, edits):
-    while a[:1] == b[:1] != "":
+    while a and a[:1] == b[:1]:
         a, b = a[1:], b[1:]
     rests = [(a[1:], b), (a, b[1:]), (a[1:], b[1:])]
     return a == b or edits > 0 and any(within(*rest, edits - 1) for rest in rests)
 
 
+def near(a, b, edits):
+    readings = [(a, b), (a.split(), b.split())]
+    return a == b or any(min(map(len, pair)) >= 10 and within(*pair, edits) for pair in readings)
+
+
 def repeats_by_hand(texts, max_edits):
     firsts = {}
     for doc_id, text in enumerate(texts):
         for line_no, line in enumerate(text.split("\n")):
             if line.strip():
                 earlier = [line] if line in firsts else firsts
-                for other in [other for other in earlier if within(line, other, max_edits)][:1]:
-                    edits = min(n for n in range(max_edits + 1) if within(line, other, n))
+                for other in [other for other in earlier if near(line, other, max_edits)][:1]:
+                    edits = min(n for n in range(max_edits + 1) if near(line, other, n))
                     yield doc_id, line_no, *firsts[other], edits
                 firsts.setdefault(line, (doc_id, line_no))
 
@@ -34,14 +39,25 @@ def mistyped(line, chance):
     return line
 
 
+def reworded(line, chance):
+    # The changes are made up for the test.
+    words = line.split()
+    for _ in range(chance.randint(0, 3)):
+        at = chance.choice([0, 31, 32, len(words) // 2, chance.randint(0, len(words)), len(words)])
+        words[at : at + chance.randint(0, 1)] = chance.choice([[], ["ka"], ["other"], ["\t"]])
+    return " ".join(words)
+
+
 @pytest.mark.parametrize("max_edits", [0, 1, 2])
 def test_repeats_agree_with_comparing_all_lines(spark, max_edits):
     chance = random.Random(max_edits)
-    originals = ["", "a", "ab", "abab", "aaaaaaa"]
+    originals = ["", "a", "ab", "abab", "aaaaaaa", "ab" * 5, "a" * 11]
     originals += [prose(size, 40)[:size] for size in (31, 32, 33, 64, 65)]
     texts = [
         "\n".join(mistyped(chance.choice(originals), chance) for _ in range(8)) for _ in range(50)
     ]
+    sentences = ["ka " * 11, *(prose(words, words) for words in (9, 10, 11, 32, 33, 65))]
+    texts += [reworded(chance.choice(sentences), chance) for _ in range(200)]
     found = repeated_lines(documents(spark, texts), max_edits)
     assert sorted(found.collect()) == list(repeats_by_hand(texts, max_edits))
 
@@ -65,6 +81,14 @@ def test_texts_are_rebuilt_and_other_columns_pass_through(spark):
     assert {(row.line, row.line_no, row.i) for row in found.values()} == {("clash",) * 3}
 
 
+def test_reworded_lines_go_and_unequal_short_lines_stay(spark):
+    start, end = prose(1, 6), prose(2, 6)
+    first = f"{start} middle {end}\nSt.\nAnd."
+    later = f"{start} centre {end}\nIt.\n{start} {end}\nUnd.\nSt.\n{start} middle {end} again"
+    found = by_id(deduplicate_lines(documents(spark, [first, later])))
+    assert [found[0].text, found[1].text] == [first, "It.\nUnd."]
+
+
 def test_a_crowd_of_near_copies_leaves_its_earliest(spark):
     rows = [(5000 - i, f"Page {chr(0x4E00 + i % 2000)} of the index") for i in range(6000)]
     cleaned = deduplicate_lines(frame(spark, rows, "doc_id long, text string"))
