@@ -79,7 +79,7 @@ def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS) -> DataFram
     least ``MIN_UNITS`` of that kind, so very short lines must be equal. The earlier line may be a
     repeat itself. Exact repeats point to their first copy, and are recognized by a 128-bit digest.
     Blank lines are layout: they repeat nothing, and nothing repeats them. A null id is reported as
-    its stand-in.
+    its stand-in. Only equal lines are 0 edits apart: a change of spacing alone counts as one.
     """
     if max_edits < 0:
         raise ValueError("max_edits must not be negative")
@@ -295,7 +295,7 @@ def _with_word_edits(pairs: DataFrame) -> DataFrame:
         return f"filter({words}, (word, i) -> NOT {deleted})"
 
     same = f"{variant('line', 'gaps')} = {variant('other', 'first_gaps')}"
-    return pairs.withColumn("edits", F.expr(f"if({same}, proof.edits, -1)"))
+    return pairs.withColumn("edits", F.expr(f"if({same}, greatest(proof.edits, 1), -1)"))
 
 
 def _with_edits(pairs: DataFrame, max_edits: int) -> DataFrame:

@@ -16,8 +16,10 @@ def within(a, b, edits):
 
 
 def near(a, b, edits):
+    if a == b or edits == 0:
+        return a == b
     readings = [(a, b), (a.split(), b.split())]
-    return a == b or any(min(map(len, pair)) >= 10 and within(*pair, edits) for pair in readings)
+    return any(min(map(len, pair)) >= 10 and within(*pair, edits) for pair in readings)
 
 
 def repeats_by_hand(texts, max_edits):
