@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicpress.operators.joins import lookup
+from civicpress.operators.joins import shuffled_lookup
 from civicpress.storage import ScratchTables, checkpointed, checkpointed_with_count
 
 # The most edges that one task holds in memory at a time.
@@ -88,13 +88,14 @@ def _all_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours to its least one. Edges lead from greater to lesser."""
     least = edges.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("least"))
-    return lookup(edges, least, ["b"], "left").selectExpr("a", "coalesce(least, b) AS b").distinct()
+    handed = shuffled_lookup(edges, least, ["b"], "left")
+    return handed.selectExpr("a", "coalesce(least, b) AS b").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its lesser neighbours to the least of them."""
     least = edges.groupBy("a").agg(F.min("b").alias("least"))
-    return lookup(edges, least, ["a"]).selectExpr("if(b = least, a, b) AS a", "least AS b")
+    return shuffled_lookup(edges, least, ["a"]).selectExpr("if(b = least, a, b) AS a", "least AS b")
 
 
 def page_rank(

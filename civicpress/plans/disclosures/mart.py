@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from civicpress.functions.keys import name_key_or_null
 from civicpress.functions.text import decode_labels
 from civicpress.operators.columns import evaluate_once, stamp_as_of
-from civicpress.operators.joins import lookup
+from civicpress.operators.joins import shuffled_lookup
 from civicpress.plans.disclosures.content import FIELD_PATHS, with_content_fields
 from civicpress.plans.disclosures.staging import TIMES, typed_items
 
@@ -75,7 +75,7 @@ def current_holdings(items: DataFrame) -> DataFrame:
         *details,
     )
     retired = typed.where("is_superseded OR is_archived").select("transaction_id").distinct()
-    return lookup(unflagged, retired, ["transaction_id"], "left_anti").distinct()
+    return shuffled_lookup(unflagged, retired, ["transaction_id"], "left_anti").distinct()
 
 
 def of_schedules(holdings: DataFrame, schedules: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from civicpress.operators.filters import require_present
 from civicpress.operators.graphs import connected_components, page_rank
-from civicpress.operators.joins import lookup
+from civicpress.operators.joins import shuffled_lookup
 from civicpress.plans.disclosures.mart import PRIVATE_INTERESTS, of_schedules
 
 
@@ -34,7 +34,7 @@ def shared_interest_groups(holdings: DataFrame) -> DataFrame:
         F.expr("count_if(node_kind = 'entity') + 1 AS group_entities"),
     )
     filers = nodes.where("node_kind = 'filer'").selectExpr("node_key AS filer_key", "component")
-    return lookup(filers, groups, ["component"]).drop("component")
+    return shuffled_lookup(filers, groups, ["component"]).drop("component")
 
 
 def influence_rank(holdings: DataFrame, iterations: int = 20) -> DataFrame:
