@@ -9,7 +9,7 @@ return. Statements are tied to the first one with the same name and clues, never
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicpress.functions.keys import fingerprint, name_key_or_null
@@ -68,22 +68,23 @@ def resolve_identities(items: DataFrame) -> DataFrame:
     year = F.lpad(F.coalesce(F.col("year").cast("string"), F.lit("9999")), 4, "0")
     with ScratchTables() as scratch:
         mentions = scratch.write(
-            parsed.select(*STATEMENT, interest.alias("interest"))
-            .distinct()
-            .withColumn("statement", F.concat(year, F.md5(fingerprint(*STATEMENT))))
+            parsed.select(*STATEMENT, _hashed(interest).alias("interest")).distinct()
         )
-        statements, total = scratch.write_counted(mentions.drop("interest").distinct())
-        links = _links(scratch.write(_telling_clues(mentions, total, scratch)), scratch)
+        # Until the officials are named, a statement travels as a number.
+        statements, total = scratch.write_counted(
+            mentions.groupBy(*STATEMENT)
+            .agg(F.count("interest").alias("interests"))
+            .withColumn("statement", F.monotonically_increasing_id())
+        )
+        links = _links(_telling_clues(statements, mentions, total, scratch))
         officials = scratch.write(with_component(statements, "statement", links))
         letters = F.length(F.array_join(words("filer_name"), ""))
         names = officials.groupBy("component").agg(
-            F.max(F.struct(letters, "filer_name"))["filer_name"].alias("official_name")
-        )
-        return checkpointed(
-            lookup(officials, names, ["component"]).select(
-                *STATEMENT, F.md5("component").alias("official_id"), "official_name"
-            )
+            F.md5(F.min(F.concat(year, F.md5(fingerprint(*STATEMENT))))).alias("official_id"),
+            F.max(F.struct(letters, "filer_name"))["filer_name"].alias("official_name"),
         )
+        named = lookup(officials, names, ["component"])
+        return checkpointed(named.select(*STATEMENT, "official_id", "official_name"))
 
 
 def with_official(df: DataFrame, identities: DataFrame) -> DataFrame:
@@ -93,69 +94,96 @@ def with_official(df: DataFrame, identities: DataFrame) -> DataFrame:
     return df.select("*", key).join(ids, "_statement").drop("_statement")
 
 
-def _telling_clues(mentions: DataFrame, total: int, scratch: ScratchTables) -> DataFrame:
+def _hashed(clue: Column) -> Column:
+    """A clue is only ever compared, so a number can stand for it. A missing one stays null."""
+    return F.when(clue.isNotNull(), F.xxhash64(clue))
+
+
+def _telling_clues(
+    statements: DataFrame, mentions: DataFrame, total: int, scratch: ScratchTables
+) -> DataFrame:
     """Each reading of a statement with a ``key`` for every set of clues that is proof enough.
 
-    A key also holds the family name and first initial, which all spellings of a name share.
+    A key also holds the family name and first initial, which all spellings of a name share. Names
+    and posts are rated once a statement, and meet its many interests only at the end.
     """
-    facts = scratch.write(
-        name_readings(mentions, "filer_name").select(
+    readings = scratch.write(
+        name_readings(statements, "filer_name").select(
             "statement",
             "given",
             F.expr("xxhash64(family, left(get(given, 0), 1)) AS name"),
-            "interest",
-            name_key_or_null("department").alias("department"),
-            name_key_or_null("position").alias("position"),
+            "interests",
+            _hashed(name_key_or_null("department")).alias("department"),
+            _hashed(name_key_or_null("position")).alias("position"),
         )
     )
-    posts = F.greatest(F.count_distinct("department", "position"), F.count_distinct("department"))
-    rated = lookup(facts, facts.groupBy("name").agg((posts - 1).alias("rivals")), ["name"])
-    for clue in ("interest", "department", "position"):
-        own = facts.groupBy(clue, "name").agg(F.count_distinct("statement").alias("own"))
-        everyone = facts.groupBy(clue).agg(F.count_distinct("statement").alias("everyone"))
+
+    def shares(clue: str, facts: DataFrame, bearers: DataFrame) -> DataFrame:
+        """How common each clue is outside a name. ``bearers`` has a row per statement and name."""
+        own = bearers.groupBy(clue, "name").agg(F.count("*").alias("own"))
+        everyone = facts.groupBy(clue).agg(F.count("*").alias("everyone"))
         share = (F.col("everyone") - F.col("own") + 1) / (total + _PRIOR_STATEMENTS)
-        shares = lookup(own, everyone, [clue]).select(clue, "name", share.alias(f"{clue}_share"))
-        rated = lookup(rated, shares, ["name", clue], "left")
+        return lookup(own, everyone, [clue]).select(clue, "name", share.alias(f"{clue}_share"))
+
+    posts = F.greatest(F.count_distinct("department", "position"), F.count_distinct("department"))
+    rated = lookup(readings, readings.groupBy("name").agg((posts - 1).alias("rivals")), ["name"])
+    named = scratch.write(readings.select("statement", "name", "department", "position").distinct())
+    for clue in ("department", "position"):
+        common = shares(clue, named.select("statement", clue).distinct(), named)
+        rated = lookup(rated, common, ["name", clue], "left")
+    rated = scratch.write(rated)
+
+    digest = F.unhex(F.md5(fingerprint(*STATEMENT))).alias("digest")
+    holdings = scratch.write(
+        mentions.where("interest IS NOT NULL")
+        .select(digest, "interest")
+        .join(statements.select(digest, "statement"), "digest")
+        .drop("digest")
+    )
+    held = scratch.write(holdings.join(named.select("statement", "name"), "statement"))
+    held = lookup(held, shares("interest", holdings, held), ["name", "interest"])
     # Each of a statement's interests is one more chance of a coincidence.
-    holdings = mentions.groupBy("statement").agg(F.count("interest").alias("interests"))
-    rated = lookup(rated, holdings, ["statement"]).withColumn(
+    held = held.join(rated, ["statement", "name"]).withColumn(
         "interest_share", F.col("interest_share") * F.col("interests")
     )
+    return _keyed(rated, [], ["department", "position"]).union(
+        _keyed(held, ["interest"], ["interest", "department"], ["interest", "position"])
+    )
 
+
+def _keyed(rated: DataFrame, *clue_sets: Sequence[str]) -> DataFrame:
     def key(clues: Sequence[str]) -> str:
         chance = " * ".join(["rivals", *(f"{clue}_share" for clue in clues)])
         values = ", ".join(["name", *(f"'{clue}', {clue}" for clue in clues)])
         return f"if({chance} <= {MAX_COINCIDENCES}, xxhash64({values}), NULL)"
 
-    clue_sets = [
-        [],
-        ["interest"],
-        ["interest", "department"],
-        ["interest", "position"],
-        ["department", "position"],
-    ]
     keys = f"explode(array_compact(array({', '.join(map(key, clue_sets))}))) AS key"
-    return rated.selectExpr("statement", "name", "given", keys).distinct()
+    return rated.selectExpr("statement", "name", "given", keys)
 
 
-def _links(keyed: DataFrame, scratch: ScratchTables) -> DataFrame:
+def _links(keyed: DataFrame) -> DataFrame:
     """Edges between the statements under one key whose given names complete to the same name.
 
     A name completes to the fullest one that it agrees with. If it agrees with several fuller ones
     that contradict each other, it could be either official's, and stays as it is.
+
+    Clues that many namesakes share make no key, so a key's statements can meet in one window. Each
+    is tied to the first of its spelling, and that one alone to the first of the fullest.
     """
-    group = ["name", "key"]
-    ranked = F.expr("struct(length(array_join(given, ' ')) letters, given, min(statement) first)")
-    spellings = scratch.write(keyed.groupBy(*group, "given").agg(ranked.alias("own")))
-    known = spellings.groupBy(*group).agg(F.collect_list("own").alias("known"))
-    completed = (
-        lookup(spellings, known, group)
+    group = Window.partitionBy("key", "name")
+    ranked = "struct(length(array_join(given, ' ')) letters, given, first)"
+    return (
+        keyed.repartition("key", "name")
+        .withColumn("first", F.min("statement").over(Window.partitionBy("key", "name", "given")))
+        .withColumn("own", F.expr(f"if(statement = first, {ranked}, NULL)"))
+        .withColumn("known", F.when(F.isnotnull("own"), F.collect_list("own").over(group)))
         .selectExpr("*", f"filter(known, other -> other >= own AND {_agree('own')}) AS fuller")
         .selectExpr("*", "array_max(fuller) AS fullest")
         .selectExpr("*", f"forall(fuller, other -> {_agree('fullest')}) AS undisputed")
-        .selectExpr(*group, "given", "if(undisputed, fullest, own).first AS b")
+        .transform(evaluate_once, b=F.expr("if(undisputed, fullest.first, first)"))
+        .selectExpr("statement AS a", "b")
+        .distinct()
     )
-    return lookup(keyed, completed, [*group, "given"]).selectExpr("statement AS a", "b")
 
 
 def _agree(spelling: str) -> str:

@@ -7,7 +7,9 @@ from statistics import mean
 
 from civicpress.learning import filer_identities, unusual_filings
 from civicpress.plans.disclosures.staging import typed_items
-from tests.support import assert_same_rows, raw_table
+from civicpress.session import session_conf
+from civicpress.storage import ScratchTables
+from tests.support import assert_same_rows, raw_table, rows_passing
 
 
 def typed(spark, items):
@@ -75,6 +77,27 @@ def test_pairwise_precision_and_recall_on_generated_careers(spark):
     assert right / pairs_within(truth.values()) >= 0.95
 
 
+def test_an_item_costs_few_shuffled_bytes(spark, monkeypatch):
+    write, shuffled = ScratchTables.write, []
+
+    def measured(self, df):
+        stored = write(self, df)
+        shuffled.append(rows_passing(df.select("*"), "Exchange", "dataSize"))
+        return stored
+
+    items = [
+        holding(f"Family{official}, Al", "Parks", year, f"Firm {official} {asset}")
+        for official in range(20)
+        for year in range(2019, 2024)
+        for asset in range(10)
+    ]
+    monkeypatch.setattr(ScratchTables, "write", measured)
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = filer_identities.resolve_identities(typed(spark, items)).collect()
+    assert sorted(Counter(row.official_id for row in found).values()) == [5] * 20
+    assert 0 < sum(shuffled) / len(items) < 1000
+
+
 def test_identities_agree_with_the_clerks(spark, sample_dir):
     items = audited(spark, sample_dir)
     filings = filer_identities.with_official(items, filer_identities.resolve_identities(items))
