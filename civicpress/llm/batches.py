@@ -63,6 +63,12 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def byte_runs(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes between the offsets as binary values, without a copy: ``flat_bytes`` undone."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
 def single_spaced(texts: pa.Array) -> pa.Array:
     """The words of each text, with A-Z in lower case, joined by single spaces."""
     words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts)))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -165,51 +164,6 @@ def in_stretches(
         yield Stretches(windows(data[places], bounds), bounds, chosen, places)
 
 
-def context_keys(data: np.ndarray, offsets: np.ndarray, code: PrefixCode) -> Iterator[np.ndarray]:
-    """For each context, the key of every byte: the hashed context, and then the byte's leaf."""
-    leaves = code.leaves[code.symbols(windows(data, offsets))]
-    for context in chain(_byte_contexts(data, offsets), _word_contexts(data, offsets)):
-        keys = _scrambled(context).view(np.int64)
-        keys &= ~LEAF_MASK
-        keys |= leaves
-        yield keys
-
-
-def _byte_contexts(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
-    history = windows(data, offsets) << 8
-    for order in BYTE_ORDERS:
-        yield history >> (64 - 8 * order)
-
-
-def _word_contexts(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
-    """A word's hash is a sum over its bytes, each scrambled with its place in the word.
-
-    Like every context, these reach back at least to the two bytes that select the tree.
-    """
-    begins = np.append(True, data[:-1] == ord(" "))
-    begins[offsets[:-1]] = True
-    starts = np.flatnonzero(begins)
-    sizes = np.diff(starts, append=len(data))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    sums[1:] = _scrambled((ranges(np.zeros_like(sizes), sizes) << 8 | data).view(np.uint64))
-    sums = np.cumsum(sums, out=sums)[:-1]
-    previous = np.diff(sums[starts], prepend=np.uint64(0))
-    previous[np.searchsorted(starts, offsets[:-1])] = 0
-    sums -= np.repeat(sums[starts], sizes)
-    sums += _preceding_pairs(windows(data, offsets)).view(np.uint64)
-    yield sums
-    yield sums + np.repeat(_scrambled(~previous), sizes)
-
-
-def _scrambled(values: np.ndarray) -> np.ndarray:
-    """A one-to-one mix of unsigned 64-bit values, with the constants of SplitMix64."""
-    mixed = values + np.uint64(0x9E3779B97F4A7C15)
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        mixed ^= mixed >> shift
-        mixed *= np.uint64(factor)
-    return mixed
-
-
 def recent_matches(stretches: Stretches) -> tuple[np.ndarray, np.ndarray]:
     """For each byte: the byte expected there, and for how many bytes one has been expected.
 

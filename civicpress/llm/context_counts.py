@@ -1,15 +1,16 @@
-"""How often each byte followed each context, as a sharded table that grows with the corpus.
+"""How often each span followed each context, as a sharded table that grows with the corpus.
 
-A key is a 47-bit hash of a context, and then the tree and the leaf of the byte that followed. The
-leaves under a node are neighbours, so among sorted keys the count of either branch of any decision
-is the sum of a run. No count is dropped, and the table is neither collected nor broadcast: a bundle
-of texts asks each shard for its distinct keys, so a common context is no hot key.
+Only inside a shard are spans spelt out as keys: a hash of a context, and then the tree and the leaf
+of the byte that followed. The leaves under a node are neighbours, so among sorted keys the count of
+either branch of any decision is the sum of a run. No count is dropped, and the table is neither
+collected nor broadcast: a bundle of texts asks each shard for its distinct spans, so a common
+context is no hot key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
+from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -18,30 +19,33 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicpress.llm.batches import in_slices, offsets_of
+from civicpress.llm.batches import byte_runs, flat_bytes, in_slices, offsets_of, ranges
 from civicpress.llm.bit_predictors import (
     LEAF_MASK,
     LOGIT_STEPS,
     Opinions,
     PrefixCode,
-    context_keys,
     modelled_bytes,
 )
+from civicpress.llm.context_spans import Reading, Spans, ranked, run_starts
 from civicpress.storage import checkpointed
 
 BUNDLE_BYTES = 2**22
-# Each kind of context has a shard for every so many bytes of training text.
-SHARD_BYTES = 2**22
-TALLIES = "bundle long, shard long, keys binary, counts binary"
+# There is a shard for every so many bytes of training text.
+SHARD_BYTES = 2**23
+_PACKED = "spans long, stems binary, sizes binary, tails binary, counts binary"
+TALLIES = f"bundle long, shard long, {_PACKED}"
 
-_LEAST_SHARDS = 32
+_LEAST_SHARDS = 128
 _PRIOR_COUNT = 0.4
-_KEYS_PER_PAGE = 2**15
-_QUESTIONS_AT_ONCE = 8
+_SPANS_PER_PAGE = 2**15
+_SPANS_PER_STEP = 2**13
+_SPANS_AT_ONCE = 2**20
+_NO_SPANS = Spans(np.zeros(0, np.uint64), pa.array([], pa.large_binary()))
 
 
 class ContextCounts(NamedTuple):
-    """The ``table`` has pages of sorted keys and their counts, in ``shards`` for each context."""
+    """The ``table`` has pages of spans and their counts, in so many ``shards``."""
 
     code: PrefixCode
     shards: int
@@ -53,17 +57,22 @@ class ContextCounts(NamedTuple):
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in in_slices(batches, BUNDLE_BYTES):
-                yield from tallies(*modelled_bytes(batch["text"]), code, shards)
+                yield tallies(*modelled_bytes(batch["text"]), shards)
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard, rows in groupby(_rows(batches), itemgetter("shard")):
+                yield _added(shard, rows)
 
         pages = (
             texts.mapInArrow(count, TALLIES)
-            .groupBy("shard")
-            .applyInArrow(_added, "shard long, page long, keys binary, counts binary")
+            .repartition("shard")
+            .sortWithinPartitions("shard")
+            .mapInArrow(add, f"shard long, page long, {_PACKED}")
         )
         return cls(code, shards, checkpointed(pages))
 
     def answers(self, questions: DataFrame) -> DataFrame:
-        """For each row of ``tallies``, the ``logits`` of all decisions that spell its keys.
+        """For each row of ``tallies``, the ``logits`` for all decisions that spell its spans.
 
         A question that comes with counts is answered as if those had not been counted.
         """
@@ -84,148 +93,176 @@ class ContextCounts(NamedTuple):
         self, data: np.ndarray, offsets: np.ndarray, leave_out: bool = False
     ) -> list[Opinions]:
         """The ``opinions`` on a few texts at hand, if wanted without what they taught the table."""
-        asked = list(tallies(data, offsets, self.code, self.shards, counted=leave_out))
-        questions = self.table.sparkSession.createDataFrame(pa.Table.from_batches(asked), TALLIES)
+        asked = pa.table(tallies(data, offsets, self.shards, counted=leave_out))
+        questions = self.table.sparkSession.createDataFrame(asked, TALLIES)
         return opinions(data, offsets, self.code, self.answers(questions).toArrow())
 
 
 def tallies(
-    data: np.ndarray,
-    offsets: np.ndarray,
-    code: PrefixCode,
-    shards: int,
-    bundle: int = 0,
-    counted: bool = True,
-) -> Iterator[pa.RecordBatch]:
-    """The distinct keys of the texts by shard, and if wanted how often each occurs."""
-    for kind, keys in enumerate(context_keys(data, offsets, code)):
-        keys, counts = np.unique(keys, return_counts=True)
-        bounds = np.searchsorted(((keys >> 32) + 2**31) * shards >> 32, np.arange(shards + 1))
-        used = np.flatnonzero(np.diff(bounds))
-        runs = [slice(bounds[shard], bounds[shard + 1]) for shard in used]
-        times = [_packed(counts[run]) if counted else None for run in runs]
-        yield pa.record_batch(
-            {
-                "bundle": np.full(len(used), bundle),
-                "shard": kind * shards + used,
-                "keys": pa.array([_packed_keys(keys[run]) for run in runs], pa.binary()),
-                "counts": pa.array(times, pa.binary()),
-            }
-        )
+    data: np.ndarray, offsets: np.ndarray, shards: int, bundle: int = 0, counted: bool = True
+) -> pa.RecordBatch:
+    """The distinct spans of the texts by shard, and if wanted how often each occurs."""
+    reading = Reading(data, offsets)
+    homes = ((reading.spans.stems >> 32) * shards >> 32).view(np.int64)
+    firsts = np.flatnonzero(run_starts(homes))
+    packed = _packed(reading.spans, reading.counts() if counted else None, firsts)
+    return pa.record_batch({"bundle": [bundle] * len(firsts), "shard": homes[firsts], **packed})
 
 
 def opinions(
     data: np.ndarray, offsets: np.ndarray, code: PrefixCode, answers: pa.Table
 ) -> list[Opinions]:
     """What each context says of every byte, from the ``answers`` to the texts' ``tallies``."""
-    logits = np.frombuffer(b"".join(answers.sort_by("shard")["logits"].to_pylist()), np.int8)
-    found, done = [], 0
-    for keys in context_keys(data, offsets, code):
-        numbered = pa.array(keys).dictionary_encode()
-        distinct = numbered.dictionary.to_numpy()
-        order = np.argsort(distinct)
-        bounds = done + offsets_of(code.lengths[code.by_leaf[distinct[order] & LEAF_MASK]])
-        starts = np.empty(len(order), np.min_scalar_type(-len(logits) - 1))
-        starts[order], done = bounds[:-1], bounds[-1]
-        found.append(Opinions(logits, starts[numbered.indices.to_numpy()]))
-    if done != len(logits):
-        raise ValueError("the answers do not belong to these texts")
-    return found
-
-
-def _added(shard: pa.Table) -> pa.Table:
-    keys, counts = _entries(shard.to_pylist())
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    keys, counts = keys[firsts], np.add.reduceat(counts[order], firsts)
-    pages = np.arange(0, len(keys), _KEYS_PER_PAGE)
-    return pa.table(
-        {
-            "shard": np.full(len(pages), shard["shard"][0].as_py()),
-            "page": pages,
-            "keys": [_packed_keys(page) for page in np.split(keys, pages[1:])],
-            "counts": [_packed(page) for page in np.split(counts, pages[1:])],
-        }
-    )
+    support = _unzipped(answers.sort_by("shard")["logits"].to_pylist(), np.int8)
+    return Reading(data, offsets).opinions(code, support)
+
+
+def _added(shard: int, rows: Iterator[dict]) -> pa.RecordBatch:
+    known, counts = _NO_SPANS, np.zeros(0, np.int64)
+    while more := _next_rows(rows, max(_SPANS_AT_ONCE, len(counts))):
+        known, numbers = Spans.joined([known, _spans(more)]).distinct()
+        counts = np.bincount(numbers, np.append(counts, _counts(more))).astype(np.int64)
+    pages = np.arange(0, len(counts), _SPANS_PER_PAGE)
+    packed = _packed(known, counts, pages)
+    return pa.record_batch({"shard": [shard] * len(pages), "page": pages, **packed})
 
 
 def _answered(shard: Iterator[dict], code: PrefixCode) -> Iterator[pa.RecordBatch]:
     """A shard's pages come first and are held; its questions then stream past them."""
-    known, before = np.zeros(0, np.int64), np.zeros(1, np.int64)
+    known, counts = _NO_SPANS, np.zeros(0, np.int64)
     for are_questions, rows in groupby(shard, lambda row: row["page"] is None):
         if not are_questions:
-            known, counts = _entries(list(rows))
-            before = offsets_of(counts)
+            pages = list(rows)
+            known, counts = _spans(pages), _counts(pages)
             continue
-        while asked := list(islice(rows, _QUESTIONS_AT_ONCE)):
+        while asked := _next_rows(rows, max(_SPANS_AT_ONCE, len(counts))):
             if plain := [row for row in asked if row["counts"] is None]:
-                yield _replies(plain, known, before, code)
+                yield _replies(plain, known, counts, code)
             for row in asked:
                 if row["counts"] is not None:
-                    yield _replies([row], known, _without(row, known, before), code)
+                    yield _replies([row], *_without(row, known, counts), code)
 
 
-def _without(row: dict, known: np.ndarray, before: np.ndarray) -> np.ndarray:
-    keys, own = _entries([row])
-    places = np.searchsorted(known, keys)
-    present = np.searchsorted(known, keys, "right") > places
-    counts = np.diff(before)
-    counts[places[present]] -= own[present]
-    return offsets_of(counts.clip(0))
+def _without(row: dict, known: Spans, counts: np.ndarray) -> tuple[Spans, np.ndarray]:
+    own = _spans([row])
+    related = _with_stems_of(own, known)
+    spans, numbers = Spans.joined([known.take(related), own]).distinct()
+    return spans, np.bincount(numbers, np.append(counts[related], -_counts([row])))
+
+
+def _with_stems_of(wanted: Spans, known: Spans) -> np.ndarray:
+    """The places of the ``known`` spans that share a stem with a ``wanted`` one."""
+    stems = wanted.stems[run_starts(wanted.stems)]
+    firsts = np.searchsorted(known.stems, stems)
+    return ranges(firsts, np.searchsorted(known.stems, stems, "right") - firsts)
 
 
 def _replies(
-    asked: list[dict], known: np.ndarray, before: np.ndarray, code: PrefixCode
+    asked: list[dict], known: Spans, counts: np.ndarray, code: PrefixCode
 ) -> pa.RecordBatch:
-    """Walk down to each wanted leaf. ``before`` sums the counts before each ``known`` key."""
-    runs = [_unpacked(row["keys"]).cumsum() for row in asked]
-    wanted = np.concatenate(runs)
-    symbols = code.by_leaf[wanted & LEAF_MASK]
-    bounds = offsets_of(code.lengths[symbols])
-    logits = np.zeros(bounds[-1], np.int8)
-    low = before[np.searchsorted(known, wanted & ~0xFF)]
-    high = before[np.searchsorted(known, wanted | 0xFF, "right")]
-    contexts, steps, at, ends = wanted & ~LEAF_MASK, code.starts[symbols], bounds[:-1], bounds[1:]
-    while len(at):
-        middle = before[np.searchsorted(known, contexts | code.splits[steps])]
-        odds = (high - middle + _PRIOR_COUNT) / (middle - low + _PRIOR_COUNT)
-        logits[at] = np.rint(LOGIT_STEPS * np.log(odds)).clip(-127, 127)
-        taken = code.bits[steps]
-        low, high = np.where(taken, middle, low), np.where(taken, high, middle)
-        going = np.flatnonzero((at + 1 < ends) & (low < high))
-        low, high, contexts, ends = low[going], high[going], contexts[going], ends[going]
-        steps, at = steps[going] + 1, at[going] + 1
-    cuts = bounds[offsets_of([len(run) for run in runs])[1:-1]]
+    """Each distinct span is worked out once, a few whole stems at a time."""
+    wanted, numbers = _spans(asked).distinct()
+    steps = np.unique(np.searchsorted(wanted.stems, wanted.stems[::_SPANS_PER_STEP]))
+    by_span = []
+    for start, stop in pairwise([*steps, len(wanted.stems)]):
+        part = wanted.part(start, stop)
+        related = _with_stems_of(part, known)
+        by_span.append(_span_support(part, known.take(related), counts[related], code))
+    support, bounds = flat_bytes(pa.concat_arrays(by_span).take(numbers))
     return pa.record_batch(
         {
             "bundle": [row["bundle"] for row in asked],
             "shard": [row["shard"] for row in asked],
-            "logits": [part.tobytes() for part in np.split(logits, cuts)],
+            "logits": _zipped(support, bounds[offsets_of([row["spans"] for row in asked])]),
         }
     )
 
 
+def _span_support(wanted: Spans, known: Spans, counts: np.ndarray, code: PrefixCode) -> pa.Array:
+    """For each wanted span, the logits in favour of the decisions that spell it."""
+    spans, numbers = Spans.joined([known, wanted]).distinct()
+    counts = np.bincount(numbers[: len(counts)], counts, len(spans.stems))
+    keys, offsets = spans.keys(code), flat_bytes(spans.tails)[1]
+    examples, ranks = ranked(keys)
+    counts = np.bincount(ranks, counts.repeat(np.diff(offsets))).clip(0)
+    support, bounds = flat_bytes(_key_support(keys[examples], counts, code).take(ranks))
+    return byte_runs(support, bounds[offsets]).take(numbers[len(known.stems) :])
+
+
+def _key_support(keys: np.ndarray, counts: np.ndarray, code: PrefixCode) -> pa.Array:
+    """Walk down to the leaf of each sorted key, for as long as other leaves share its way."""
+    symbols = code.by_leaf[keys & LEAF_MASK].astype(np.int64)
+    lengths = code.lengths[symbols]
+    bounds, before = offsets_of(lengths), offsets_of(counts)
+    support = _logits(counts, 0).repeat(lengths)
+    trees = np.append(np.flatnonzero(run_starts(keys >> 8)), len(keys))
+    forked = np.flatnonzero(np.diff(trees) > 1)
+    low, high, depth = trees[forked], trees[forked + 1], 0
+    while len(low):
+        members = ranges(low, high - low)
+        taken = code.bits[code.starts[symbols[members]] + depth]
+        middle = high - np.add.reduceat(taken, offsets_of(high - low)[:-1], dtype=np.int64)
+        for_one = _logits(before[high] - before[middle], before[middle] - before[low])
+        support[bounds[members] + depth] = for_one.repeat(high - low) * (2 * taken - 1)
+        low, high = np.stack([low, middle], 1).ravel(), np.stack([middle, high], 1).ravel()
+        forked = np.flatnonzero(high - low > 1)
+        low, high, depth = low[forked], high[forked], depth + 1
+    return byte_runs(support, bounds)
+
+
+def _logits(pros: np.ndarray, cons: np.ndarray | int) -> np.ndarray:
+    odds = (pros + _PRIOR_COUNT) / (cons + _PRIOR_COUNT)
+    return np.rint(LOGIT_STEPS * np.log(odds)).clip(-127, 127).astype(np.int8)
+
+
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in in_slices(batches, BUNDLE_BYTES, "keys"):
+    for batch in in_slices(batches, BUNDLE_BYTES, "tails"):
         yield from batch.to_pylist()
 
 
-def _entries(rows: list[dict]) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.concatenate([_unpacked(row["keys"]).cumsum() for row in rows])
-    return keys, np.concatenate([_unpacked(row["counts"]) for row in rows])
+def _next_rows(rows: Iterator[dict], spans: int) -> list[dict]:
+    """Just enough further rows to hold so many ``spans``, or all that are left."""
+    taken = []
+    while spans > 0 and (row := next(rows, None)):
+        taken.append(row)
+        spans -= row["spans"]
+    return taken
+
+
+def _packed(spans: Spans, counts: np.ndarray | None, firsts: np.ndarray) -> dict[str, pa.Array]:
+    """Rows of the spans from each of the ``firsts`` on. A size's lowest bit marks a new stem."""
+    data, offsets = flat_bytes(spans.tails)
+    bounds, new = np.append(firsts, len(spans.stems)), run_starts(spans.stems)
+    new[firsts] = True
+    stem_bounds = np.searchsorted(np.flatnonzero(new), bounds) * spans.stems.itemsize
+    return {
+        "spans": pa.array(np.diff(bounds)),
+        "stems": byte_runs(spans.stems[new], stem_bounds).cast(pa.binary()),
+        "sizes": _zipped(np.diff(offsets).astype(np.uint8) << 1 | new, bounds),
+        "tails": _zipped(data, offsets[bounds]),
+        "counts": pa.nulls(len(firsts), pa.binary()) if counts is None else _zipped(counts, bounds),
+    }
+
+
+def _spans(rows: list[dict]) -> Spans:
+    stems = np.frombuffer(b"".join(row["stems"] for row in rows), np.uint64)
+    sizes, data = (_unzipped(map(itemgetter(name), rows), np.uint8) for name in ("sizes", "tails"))
+    runs = np.diff(np.flatnonzero(sizes & 1), append=len(sizes))
+    return Spans(stems.repeat(runs), byte_runs(data, offsets_of(sizes >> 1)))
 
 
-def _packed_keys(keys: np.ndarray) -> bytes:
-    return _packed(np.diff(keys, prepend=0))
+def _counts(rows: list[dict]) -> np.ndarray:
+    return _unzipped(map(itemgetter("counts"), rows), np.int64)
 
 
-def _packed(values: np.ndarray) -> bytes:
-    """Numbers travel as all lowest bytes, then all second bytes and so on, which packs well."""
-    planes = values.astype("<i8", copy=False).view(np.uint8).reshape(-1, 8).T.copy()
-    return planes.size.to_bytes(8, "little") + pa.compress(planes.data, "zstd", asbytes=True)
+def _zipped(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each run of the values, compressed and preceded by its size."""
+    codec, runs = pa.Codec("zstd"), np.split(values, bounds[1:-1])
+    packed = [run.nbytes.to_bytes(8) + codec.compress(run.data, asbytes=True) for run in runs]
+    return pa.array(packed, pa.binary())
 
 
-def _unpacked(packed: bytes) -> np.ndarray:
-    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd")
-    return np.stack(np.frombuffer(planes, np.uint8).reshape(8, -1), axis=1).view("<i8").ravel()
+def _unzipped(runs: Iterable[bytes], dtype: type) -> np.ndarray:
+    codec = pa.Codec("zstd")
+    plain = (codec.decompress(run[8:], int.from_bytes(run[:8]), asbytes=True) for run in runs)
+    return np.frombuffer(b"".join(plain), dtype)

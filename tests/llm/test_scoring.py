@@ -9,7 +9,9 @@ import pytest
 from civicpress.llm import bit_predictors, context_mixing, logistic_mixer, queries
 from civicpress.llm.batches import windows
 from civicpress.llm.unigram import unigram_scores
+from civicpress.storage import ScratchTables
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, spaced_words, with_clashes
+from tests.support import rows_passing
 
 TRAINING = [prose(seed, 300) for seed in range(80)] + ODD_TEXTS
 
@@ -163,3 +165,37 @@ def test_held_out_documents_teach_nothing(spark, tmp_path):
         results.append(by_id(queries.language_model_scores(spark, str(tmp_path / name))))
     assert [results[0][i].held_out for i in range(len(unseen))] == unseen
     assert [results[0][i] != results[1][i] for i in range(len(unseen))] == unseen
+
+
+def test_word_pairs_are_shuffled_once_and_not_once_a_byte(spark, monkeypatch):
+    write, shuffled = ScratchTables.write, []
+
+    def measured(self, df):
+        shuffled.append(rows_passing(df.select("*"), "Exchange", "shuffleBytesWritten"))
+        return write(self, df)
+
+    monkeypatch.setattr(ScratchTables, "write", measured)
+    texts = [prose(seed, 2000) for seed in range(40)]
+    context_mixing.train(documents(spark, texts).coalesce(1))
+    assert 0 < sum(shuffled) < 1.5 * sum(map(len, texts))
+
+
+def test_counts_hold_for_short_long_and_odd_words(spark):
+    words = ["a", "of", "the", "that", "these", "é🙂", *("x" * n for n in (15, 16, 20, 21, 60))]
+    texts = [f"{first} {second} {first}" for first in words for second in words] + ODD_TEXTS[1:]
+    model = context_mixing.train(documents(spark, texts[::2] * 2))
+    counts = Counter(
+        (kind, context, *decision)
+        for contexts, path in decisions_by_hand(texts[::2] * 2, model.counts.code)
+        for kind, context in enumerate(contexts)
+        for decision in path
+    )
+    said = model.counts.opinions_on(*bit_predictors.modelled_bytes(pa.array(texts)))
+    found, odds = [], []
+    for place, (contexts, path) in enumerate(decisions_by_hand(texts, model.counts.code)):
+        for kind, (context, (logits, starts)) in enumerate(zip(contexts, said, strict=True)):
+            found.extend(logits[starts[place] :][: len(path)])
+            for node, _ in path:
+                zeros, ones = (counts[kind, context, node, bit] for bit in (0, 1))
+                odds.append((ones + 0.4) / (zeros + 0.4))
+    np.testing.assert_allclose(found, bit_predictors.LOGIT_STEPS * np.log(odds), atol=0.5001)
