@@ -7,6 +7,10 @@ built-in Spark function. A line's ``place`` is its ``doc_id`` and then its numbe
 and the least place is the earliest.
 """
 
+from collections.abc import Callable
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -38,6 +42,7 @@ class _Unit(NamedTuple):
 _CHARACTERS = _Unit("characters", "line", "length", "substring")
 _WORDS = _Unit("words", r"array_remove(split(line, r'\s+'), '')", "array_size", "slice")
 _UNITS = (_CHARACTERS, _WORDS)
+_ODD_SPACING = ("  ", "\t", "\x0b", "\f", "\r")
 
 
 def deduplicate_lines(documents: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
@@ -85,28 +90,10 @@ def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS) -> DataFram
         raise ValueError("max_edits must not be negative")
     texts = with_stand_ins(documents.select("doc_id", "text"))
     with ScratchTables() as scratch:
-        lines = scratch.write(
-            _lines(texts)
-            .withColumns({unit.name: F.expr(unit.sequence) for unit in _UNITS})
-            .select(
-                *_PLACE,
-                F.xxhash64("line").alias("digest"),
-                F.xxhash64(F.lit("check"), "line").alias("check"),
-                *(_segment_keys(unit, max_edits).alias(unit.name) for unit in _UNITS),
-            )
-        )
-        firsts = scratch.write(
-            lines.groupBy(*_DIGEST).agg(
-                F.min(F.struct(*_PLACE)).alias("first"),
-                *(F.any_value(unit.name).alias(unit.name) for unit in _UNITS),
-            )
-        )
-        exact = (
-            lines.join(firsts, _DIGEST)
-            .where(F.struct(*_PLACE) > F.col("first"))
-            .select(*_PLACE, "first", F.lit(0).alias("edits"))
-        )
-        repeats = exact.union(_near(texts, firsts, max_edits, scratch)) if max_edits else exact
+        lines = scratch.write(_with_keys(_lines(texts), max_edits))
+        repeats = scratch.write(_exact(lines.select(*_PLACE, *_DIGEST), scratch))
+        if max_edits:
+            repeats = repeats.union(_near(texts, lines, repeats, max_edits, scratch))
         return checkpointed(
             repeats.selectExpr(
                 *_PLACE, "first.doc_id AS first_doc_id", "first.line_no AS first_line_no", "edits"
@@ -119,16 +106,57 @@ def _lines(texts: DataFrame) -> DataFrame:
     return lines.where(F.col("line").rlike(r"\S"))
 
 
-def _near(texts: DataFrame, firsts: DataFrame, max_edits: int, scratch: ScratchTables) -> DataFrame:
+def _with_keys(lines: DataFrame, max_edits: int) -> DataFrame:
+    """Each line as its digest and the ``_segment_keys`` of each unit.
+
+    Runs of words are cut from the single-spaced line, which is far cheaper than splitting it.
+    """
+    odd = reduce(or_, (F.col("line").contains(spacing) for spacing in _ODD_SPACING))
+    spaced = F.trim(F.when(odd, F.regexp_replace("line", r"\s+", " ")).otherwise(F.col("line")))
+
+    def characters(text: str, count: str, from_end: bool) -> str:
+        return f"{'right' if from_end else 'left'}({text}, {count})"
+
+    def words(text: str, count: str, from_end: bool) -> str:
+        return f"substring_index({text}, ' ', {'-' if from_end else ''}({count}))"
+
+    sized = lines.withColumn("spaced", spaced).selectExpr(
+        "*",
+        "length(line) AS n_characters",
+        "octet_length(spaced) - octet_length(replace(spaced, ' ')) + 1 AS n_words",
+    )
+    return sized.select(
+        *_PLACE,
+        F.xxhash64("line").alias("digest"),
+        F.xxhash64(F.lit("check"), "line").alias("check"),
+        _segment_keys("line", "n_characters", characters, max_edits).alias(_CHARACTERS.name),
+        _segment_keys("spaced", "n_words", words, max_edits).alias(_WORDS.name),
+    )
+
+
+def _exact(lines: DataFrame, scratch: ScratchTables) -> DataFrame:
+    """The lines that have an earlier copy, with the ``first`` one."""
+    repeated = scratch.write(lines.groupBy("digest").count().where("count > 1"))
+    copies = narrowed_to(lines, repeated, ["digest"])
+    firsts = copies.groupBy(*_DIGEST).agg(F.min(F.struct(*_PLACE)).alias("first"))
+    return (
+        lookup(copies, firsts, _DIGEST)
+        .where(F.struct(*_PLACE) > F.col("first"))
+        .select(*_PLACE, "first", F.lit(0).alias("edits"))
+    )
+
+
+def _near(
+    texts: DataFrame, keyed: DataFrame, exact: DataFrame, max_edits: int, scratch: ScratchTables
+) -> DataFrame:
     """The first copies of lines that are within ``max_edits`` of an earlier, different line."""
-    places = [
-        scratch.write(
-            _sharing_a_key(firsts.select("first.*", F.explode(unit.name).alias("key")))
-            .select(*_PLACE)
-            .distinct()
-        )
-        for unit in _UNITS
-    ]
+
+    def sharing_a_segment(unit: _Unit) -> DataFrame:
+        segments = keyed.select(*_PLACE, "digest", F.explode(unit.name).alias("key"))
+        sharing = _sharing_a_key(segments, F.col("digest"), scratch).select(*_PLACE).distinct()
+        return scratch.write(sharing.join(exact, _PLACE, "left_anti"))
+
+    places = [sharing_a_segment(unit) for unit in _UNITS]
     either = places[0].union(places[1]).distinct()
     lines = narrowed_to(_lines(narrowed_to(texts, either, ["doc_id"])), either, _PLACE)
     suspects = scratch.write(lines.join(either, _PLACE))
@@ -148,7 +176,11 @@ def _near(texts: DataFrame, firsts: DataFrame, max_edits: int, scratch: ScratchT
 def _matches(lines: DataFrame, unit: _Unit, max_edits: int, scratch: ScratchTables) -> DataFrame:
     """Lines with an earlier ``first`` and the ``edits`` between them, or -1 if there are more."""
     suspects = scratch.write(lines.selectExpr(*_PLACE, f"{unit.sequence} AS line"))
-    variants = scratch.write(_sharing_a_key(_variants(suspects, unit, max_edits)))
+    as_numbers = F.expr("transform(line, word -> xxhash64(word))")
+    spelt = suspects.withColumn("line", as_numbers) if unit is _WORDS else suspects
+    with ScratchTables() as passing:
+        every = passing.write(_variants(passing.write(spelt), unit, max_edits))
+        variants = scratch.write(_sharing_a_key(every, F.xxhash64(*_PLACE), passing))
 
     # Lines that lost units from the same gaps of one variant are all within reach of the same
     # lines. Their earliest stands for them, so a crowded variant makes no more pairs than rows.
@@ -169,37 +201,39 @@ def _matches(lines: DataFrame, unit: _Unit, max_edits: int, scratch: ScratchTabl
     return checked.select(*_PLACE, "first", "edits")
 
 
-def _sharing_a_key(keyed: DataFrame) -> DataFrame:
-    """The rows whose ``key`` some other line has too."""
-    line = F.xxhash64(*_PLACE)
-    shared = (
+def _sharing_a_key(keyed: DataFrame, line: Column, scratch: ScratchTables) -> DataFrame:
+    """The rows whose ``key`` some other ``line`` has too. Few of the rest are shuffled twice."""
+    shared = scratch.write(
         keyed.groupBy("key")
         .agg((F.min(line) != F.max(line)).alias("shared"))
         .where("shared")
         .select("key")
     )
-    return lookup(keyed, shared, ["key"], "left_semi")
+    return lookup(narrowed_to(keyed, shared, ["key"]), shared, ["key"], "left_semi")
 
 
-def _segment_keys(unit: _Unit, max_edits: int) -> Column:
+def _segment_keys(
+    text: str, size: str, cut: Callable[[str, str, bool], str], max_edits: int
+) -> Column:
     """Keys of which two lines within ``max_edits`` share at least one.
 
     Cut the shorter line into one segment more than there are edits: one segment is untouched, and
     lies at nearly the same offset in the longer line (Li et al., "Pass-Join", 2011). A line that
     shares no key has no partner, and is spared its variants. A short line has no keys.
+
+    ``cut`` gives the SQL for so many units from the start of a text, or from its end.
     """
-    line = F.col(unit.name)
-    keys, size = [], F.call_function(unit.size, line)
+    keys = []
     for surplus in range(max_edits + 1):
-        shorter = F.greatest(size - surplus, F.lit(0)).cast("long")
-        cuts = [F.floor(shorter * i / (max_edits + 1)).cast("int") for i in range(max_edits + 2)]
-        for segment in range(max_edits + 1):
+        shorter = f"bigint(greatest({size} - {surplus}, 0))"
+        cuts = [f"int({shorter} * {i} div {max_edits + 1})" for i in range(max_edits + 2)]
+        for segment, (start, stop) in enumerate(pairwise(cuts)):
             later = max_edits - segment
             for shift in range(max(-segment, surplus - later), min(segment, surplus + later) + 1):
-                start, width = cuts[segment] + shift + 1, cuts[segment + 1] - cuts[segment]
-                part = F.call_function(unit.part, line, F.greatest(start, F.lit(1)), width)
-                keys.append(F.xxhash64(shorter, F.lit(segment), part))
-    return F.when(size >= MIN_UNITS, F.array(*keys))
+                head = cut(text, f"{stop} + {shift}", False) if later else text
+                part = cut(head, f"{stop} - {start}", True) if segment else head
+                keys.append(f"xxhash64({shorter}, {segment}, {part})")
+    return F.expr(f"if({size} >= {MIN_UNITS}, array({', '.join(keys)}), NULL)")
 
 
 def _variants(lines: DataFrame, unit: _Unit, max_edits: int) -> DataFrame:

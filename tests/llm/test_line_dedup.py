@@ -3,7 +3,10 @@ import random
 import pytest
 
 from civicpress.llm.line_dedup import deduplicate_lines, repeated_lines
+from civicpress.session import session_conf
+from civicpress.storage import ScratchTables
 from tests.llm.support import by_id, documents, frame, prose, with_clashes
+from tests.support import rows_passing
 
 pytestmark = pytest.mark.usefixtures("without_python")
 
@@ -101,3 +104,26 @@ def test_repeated_rows_and_no_rows(spark):
     docs = documents(spark, ["kalo\nminu\nkalo"])
     assert [r.text for r in deduplicate_lines(docs.union(docs)).collect()] == ["kalo\nminu"] * 2
     assert deduplicate_lines(documents(spark, [])).isEmpty()
+
+
+def test_variants_without_a_partner_are_shuffled_only_once(spark, monkeypatch):
+    write, shuffled = ScratchTables.write, []
+
+    def measured(self, df):
+        shuffled.append(rows_passing(df.select("*"), "Exchange", "shuffleRecordsWritten"))
+        return write(self, df)
+
+    monkeypatch.setattr(ScratchTables, "write", measured)
+    texts = [prose(seed, 100) + end for seed in range(10) for end in (".", "!")]
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert repeated_lines(documents(spark, texts)).count() == 10
+    variants = sum(len(text) + len(text.split()) for text in texts)
+    assert 0 < sum(shuffled) < 1.3 * variants
+
+
+def test_any_white_space_separates_words(spark):
+    words = prose(3, 12).split()
+    gaps = ["  ", "\t", "\x0b", "\f", "\r", " \t "]
+    texts = [" ".join(words), *(gap.join(words) for gap in gaps), f" {' '.join(words[1:])} "]
+    found = repeated_lines(documents(spark, [*texts, "\xa0".join(words)]))
+    assert sorted(found.collect()) == [(doc_id, 0, 0, 0, 1) for doc_id in range(1, len(texts))]
