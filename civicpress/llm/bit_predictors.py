@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 from civicpress.llm.batches import (
+    byte_runs,
     flat_bytes,
     hashed,
     offsets_of,
@@ -27,8 +28,6 @@ CONTEXTS = len(BYTE_ORDERS) + 2
 MATCH_BYTES = 7
 # A logit travels as one byte, in so many steps per unit.
 LOGIT_STEPS = 12
-# The lowest bits of a key name a tree and one of its leaves.
-LEAF_MASK = 2**17 - 1
 
 # Single-spaced text holds no line feed, so one can stand for its end.
 _END = "\n"
@@ -47,11 +46,9 @@ class PrefixCode(NamedTuple):
     """Binary trees with a leaf for every byte value. The two preceding bytes select the tree.
 
     A symbol is a byte in its tree. Its path is ``lengths[symbol]`` decisions, stored from
-    ``starts[symbol]`` on: at each of the ``nodes`` one of the ``bits`` is taken. ``words`` has the
-    same bits as one number, flush left. Huffman trees need under three decisions a byte.
-
-    ``leaves`` numbers the symbols from left to right, and ``by_leaf`` lists them in that order. A
-    decision takes a 1 towards the leaves from its entry in ``splits`` on.
+    ``starts[symbol]`` on: at each of the ``nodes``, so many ``depths`` below the root, one of the
+    ``bits`` is taken. ``words`` has the same bits as one number, flush left. Huffman trees need
+    under three decisions a byte.
     """
 
     trees: np.ndarray
@@ -60,9 +57,7 @@ class PrefixCode(NamedTuple):
     words: np.ndarray
     nodes: np.ndarray
     bits: np.ndarray
-    leaves: np.ndarray
-    by_leaf: np.ndarray
-    splits: np.ndarray
+    depths: np.ndarray
 
     @classmethod
     def fitted(cls, sample: np.ndarray) -> PrefixCode:
@@ -78,16 +73,21 @@ class PrefixCode(NamedTuple):
         np.add.at(counts, (trees[_preceding_pairs(sample)], sample >> 56), 1)
         chances = _shares(counts) + _OVERALL_SHARE * _shares(counts.sum(axis=0)) + _LEAST_CHANCE
         lengths, words, nodes, bits = map(np.concatenate, zip(*map(_huffman_paths, chances)))
-        order = _leaf_order(lengths, words)
-        return cls(trees, offsets_of(lengths)[:-1], lengths, words, nodes, bits, *order)
+        depths = ranges(np.zeros_like(lengths), lengths).astype(np.uint8)
+        return cls(trees, offsets_of(lengths), lengths, words, nodes, bits, depths)
 
     def symbols(self, windows: np.ndarray) -> np.ndarray:
-        return self.trees[_preceding_pairs(windows)] << 8 | (windows >> 56).view(np.int64)
+        return self.trees.take(_preceding_pairs(windows)) << 8 | (windows >> 56).view(np.int64)
 
     def steps(self, symbols: np.ndarray) -> np.ndarray:
         """The places in ``nodes`` and ``bits`` of all decisions that spell the symbols."""
         return ranges(self.starts[symbols], self.lengths[symbols])
 
+    def spelt(self, symbols: np.ndarray, column: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A one-byte ``column`` at the ``steps`` of the symbols, and the offsets of the symbols."""
+        found, offsets = flat_bytes(byte_runs(column, self.starts).take(symbols))
+        return found.view(column.dtype), offsets
+
     def shared_decisions(self, symbols: np.ndarray, others: np.ndarray) -> np.ndarray:
         """How many decisions two paths in one tree have in common; all there can be if equal."""
         parted = self.words[symbols] ^ self.words[others]
@@ -117,15 +117,6 @@ def _huffman_paths(weights: np.ndarray) -> tuple[np.ndarray, ...]:
     return lengths, words.astype(np.uint32), nodes.astype(np.uint8), bits.astype(np.int8)
 
 
-def _leaf_order(lengths: np.ndarray, words: np.ndarray) -> list[np.ndarray]:
-    """The leaves, the symbols by leaf and the splits of all trees."""
-    paths = np.arange(len(words)) >> 8 << _WORD_BITS | words
-    by_leaf = np.argsort(paths)
-    below = _WORD_BITS - ranges(np.ones_like(lengths), lengths)
-    splits = np.searchsorted(paths[by_leaf], (np.repeat(paths, lengths) >> below | 1) << below)
-    return [numbers.astype(np.int32) for numbers in (np.argsort(by_leaf), by_leaf, splits)]
-
-
 def _preceding_pairs(windows: np.ndarray) -> np.ndarray:
     return (windows >> 40).view(np.int64) & 0xFFFF
 
@@ -140,7 +131,7 @@ class Stretches(NamedTuple):
 
 
 class Opinions(NamedTuple):
-    """One context's ``logits`` for the decisions of each byte, from ``starts[place]`` on."""
+    """One context's ``logits`` for all decisions in turn; a byte's begin at ``starts[place]``."""
 
     logits: np.ndarray
     starts: np.ndarray

@@ -1,14 +1,15 @@
 """How often each span followed each context, as a sharded table that grows with the corpus.
 
-Only inside a shard are spans spelt out as keys: a hash of a context, and then the tree and the leaf
-of the byte that followed. The leaves under a node are neighbours, so among sorted keys the count of
-either branch of any decision is the sum of a run. No count is dropped, and the table is neither
+Only inside a shard are spans spelt out as decisions. No count is dropped, and the table is neither
 collected nor broadcast: a bundle of texts asks each shard for its distinct spans, so a common
-context is no hot key.
+context is no hot key. Nearly every bundle would ask for the commonest grams, so a bounded number
+of those is answered once, for all bundles.
 """
 
 from __future__ import annotations
 
+import struct
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -16,74 +17,89 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicpress.llm.batches import byte_runs, flat_bytes, in_slices, offsets_of, ranges
-from civicpress.llm.bit_predictors import (
-    LEAF_MASK,
-    LOGIT_STEPS,
-    Opinions,
-    PrefixCode,
-    modelled_bytes,
+from civicpress.llm.batches import byte_runs, flat_bytes, in_slices, offsets_of, ranges, windows
+from civicpress.llm.bit_predictors import LOGIT_STEPS, Opinions, PrefixCode, modelled_bytes
+from civicpress.llm.context_reading import CommonGrams, Reading, by_span
+from civicpress.llm.context_spans import (
+    Grams,
+    Phrases,
+    Spans,
+    grams_of,
+    ranked,
+    run_starts,
+    stem_order,
 )
-from civicpress.llm.context_spans import Reading, Spans, ranked, run_starts
 from civicpress.storage import checkpointed
 
 BUNDLE_BYTES = 2**22
 # There is a shard for every so many bytes of training text.
 SHARD_BYTES = 2**23
+# The most grams whose answers are broadcast. The others are asked of the shards.
+COMMON_GRAMS = 2**19
 _PACKED = "spans long, stems binary, sizes binary, tails binary, counts binary"
 TALLIES = f"bundle long, shard long, {_PACKED}"
 
 _LEAST_SHARDS = 128
 _PRIOR_COUNT = 0.4
 _SPANS_PER_PAGE = 2**15
-_SPANS_PER_STEP = 2**13
+_SPANS_PER_STEP = 2**15
 _SPANS_AT_ONCE = 2**20
+_RUN_HEADER = "<IB"
 _NO_SPANS = Spans(np.zeros(0, np.uint64), pa.array([], pa.large_binary()))
 
 
 class ContextCounts(NamedTuple):
-    """The ``table`` has pages of spans and their counts, in so many ``shards``."""
+    """The ``table`` has pages of spans and their counts, in so many ``shards``.
+
+    The first page of a shard also lists its share of the commonest grams, each with its count.
+    Tasks take the fields of the ``code`` from ``shared_code``, so an executor stores them once.
+    """
 
     code: PrefixCode
     shards: int
     table: DataFrame
+    shared_code: Broadcast
 
     @classmethod
     def of(cls, texts: DataFrame, code: PrefixCode, text_bytes: int) -> ContextCounts:
         shards = max(_LEAST_SHARDS, -(-text_bytes // SHARD_BYTES))
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in in_slices(batches, BUNDLE_BYTES):
-                yield tallies(*modelled_bytes(batch["text"]), shards)
+            for spans, counts in _counted(in_slices(batches, BUNDLE_BYTES)):
+                yield tallies(spans, counts, shards)
 
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shard, rows in groupby(_rows(batches), itemgetter("shard")):
-                yield _added(shard, rows)
+                yield _added(shard, rows, COMMON_GRAMS // shards)
 
         pages = (
             texts.mapInArrow(count, TALLIES)
             .repartition("shard")
             .sortWithinPartitions("shard")
-            .mapInArrow(add, f"shard long, page long, {_PACKED}")
+            .mapInArrow(add, f"shard long, page long, common binary, {_PACKED}")
         )
-        return cls(code, shards, checkpointed(pages))
+        shared_code = texts.sparkSession.sparkContext.broadcast(tuple(code))
+        return cls(code, shards, checkpointed(pages), shared_code)
 
     def answers(self, questions: DataFrame) -> DataFrame:
         """For each row of ``tallies``, the ``logits`` for all decisions that spell its spans.
 
         A question that comes with counts is answered as if those had not been counted.
         """
-        code = self.code
+        shared_code = self.shared_code
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _, rows in groupby(_rows(batches), itemgetter("shard")):
-                yield from _answered(rows, code)
+                yield from _answered(rows, PrefixCode(*shared_code.value))
 
         return (
-            self.table.unionByName(questions, allowMissingColumns=True)
+            self.table.drop("common")
+            .unionByName(questions, allowMissingColumns=True)
             .repartition("shard")
             .sortWithinPartitions("shard", F.asc_nulls_last("page"))
             .mapInArrow(answer, "bundle long, shard long, logits binary")
@@ -93,38 +109,84 @@ class ContextCounts(NamedTuple):
         self, data: np.ndarray, offsets: np.ndarray, leave_out: bool = False
     ) -> list[Opinions]:
         """The ``opinions`` on a few texts at hand, if wanted without what they taught the table."""
-        asked = pa.table(tallies(data, offsets, self.shards, counted=leave_out))
+        reading = Reading(data, offsets, CommonGrams.none())
+        answered = self._asked(reading.spans(), reading.counts() if leave_out else None)
+        return reading.opinions(self.code, answered)
+
+    def common_grams(self) -> CommonGrams:
+        """At most ``COMMON_GRAMS`` of the commonest grams, with what the table says of them."""
+        listed = self.table.select("common").dropna().toArrow()["common"].to_pylist()
+        grams, counts = np.frombuffer(b"".join(listed), np.uint64).reshape(-1, 2).T
+        if not len(grams):
+            return CommonGrams.none()
+        grams, places = np.unique(grams, return_index=True)
+        common, order = Grams(grams), np.argsort(counts[places])[::-1]
+        answered = self._asked(common.spans, None)
+        support = by_span(answered, common.spans.stems, common.decisions(self.code))
+        return CommonGrams.of(grams[order], common.records(self.code, support).take(order))
+
+    def _asked(self, spans: Spans, counts: np.ndarray | None) -> np.ndarray:
+        asked = pa.table(tallies(spans, counts, self.shards))
         questions = self.table.sparkSession.createDataFrame(asked, TALLIES)
-        return opinions(data, offsets, self.code, self.answers(questions).toArrow())
+        return logits_of(self.answers(questions).toArrow())
 
 
 def tallies(
-    data: np.ndarray, offsets: np.ndarray, shards: int, bundle: int = 0, counted: bool = True
+    spans: Spans, counts: np.ndarray | None, shards: int, bundle: int = 0
 ) -> pa.RecordBatch:
-    """The distinct spans of the texts by shard, and if wanted how often each occurs."""
-    reading = Reading(data, offsets)
-    homes = ((reading.spans.stems >> 32) * shards >> 32).view(np.int64)
+    """The spans by shard, with their counts if there are any."""
+    order = stem_order(spans.stems)
+    spans, counts = spans.take(order), None if counts is None else counts[order]
+    homes = ((spans.stems >> 32) * shards >> 32).view(np.int64)
     firsts = np.flatnonzero(run_starts(homes))
-    packed = _packed(reading.spans, reading.counts() if counted else None, firsts)
-    return pa.record_batch({"bundle": [bundle] * len(firsts), "shard": homes[firsts], **packed})
+    keys = {"bundle": np.full(len(firsts), bundle), "shard": homes[firsts]}
+    return pa.record_batch(keys | _packed(spans, counts, firsts))
+
+
+def logits_of(answers: pa.Table) -> np.ndarray:
+    """All logits in the ``answers`` to one bundle's ``tallies``."""
+    return _unzipped(answers.sort_by("shard")["logits"].to_pylist(), np.int8)
+
+
+def _counted(bundles: Iterable[pa.RecordBatch]) -> Iterator[tuple[Spans, np.ndarray]]:
+    """Spans and their counts. Grams recur in every bundle, so a bounded number is summed first."""
+    held, counts = nothing = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for bundle in bundles:
+        data, offsets = modelled_bytes(bundle["text"])
+        phrases = Phrases(data, offsets)
+        yield phrases.spans(), phrases.counts()
+        if len(held) > _SPANS_AT_ONCE:
+            yield _gram_counts(held, counts)
+            held, counts = nothing
+        more, times = np.unique(grams_of(windows(data, offsets)), return_counts=True)
+        held, counts = np.append(held, more), np.append(counts, times)
+        examples, numbers = ranked(held)
+        held, counts = held[examples], np.bincount(numbers, counts).astype(np.int64)
+    yield _gram_counts(held, counts)
 
 
-def opinions(
-    data: np.ndarray, offsets: np.ndarray, code: PrefixCode, answers: pa.Table
-) -> list[Opinions]:
-    """What each context says of every byte, from the ``answers`` to the texts' ``tallies``."""
-    support = _unzipped(answers.sort_by("shard")["logits"].to_pylist(), np.int8)
-    return Reading(data, offsets).opinions(code, support)
+def _gram_counts(grams: np.ndarray, counts: np.ndarray) -> tuple[Spans, np.ndarray]:
+    spanned = Grams(grams)
+    return spanned.spans, spanned.counts(counts)
 
 
-def _added(shard: int, rows: Iterator[dict]) -> pa.RecordBatch:
+def _added(shard: int, rows: Iterator[dict], common_grams: int) -> pa.RecordBatch:
     known, counts = _NO_SPANS, np.zeros(0, np.int64)
     while more := _next_rows(rows, max(_SPANS_AT_ONCE, len(counts))):
         known, numbers = Spans.joined([known, _spans(more)]).distinct()
         counts = np.bincount(numbers, np.append(counts, _counts(more))).astype(np.int64)
+    places, grams = known.grams()
+    listed = np.stack([grams, counts[places].view(np.uint64)], axis=1)
+    common = listed[np.argsort(-counts[places])[:common_grams]].tobytes()
     pages = np.arange(0, len(counts), _SPANS_PER_PAGE)
-    packed = _packed(known, counts, pages)
-    return pa.record_batch({"shard": [shard] * len(pages), "page": pages, **packed})
+    return pa.record_batch(
+        {
+            "shard": [shard] * len(pages),
+            "page": pages,
+            "common": [common] + [None] * (len(pages) - 1),
+            **_packed(known, counts, pages),
+        }
+    )
 
 
 def _answered(shard: Iterator[dict], code: PrefixCode) -> Iterator[pa.RecordBatch]:
@@ -147,12 +209,40 @@ def _without(row: dict, known: Spans, counts: np.ndarray) -> tuple[Spans, np.nda
     own = _spans([row])
     related = _with_stems_of(own, known)
     spans, numbers = Spans.joined([known.take(related), own]).distinct()
-    return spans, np.bincount(numbers, np.append(counts[related], -_counts([row])))
+    counts = np.bincount(numbers, np.append(counts[related], -_counts([row])))
+    mends, amounts = _shortfalls(spans, counts)
+    spans, counts = Spans.joined([spans, mends]), np.append(counts, amounts)
+    order = np.argsort(spans.stems, kind="stable")
+    return spans.take(order), counts[order]
+
+
+def _shortfalls(spans: Spans, counts: np.ndarray) -> tuple[Spans, list[float]]:
+    """Further spans and counts, with which no byte follows its context fewer than zero times.
+
+    A passage that is cut out of a text has a few spans at its ends that were never counted.
+    """
+    beginnings = {
+        (spans.stems[place], tail[:size])
+        for place in np.flatnonzero(counts < 0)
+        for tail in [spans.tails[place].as_py()]
+        for size in range(1, len(tail) + 1)
+    }
+    mends = Counter()
+    for stem, tail in beginnings:
+        run = slice(*(np.searchsorted(spans.stems, stem, side) for side in ("left", "right")))
+        alike = pc.starts_with(spans.tails[run], tail).to_numpy(zero_copy_only=False)
+        if (total := counts[run][alike].sum()) < 0:
+            mends[stem, tail] -= total
+            if len(tail) > 1:
+                mends[stem, tail[:-1]] += total
+    stems = np.array([stem for stem, _ in mends], np.uint64)
+    return Spans(stems, pa.array([tail for _, tail in mends], pa.large_binary())), [*mends.values()]
 
 
 def _with_stems_of(wanted: Spans, known: Spans) -> np.ndarray:
     """The places of the ``known`` spans that share a stem with a ``wanted`` one."""
-    stems = wanted.stems[run_starts(wanted.stems)]
+    stems = np.sort(wanted.stems[run_starts(wanted.stems)])
+    stems = stems[run_starts(stems)]
     firsts = np.searchsorted(known.stems, stems)
     return ranges(firsts, np.searchsorted(known.stems, stems, "right") - firsts)
 
@@ -161,14 +251,16 @@ def _replies(
     asked: list[dict], known: Spans, counts: np.ndarray, code: PrefixCode
 ) -> pa.RecordBatch:
     """Each distinct span is worked out once, a few whole stems at a time."""
-    wanted, numbers = _spans(asked).distinct()
-    steps = np.unique(np.searchsorted(wanted.stems, wanted.stems[::_SPANS_PER_STEP]))
-    by_span = []
-    for start, stop in pairwise([*steps, len(wanted.stems)]):
-        part = wanted.part(start, stop)
-        related = _with_stems_of(part, known)
-        by_span.append(_span_support(part, known.take(related), counts[related], code))
-    support, bounds = flat_bytes(pa.concat_arrays(by_span).take(numbers))
+    wanted = _spans(asked)
+    related = _with_stems_of(wanted, known)
+    spans, numbers = Spans.joined([known.take(related), wanted]).distinct()
+    counts = np.bincount(numbers[: len(related)], counts[related], len(spans.stems))
+    steps = np.unique(np.searchsorted(spans.stems, spans.stems[::_SPANS_PER_STEP]))
+    parts = [
+        _span_support(spans.part(start, stop), counts[start:stop], code)
+        for start, stop in pairwise([*steps, len(counts)])
+    ]
+    support, bounds = flat_bytes(pa.concat_arrays(parts).take(numbers[len(related) :]))
     return pa.record_batch(
         {
             "bundle": [row["bundle"] for row in asked],
@@ -178,35 +270,26 @@ def _replies(
     )
 
 
-def _span_support(wanted: Spans, known: Spans, counts: np.ndarray, code: PrefixCode) -> pa.Array:
-    """For each wanted span, the logits in favour of the decisions that spell it."""
-    spans, numbers = Spans.joined([known, wanted]).distinct()
-    counts = np.bincount(numbers[: len(counts)], counts, len(spans.stems))
-    keys, offsets = spans.keys(code), flat_bytes(spans.tails)[1]
-    examples, ranks = ranked(keys)
-    counts = np.bincount(ranks, counts.repeat(np.diff(offsets))).clip(0)
-    support, bounds = flat_bytes(_key_support(keys[examples], counts, code).take(ranks))
-    return byte_runs(support, bounds[offsets]).take(numbers[len(known.stems) :])
-
-
-def _key_support(keys: np.ndarray, counts: np.ndarray, code: PrefixCode) -> pa.Array:
-    """Walk down to the leaf of each sorted key, for as long as other leaves share its way."""
-    symbols = code.by_leaf[keys & LEAF_MASK].astype(np.int64)
-    lengths = code.lengths[symbols]
-    bounds, before = offsets_of(lengths), offsets_of(counts)
-    support = _logits(counts, 0).repeat(lengths)
-    trees = np.append(np.flatnonzero(run_starts(keys >> 8)), len(keys))
-    forked = np.flatnonzero(np.diff(trees) > 1)
-    low, high, depth = trees[forked], trees[forked + 1], 0
-    while len(low):
-        members = ranges(low, high - low)
-        taken = code.bits[code.starts[symbols[members]] + depth]
-        middle = high - np.add.reduceat(taken, offsets_of(high - low)[:-1], dtype=np.int64)
-        for_one = _logits(before[high] - before[middle], before[middle] - before[low])
-        support[bounds[members] + depth] = for_one.repeat(high - low) * (2 * taken - 1)
-        low, high = np.stack([low, middle], 1).ravel(), np.stack([middle, high], 1).ravel()
-        forked = np.flatnonzero(high - low > 1)
-        low, high, depth = low[forked], high[forked], depth + 1
+def _span_support(spans: Spans, counts: np.ndarray, code: PrefixCode) -> pa.Array:
+    """For each span, the logits in favour of the decisions that spell it.
+
+    The spans of a stem take their decisions side by side, for as long as others share their way.
+    """
+    bits, bounds = code.spelt(spans.symbols(code), code.bits)
+    bounds = bounds[flat_bytes(spans.tails)[1]]
+    support = _logits(counts.clip(0), 0).repeat(np.diff(bounds))
+    goes_on = np.ones(len(bits), bool)
+    goes_on[bounds[1:] - 1] = False
+    places, ways, going = bounds[:-1], np.cumsum(run_starts(spans.stems)), True
+    while len(places):
+        shared = np.bincount(ways) > 1
+        walking = np.flatnonzero(shared.take(ways) & going)
+        places, counts = places.take(walking), counts.take(walking)
+        nodes, taken = np.cumsum(shared).take(ways.take(walking)), bits.take(places)
+        ways = 2 * nodes + taken
+        totals = np.bincount(ways, counts, 2 * np.count_nonzero(shared) + 2)
+        support[places] = _logits(totals[1::2], totals[::2]).take(nodes) * (2 * taken - 1)
+        going, places = goes_on.take(places), places + 1
     return byte_runs(support, bounds)
 
 
@@ -234,10 +317,9 @@ def _packed(spans: Spans, counts: np.ndarray | None, firsts: np.ndarray) -> dict
     data, offsets = flat_bytes(spans.tails)
     bounds, new = np.append(firsts, len(spans.stems)), run_starts(spans.stems)
     new[firsts] = True
-    stem_bounds = np.searchsorted(np.flatnonzero(new), bounds) * spans.stems.itemsize
     return {
         "spans": pa.array(np.diff(bounds)),
-        "stems": byte_runs(spans.stems[new], stem_bounds).cast(pa.binary()),
+        "stems": _zipped(spans.stems[new], np.searchsorted(np.flatnonzero(new), bounds)),
         "sizes": _zipped(np.diff(offsets).astype(np.uint8) << 1 | new, bounds),
         "tails": _zipped(data, offsets[bounds]),
         "counts": pa.nulls(len(firsts), pa.binary()) if counts is None else _zipped(counts, bounds),
@@ -245,24 +327,38 @@ def _packed(spans: Spans, counts: np.ndarray | None, firsts: np.ndarray) -> dict
 
 
 def _spans(rows: list[dict]) -> Spans:
-    stems = np.frombuffer(b"".join(row["stems"] for row in rows), np.uint64)
-    sizes, data = (_unzipped(map(itemgetter(name), rows), np.uint8) for name in ("sizes", "tails"))
-    runs = np.diff(np.flatnonzero(sizes & 1), append=len(sizes))
+    stems = _unzipped([row["stems"] for row in rows], np.uint64)
+    sizes, data = (_unzipped([row[key] for row in rows], np.uint8) for key in ("sizes", "tails"))
+    runs = np.diff(np.flatnonzero(sizes & 1 > 0), append=len(sizes))
     return Spans(stems.repeat(runs), byte_runs(data, offsets_of(sizes >> 1)))
 
 
 def _counts(rows: list[dict]) -> np.ndarray:
-    return _unzipped(map(itemgetter("counts"), rows), np.int64)
+    return _unzipped([row["counts"] for row in rows], np.int64)
 
 
 def _zipped(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """Each run of the values, compressed and preceded by its size."""
-    codec, runs = pa.Codec("zstd"), np.split(values, bounds[1:-1])
-    packed = [run.nbytes.to_bytes(8) + codec.compress(run.data, asbytes=True) for run in runs]
+    """Each run of the values, compressed and preceded by its length and by the bytes of a value.
+
+    The lowest bytes of all values come first, then the next ones, as far as any value has them.
+    """
+    codec, width = pa.Codec("zstd"), np.min_scalar_type(values.max(initial=0)).itemsize
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T[:width])
+    packed = [
+        struct.pack(_RUN_HEADER, stop - start, width)
+        + codec.compress(planes[:, start:stop].ravel(), asbytes=True)
+        for start, stop in pairwise(bounds.tolist())
+    ]
     return pa.array(packed, pa.binary())
 
 
-def _unzipped(runs: Iterable[bytes], dtype: type) -> np.ndarray:
-    codec = pa.Codec("zstd")
-    plain = (codec.decompress(run[8:], int.from_bytes(run[:8]), asbytes=True) for run in runs)
-    return np.frombuffer(b"".join(plain), dtype)
+def _unzipped(runs: list[bytes], dtype: type) -> np.ndarray:
+    codec, shapes = pa.Codec("zstd"), [struct.unpack_from(_RUN_HEADER, run) for run in runs]
+    values, done = np.zeros(sum(length for length, _ in shapes), dtype), 0
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T
+    for run, (length, width) in zip(runs, shapes):
+        plain = codec.decompress(run[struct.calcsize(_RUN_HEADER) :], length * width, asbytes=True)
+        for plane, found in zip(planes, np.frombuffer(plain, np.uint8).reshape(width, length)):
+            plane[done : done + length] = found
+        done += length
+    return values

@@ -2,7 +2,7 @@
 
 A word's context grows by one byte at a time, so one span stands for the contexts of all its bytes,
 and a word pair is counted and looked up once rather than once a byte. A context of a fixed number
-of bytes has spans of one byte.
+of bytes has spans of one byte, and a gram is a byte together with the longest such context.
 """
 
 from __future__ import annotations
@@ -13,15 +13,19 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from civicpress.llm.batches import byte_runs, flat_bytes, offsets_of, ranges, windows
-from civicpress.llm.bit_predictors import BYTE_ORDERS, LEAF_MASK, Opinions, PrefixCode
+from civicpress.llm.batches import byte_runs, flat_bytes, offsets_of, ranges
+from civicpress.llm.bit_predictors import BYTE_ORDERS, PrefixCode
 
 # A longer word is several spans, so words that begin alike, as links do, part ways early.
 SPAN_BYTES = 16
-
 # Every context reaches back at least to the two bytes that select the tree.
-_ORDERS = range(2, max(BYTE_ORDERS) + 1)
-_SPANS_PER_STEP = 2**15
+ORDERS = range(2, max(BYTE_ORDERS) + 1)
+
+# The bits of a window that its gram leaves out.
+_BEFORE_GRAM = 8 * (7 - ORDERS[-1])
+# An odd factor, so that the stem of a byte order can be turned back into its context.
+_SPREAD = 0x9E3779B97F4B
+_PHRASES_PER_STEP = 2**14
 
 
 class Spans(NamedTuple):
@@ -43,10 +47,9 @@ class Spans(NamedTuple):
 
     def distinct(self) -> tuple[Spans, np.ndarray]:
         """The distinct spans in the order of their stems, and which of them each span is."""
-        stems, stem_numbers = _numbered(self.stems)
-        keys = (ranked(stems)[1].astype(np.int64) << 32)[stem_numbers]
-        keys |= self.tails.dictionary_encode().indices.to_numpy()
-        examples, numbers = ranked(keys)
+        firsts, tails = np.flatnonzero(run_starts(self.stems)), self.tails.dictionary_encode()
+        stems = ranked(self.stems[firsts])[1].repeat(np.diff(firsts, append=len(self.stems)))
+        examples, numbers = ranked(stems * len(tails.dictionary) + tails.indices.to_numpy())
         return self.take(examples), numbers
 
     def symbols(self, code: PrefixCode) -> np.ndarray:
@@ -56,80 +59,155 @@ class Spans(NamedTuple):
         last[offsets[:-1]] = self.stems >> 8 & 0xFF
         second_last = np.roll(last, 1)
         second_last[offsets[:-1]] = self.stems & 0xFF
-        return code.trees[last.astype(np.int64) << 8 | second_last] << 8 | data
+        return code.trees.take(last.astype(np.uint16) << 8 | second_last) << 8 | data
+
+    def grams(self) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the spans of the highest byte order, and their grams."""
+        contexts = (self.stems >> 16 << 16) * np.uint64(pow(_SPREAD, -1, 2**64))
+        marked = (contexts >> 16 & 0xFF == ORDERS[-1]) & (contexts >> 48 == self.stems & 0xFFFF)
+        places, (data, offsets) = np.flatnonzero(marked), flat_bytes(self.tails)
+        before = contexts[places] >> 64 - 8 * ORDERS[-1]
+        return places, data[offsets[places]].astype(np.uint64) << 8 * ORDERS[-1] | before
+
+
+class Grams:
+    """The ``spans`` of some distinct, sorted grams under all byte orders."""
+
+    def __init__(self, grams: np.ndarray) -> None:
+        self._grams, self._by_order = grams, []
+        parts, numbers = [], np.arange(len(grams))
+        for order in reversed(ORDERS):
+            self._by_order.insert(0, numbers + sum(len(part.stems) for part in parts))
+            parts.append(_byte_spans(grams, order))
+            new = run_starts(grams >> 8)
+            grams, numbers = grams[new] >> 8, (np.cumsum(new) - 1)[numbers]
+        self.spans = Spans.joined(parts)
+
+    def counts(self, by_gram: np.ndarray) -> np.ndarray:
+        """How often each span occurs, given how often each gram does."""
+        counts = np.zeros(len(self.spans.stems), np.int64)
+        for numbers in self._by_order:
+            np.add.at(counts, numbers, by_gram)
+        return counts
 
-    def keys(self, code: PrefixCode) -> np.ndarray:
-        """The key of every byte of the tails: its hashed context, and then its leaf."""
-        data, offsets = flat_bytes(self.tails)
-        sums = _running_hashes(data, offsets)[:-1]
-        sums += np.repeat(_scrambled(self.stems) - sums[offsets[:-1]], np.diff(offsets))
-        return sums.view(np.int64) & ~LEAF_MASK | code.leaves[self.symbols(code)]
+    def decisions(self, code: PrefixCode) -> np.ndarray:
+        """How many decisions spell each span."""
+        return code.lengths[self.spans.symbols(code)]
+
+    def records(self, code: PrefixCode, support: pa.Array) -> pa.Array:
+        """For each gram and each of its decisions: every order's ``support``, and the bit."""
+        bits, bounds = code.spelt(code.symbols(self._grams << _BEFORE_GRAM), code.bits)
+        columns = [flat_bytes(support.take(own))[0].view(np.int8) for own in self._by_order]
+        return byte_runs(np.stack([*columns, bits], axis=1).ravel(), bounds * (len(ORDERS) + 1))
 
 
-class Reading:
-    """The distinct ``spans`` of some texts, and where in the texts each applies.
+class Phrases:
+    """The spans of the distinct phrases of some texts.
 
     A phrase is a word, alone or after the previous one. While it is so short that it fits a byte
-    order together with the space before it, its context is that order's and needs no span.
+    order together with the space before it, its context is that order's and needs no span. A word
+    includes the space that ends it, and the word before a text is a space alone.
+
+    Words lie between the ``word_bounds`` and have their two phrases in ``uses``. The previous word
+    fills ``leads`` bytes of the highest order. A phrase has so many ``pieces``: spans that have
+    ``stems``, and that occur from ``places`` on for ``sizes`` bytes.
     """
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray) -> None:
-        grams = windows(data, offsets)
-        grams >>= 8 * (7 - _ORDERS[-1])
-        grams, self._grams = _numbered(grams)
-        parts, by_gram = [], []
-        numbers = np.arange(len(grams))
-        for order in reversed(_ORDERS):
-            parts.insert(0, _byte_spans(grams, order))
-            by_gram.insert(0, numbers)
-            grams, shorter = _numbered(grams >> 8)
-            numbers = shorter[numbers]
-
         begins = np.append(True, data[:-1] == ord(" "))
         begins[offsets[:-1]] = True
-        self._word_bounds = np.append(np.flatnonzero(begins), len(data))
-        phrases, uses, self._leads = zip(*_phrase_spans(data, offsets, self._word_bounds))
-        parts += phrases
-        self.spans, numbers = Spans.joined(parts).distinct()
-        numbers = np.split(numbers, np.cumsum([len(part.stems) for part in parts[:-1]]))
-        self._by_order = [own[chosen] for own, chosen in zip(numbers, by_gram)]
-        self._by_phrase = [own[used] for own, used in zip(numbers[len(_ORDERS) :], uses)]
+        self.word_bounds = np.append(np.flatnonzero(begins), len(data))
+        self._data = np.append(data, np.full(SPAN_BYTES, ord(" "), np.uint8))
+        numbered = byte_runs(self._data, np.append(self.word_bounds, len(data) + 1))
+        numbered = numbered.dictionary_encode()
+        pa.default_memory_pool().release_unused()
+        numbers, vocabulary = numbered.indices.to_numpy(), _Vocabulary.of(numbered.dictionary)
+        words, previous = numbers[:-1], np.roll(numbers[:-1], 1)
+        previous[np.searchsorted(self.word_bounds, offsets[:-1])] = numbers[-1]
+        self.leads = np.minimum(vocabulary.sizes, ORDERS[-1]).astype(np.uint8)[previous]
+
+        alone = np.empty(words.max() + 1, np.int64)
+        alone[words] = np.arange(len(words))
+        paired, pairs = ranked(previous * np.int64(len(vocabulary.sizes)) + vocabulary.ranks[words])
+        self.uses = words, (pairs + len(alone)).astype(np.int32)
+        parts = []
+        for examples, in_pairs in ((alone, False), (paired, True)):
+            for step in np.array_split(examples, 1 + len(examples) // _PHRASES_PER_STEP):
+                starts = self.word_bounds[step]
+                parts.append(vocabulary.spans(words[step], previous[step], starts, in_pairs))
+        self.pieces, self.stems, self.places, self.sizes = map(np.concatenate, zip(*parts))
+
+    def spans(self) -> Spans:
+        runs = np.ndarray(len(self._data) - SPAN_BYTES, f"V{SPAN_BYTES}", self._data, strides=(1,))
+        longest = runs[self.places]
+        kept = np.tri(SPAN_BYTES, dtype=bool).take(self.sizes - 1, axis=0).ravel()
+        return Spans(self.stems, byte_runs(longest.view(np.uint8)[kept], offsets_of(self.sizes)))
 
     def counts(self) -> np.ndarray:
         """How often each span occurs."""
-        size, grams = len(self.spans.stems), np.bincount(self._grams)
-        counts = np.bincount(np.concatenate(self._by_phrase), minlength=size)
-        for numbers in self._by_order:
-            np.add.at(counts, numbers, grams)
-        return counts
+        return np.bincount(np.concatenate(self.uses)).repeat(self.pieces)
+
+
+class _Vocabulary(NamedTuple):
+    """Distinct words end to end, with the running hash and the last two bytes at every place.
+
+    The ``ranks`` put words that begin alike side by side, where they compress well.
+    """
 
-    def opinions(self, code: PrefixCode, support: np.ndarray) -> list[Opinions]:
-        """What each context says of every byte, given the logits for the spans' own decisions."""
-        logits, starts = _logits_by_byte(self.spans, code, support)
-        bounds = flat_bytes(self.spans.tails)[1]
-        by_order = np.stack([starts[bounds[numbers]] for numbers in self._by_order])
-        found = [by_order[_ORDERS.index(order)][self._grams] for order in BYTE_ORDERS]
-        by_span = pa.LargeListArray.from_arrays(bounds, starts)
-        for numbers, leads in zip(self._by_phrase, self._leads):
-            short = np.clip(_ORDERS[-1] - leads, 0, np.diff(self._word_bounds))
-            own, spanned = np.empty_like(found[0]), np.ones(len(self._grams), bool)
-            for offset in range(_ORDERS[-1]):
-                words = np.flatnonzero(short > offset)
-                places = self._word_bounds[words] + offset
-                orders = np.maximum(leads[words] + offset + 1 - _ORDERS[0], 0)
-                own[places], spanned[places] = by_order[orders, self._grams[places]], False
-            own[spanned] = by_span.take(numbers).values.to_numpy()
-            found.append(own)
-        return [Opinions(logits, own) for own in found]
+    starts: np.ndarray
+    sizes: np.ndarray
+    hashes: np.ndarray
+    ranks: np.ndarray
+    sums: np.ndarray
+    endings: np.ndarray
+
+    @classmethod
+    def of(cls, words: pa.Array) -> _Vocabulary:
+        letters, bounds = flat_bytes(words)
+        starts, sums, before = bounds[:-1], _running_hashes(letters, bounds), np.roll(letters, 1)
+        before[starts] = ord(" ")
+        padded, ranks = np.append(letters, np.zeros(8, np.uint8)), np.empty_like(starts)
+        beginnings = np.ndarray(len(letters), ">u8", padded, strides=(1,))[starts] >> 24
+        ranks[_sorted(beginnings)[0]] = np.arange(len(starts))
+        endings = letters.astype(np.uint16) << 8 | before
+        return cls(starts, np.diff(bounds), _scrambled(np.diff(sums[bounds])), ranks, sums, endings)
+
+    def spans(
+        self, words: np.ndarray, previous: np.ndarray, places: np.ndarray, in_pairs: bool
+    ) -> tuple[np.ndarray, ...]:
+        """The pieces of the phrases at the ``places``, and their stems, places and sizes."""
+        skipped = np.maximum(ORDERS[-1] - self.sizes[previous] * in_pairs, 0)
+        pieces = -((skipped - self.sizes[words]) // SPAN_BYTES)
+        phrase = np.repeat(np.arange(len(words)), pieces)
+        words, previous = words[phrase], previous[phrase]
+        skipped = skipped[phrase] + SPAN_BYTES * ranges(np.zeros_like(pieces), pieces)
+        contexts = self.hashes[previous] * in_pairs
+        preceding = self.starts[previous] + self.sizes[previous] - 1
+        inner = np.flatnonzero(skipped)
+        firsts = self.starts[words[inner]]
+        contexts[inner] += self.sums[firsts + skipped[inner]] - self.sums[firsts]
+        preceding[inner] = firsts + skipped[inner] - 1
+        stems = _scrambled(contexts) >> 16 << 16 | self.endings[preceding]
+        sizes = np.minimum(self.sizes[words] - skipped, SPAN_BYTES).astype(np.uint8)
+        return pieces.astype(np.int32), stems, places[phrase] + skipped, sizes
+
+
+def grams_of(windows: np.ndarray) -> np.ndarray:
+    return windows >> _BEFORE_GRAM
+
+
+def stem_order(stems: np.ndarray) -> np.ndarray:
+    """A repeatable order by the leading bits of the stems, which name their shards."""
+    return _sorted((stems >> 24).view(np.int64))[0]
 
 
 def ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A place of each distinct value in rising order, and every value's rank among them."""
-    order = np.argsort(values)
-    new = run_starts(values[order])
-    ranks = np.empty(len(values), np.int32)
-    ranks[order] = np.cumsum(new, dtype=np.int32) - 1
-    return order[new], ranks
+    order, values = _sorted(values)
+    new = run_starts(values)
+    ranks = np.empty(len(values), np.int64)
+    ranks[order] = np.cumsum(new) - 1
+    return order.compress(new), ranks
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:
@@ -139,77 +217,26 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return new
 
 
+def _sorted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of values from 0 up, and the values in that order.
+
+    Small values carry their places along, as a plain sort is several times faster.
+    """
+    bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + bits > 63:
+        order = np.argsort(values, kind="stable")
+        return order, values[order]
+    placed = values.view(np.int64) << bits
+    placed |= np.arange(len(values))
+    placed.sort()
+    return placed & 2**bits - 1, placed >> bits
+
+
 def _byte_spans(grams: np.ndarray, order: int) -> Spans:
     """The spans of bytes that come on top of the ``order`` bytes before them."""
     contexts = grams << 64 - 8 * order
     tails = byte_runs((grams >> 8 * order).astype(np.uint8), np.arange(len(grams) + 1))
-    return Spans(_stems(contexts | order, contexts >> 48), tails)
-
-
-def _phrase_spans(
-    data: np.ndarray, offsets: np.ndarray, word_bounds: np.ndarray
-) -> Iterator[tuple[Spans, np.ndarray, np.ndarray]]:
-    """For words, then word pairs: spans, their uses in text order, and the bytes before each word.
-
-    A word includes the space that ends it. The word before a text is a space alone.
-    """
-    padded = np.append(data, np.uint8(ord(" ")))
-    numbered = byte_runs(padded, np.append(word_bounds, len(padded))).dictionary_encode()
-    numbers = numbered.indices.to_numpy()
-    words, previous = numbers[:-1], np.roll(numbers[:-1], 1)
-    previous[np.searchsorted(word_bounds, offsets[:-1])] = numbers[-1]
-    letters, bounds = flat_bytes(numbered.dictionary)
-    sums, endings = _running_hashes(letters, bounds), windows(letters, bounds) >> 48
-
-    def spans(
-        words: np.ndarray, previous: np.ndarray, salts: np.ndarray, leads: np.ndarray
-    ) -> tuple[Spans, np.ndarray]:
-        firsts, ends = bounds[:-1][words], bounds[1:][words]
-        starts = firsts + np.maximum(_ORDERS[-1] - leads, 0)
-        pieces = -((starts - ends) // SPAN_BYTES)
-        word = np.repeat(np.arange(len(words)), pieces)
-        starts = starts[word] + SPAN_BYTES * ranges(np.zeros_like(pieces), pieces)
-        first, before = firsts[word], previous[word]
-        preceding = np.where(starts > first, starts, bounds[1:][before]) - 1
-        stems = _stems(salts[before] + sums[starts] - sums[first], endings[preceding])
-        sizes = np.zeros(len(letters), np.uint8)
-        sizes[starts] = np.minimum(ends[word] - starts, SPAN_BYTES)
-        used = np.flatnonzero(sizes)
-        tails = byte_runs(letters[ranges(used, sizes[used])], offsets_of(sizes[used]))
-        return Spans(stems, tails.take(np.cumsum(sizes > 0, dtype=np.int32)[starts] - 1)), pieces
-
-    hashes, vocabulary = _scrambled(np.diff(sums[bounds])), np.arange(len(bounds) - 1)
-    alone, pieces = spans(vocabulary, vocabulary, np.zeros_like(hashes), np.zeros_like(vocabulary))
-    yield alone, ranges(offsets_of(pieces)[words], pieces[words]), np.zeros_like(words)
-    leads = np.diff(bounds)[previous]
-    paired, _ = spans(words, previous, hashes, leads)
-    yield paired, np.arange(len(paired.stems)), leads
-
-
-def _logits_by_byte(
-    spans: Spans, code: PrefixCode, support: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ``support`` as logits for a 1, and where those of each byte of the tails start."""
-    signs = byte_runs(2 * code.bits - 1, offsets_of(code.lengths))
-    logits, starts, done = np.empty_like(support), [], 0
-    for start in range(0, len(spans.stems), _SPANS_PER_STEP):
-        symbols = spans.part(start, start + _SPANS_PER_STEP).symbols(code)
-        taken, bounds = flat_bytes(signs.take(symbols))
-        starts.append((done + bounds[:-1]).astype(np.min_scalar_type(-len(support) - 1)))
-        run, done = slice(done, done + len(taken)), done + len(taken)
-        logits[run] = support[run] * taken.view(np.int8)
-    if done != len(support):
-        raise ValueError("the answers do not belong to these texts")
-    return logits, np.concatenate(starts)
-
-
-def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    numbered = pa.array(values).dictionary_encode()
-    return numbered.dictionary.to_numpy(), numbered.indices.to_numpy()
-
-
-def _stems(contexts: np.ndarray, last_two_bytes: np.ndarray) -> np.ndarray:
-    return _scrambled(contexts) >> 16 << 16 | last_two_bytes
+    return Spans((contexts | order << 16) * np.uint64(_SPREAD) | contexts >> 48, tails)
 
 
 def _running_hashes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

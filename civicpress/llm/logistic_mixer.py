@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from civicpress.llm.batches import offsets_of
 from civicpress.llm.bit_predictors import (
@@ -68,8 +69,8 @@ def read(
         mixed = np.einsum("lgd,lgd->ld", by_gate, chosen)
         mixed.clip(-MAX_LOGIT, MAX_LOGIT, out=mixed)
         cells = (nodes & _REFINED_NODES - 1) * _BUCKETS + (mixed + MAX_LOGIT).astype(np.int8)
-        cells += lanes[:, None] * mixer.corrections.size
-        inverse_chances = 1 + np.exp(-signs * (mixed + _at(corrections, cells))) * np.abs(signs)
+        cells = cells + lanes[:, None] * mixer.corrections.size
+        inverse_chances = 1 + np.exp(-signs * (mixed + corrections.take(cells))) * np.abs(signs)
         nats[lanes] += np.log(inverse_chances).sum(axis=1)
 
         errors = signs - signs / inverse_chances
@@ -89,38 +90,46 @@ def _blocks(
     Gives the numbers of those stretches, and for each decision the predictors' inputs, gate, node
     and sign: 1 or -1 for the bit that was taken, and 0 in the padding after a stretch's end.
     """
+    columns, bounds = _decisions(stretches, code, opinions)
+    blocks, within = sliding_window_view(columns, BLOCK_DECISIONS, 1), np.arange(BLOCK_DECISIONS)
+    sizes = np.diff(bounds)
+    for done in range(0, sizes.max(), BLOCK_DECISIONS):
+        lanes = np.flatnonzero(done < sizes)
+        block = blocks.swapaxes(0, 1)[bounds[lanes] + done]
+        inputs = block[:, :_INPUTS].astype(np.float32, order="C")
+        inputs *= 1 / LOGIT_STEPS
+        gates, nodes, signs = block[:, _INPUTS:].swapaxes(0, 1)
+        left = sizes[lanes] - done
+        if len(ending := np.flatnonzero(left < BLOCK_DECISIONS)):
+            signs[ending] *= within < left[ending, None]
+        yield lanes, inputs, gates, nodes.astype(np.int16), signs.astype(np.float32, order="C")
+
+
+def _decisions(
+    stretches: Stretches, code: PrefixCode, opinions: list[Opinions]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The inputs, gates, nodes and signs of all decisions, and the offsets of the stretches."""
     spelt = code.symbols(stretches.windows)
-    lengths = code.lengths[spelt]
-    firsts = offsets_of(lengths)
-    bounds = firsts[stretches.offsets]
-    bytes_of_decisions = np.repeat(np.arange(len(spelt)), lengths)
-    path_shifts = code.starts[spelt] - firsts[:-1]
-    contexts = [(logits, starts[stretches.places] - firsts[:-1]) for logits, starts in opinions]
+    lengths, steps = code.lengths.take(spelt), code.steps(spelt)
+    bounds = offsets_of(np.add.reduceat(lengths, stretches.offsets[:-1]))
+    columns = np.zeros((_INPUTS + 3, bounds[-1] + BLOCK_DECISIONS), np.int8)
+    *trained, match, gates, nodes, signs = columns[:, : bounds[-1]]
+    for column, (logits, starts) in zip(trained, opinions, strict=True):
+        firsts = starts[stretches.places[stretches.offsets[:-1]]]
+        runs = zip(firsts.tolist(), (firsts + np.diff(bounds)).tolist())
+        np.concatenate([logits[first:last] for first, last in runs], out=column)
+    nodes[:], signs[:] = code.nodes.take(steps), 2 * code.bits.take(steps) - 1
 
     # The match predicts the way to its byte, and has no opinion once the text has left that way.
     expected, held = recent_matches(stretches)
-    shared = code.shared_decisions(spelt, spelt & ~0xFF | expected)
-    partings = firsts[:-1] + (shared + 1) * (held > 0) - 1
-    match_gates = _SHORT_MATCH + (held > _LONG_MATCH_BYTES)
-    word_gates = np.where(stretches.windows >> 48 & 0xFF == ord(" "), _WORD_START, _IN_WORD)
-
-    for done in range(0, np.diff(bounds).max(), BLOCK_DECISIONS):
-        lanes = np.flatnonzero(bounds[:-1] + done < bounds[1:])
-        decisions = bounds[lanes, None] + np.arange(done, done + BLOCK_DECISIONS)
-        byte = _at(bytes_of_decisions, decisions)
-        steps = decisions + _at(path_shifts, byte)
-        nodes = _at(code.nodes, steps).astype(np.int64)
-        signs = (2 * _at(code.bits, steps) - 1) * (decisions < bounds[lanes + 1, None])
-        parting = _at(partings, byte)
-        on_the_way = decisions <= parting
-        verdicts = (decisions < parting).view(np.int8) * 2 - on_the_way
-        trained = [_at(logits, _at(shifts, byte) + decisions) for logits, shifts in contexts]
-        inputs = np.stack([*trained, verdicts * signs * LOGIT_STEPS], axis=1, dtype=np.float32)
-        inputs *= 1 / LOGIT_STEPS
-        gates = np.maximum(_at(word_gates, byte), _at(match_gates, byte) * on_the_way)
-        yield lanes, inputs, gates, nodes, signs.astype(np.float32)
-
-
-def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """A lookup in which padding may point past the end."""
-    return values.take(places, mode="clip")
+    reach = (code.shared_decisions(spelt, spelt & ~0xFF | expected) + 1) * (held > 0)
+    after_space = (stretches.windows >> 48).astype(np.uint8) == ord(" ")
+    # One byte holds the reach, whether the match is long and whether a word starts.
+    flags = 4 * reach + 2 * (held > _LONG_MATCH_BYTES).view(np.uint8) + after_space
+    flags = flags.repeat(lengths)
+    ahead = (flags // 4 - code.depths.take(steps)).view(np.int8)
+    on_the_way = ahead > 0
+    match[:] = ((ahead > 1).view(np.int8) * 2 - on_the_way) * signs * LOGIT_STEPS
+    match_gates, word_gates = _SHORT_MATCH + (flags & 2 > 0), _WORD_START * (flags & 1 > 0)
+    gates[:] = np.maximum(word_gates, match_gates * on_the_way)
+    return columns, bounds

@@ -1,5 +1,7 @@
 import math
+import time
 from collections import Counter, defaultdict
+from pathlib import Path
 from zlib import crc32
 
 import numpy as np
@@ -199,3 +201,62 @@ def test_counts_hold_for_short_long_and_odd_words(spark):
                 zeros, ones = (counts[kind, context, node, bit] for bit in (0, 1))
                 odds.append((ones + 0.4) / (zeros + 0.4))
     np.testing.assert_allclose(found, bit_predictors.LOGIT_STEPS * np.log(odds), atol=0.5001)
+
+
+def test_no_step_of_scoring_shuffles_much_more_than_the_texts(spark, model, monkeypatch):
+    texts = [prose(seed, 5000) for seed in range(36)]
+    together = by_id(context_mixing.score(documents(spark, texts), model))
+    write, shuffled = ScratchTables.write, []
+
+    def measured(self, df):
+        shuffled.append(rows_passing(df.select("*"), "Exchange", "shuffleBytesWritten"))
+        return write(self, df)
+
+    monkeypatch.setattr(ScratchTables, "write", measured)
+    apart = documents(spark, texts).coalesce(1).repartition(len(texts))
+    assert by_id(context_mixing.score(apart, model)) == together
+    assert 0 < max(shuffled) < 3 * sum(map(len, texts))
+
+
+def test_training_and_scoring_leave_no_shuffle_files(spark):
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    earlier, docs = shuffle_files(), documents(spark, TRAINING)
+    context_mixing.score(docs, context_mixing.train(docs))
+    deadline = time.monotonic() + 10
+    while (left := shuffle_files() - earlier) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not left
+
+
+def test_scores_do_not_depend_on_which_grams_are_broadcast(spark, model):
+    texts = [*ODD_TEXTS[1:], prose(905, 400), prose(906, 200, ["sik", "lam", "ka", "lo"])]
+    modelled = bit_predictors.modelled_bytes(pa.array(texts))
+    (stretches,) = bit_predictors.in_stretches(*modelled)
+    from_shards = model.counts.opinions_on(*modelled)
+    expected, _ = logistic_mixer.read(stretches, model.counts.code, from_shards, model.mixer)
+    found = by_id(context_mixing.score(documents(spark, texts), model))
+    assert [found[row].bits for row in stretches.rows] == list(expected)
+    assert len(model.counts.common_grams().grams) > 1000
+
+
+def test_leaving_out_a_cut_passage_takes_no_count_below_zero(model):
+    code, passages = model.counts.code, [TRAINING[0][3:501], TRAINING[1][8:703], "kalomix zubreq"]
+    followers = defaultdict(Counter)
+    for texts, weight in [(TRAINING, 1), (passages, -1)]:
+        for contexts, path in decisions_by_hand(texts, code):
+            for key in enumerate(contexts):
+                followers[key][tuple(path)] += weight
+    said = model.counts.opinions_on(*bit_predictors.modelled_bytes(pa.array(passages)), True)
+    found, odds = [], []
+    for place, (contexts, path) in enumerate(decisions_by_hand(passages, code)):
+        for key, (logits, starts) in zip(enumerate(contexts), said, strict=True):
+            found.extend(logits[starts[place] :][: len(path)])
+            seen = (+followers[key]).items()
+            for node, _ in path:
+                zeros, ones = (sum(n for way, n in seen if (node, bit) in way) for bit in (0, 1))
+                odds.append((ones + 0.4) / (zeros + 0.4))
+    np.testing.assert_allclose(found, bit_predictors.LOGIT_STEPS * np.log(odds), atol=0.5001)
